@@ -1,0 +1,54 @@
+"""The few file operations that tables need, on whichever file system Spark is using."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._path_class(path)
+        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(root).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        """Tell whether an entry, or without a name the folder itself, is there."""
+        return self._system.exists(self._path_class(self / name))
+
+    def entries(self, name: str = "") -> list[str]:
+        """List what Spark would read in a subfolder, leaving out markers and unfinished output."""
+        if not self.exists(name):
+            return []
+        found = self._system.listStatus(self._path_class(self / name))
+        names = (status.getPath().getName() for status in found)
+        return sorted(entry for entry in names if not entry.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        stream = self._system.open(self._path_class(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        target = self._path_class(self / name)
+        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self.exists(name) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{self / name} was written by another job")
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller itself has written."""
+        self._system.delete(self._path_class(self / name), True)
