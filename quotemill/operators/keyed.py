@@ -42,11 +42,6 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str])
     return last_per_key(contested, [key], order).unionByName(untouched, allowMissingColumns=True)
 
 
-def replace_groups(stored: DataFrame, groups: DataFrame, rows: DataFrame) -> DataFrame:
-    """Drop the stored rows that match a row of ``groups`` and add ``rows`` in their place."""
-    return rows.unionByName(stored.join(groups, groups.columns, "left_anti"))
-
-
 def quoted(name: str) -> str:
     """Quote an identifier, so that dots and backticks in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 from quotemill.operators.series import Series, following, latest, previous, row_number, running_sum
 
 
-def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], labels: Sequence[str]
-) -> DataFrame:
-    """Give one row per maximal stretch of a key's distinct rows that agree on the ``labels``.
+def runs(series: Series, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Give one row per maximal stretch of ``rows`` in ``series`` that agree on the ``labels``.
 
     Null equals null. Beside the keys and labels, a run has its number ``run_no`` from 1, its
     ``length``, and three structs of the other columns: its ``first`` and ``last`` row, and the
     ``next`` run's first row, which is null for the final run.
     """
     label = F.struct(*labels)
-    details = F.struct(*[name for name in rows.columns if name not in {*keys, *labels}])
-    series = Series(rows, keys, order)
+    details = F.struct(*[name for name in rows.columns if name not in {*series.keys, *labels}])
     neighboured = series.scan(
-        rows.distinct(), _before=previous(label), _after=following(label), _place=row_number()
+        rows, _before=previous(label), _after=following(label), _place=row_number()
     )
     opens = ~label.eqNullSafe(F.col("_before"))
     closes = ~label.eqNullSafe(F.col("_after"))
@@ -33,7 +30,7 @@ def runs(
         _opened_at=latest(F.when(opens, F.col("_place"))),
     )
     return edges.where(closes).select(
-        *keys,
+        *series.keys,
         *labels,
         "run_no",
         (F.col("_place") - F.col("_opened_at") + 1).alias("length"),

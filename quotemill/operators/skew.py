@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.runtime import materialize
+
 # Session setting: the number of rows of one key from which that key is split over tasks.
 TASK_ROWS_SETTING = "spark.quotemill.taskRows"
 DEFAULT_TASK_ROWS = 100_000
@@ -16,7 +18,7 @@ MAX_PIECES = 8192
 SALT = "_salt"
 
 
-def task_rows(spark: SparkSession, total_rows: int) -> int:
+def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     """How many rows of one key a task may take out of ``total_rows``."""
     wanted = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     return max(wanted, math.ceil(total_rows / MAX_PIECES))
@@ -50,11 +52,11 @@ class HotKeys:
         """The columns on which scattered and replicated rows meet."""
         return [*self.keys, SALT] if self.hashes else list(self.keys)
 
-    def scatter(self, facts: DataFrame, by: str) -> DataFrame:
-        """Salt the rows of hot keys by a hash of column ``by``, so a retried task agrees."""
+    def scatter(self, facts: DataFrame) -> DataFrame:
+        """Salt the rows of hot keys by a hash of their content, so that a retried task agrees."""
         if not self.hashes:
             return facts
-        return facts.withColumn(SALT, F.pmod(F.hash(by), self._salts_of_key()))
+        return facts.withColumn(SALT, F.pmod(F.hash("*"), self._salts_of_key()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
@@ -62,10 +64,36 @@ class HotKeys:
             return lookup
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
 
-    def join(self, facts: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
-        """Join skewed ``facts`` to a ``lookup`` with one row per key; inner or left joins only."""
-        joined = self.scatter(facts, by).join(self.replicate(lookup), self.join_columns, how)
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join skewed ``facts`` to a ``lookup`` with one row per key; no right or full joins."""
+        joined = self.scatter(facts).join(self.replicate(lookup), self.join_columns, how)
         return joined.drop(SALT)
 
     def _salts_of_key(self) -> Column:
         return F.when(key_hash(self.keys).isin(*self.hashes), self.salts).otherwise(1)
+
+
+class KeySet:
+    """The distinct values of some non-null columns, for picking rows out of large tables.
+
+    A set that is counted and found to fit one task is broadcast, so the tables are filtered where
+    they lie. A larger one is joined with salt.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.keys = keys
+        self.values = materialize(rows.select(*keys).distinct())
+        self._is_small = self.values.count() <= task_rows(rows.sparkSession)
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is in the set."""
+        return self._filter(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose key is not in the set."""
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self.values), list(self.keys), how)
+        return HotKeys.of(rows, *self.keys).join(rows, self.values, how)

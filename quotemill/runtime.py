@@ -78,9 +78,13 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
     return [job.result() for job in running]
 
 
+def as_struct(schema: str | StructType) -> StructType:
+    """Accept a schema as an object or as a list of columns in SQL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few local rows, or none, into a DataFrame whose size the optimizer knows."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

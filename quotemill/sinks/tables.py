@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.runtime import small_frame
+from quotemill.operators.skew import KeySet
+from quotemill.runtime import as_struct, small_frame
 from quotemill.sinks.files import Folder
 
 # How many superseded versions stay on disk for readers that are still running.
@@ -30,11 +31,11 @@ class AppendTable:
     """A plain Parquet folder that only grows, optionally divided by the column ``partition``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: str | None = None
+        self, spark: SparkSession, path: str, schema: str | StructType, partition: str | None = None
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
+        self.schema = as_struct(schema)
         self.partition = partition
 
     @property
@@ -89,7 +90,7 @@ class SnapshotTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        schema: str | StructType,
         period: Column | None = None,
         start_from: str | None = None,
     ):
@@ -97,7 +98,7 @@ class SnapshotTable:
         self.folder = Folder(spark, path)
         self.period = period
         self._start_from = start_from
-        self._declared = schema
+        self.schema = as_struct(schema)
         self._number = 0
         self._own_folders: set[str] = set()
         self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS + 1)
@@ -123,7 +124,7 @@ class SnapshotTable:
         if not version:
             if self._start_from:
                 return self.spark.read.parquet(self._start_from)
-            return small_frame(self.spark, [], self._declared)
+            return small_frame(self.spark, [], self.schema)
         schema = StructType.fromJson(version["schema"])
         paths = [
             self.folder / name
@@ -143,8 +144,15 @@ class SnapshotTable:
         name = self._write(rows)
         self._point_to(self._version().get("folders", {}) | {name: name}, rows.schema)
 
-    def replace_periods(self, rows: DataFrame, periods: Collection[int]) -> None:
-        """Make ``rows``, which must all lie in ``periods``, the content of those periods."""
+    def revise(self, keys: KeySet, rows: DataFrame, periods: Collection[int] | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with these ``keys``, within ``periods`` if given."""
+        revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(periods)))
+        if periods is None:
+            self.replace(revised)
+        else:
+            self._replace_periods(revised, periods)
+
+    def _replace_periods(self, rows: DataFrame, periods: Collection[int]) -> None:
         divided = rows.withColumn("period", self.period).hint("rebalance", F.col("period"))
         name = self._write(divided, "period")
         written = {e.removeprefix("period="): f"{name}/{e}" for e in self.folder.entries(name)}
@@ -181,5 +189,12 @@ class SnapshotTable:
             self._own_folders.remove(name)
 
 
+def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of the `SnapshotTable` at ``path`` and read them back."""
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()
+
+
 def _pointer(number: int) -> str:
     return f"_versions/{number:010d}.json"
