@@ -1,6 +1,8 @@
 """Strict JSON parsing, and flattening to any depth, as expressions that stay in the JVM."""
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
@@ -13,7 +15,7 @@ _STRICT_JSON = {
 }
 
 
-def _using(value: Column, compute) -> Column:
+def using(value: Column, compute: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``compute`` mentions it."""
     return F.transform(F.array(value), compute)[0]
 
@@ -38,57 +40,66 @@ def parse_document(text: Column, schema: DataType) -> Column:
         alone = parsed.closed & (F.size(parsed.documents) == 1)
         return F.when(alone & well_formed, parsed.documents[0])
 
-    return _using(F.from_json(wrapped, envelope, _STRICT_JSON), content)
+    return using(F.from_json(wrapped, envelope, _STRICT_JSON), content)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of two equal keys count in variants, as it does in ``from_json``.
+
+    `other_members` and `json_leaves` would otherwise fail on such JSON, although it is valid.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def object_members(value: Column) -> Column:
-    """The members of a variant as a map, or null if it is not an object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+def other_members(text: Column, known: Sequence[str]) -> Column:
+    """For each object of a JSON array, give as JSON its members whose keys are not ``known``."""
+    objects = F.try_variant_get(F.parse_json(text), "$", "array<map<string, variant>>")
+    return F.transform(objects, lambda o: F.to_json(F.map_filter(o, lambda key, _: ~key.isin(known))))
 
 
-def _node(list_name: Column, list_path: Column, name: Column, value: Column) -> Column:
+def _node(list_name: Column, list_path: Column, keys: Column, value: Column) -> Column:
     return F.struct(
         list_name.alias("list_name"),
         list_path.alias("list_path"),
-        name.alias("column_name"),
+        keys.alias("keys"),
         value.alias("value"),
+        F.schema_of_variant(value).alias("type"),
     )
 
 
 def _children(node: Column) -> Column:
-    """One level below a node: members extend its name, elements open a list of their own."""
+    """One level below a node: members extend its keys, elements open a list of their own."""
 
     def member(entry: Column) -> Column:
-        name = F.concat_ws(PATH_SEPARATOR, node.column_name, entry.key)
-        return _node(node.list_name, node.list_path, name, entry.value)
+        keys = F.concat_ws(PATH_SEPARATOR, node.keys, entry.key)
+        return _node(node.list_name, node.list_path, keys, entry.value)
 
     def element(value: Column, index: Column) -> Column:
-        keys = F.coalesce(node.column_name, F.lit(""))
-        list_name = F.concat_ws(PATH_SEPARATOR, node.list_name, keys)
+        list_name = F.concat_ws(PATH_SEPARATOR, node.list_name, F.coalesce(node.keys, F.lit("")))
         list_path = F.concat_ws(".", node.list_path, index.cast("string"))
         return _node(list_name, list_path, F.lit(None).cast("string"), value)
 
-    return F.coalesce(
-        F.transform(F.map_entries(object_members(node.value)), member),
-        F.transform(F.try_variant_get(node.value, "$", "array<variant>"), element),
-        F.array(),
-    )
+    members = F.try_variant_get(node.value, "$", "map<string, variant>")
+    elements = F.try_variant_get(node.value, "$", "array<variant>")
+    return F.coalesce(F.transform(F.map_entries(members), member), F.transform(elements, element))
 
 
-def _leaf(node: Column, depth: Column) -> Column:
-    def kind(variant_type: Column) -> Column:
-        return (
-            F.when(variant_type == "STRING", "string")
-            .when(variant_type == "BOOLEAN", "boolean")
-            .when(variant_type.isin("BIGINT", "DOUBLE") | variant_type.startswith("DEC"), "double")
-        )
+def _is_container(node: Column) -> Column:
+    return node.type.endswith(">")
+
 
+def _leaf(node: Column, depth: Column) -> Column:
+    kind = (
+        F.when(node.type == "STRING", "string")
+        .when(node.type == "BOOLEAN", "boolean")
+        .otherwise("double")
+    )
     return F.struct(
         node.list_name.alias("list_name"),
         node.list_path.alias("list_path"),
-        F.coalesce(node.column_name, F.lit("value")).alias("column_name"),
+        F.coalesce(node.keys, F.lit("value")).alias("column_name"),
         depth.alias("depth"),
-        _using(F.schema_of_variant(node.value), kind).alias("kind"),
+        kind.alias("kind"),
         node.value.cast("string").alias("text"),
     )
 
@@ -115,17 +126,20 @@ def json_leaves(text: Column) -> Column:
     )
 
     def descend(walk: Column, depth: Column) -> Column:
-        level = F.transform(walk.level, lambda node: _leaf(node, depth))
-        scalars = F.filter(level, lambda leaf: leaf.kind.isNotNull())
-        deeper = F.struct(
-            F.flatten(F.transform(walk.level, _children)).alias("level"),
-            F.concat(walk.leaves, scalars).alias("leaves"),
-        )
-        return F.when(F.size(walk.level) > 0, deeper).otherwise(walk)
+        def sort_out(level: Column) -> Column:
+            scalars = F.filter(level, lambda node: ~_is_container(node) & (node.type != "VOID"))
+            leaves = F.transform(scalars, lambda node: _leaf(node, depth))
+            return F.struct(
+                F.filter(level, _is_container).alias("containers"),
+                F.concat(walk.leaves, leaves).alias("leaves"),
+            )
+
+        level = F.flatten(F.transform(walk.containers, _children))
+        return F.when(F.size(walk.containers) > 0, using(level, sort_out)).otherwise(walk)
 
     return F.aggregate(
         F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]"))),
-        F.struct(_using(root, _children).alias("level"), no_leaves.alias("leaves")),
+        F.struct(F.array(root).alias("containers"), no_leaves.alias("leaves")),
         descend,
         lambda walk: walk.leaves,
     )

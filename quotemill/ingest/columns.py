@@ -4,18 +4,15 @@ The functions here work on rows with a column ``cells``: an array of the leaves
 `quotemill.functions.documents.json_leaves` finds.
 """
 
-import logging
 import zlib
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.documents import json_leaves
+from quotemill.functions.documents import allow_repeated_keys, json_leaves, using
 from quotemill.operators.keyed import quoted
 
-logger = logging.getLogger(__name__)
-
 # Objects keyed by data, such as by address, would otherwise add columns without end. Tables keep
 # each row's JSON text as well, so fields beyond this many can still be read from there.
 MAX_DISCOVERED_COLUMNS = 1000
@@ -23,8 +20,7 @@ MAX_DISCOVERED_COLUMNS = 1000
 
 def with_leaves(rows: DataFrame, json_column: str) -> DataFrame:
     """Add all ``leaves`` of a JSON column, and as ``cells`` those that lie outside lists."""
-    # JSON may repeat a key. The last one then counts, as it does for the declared fields.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(rows.sparkSession)
     # A generator keeps the optimizer from repeating the walk for every use of its result.
     walked = rows.withColumn("leaves", F.explode(F.array(json_leaves(F.col(json_column)))))
     return walked.withColumn("cells", F.filter("leaves", lambda leaf: leaf.list_name.isNull()))
@@ -36,19 +32,18 @@ def field_catalog(rows: DataFrame) -> DataFrame:
     All numbers are doubles, so a fraction after whole numbers fits the same column. A field with
     values of several kinds is a string.
     """
-    cells = rows.select(
-        "load_id",
-        F.col("cells.column_name").alias("names"),
-        F.posexplode("cells").alias("index", "cell"),
-    )
+    # Most records share their layout, so layouts are counted before they are taken apart.
+    layouts = rows.groupBy(F.col("cells.column_name").alias("names"), F.col("cells.kind").alias("kinds"))
+    counted = layouts.agg(F.min("load_id").alias("first"), F.max("load_id").alias("last"), F.count("*").alias("n"))
+    fields = counted.select("*", F.posexplode("names").alias("index", "column_name"))
+    kind = F.col("kinds")[F.col("index")]
     # Different paths can join to one name; such a record still counts once.
-    first_of_name = F.array_position("names", F.col("cell.column_name")) == F.col("index") + 1
-    one_kind = F.min("cell.kind") == F.max("cell.kind")
-    return cells.groupBy(F.col("cell.column_name").alias("column_name")).agg(
-        F.when(one_kind, F.min("cell.kind")).otherwise("string").alias("column_type"),
-        F.min("load_id").alias("first_load_id"),
-        F.max("load_id").alias("last_load_id"),
-        F.count_if(first_of_name).alias("filled_records"),
+    first_of_name = F.array_position("names", F.col("column_name")) == F.col("index") + 1
+    return fields.groupBy("column_name").agg(
+        F.when(F.min(kind) == F.max(kind), F.min(kind)).otherwise("string").alias("column_type"),
+        F.min("first").alias("first_load_id"),
+        F.max("last").alias("last_load_id"),
+        F.sum(F.when(first_of_name, F.col("n"))).alias("filled_records"),
     )
 
 
@@ -71,8 +66,9 @@ def widen(rows: DataFrame, catalog: DataFrame, stored: DataFrame) -> tuple[DataF
     declared = [name for name in rows.columns if name != "cells"]
     before = {name: kind for name, kind in stored.dtypes if name not in declared}
     types, fields = dict(before), {}
-    commonest = catalog.orderBy(F.desc("filled_records"), "column_name")
-    for field in commonest.select("column_name", "column_type").toLocalIterator():
+    has_column = F.col("column_name").isin(*types, *(name.rpartition("_")[0] for name in types))
+    commonest = catalog.orderBy(has_column.desc(), F.desc("filled_records"), "column_name")
+    for field in commonest.take(3 * MAX_DISCOVERED_COLUMNS):
         name = column_for(field.column_name, declared, types)
         if name not in types and len(types) >= MAX_DISCOVERED_COLUMNS:
             continue
@@ -80,14 +76,13 @@ def widen(rows: DataFrame, catalog: DataFrame, stored: DataFrame) -> tuple[DataF
         agrees = types.get(name, field.column_type) == field.column_type
         types[name] = field.column_type if agrees else "string"
 
-    def cell(name: str) -> Column:
-        if name not in fields:
-            return F.lit(None)
-        place = F.array_position("names", fields[name]).cast("int")
-        return F.get("cells", place - 1).text
+    def texts(names: Column) -> Column:
+        wanted = F.lit([fields.get(name) for name in types]).cast("array<string>")
+        places = F.transform(wanted, lambda field: F.array_position(names, field).cast("int"))
+        return F.transform(places, lambda place: F.get("cells", place - 1).text)
 
-    widened = rows.withColumn("names", F.col("cells.column_name")).select(
-        *declared, *[cell(name).cast(kind).alias(name) for name, kind in types.items()]
-    )
+    ordered = rows.withColumn("texts", using(F.col("cells.column_name"), texts))
+    values = [F.col("texts")[at].cast(kind).alias(name) for at, (name, kind) in enumerate(types.items())]
+    widened = ordered.select(*declared, *values)
     retyped = {n: F.col(quoted(n)).cast("string") for n in before if types[n] != before[n]}
     return widened, stored.withColumns(retyped)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.documents import PATH_SEPARATOR
 from quotemill.ingest.columns import field_catalog, widen, with_leaves
-from quotemill.runtime import cached, in_parallel, materialize, scratch_folder
+from quotemill.runtime import in_parallel, materialize, scratch_folder, staged
 from quotemill.schemas import COUNT, MARKETS_ENDPOINT, TEXT
 from quotemill.sinks.tables import SnapshotTable
 from quotemill.sources.responses import market_records, parse_responses
@@ -45,7 +45,7 @@ class FlatHistory:
     def add_records(self, records: DataFrame) -> DataFrame:
         """Add `walked_records` to the parent table and return the catalog of their fields."""
         catalog = materialize(field_catalog(records))
-        self._add(PARENT_TABLE, records.drop("leaves"), catalog.where("column_name != 'id'"))
+        self._add(PARENT_TABLE, records.drop("nested"), catalog.where("column_name != 'id'"))
         return catalog
 
     def add_lists(self, values: DataFrame) -> None:
@@ -76,14 +76,15 @@ class FlatHistory:
 
 def walked_records(landed: DataFrame) -> DataFrame:
     """Give each record of the faultless listings with its JSON text and the scalars found in it."""
-    records = market_records(parse_responses(landed, MARKETS_ENDPOINT), with_json=True)
-    return with_leaves(records.select(*RECORD_KEY.names, "extracted_at", "record_json"), "record_json")
+    texts = F.from_json("body", "array<string>")
+    records = market_records(parse_responses(landed, MARKETS_ENDPOINT), record_json=texts)
+    walked = with_leaves(records.select(*RECORD_KEY.names, "extracted_at", "record_json"), "record_json")
+    return walked.withColumn("nested", F.filter("leaves", lambda leaf: leaf.depth > 1)).drop("leaves")
 
 
 def nested_values(records: DataFrame) -> DataFrame:
     """Give one row per scalar inside the objects and lists of `walked_records`."""
-    nested = records.select(*RECORD_KEY.names, F.inline("leaves")).where(F.col("depth") > 1)
-    return nested.select(
+    return records.select(*RECORD_KEY.names, F.inline("nested")).select(
         *RECORD_KEY.names,
         F.concat_ws(PATH_SEPARATOR, F.lit(PARENT_TABLE), "list_name").alias("table_name"),
         F.coalesce("list_path", F.lit("")).alias("list_path"),
@@ -95,13 +96,13 @@ def nested_values(records: DataFrame) -> DataFrame:
 
 def evolve_schema(landed: DataFrame, history: FlatHistory) -> DataFrame:
     """Write landed records with a column for every field, and return the catalog of fields."""
-    with cached(walked_records(landed).drop("leaves")) as records:
+    with staged(walked_records(landed).drop("nested")) as records:
         return history.add_records(records)
 
 
 def flatten_nested(landed: DataFrame, history: FlatHistory) -> DataFrame:
     """Write the parent and child tables, and return where each nested value went."""
-    with cached(walked_records(landed)) as records:
+    with staged(walked_records(landed)) as records:
         values = materialize(nested_values(records))
         steps = [partial(history.add_records, records), partial(history.add_lists, values)]
         in_parallel(history.spark, steps)

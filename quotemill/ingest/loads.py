@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.ingest.validation import poll_verdicts
-from quotemill.ingest.warehouse import Warehouse
-from quotemill.runtime import cached, in_parallel, materialize, scratch_folder
+from quotemill.ingest.warehouse import Warehouse, parse_for_loading
+from quotemill.operators.skew import KeySet
+from quotemill.runtime import in_parallel, materialize, scratch_folder, staged
 from quotemill.schemas import GLOBAL_ENDPOINT, MARKET_DATA, MARKETS_ENDPOINT, TRENDING_ENDPOINT
-from quotemill.sources.responses import OK, parse_responses
+from quotemill.sources.responses import OK
 from quotemill.sources.tables import read_table
 
 # Per endpoint: the table it feeds, how that table is written, and the step that writes it.
@@ -26,11 +27,12 @@ def load_polls(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns ``rows_extracted`` per accepted load and endpoint. Each table is written on its own and
     tolerates a repeat, so running again after a stop completes the load.
     """
-    with cached(parse_responses(landed)) as parsed, cached(poll_verdicts(parsed)) as verdicts:
-        accepted = parsed.join(verdicts.where("accepted"), ["load_id", "endpoint"], "left_semi")
-        rejected = verdicts.where(~F.col("accepted"))
+    with staged(parse_for_loading(landed)) as parsed:
+        rejected = KeySet(poll_verdicts(parsed).where(~F.col("accepted")), "load_id")
+        accepted = rejected.outside(parsed)
+        faults = poll_verdicts(rejected.within(parsed))
         steps = [partial(write, warehouse, accepted) for _, _, write in TARGETS.values()]
-        steps.append(partial(warehouse.quarantine.set_aside, parsed, rejected))
+        steps.append(partial(warehouse.quarantine.set_aside, landed, faults))
         steps.append(partial(materialize, _rows_extracted(accepted)))
         return in_parallel(warehouse.spark, steps)[-1]
 
@@ -69,9 +71,9 @@ def load_report(extracted: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_endpoint(landed: DataFrame, endpoint: str, warehouse: Warehouse) -> None:
     """Load the faultless responses of one endpoint, whatever became of the rest of their polls."""
     _, _, write = TARGETS[endpoint]
-    with cached(parse_responses(landed, endpoint)) as parsed:
+    with staged(parse_for_loading(landed, endpoint)) as parsed:
         skipped = parsed.where(F.col("verdict") != OK)
-        report = partial(warehouse.quarantine.set_aside, parsed, skipped)
+        report = partial(warehouse.quarantine.set_aside, landed, skipped)
         in_parallel(warehouse.spark, [partial(write, warehouse, parsed), report])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.operators.skew import KeySet
 from quotemill.runtime import materialize, scratch_folder
 from quotemill.schemas import API_RESPONSES, ENDPOINTS, TEXT
 from quotemill.sinks.tables import AppendTable
@@ -48,7 +49,7 @@ class Quarantine(AppendTable):
                 logger.warning("Skipped %d %s response(s): %s", count, endpoint, verdict)
         if tally:
             keys = list(RESPONSE_KEY)
-            concerned = distinct_responses(landed.join(verdicts, keys, "left_semi"))
+            concerned = distinct_responses(KeySet(verdicts, *keys).within(landed))
             self.append_new(concerned.join(verdicts.select(*keys, "verdict"), keys), keys)
 
 

@@ -1,14 +1,14 @@
 """The warehouse: a coin table that is merged, a list that is replaced, a history that is appended."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.functions.documents import object_members
+from quotemill.functions.documents import allow_repeated_keys, other_members
 from quotemill.ingest.columns import field_catalog, widen, with_leaves
 from quotemill.ingest.validation import Quarantine
 from quotemill.operators.keyed import last_per_key, upsert
-from quotemill.runtime import cached
+from quotemill.runtime import staged
 from quotemill.sinks.tables import AppendTable, SnapshotTable
 from quotemill.sources import responses
 from quotemill.sources.tables import read_table, table_path
@@ -25,9 +25,11 @@ def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
     return merged.drop("_incoming", "item_no")
 
 
-def _undeclared(record_json: str) -> Column:
-    members = object_members(F.parse_json(record_json))
-    return F.to_json(F.map_filter(members, lambda key, _: ~key.isin(schemas.QUOTE.names)))
+def parse_for_loading(landed: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """Parse responses into all that a `Warehouse` needs of them, which leaves out their bodies."""
+    allow_repeated_keys(landed.sparkSession)
+    undeclared = F.when(F.col("listing").isNotNull(), other_members(F.col("body"), schemas.QUOTE.names))
+    return responses.parse_responses(landed, endpoint).withColumn("undeclared", undeclared).drop("body")
 
 
 class Warehouse:
@@ -80,10 +82,9 @@ class Warehouse:
 
         Their scalars become columns, and ``extra_fields`` holds them all, lists too, as JSON.
         """
-        records = responses.market_records(parsed, with_json=True)
+        records = responses.market_records(parsed, extra_fields=F.col("undeclared"))
         winners = last_per_key(records, ["id"], schemas.RECORD_ORDER)
-        extras = winners.withColumn("extra_fields", _undeclared("record_json")).drop("record_json")
-        with cached(with_leaves(extras, "extra_fields").drop("leaves")) as batch:
+        with staged(with_leaves(winners, "extra_fields").drop("leaves")) as batch:
             widened, stored = widen(batch, field_catalog(batch), self.market_data.read())
             self.market_data.replace(merge_records(stored, widened))
 

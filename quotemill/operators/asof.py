@@ -31,5 +31,5 @@ def as_of_join(
     )
     # A fact has a null probe, which sorts it before the probes of the same moment.
     series = Series(timeline, keys, [time, "_probe", "_fact"])
-    matched = series.scan(timeline.distinct(), **{match: latest(F.col("_fact"))})
+    matched = series.scan(series.distinct(timeline), **{match: latest(F.col("_fact"))})
     return matched.where(F.col("_probe").isNotNull()).select(*shared, "_probe.*", match)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.baskets import Baskets
-from quotemill.operators.skew import HotKeys
+from quotemill.operators.skew import HotKeys, partitions_for, task_rows
 from quotemill.runtime import cached, materialize
 
 MAX_STEPS = 200
@@ -25,9 +25,11 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     items = entries.groupBy("item").agg(
         F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")
     )
+    spark = entries.sparkSession
+    partitions = partitions_for(spark, entries.count() / task_rows(spark))
     with (
-        cached(_placed(entries, baskets.hot_items)) as by_item,
-        cached(_placed(entries, baskets.hot_baskets)) as by_basket,
+        cached(_placed(entries, baskets.hot_items, partitions)) as by_item,
+        cached(_placed(entries, baskets.hot_baskets, partitions)) as by_basket,
     ):
 
         def with_image(state: DataFrame) -> DataFrame:
@@ -66,9 +68,8 @@ def _scaled_residual() -> Column:
     return F.col("residual") / F.col("weight")
 
 
-def _placed(entries: DataFrame, hot: HotKeys) -> DataFrame:
+def _placed(entries: DataFrame, hot: HotKeys, partitions: int) -> DataFrame:
     """Partition the entries for their join once, so that only the vectors move in each step."""
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return hot.scatter(entries.drop("size")).repartition(partitions, *hot.join_columns)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import KeySet
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by the ``order`` columns, in which nulls come first.
@@ -32,14 +34,17 @@ def top_per_key(
 def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Merge ``batch`` into ``stored`` so that each key keeps its last row by ``order``.
 
-    Only stored rows that the batch touches enter the contest. If Spark finds the batch small
-    enough to broadcast, the others are copied without a shuffle. Columns that one side lacks are
-    null there.
+    If the batch has few keys, the stored rows that it does not touch are copied without a shuffle.
+    Otherwise both sides are shuffled once. Columns that one side lacks are null there.
     """
-    touched = batch.select(key).distinct()
-    contested = stored.join(touched, key, "left_semi").unionByName(batch, allowMissingColumns=True)
-    untouched = stored.join(touched, key, "left_anti")
-    return last_per_key(contested, [key], order).unionByName(untouched, allowMissingColumns=True)
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return last_per_key(rivals.unionByName(batch, allowMissingColumns=True), [key], order)
+
+    touched = KeySet(batch, key)
+    if not touched.is_small:
+        return winners(stored)
+    return winners(touched.within(stored)).unionByName(touched.outside(stored), allowMissingColumns=True)
 
 
 def quoted(name: str) -> str:

@@ -5,11 +5,10 @@ into slices that are contiguous in its order, runs the window inside every slice
 summary row per slice across the cuts. The result equals that of the plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -106,41 +105,61 @@ class Series:
     """The rows of each key in ascending ``order`` (nulls first), with large keys cut into slices.
 
     ``rows`` is read only to place the cuts, so pass the cheapest DataFrame with the right
-    distribution, such as a table before its repeats are dropped. The cuts are then constants of
-    the plan: they affect the balance and never the result, and a retried task sees the same ones.
-    Without ``keys`` the whole input is one series.
+    distribution, repeats included. The cuts are then constants of the plan: they affect the balance
+    and never the result, and a retried task sees the same ones. Without ``keys`` the whole input is
+    one series.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._slice = _slice_of_row(rows.select(*keys, *order), self.keys, self.order)
+        positions = rows.select(*keys, *order)
+        cuts = _place_cuts(positions, self.keys, self.order)
+        self.cuts = len(cuts)
+        self._is_large = key_hash(keys).isin(*{cut.key for cut in cuts})
+        distinct_cuts = {cut.position for cut in cuts}
+        # No cut can part the copies of one row, so two cuts in one place reveal a mass of them.
+        self._has_mass_copies = len(distinct_cuts) < len(cuts)
+        listed = F.from_json(F.lit(f"[{','.join(distinct_cuts)}]"), ArrayType(positions.schema), _EXACT_TIMES)
+        passed = _count_up_to(F.sort_array(listed), len(distinct_cuts), F.struct(*keys, *order))
+        self._slice = F.when(self._is_large, passed).otherwise(0) if cuts else F.lit(0)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows within the shuffle that a `scan` needs anyway.
+
+        Only if one row has too many copies for a task are they combined in a shuffle of their own.
+        """
+        if self._has_mass_copies:
+            return rows.distinct()
+        return self._sliced(rows).repartition(*self.keys, SLICE).distinct()
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. No two ``rows`` may share their key and order.
 
         The result keeps the helper column ``SLICE``, so that a further scan needs no new shuffle.
         """
-        if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, F.lit(0) if self._slice is None else self._slice)
+        rows = self._sliced(rows)
         window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
         scanned = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        if self._slice is None:
+        if not self.cuts:
             return scanned.withColumns(
                 {name: scan.combine(F.col(name), F.lit(None)) for name, scan in scans.items()}
             )
         # One row per slice of a large key, so at most two for every cut.
         handovers = F.broadcast(self._handovers(rows, scans))
+        joined = scanned.join(handovers, F.struct(*self.keys, SLICE) == F.col("_to"), "left")
         resumed = {
             name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
         }
-        joined = scanned.join(handovers, [*self.keys, SLICE], "left")
-        return joined.withColumns(resumed).drop("_carried")
+        return joined.withColumns(resumed).drop("_to", "_carried")
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice)
 
     def _handovers(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = (
-            rows.where(F.col(SLICE).isNotNull())
+            rows.where(self._is_large)
             .groupBy(*self.keys, SLICE)
             .agg(*[scan.summary(position).alias(name) for name, scan in scans.items()])
         )
@@ -151,36 +170,32 @@ class Series:
             .alias(name)
             for name, scan in scans.items()
         ]
-        return summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried"))
+        return summaries.select(
+            F.struct(*self.keys, SLICE).alias("_to"), F.struct(*carried).alias("_carried")
+        )
 
 
-def _slice_of_row(positions: DataFrame, keys: list[str], order: list[str]) -> Column | None:
-    """Number the slices of large keys and give null for other keys; None if no key is large."""
+def _place_cuts(positions: DataFrame, keys: list[str], order: list[str]) -> list[Row]:
+    """Pick a position, as JSON, about every `task_rows` rows of each key; small keys get none."""
     total = positions.count()
     allowed = task_rows(positions.sparkSession, total)
     if total <= allowed:
-        return None
-    # As in Spark's range partitioning, probes only place the cuts: about total / allowed of them.
+        return []
+    # As in Spark's range partitioning, the probes only place the cuts and no row is left out.
     spacing = min(_PROBES_PER_SLICE, allowed)
-    position = F.struct(*keys, *order)
-    cuts = (
+    position = F.to_json(F.struct(*keys, *order), _EXACT_TIMES)
+    return (
         positions.sample(spacing / allowed, seed=0)
         .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_probe") % spacing == 0)
-        .select(key_hash(keys).alias("key"), F.to_json(position, _EXACT_TIMES).alias("position"))
+        .select(key_hash(keys).alias("key"), position.alias("position"))
         .collect()
     )
-    if not cuts:
-        return None
-    listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
-    ordered = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES))
-    is_large = key_hash(keys).isin(*{cut.key for cut in cuts})
-    return F.when(is_large, _count_up_to(ordered, len(cuts), position))
 
 
 def _count_up_to(ordered: Column, size: int, value: Column) -> Column:
     """Count by binary search the elements of a sorted array that do not exceed ``value``."""
-    strides = [2**power for power in range(int(math.log2(size)), -1, -1)]
+    strides = [2**power for power in reversed(range(size.bit_length()))]
 
     def advance(count: Column, stride: Column) -> Column:
         return F.when(F.get(ordered, count + stride - 1) <= value, count + stride).otherwise(count)

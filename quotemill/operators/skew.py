@@ -24,6 +24,11 @@ def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return max(wanted, math.ceil(total_rows / MAX_PIECES))
 
 
+def partitions_for(spark: SparkSession, tasks: float) -> int:
+    """Give a number of partitions for work that is worth about ``tasks`` tasks."""
+    return max(1, min(math.ceil(tasks), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number that stands for a key of any type and width, including the empty key."""
     return F.xxhash64(F.lit(0), *keys)
@@ -83,7 +88,7 @@ class KeySet:
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
         self.values = materialize(rows.select(*keys).distinct())
-        self._is_small = self.values.count() <= task_rows(rows.sparkSession)
+        self.is_small = self.values.count() <= task_rows(rows.sparkSession)
 
     def within(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is in the set."""
@@ -94,6 +99,6 @@ class KeySet:
         return self._filter(rows, "left_anti")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.values), list(self.keys), how)
         return HotKeys.of(rows, *self.keys).join(rows, self.values, how)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import HotKeys
+from quotemill.operators.skew import HotKeys, partitions_for
 from quotemill.runtime import materialize
 
 BLOCK_VECTORS = 256
@@ -40,9 +40,18 @@ def _dense_sides(left: pa.Table, right: pa.Table, missing: float) -> list[np.nda
 
 
 def _compare_in_tiles(
-    rows: DataFrame, group: Sequence[str], blocks: Column, compare: Comparison, columns: str
+    rows: DataFrame,
+    group: Sequence[str],
+    blocks: Column,
+    full_tiles: float,
+    compare: Comparison,
+    columns: str,
 ) -> DataFrame:
-    """Hash each group into ``blocks`` and compare block with block, so that no task holds more."""
+    """Hash each group into ``blocks`` and compare block with block, so that no task holds more.
+
+    ``full_tiles`` estimates the work. Tiles are small to move and costly to compute, so their size
+    in bytes would be a poor guide to the number of tasks.
+    """
 
     def run_tile(tile: pa.Table) -> pa.Table:
         low, high = tile["low"][0], tile["high"][0]
@@ -58,8 +67,7 @@ def _compare_in_tiles(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    # Tiles are small to move and costly to compute, so they must not be coalesced by size.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions_for(rows.sparkSession, full_tiles)
     tiles = tiled.repartition(partitions, *group, "low", "high").groupBy(*group, "low", "high")
     pairs = tiles.applyInArrow(run_tile, f"id_a string, id_b string, {columns}")
     return pairs.withColumns({"id_a": F.least("id_a", "id_b"), "id_b": F.greatest("id_a", "id_b")})
@@ -82,8 +90,9 @@ def correlation_matrix(rows: DataFrame, min_overlap: int, block: int = BLOCK_VEC
         return kept, {"overlap": overlap, "correlation": correlation}
 
     eligible = materialize(rows.where(F.size("vector") >= min_overlap))
-    blocks = F.lit(max(1, math.ceil(eligible.count() / block)))
-    pairs = _compare_in_tiles(eligible, [], blocks, correlate, "overlap bigint, correlation double")
+    blocks = max(1, math.ceil(eligible.count() / block))
+    columns = "overlap bigint, correlation double"
+    pairs = _compare_in_tiles(eligible, [], F.lit(blocks), blocks**2 / 2, correlate, columns)
     return pairs.withColumn("correlation", F.nanvl("correlation", F.lit(None)))
 
 
@@ -114,7 +123,8 @@ def similar_pairs(
     bucket is tiled and searched in full like any other.
     """
     vectors = materialize(rows)
-    bits = min(max(_FEWEST_BITS, (vectors.count() // block).bit_length()), _MOST_BITS)
+    full_blocks = vectors.count() // block
+    bits = min(max(_FEWEST_BITS, full_blocks.bit_length()), _MOST_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
 
@@ -147,7 +157,7 @@ def similar_pairs(
     crowded = bucketed.groupBy(*bucket).count().where(F.col("count") > block)
     sized = HotKeys.of(bucketed, *bucket).join(bucketed, crowded, how="left")
     blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1))
-    return _compare_in_tiles(sized, bucket, blocks, cosine, "similarity double")
+    return _compare_in_tiles(sized, bucket, blocks, bands * full_blocks, cosine, "similarity double")
 
 
 def gram_matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:

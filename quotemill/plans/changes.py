@@ -65,7 +65,7 @@ def trend_signal_runs(polls: DataFrame) -> DataFrame:
     signal = labels.trend_signal().alias("trend_signal")
     records = ordered_records(polls.where(labels.PRICED), "extracted_at", "current_price", signal)
     series = Series(records, ["id"], RECORD_ORDER)
-    return runs(series, records.distinct(), ["trend_signal"]).select(
+    return runs(series, series.distinct(records), ["trend_signal"]).select(
         "id",
         "run_no",
         "trend_signal",

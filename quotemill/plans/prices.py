@@ -57,7 +57,8 @@ def max_drawdown(polls: DataFrame) -> DataFrame:
     """Find each coin's deepest fall from the highest price polled until then; the first on a tie."""
     price = F.col("current_price")
     records = positive_prices(polls, "extracted_at")
-    peaked = Series(records, ["id"], RECORD_ORDER).scan(records.distinct(), peak=running_max(price))
+    series = Series(records, ["id"], RECORD_ORDER)
+    peaked = series.scan(series.distinct(records), peak=running_max(price))
     depth = F.struct((price / F.col("peak")).alias("kept"), *RECORD_ORDER, "peak", price, "extracted_at")
     deepest = peaked.groupBy("id").agg(F.count("*").alias("records"), F.min(depth).alias("trough"))
     return deepest.select(
@@ -75,7 +76,7 @@ def price_step_alerts(polls: DataFrame, band: tuple[float, float] = (0.95, 1.05)
     records = positive_prices(polls)
     series = Series(records, ["id"], RECORD_ORDER)
     direction = F.when(F.col("current_price") > F.col("anchor"), "up").otherwise("down")
-    return anchored_steps(series, records.distinct(), "current_price", band).select(
+    return anchored_steps(series, series.distinct(records), "current_price", band).select(
         "id",
         F.col("step_no").alias("alert_no"),
         "load_id",

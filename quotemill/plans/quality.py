@@ -158,8 +158,9 @@ def price_spikes(polls: DataFrame, factor: float = 5.0) -> DataFrame:
     """Find single bad ticks: prices more than ``factor`` times above or below both neighbours."""
     price, before, after = F.col("current_price"), F.col("previous_price"), F.col("next_price")
     records = positive_prices(polls)
-    ticks = Series(records, ["id"], RECORD_ORDER).scan(
-        records.distinct(), previous_price=previous(price), next_price=following(price)
+    series = Series(records, ["id"], RECORD_ORDER)
+    ticks = series.scan(
+        series.distinct(records), previous_price=previous(price), next_price=following(price)
     )
     direction = F.when((price > factor * before) & (price > factor * after), "up").when(
         (before > factor * price) & (after > factor * price), "down"

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemill.files import Folder
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -61,6 +63,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet in a scratch folder of their own while several steps read them.
+
+    Unlike with `materialize`, each step reads only its columns, and the folder is removed after.
+    """
+    spark = rows.sparkSession
+    name = f"staged-{uuid.uuid4().hex}"
+    shared = Folder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(shared / name)
+        yield spark.read.schema(rows.schema).parquet(shared / name)
+    finally:
+        shared.remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Their lineage stays, so lost blocks are recomputed."""

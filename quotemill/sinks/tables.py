@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.files import Folder
 from quotemill.operators.skew import KeySet
 from quotemill.runtime import as_struct, small_frame
-from quotemill.sinks.files import Folder
 
 # How many superseded versions stay on disk for readers that are still running.
 KEPT_VERSIONS = 12

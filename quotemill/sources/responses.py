@@ -86,15 +86,12 @@ def _typed_quote(quote: Column) -> list[Column]:
     return [field.alias(name) for name, field in fields.items()]
 
 
-def _record_texts() -> Column:
-    return F.from_json("body", "array<string>")
+def market_records(parsed: DataFrame, **alongside: Column) -> DataFrame:
+    """Give one typed row per coin and listing.
 
-
-def market_records(parsed: DataFrame, with_json: bool = False) -> DataFrame:
-    """Give one typed row per coin and listing, and if asked its whole text as ``record_json``."""
-    parts = [F.col("listing").alias("quote")]
-    if with_json:
-        parts.append(_record_texts().alias("record_json"))
+    Each array in ``alongside`` has one element per record, and becomes a further column.
+    """
+    parts = [array.alias(name) for name, array in ({"quote": F.col("listing")} | alongside).items()]
     records = _numbered(usable(parsed, MARKETS_ENDPOINT), F.arrays_zip(*parts), "item_no")
     typed = records.select(
         "load_id", "item_no", *_typed_quote(F.col("element.quote")), "extracted_at", "element.*"

@@ -215,8 +215,9 @@ class MovementAlerts(StreamJob):
         )
         records = batch.unionByName(stored.select(batch.columns))
         markers = ends.unionByName(openings, allowMissingColumns=True)
-        linked = Series(records, ["id"], RECORD_ORDER).scan(
-            records.unionByName(markers, allowMissingColumns=True).distinct(),
+        series = Series(records, ["id"], RECORD_ORDER)
+        linked = series.scan(
+            series.distinct(records.unionByName(markers, allowMissingColumns=True)),
             previous_change_24h=previous(F.col("change_24h")),
         )
         return linked.where(F.col("load_id").isNotNull()).select(self.chain.schema.names)
