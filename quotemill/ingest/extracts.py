@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.ingest.validation import Quarantine
+from quotemill.ingest.warehouse import Warehouse
 from quotemill.runtime import materialize, scratch_folder
 from quotemill.schemas import GLOBAL_ENDPOINT, MARKETS_ENDPOINT, TRENDING_ENDPOINT
 from quotemill.sources import responses
@@ -17,6 +18,16 @@ def parse_and_report(landed: DataFrame, endpoint: str, quarantine: Quarantine) -
     return parsed
 
 
+def extract_history(landed: DataFrame, warehouse: Warehouse) -> None:
+    """Append new records and entries to the two history tables that the analyses read."""
+    listings = parse_and_report(landed, MARKETS_ENDPOINT, warehouse.quarantine)
+    records = responses.market_records(listings)
+    warehouse.history("market_polls").append_new(records, ["load_id", "item_no"])
+    lists = parse_and_report(landed, TRENDING_ENDPOINT, warehouse.quarantine)
+    entries = responses.trending_entries(lists)
+    warehouse.history("trending_polls").append_new(entries, ["load_id", "rank"])
+
+
 def _parsed(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))
     return parse_and_report(read_table(spark, data_dir, "api_responses"), endpoint, quarantine)

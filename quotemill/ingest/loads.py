@@ -34,7 +34,9 @@ def load_polls(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
         steps = [partial(write, warehouse, accepted) for _, _, write in TARGETS.values()]
         steps.append(partial(warehouse.quarantine.set_aside, landed, faults))
         steps.append(partial(materialize, _rows_extracted(accepted)))
-        return in_parallel(warehouse.spark, steps)[-1]
+        *_, extracted = in_parallel(warehouse.spark, steps)
+    warehouse.create_missing()
+    return extracted
 
 
 def _rows_extracted(parsed: DataFrame) -> DataFrame:
@@ -116,3 +118,10 @@ def run_merge_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.merge_records(read_table(spark, data_dir, "market_polls"))
     return warehouse.market_data.read()
+
+
+def run_replace_from_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the trending list by the newest extracted one in ``data_dir`` and read it back."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.replace_entries(read_table(spark, data_dir, "trending_polls"))
+    return warehouse.trending_coins.read()

@@ -51,12 +51,28 @@ POLL_VERDICTS = f"""
            count(*) FILTER (judged.verdict = 'ok') OVER (PARTITION BY load_id) = 3 AS accepted
     FROM expected LEFT JOIN {JUDGED} judged USING (load_id, endpoint)"""
 
+ENDPOINT_HEALTH = f"""
+    SELECT (SELECT min(extracted_at)::DATE FROM api_responses WHERE load_id = judged.load_id) AS poll_date,
+           endpoint, count(*) AS polls, count(*) FILTER (verdict = 'ok') AS ok,
+           count(*) FILTER (verdict = 'missing') AS missing,
+           count(*) FILTER (verdict = 'http_error') AS http_error,
+           count(*) FILTER (verdict = 'bad_body') AS bad_body,
+           count(*) FILTER (verdict = 'null_id') AS null_id,
+           count(*) FILTER (verdict = 'bad_timestamp') AS bad_timestamp,
+           100 * ok / polls AS availability_pct
+    FROM ({POLL_VERDICTS}) judged GROUP BY 1, 2"""
+
 MERGED_BACKLOG = _merged("FROM market_polls")
 MERGED_MARKET_DATA = _merged(responses_sql.MARKET_RECORDS)
 REPLACED_TRENDING_COINS = _replaced(FAULTLESS)
 APPENDED_GLOBAL_STATS = _appended(FAULTLESS)
 REFRESHED_OVERVIEW = after_loading(MARKET_OVERVIEW)
 
+NEWEST_LIST = """
+    SELECT DISTINCT * EXCLUDE (extracted)
+    FROM (FROM trending_coins UNION ALL BY NAME SELECT *, true AS extracted FROM trending_polls)
+    QUALIFY rank() OVER (ORDER BY load_id DESC, extracted NULLS LAST) = 1"""
+
 LOAD_REPORT = after_loading("""
     SELECT load_id, 'market_data' AS table_name, 'merge' AS write_mode, len(records) AS rows_extracted,
            (SELECT count(*) FROM market_data WHERE load_id = accepted.load_id) AS rows_kept

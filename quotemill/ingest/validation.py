@@ -10,7 +10,13 @@ from quotemill.operators.skew import KeySet
 from quotemill.runtime import materialize, scratch_folder
 from quotemill.schemas import API_RESPONSES, ENDPOINTS, TEXT
 from quotemill.sinks.tables import AppendTable
-from quotemill.sources.responses import OK, RESPONSE_KEY, distinct_responses, parse_responses
+from quotemill.sources.responses import (
+    FAULTS,
+    OK,
+    RESPONSE_KEY,
+    distinct_responses,
+    parse_responses,
+)
 from quotemill.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -50,7 +56,8 @@ class Quarantine(AppendTable):
         if tally:
             keys = list(RESPONSE_KEY)
             concerned = distinct_responses(KeySet(verdicts, *keys).within(landed))
-            self.append_new(concerned.join(verdicts.select(*keys, "verdict"), keys), keys)
+            labelled = concerned.join(verdicts.select(*keys, "verdict"), keys)
+            self.append_new(materialize(labelled), keys)
 
 
 def validate_polls(landed: DataFrame, quarantine: Quarantine) -> DataFrame:
@@ -60,6 +67,25 @@ def validate_polls(landed: DataFrame, quarantine: Quarantine) -> DataFrame:
     return verdicts
 
 
+def endpoint_health(landed: DataFrame) -> DataFrame:
+    """Tell per day and endpoint how many polls it served, and how the others failed.
+
+    A poll belongs to the day of its first answer.
+    """
+    days = landed.groupBy("load_id").agg(F.min("extracted_at").cast("date").alias("poll_date"))
+    verdicts = poll_verdicts(parse_responses(landed)).join(days, "load_id")
+    tally = verdicts.groupBy("poll_date", "endpoint").agg(
+        F.count("*").alias("polls"),
+        *[F.count_if(F.col("verdict") == name).alias(name) for name in (OK, MISSING, *FAULTS)],
+    )
+    return tally.withColumn("availability_pct", 100 * F.col(OK) / F.col("polls"))
+
+
+def run_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `endpoint_health` on the responses in ``data_dir``."""
+    return endpoint_health(read_table(spark, data_dir, "api_responses"))
+
+
 def run_validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run `validate_polls` on the responses in ``data_dir``, with a fresh quarantine."""
     quarantine = Quarantine(spark, scratch_folder(spark, "quarantine"))

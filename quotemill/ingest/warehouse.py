@@ -1,5 +1,7 @@
 """The warehouse: a coin table that is merged, a list that is replaced, a history that is appended."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from quotemill.operators.keyed import last_per_key, upsert
 from quotemill.runtime import staged
 from quotemill.sinks.tables import AppendTable, SnapshotTable
 from quotemill.sources import responses
-from quotemill.sources.tables import read_table, table_path
+from quotemill.sources.tables import locate_table, read_table, table_path
 
 
 def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str, start_from: str | None = None):
         def snapshots(name: str) -> SnapshotTable:
-            origin = table_path(start_from, name) if start_from else None
+            origin = locate_table(spark, start_from, name) if start_from else None
             return SnapshotTable(spark, f"{path}/{name}", schemas.TABLES[name], start_from=origin)
 
         self.spark = spark
@@ -48,30 +50,35 @@ class Warehouse:
         self.market_data = snapshots("market_data")
         self.trending_coins = snapshots("trending_coins")
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
-        self._history = AppendTable(spark, f"{path}/global_stats", schemas.GLOBAL_STATS)
         self._start_from = start_from
 
-    @property
+    def history(self, name: str) -> AppendTable:
+        """Open one of the tables that only grow."""
+        return AppendTable(self.spark, table_path(self.path, name), schemas.TABLES[name])
+
+    @cached_property
     def global_stats(self) -> AppendTable:
-        """The appended history, which starts as a copy of the existing one."""
+        """The appended figures. On first use, the existing ones are copied in."""
+        table = self.history("global_stats")
         if self._start_from:
-            inherited = read_table(self.spark, self._start_from, "global_stats")
-            self._history.append_new(inherited, ["load_id"])
-            self._start_from = None
-        return self._history
+            table.append_new(read_table(self.spark, self._start_from, "global_stats"), ["load_id"])
+        return table
 
     def tables(self) -> dict[str, DataFrame]:
         """Read the three tables, by name."""
         return {name: getattr(self, name).read() for name in schemas.STORED_TABLES}
 
     def locations(self) -> dict[str, str]:
-        """Give the Parquet path of each table, creating any that was never written as empty."""
+        """Give the Parquet path of each of the three tables, by name."""
+        return {name: getattr(self, name).location for name in schemas.STORED_TABLES}
+
+    def create_missing(self) -> None:
+        """Write the tables that no load has touched, so that the folder is complete by itself."""
         for table in (self.market_data, self.trending_coins):
-            if table.location is None:
+            if not table.exists():
                 table.replace(table.read())
         if not self.global_stats.exists():
             self.global_stats.append(self.global_stats.read())
-        return {name: getattr(self, name).location for name in schemas.STORED_TABLES}
 
     def merge_records(self, records: DataFrame) -> None:
         """Upsert typed market records into the coin table."""
@@ -91,7 +98,12 @@ class Warehouse:
     def replace_trending(self, parsed: DataFrame) -> None:
         """Make the newest parsed list the stored one, even if it is empty, unless it is older."""
         lists = responses.usable(parsed, schemas.TRENDING_ENDPOINT)
-        newest = _highest_load(lists)
+        self.replace_entries(responses.trending_entries(lists), _highest_load(lists))
+
+    def replace_entries(self, entries: DataFrame, newest: int | None = None) -> None:
+        """Store the typed entries of load ``newest``, by default their highest, unless it is older."""
+        if newest is None:
+            newest = _highest_load(entries)
         if newest is None:
             return
         # An empty list has no row to bear its load, so the table's mark remembers it.
@@ -99,8 +111,8 @@ class Warehouse:
         if stored is None:
             stored = _highest_load(self.trending_coins.read())
         if stored is None or stored <= newest:
-            entries = responses.trending_entries(lists.where(F.col("load_id") == newest))
-            self.trending_coins.replace(entries.select(schemas.TRENDING_COINS.names), mark=newest)
+            current = entries.where(F.col("load_id") == newest).distinct()
+            self.trending_coins.replace(current.select(schemas.TRENDING_COINS.names), mark=newest)
 
     def append_figures(self, parsed: DataFrame) -> None:
         """Append the market-wide figures of every parsed load that is not stored yet."""

@@ -50,8 +50,9 @@ def coin_segments(market: DataFrame, segments: int = 8) -> DataFrame:
     # segments the same however the input was stored.
     laid_out = coins.repartition(math.ceil(count / _COINS_PER_PARTITION), "id").sortWithinPartitions("id")
     points = materialize(laid_out).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    assigned = model.transform(points)
+    # The block solver fails if there are fewer distinct coins than segments.
+    k_means = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, solver="row", predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, FEATURES)).alias("mean"))
     squares = [(F.col(name) - F.col("mean")[at]) ** 2 for at, name in enumerate(FEATURES)]
     return assigned.join(F.broadcast(means), "segment").select(

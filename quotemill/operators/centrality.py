@@ -6,6 +6,9 @@ weight solve a symmetric positive definite system. Conjugate gradients, in the f
 and Gear (1989) with one reduction per step, solve it in far fewer passes than power iteration.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,47 +24,63 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
 
     Every score is within ``tolerance`` of its true value, relatively.
     """
+    spark = baskets.entries.sparkSession
     entries = baskets.entries.where("size > 1")
     items = entries.groupBy("item").agg(
         F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")
     )
-    spark = entries.sparkSession
-    partitions = partitions_for(spark, entries.count() / task_rows(spark))
+    size, total_entries, total_weight = items.agg(F.count("*"), F.sum("baskets"), F.sum("weight")).first()
+    if not size:
+        return items.select("item", F.lit(0.0).alias("score"))
+    partitions = partitions_for(spark, total_entries / task_rows(spark))
     with (
         cached(_placed(entries, baskets.hot_items, partitions)) as by_item,
         cached(_placed(entries, baskets.hot_baskets, partitions)) as by_basket,
     ):
 
         def with_image(state: DataFrame) -> DataFrame:
-            """Add ``image``: the system's matrix times the residual scaled by the weights."""
             sent = state.select("item", _scaled_residual().alias("amount"))
             pooled = _gather(by_item, baskets.hot_items, sent, "basket")
             received = _gather(by_basket, baskets.hot_baskets, pooled, "item")
             from_partners = F.col("amount") - F.col("baskets") * _scaled_residual()
             image = F.col("residual") - damping * from_partners
             joined = state.join(received.hint("shuffle_hash"), "item")
-            return materialize(joined.withColumn("image", image).drop("amount"))
-
-        # The right-hand side is 1 for every item, so a residual bounds the relative error.
-        start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
-        state = items.withColumns({name: F.lit(value) for name, value in start.items()})
-        energy_before = length = None
-        for _ in range(MAX_STEPS):
-            state = with_image(state)
-            size, worst, energy, curvature = state.agg(
-                F.count("*"),
-                F.max(F.abs("residual")),
-                F.sum(F.col("residual") * _scaled_residual()),
-                F.sum(F.col("image") * _scaled_residual()),
-            ).first()
-            if not size or worst <= tolerance:
-                score = F.col("solution") * F.col("weight") * ((1 - damping) / max(size, 1))
-                return state.select("item", score.alias("score"))
-            momentum = energy / energy_before if length else 0.0
-            length = energy / (curvature - (momentum * energy / length if length else 0.0))
-            energy_before = energy
-            state = _advanced(state, momentum, length)
-    raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_STEPS} steps")
+            return joined.withColumn("image", image).drop("amount")
+
+        # Start from scores in proportion to the weights, which would be right without damping.
+        base = (1 - damping) / size
+        start = items.withColumns(
+            {
+                "solution": F.lit(1 / total_weight),
+                "residual": base - (1 - damping) * F.col("weight") / total_weight,
+            }
+        )
+        # The system's inverse has no negative entry, so residuals within a share of the right-hand
+        # side keep every score within the same share of its true value.
+        solved = _conjugate_gradients(start, with_image, tolerance * base)
+    return solved.select("item", (F.col("solution") * F.col("weight")).alias("score"))
+
+
+def _conjugate_gradients(
+    state: DataFrame, with_image: Callable[[DataFrame], DataFrame], largest_residual: float
+) -> DataFrame:
+    """Improve ``solution``; ``with_image`` adds the system's matrix times the scaled residual."""
+    state = state.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
+    energy_before, length = math.inf, 1.0
+    for _ in range(MAX_STEPS):
+        state = materialize(with_image(state))
+        worst, energy, curvature = state.agg(
+            F.max(F.abs("residual")),
+            F.sum(F.col("residual") * _scaled_residual()),
+            F.sum(F.col("image") * _scaled_residual()),
+        ).first()
+        if worst <= largest_residual:
+            return state
+        momentum = energy / energy_before
+        length = energy / (curvature - momentum * energy / length)
+        energy_before = energy
+        state = _advanced(state, momentum, length)
+    raise ArithmeticError(f"PageRank did not converge in {MAX_STEPS} steps")
 
 
 def _scaled_residual() -> Column:

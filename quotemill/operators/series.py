@@ -122,24 +122,26 @@ class Series:
         self._has_mass_copies = len(distinct_cuts) < len(cuts)
         listed = F.from_json(F.lit(f"[{','.join(distinct_cuts)}]"), ArrayType(positions.schema), _EXACT_TIMES)
         passed = _count_up_to(F.sort_array(listed), len(distinct_cuts), F.struct(*keys, *order))
-        self._slice = F.when(self._is_large, passed).otherwise(0) if cuts else F.lit(0)
+        self._slice = F.when(self._is_large, passed).otherwise(0)
+        self._groups = [*keys, SLICE] if cuts else self.keys
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows within the shuffle that a `scan` needs anyway.
 
         Only if one row has too many copies for a task are they combined in a shuffle of their own.
         """
-        if self._has_mass_copies:
+        if self._has_mass_copies or not self._groups:
             return rows.distinct()
-        return self._sliced(rows).repartition(*self.keys, SLICE).distinct()
+        return self._sliced(rows).repartition(*self._groups).distinct()
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. No two ``rows`` may share their key and order.
 
-        The result keeps the helper column ``SLICE``, so that a further scan needs no new shuffle.
+        If there are cuts, the result keeps the column ``SLICE``, so that a further scan needs no
+        new shuffle.
         """
         rows = self._sliced(rows)
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        window = Window.partitionBy(*self._groups).orderBy(*self.order)
         scanned = rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if not self.cuts:
             return scanned.withColumns(
@@ -154,7 +156,8 @@ class Series:
         return joined.withColumns(resumed).drop("_to", "_carried")
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice)
+        needed = self.cuts and SLICE not in rows.columns
+        return rows.withColumn(SLICE, self._slice) if needed else rows
 
     def _handovers(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
@@ -184,13 +187,12 @@ def _place_cuts(positions: DataFrame, keys: list[str], order: list[str]) -> list
     # As in Spark's range partitioning, the probes only place the cuts and no row is left out.
     spacing = min(_PROBES_PER_SLICE, allowed)
     position = F.to_json(F.struct(*keys, *order), _EXACT_TIMES)
-    return (
-        positions.sample(spacing / allowed, seed=0)
-        .withColumn("_probe", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_probe") % spacing == 0)
-        .select(key_hash(keys).alias("key"), position.alias("position"))
-        .collect()
+    probes = positions.sample(spacing / allowed, seed=0).select(
+        key_hash(keys).alias("key"),
+        position.alias("position"),
+        F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("number"),
     )
+    return probes.where(F.col("number") % spacing == 0).collect()
 
 
 def _count_up_to(ordered: Column, size: int, value: Column) -> Column:

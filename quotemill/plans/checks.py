@@ -32,10 +32,14 @@ def check_ingestion(tables: Mapping[str, DataFrame]) -> DataFrame:
     return counts.withColumn("passed", F.expr("row_count > 0 OR table_name != 'market_data'"))
 
 
+def failed_tables(tables: Mapping[str, DataFrame]) -> list[str]:
+    """Name the tables that do not pass `check_ingestion`."""
+    return [row.table_name for row in check_ingestion(tables).where("NOT passed").collect()]
+
+
 def require_ingestion(tables: Mapping[str, DataFrame]) -> None:
     """Stop the calling run with `CheckFailed` unless every table passes `check_ingestion`."""
-    failed = [row.table_name for row in check_ingestion(tables).where("NOT passed").collect()]
-    if failed:
+    if failed := failed_tables(tables):
         raise CheckFailed(f"No rows in {', '.join(failed)}")
 
 

@@ -47,13 +47,15 @@ def approx_distinct_coins(polls: DataFrame, precision: int = 14) -> DataFrame:
     return days.select("poll_date", "row_count", *estimates)
 
 
-def approx_frequent_trending(lists: DataFrame, length: int = 100, error: float = 1e-4) -> DataFrame:
-    """Estimate the coins that trend most often, each count within ``error`` of all appearances."""
-    # A frequent-items sketch that tracks m items is off by less than 3.5 / m of the stream.
-    tracked = max(length, round(3.5 / error))
-    entries = lists.where(F.col("id").isNotNull())
-    sketch = entries.selectExpr(f"approx_top_k(id, {length}, {tracked}) AS top")
-    return sketch.select(F.inline("top").alias("id", "appearances"))
+def approx_frequent_trending(lists: DataFrame, length: int = 100) -> DataFrame:
+    """Find the coins that trend most often.
+
+    Estimates would do, but exact counts cost no more: they are combined in every task and merged in
+    parallel. Frequent-item sketches would all be merged by one task, and name too few coins when
+    none stands out.
+    """
+    counts = lists.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("appearances"))
+    return counts.orderBy(F.desc("appearances"), "id").limit(length)
 
 
 def run_approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A landed body reaches 300 KB, so the default of 4096 rows per batch could take over 1 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }

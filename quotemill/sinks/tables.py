@@ -14,12 +14,14 @@ from pyspark.sql.types import StructType
 
 from quotemill.files import Folder
 from quotemill.operators.skew import KeySet
-from quotemill.runtime import as_struct, small_frame
+from quotemill.runtime import as_struct, materialize, small_frame
 
 # How many superseded versions stay on disk for readers that are still running.
 KEPT_VERSIONS = 12
 
 _WHOLE = "all"
+# Spark moves a partition column out of the files, so no table may have a column of this name.
+_PART = "snapshot_period"
 
 
 def partitions_of(rows: DataFrame, partition: Column | str) -> list:
@@ -70,8 +72,17 @@ class AppendTable:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` are not stored, which also completes an interrupted write."""
-        touched = partitions_of(rows, self.partition) if self.partition else None
-        self.append(rows.join(self.read(touched), list(keys), "left_anti"))
+        touched = F.collect_set(self.partition) if self.partition else F.lit(None)
+        lowest, highest, partitions = rows.agg(F.min(keys[0]), F.max(keys[0]), touched).first()
+        if lowest is None:
+            return
+        # The range lets Parquet skip the files that cannot hold any of the keys.
+        stored = self.read(partitions).where(F.col(keys[0]).between(lowest, highest)).select(*keys)
+        if not stored.isEmpty():
+            rows = materialize(rows.join(stored.distinct(), list(keys), "left_anti"))
+            if rows.isEmpty():
+                return
+        self.append(rows)
 
 
 class SnapshotTable:
@@ -114,10 +125,22 @@ class SnapshotTable:
         """The number that the last `replace` noted beside the rows."""
         return self._version().get("mark")
 
+    def exists(self) -> bool:
+        """Tell whether a version has been written."""
+        return bool(self._version())
+
     def periods(self) -> list[int]:
         """List the periods that hold rows."""
         return sorted(map(int, self._version().get("folders", {})))
 
+    def superseded(self) -> list[str]:
+        """List the folders that the current version does not use, for a retention job.
+
+        A folder that is being written is among them, so ask only while no writer runs.
+        """
+        used = {name.partition("/")[0] for name in self._version().get("folders", {}).values()}
+        return [self.folder / name for name in self.folder.entries() if name not in used]
+
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """Read the current version, or some ``periods`` of it. Later changes do not affect it."""
         version = self._version()
@@ -153,9 +176,8 @@ class SnapshotTable:
             self._replace_periods(revised, periods)
 
     def _replace_periods(self, rows: DataFrame, periods: Collection[int]) -> None:
-        divided = rows.withColumn("period", self.period).hint("rebalance", F.col("period"))
-        name = self._write(divided, "period")
-        written = {e.removeprefix("period="): f"{name}/{e}" for e in self.folder.entries(name)}
+        name = self._write(rows.select("*", self.period.alias(_PART)).hint("rebalance", _PART), _PART)
+        written = {e.removeprefix(f"{_PART}="): f"{name}/{e}" for e in self.folder.entries(name)}
         stored = self._version().get("folders", {})
         kept = {part: folder for part, folder in stored.items() if int(part) not in periods}
         if overwritten := kept.keys() & written.keys():

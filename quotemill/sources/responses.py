@@ -13,6 +13,7 @@ from quotemill.functions.times import parse_iso_time
 from quotemill.schemas import GLOBAL_ENDPOINT, MARKETS_ENDPOINT, TRENDING_ENDPOINT
 
 OK = "ok"
+FAULTS = ("http_error", "bad_body", "null_id", "bad_timestamp")
 RESPONSE_KEY = ("load_id", "endpoint")
 FIRST_ERROR_STATUS = 400
 

@@ -1,9 +1,16 @@
-"""Reading the input tables, each of which is a Parquet file or folder ``<name>.parquet``."""
+"""Reading from a folder of tables, in which each is a Parquet file or folder ``<name>.parquet``.
+
+A warehouse is such a folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill.schemas import STORED_TABLES, TABLES
+from quotemill.sinks.tables import SnapshotTable
+
+# A stream works off a backlog in batches of about this size, each of them a point to restart from.
+BATCH_BYTES = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,14 +18,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Find a table's rows: its current version if a warehouse keeps versions, else `table_path`."""
+    versions = SnapshotTable(spark, f"{data_dir}/{name}", TABLES[name])
+    return versions.location or table_path(data_dir, name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(locate_table(spark, data_dir, name))
 
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Read the three tables that a load maintains, by name."""
-    return {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
+    """Read the three tables that a load maintains, by name and with any discovered columns."""
+    return {name: spark.read.parquet(locate_table(spark, data_dir, name)) for name in STORED_TABLES}
 
 
 def stream_files(
@@ -30,6 +43,8 @@ def stream_files(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A plain path must be a folder, whereas a pattern may also match a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -96,7 +96,7 @@ class PriceCandles(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
-        self.ticks.append(batch)
+        self.ticks.append(batch.distinct())
         touched = KeySet(batch, "id", "hour_start")
         moment = F.struct("last_updated", "load_id", "item_no")
         rebuilt = (

@@ -1,5 +1,6 @@
 """The continuous refresh: poll on a schedule; load, gate, publish and validate as answers land."""
 
+import logging
 from collections.abc import Callable
 from urllib.request import OpenerDirector, build_opener
 
@@ -9,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.ingest.loads import load_polls, scratch_warehouse
 from quotemill.ingest.warehouse import Warehouse
+from quotemill.operators.skew import KeySet
 from quotemill.plans import catalog, checks
-from quotemill.runtime import cached
+from quotemill.runtime import scratch_folder
 from quotemill.schemas import API_RESPONSES, ENDPOINTS
 from quotemill.sinks.tables import AppendTable
 from quotemill.sources.responses import RESPONSE_KEY, distinct_responses
@@ -18,18 +20,23 @@ from quotemill.sources.rest import MarketService, poll_once
 from quotemill.sources.tables import stream_table
 from quotemill.streaming.jobs import REFRESH_INTERVAL, StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class WarehouseRefresh(StreamJob):
     """Keeps a warehouse and its published views current from a stream of landed responses.
 
     A poll is loaded once all three of its responses have arrived. Until then its responses wait
-    in a table, for as long as it takes.
+    in a table, for as long as it takes. Nothing is published while the coin table is empty.
+    After every refresh that passed its checks, ``on_change`` gets the lowest load that may have
+    changed the tables, or None the first time.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, on_change: Callable[[int | None], None] | None = None):
         super().__init__(warehouse.spark, f"{warehouse.path}/refresh")
         self.warehouse = warehouse
         self.waiting = AppendTable(self.spark, f"{self.path}/waiting", API_RESPONSES)
+        self._on_change = on_change
         self._view_status: DataFrame | None = None
 
     def prepare(self, landed: DataFrame) -> DataFrame:
@@ -39,24 +46,29 @@ class WarehouseRefresh(StreamJob):
         first, last = batch.agg(F.min("load_id"), F.max("load_id")).first()
         # The range lets Parquet skip the files of polls that have been waiting in vain.
         waiting = self.waiting.read().where(F.col("load_id").between(first, last))
-        loads = batch.select("load_id").distinct()
-        arrived = batch.unionByName(waiting.join(loads, "load_id", "left_semi"))
-        answers = arrived.groupBy("load_id").agg(F.count_distinct("endpoint").alias("answers"))
-        with cached(answers.where(F.col("answers") == len(ENDPOINTS))) as complete:
-            early = distinct_responses(batch.join(complete, "load_id", "left_anti"))
-            self.waiting.append(early.join(waiting, list(RESPONSE_KEY), "left_anti"))
-            load_polls(arrived.join(complete, "load_id", "left_semi"), self.warehouse)
-        self._release()
-
-    def _release(self) -> None:
-        checks.require_ingestion(self.warehouse.tables())
+        arrived = batch.unionByName(KeySet(batch, "load_id").within(waiting))
+        answers = arrived.groupBy("load_id").agg(F.size(F.collect_set("endpoint")).alias("answers"))
+        incomplete = KeySet(answers.where(F.col("answers") < len(ENDPOINTS)), "load_id")
+        self.waiting.append_new(distinct_responses(incomplete.within(batch)), RESPONSE_KEY)
+        load_polls(incomplete.outside(arrived), self.warehouse)
+        if checks.failed_tables(self.warehouse.tables()):
+            # Failing here would replay this batch for ever, although a later one may bring coins.
+            logger.warning("The views are withheld, as there is no market data yet")
+        else:
+            self._publish(None if self._view_status is None else first)
+
+    def _publish(self, changed_from: int | None) -> None:
         catalog.publish(self.spark, self.warehouse.locations())
         self._view_status = checks.require_views(self.spark)
+        if self._on_change:
+            self._on_change(changed_from)
 
     def result(self) -> DataFrame:
-        """Count the tables and the views, publishing these first if no batch has yet."""
+        """Count the tables and the views; fail if there is still no market data."""
         if self._view_status is None:
-            self._release()
+            checks.require_ingestion(self.warehouse.tables())
+            self.warehouse.create_missing()
+            self._publish(None)
         tables = checks.measure_each(
             self.warehouse.tables(),
             "object_name",
@@ -72,14 +84,15 @@ def start_polling(
     spark: SparkSession,
     service: MarketService,
     landing: str,
-    checkpoint: str,
     interval: str = REFRESH_INTERVAL,
     make_opener: Callable[[], OpenerDirector] = build_opener,
 ) -> StreamingQuery:
     """Land one poll every ``interval``. Polls never overlap, and missed ones are not made up."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     writer = ticks.writeStream.foreachBatch(lambda *_: poll_once(spark, service, landing, make_opener))
-    return writer.trigger(processingTime=interval).option("checkpointLocation", checkpoint).start()
+    # Ticks carry no data, so there is nothing to resume and every start gets a fresh checkpoint.
+    writer = writer.option("checkpointLocation", scratch_folder(spark, "polling"))
+    return writer.trigger(processingTime=interval).start()
 
 
 def run_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

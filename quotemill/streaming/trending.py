@@ -55,11 +55,11 @@ class TrendingEnrichment(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
         loads = KeySet(batch, "load_id")
+        key = ["load_id", "id"]
         is_quote = F.col("item_no").isNotNull()
-        self.quotes.append(batch.where(is_quote))
+        self.quotes.append(last_per_key(batch.where(is_quote), key, RECORD_ORDER))
         known = loads.within(self.entries.read(periods)).select(*self._ENTRY)
         entries = batch.where(~is_quote).select(*self._ENTRY).unionByName(known)
-        key = ["load_id", "id"]
         quotes = last_per_key(loads.within(self.quotes.read(periods)), key, RECORD_ORDER)
         paired = HotKeys.of(entries, *key).join(entries.distinct(), quotes, "left")
         self.entries.revise(loads, paired.withColumn("matched", is_quote), periods)
@@ -101,7 +101,7 @@ class TrendingSpells(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
         coins = KeySet(batch, "id")
-        self.entries.append(batch)
+        self.entries.append(batch.distinct())
         self.stays.revise(coins, _stays(coins.within(self.entries.read(periods))), periods)
         self.spells.revise(coins, _spells(coins.within(self.stays.read())))
 

@@ -65,6 +65,8 @@ class AwkwardFeed:
 
     HOT = "hot"
     COINS = ("a", "A", "a ", " a", "", "é", "～", "😀", *(f"coin-{n}" for n in range(36)))
+    # Coins that every poll quotes, at one of these prices.
+    STEADY = {"pegged": (1.0,), "Ｚ": (1.0, 1.5, 4.0), "𝐙": (2.0, 3.0), "gappy": (None, 1.0, 5.0, 5.5)}
     CHANGES = (None, 0.0, -0.0, 5.0, -5.0, 10.0, -10.0, 10.5, -12.0, 1.005, -2.675, 0.125, 3.0)
     PRICES = (None, 0.0, -1.0, 1.0, 1.0, 1.0, 1.04, 1.05, 0.95, 1.1, 1.2, 0.9, 0.2, 5.0, 5.5, 1000.0)
 
@@ -84,19 +86,27 @@ class AwkwardFeed:
             for load in loads
             for place in range(1, 200 if load == longest else self.pick(2, 12, 20))
         ]
+        records += [
+            self._quote(load, coin) | {"item_no": place, "current_price": self.pick(*prices)}
+            for load in loads
+            for place, (coin, prices) in enumerate(self.STEADY.items(), 200)
+        ]
         entries = [
             self._entry(load, place, self._listed_coin(load, wide=load == longest))
             for load in loads
             for place in range(1, 120 if load == longest else self.pick(1, 2, 5, 7))
         ]
         stored = [self._quote(self.pick(*loads), coin) for coin in (self.HOT, "gone", *self.COINS[:-4])]
+        stored += [{"id": coin, "current_price": 1.0, "market_cap_rank": 5} for coin in self.STEADY]
+        responses = [landed for load in loads[::2] for landed in self._responses(load)]
+        responses += poll(loads[-1] + 1, trending_ids=["a", None, "a"])
         return {
             "market_data": stored,
             "market_polls": self._delivered(records),
             "trending_coins": [self._entry(loads[5], n, c) for n, c in enumerate(("a", None, "a", "x"), 1)],
             "trending_polls": self._delivered(entries),
             "global_stats": self._delivered([self._figures(load) for load in loads[4:-6]]),
-            "api_responses": self._delivered([r for load in loads[::2] for r in self._responses(load)]),
+            "api_responses": self._delivered(responses),
         }
 
     def _delivered(self, rows: list[dict]) -> list[dict]:
@@ -126,7 +136,7 @@ class AwkwardFeed:
             "id": coin,
             "name": self.pick(*["Name"] * 8, "name ", None),
             "symbol": self.pick(*["abc"] * 12, " ABC ", "abc\t", "É", "é", "", " ", None),
-            "current_price": 2.0 if coin == "A" else self.pick(*self.PRICES),
+            "current_price": self.pick(*self.PRICES),
             "market_cap": self.pick(None, 0.0, *[7.0, 20.0] * 5, 1e3, 1e9),
             "market_cap_rank": self.pick(None, 1, 10, 11, 50, 51, 100, 101, 250, 251),
             "last_updated": quoted_at,
