@@ -41,9 +41,13 @@ def poll_date() -> Column:
     return F.col("extracted_at").cast("date").alias("poll_date")
 
 
+def _exact_seconds(span: Column) -> Column:
+    return span.cast("decimal(18, 6)")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, with their microseconds."""
-    return (end - start).cast("decimal(18, 6)").cast("double")
+    return _exact_seconds(end - start).cast("double")
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -53,7 +57,7 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def slot_number(time: Column, length: timedelta) -> Column:
     """Number the slot that holds ``time``, where slots of ``length`` start at the epoch."""
-    return F.floor(seconds_between(_epoch(), time) / length.total_seconds())
+    return F.floor(F.floor(_exact_seconds(time - _epoch())) / length.total_seconds())
 
 
 def slot_start(number: Column, length: timedelta) -> Column:

@@ -9,43 +9,54 @@ and Gear (1989) with one reduction per step, solve it in far fewer passes than p
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.baskets import Baskets
-from quotemill.operators.skew import HotKeys, partitions_for, task_rows
-from quotemill.runtime import cached, materialize
+from quotemill.operators.skew import HotKeys, partitions_for
+from quotemill.runtime import cached, materialize, with_fixed_partitions
 
 MAX_STEPS = 200
 
+_ENTRIES_PER_TASK = 50_000
+_SCALED_RESIDUAL = "residual / weight"
+
 
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Give the ``score`` of each item that has a partner; the scores sum to 1.
 
     Every score is within ``tolerance`` of its true value, relatively.
     """
-    spark = baskets.entries.sparkSession
-    entries = baskets.entries.where("size > 1")
+    tasks = baskets.entries.count() / _ENTRIES_PER_TASK
+    partitions = partitions_for(baskets.entries.sparkSession, tasks)
+    entries = with_fixed_partitions(baskets.entries.where("size > 1"), partitions)
     items = entries.groupBy("item").agg(
         F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")
     )
-    size, total_entries, total_weight = items.agg(F.count("*"), F.sum("baskets"), F.sum("weight")).first()
+    size, total_weight = items.selectExpr("count(*)", "sum(weight)").first()
     if not size:
         return items.select("item", F.lit(0.0).alias("score"))
-    partitions = partitions_for(spark, total_entries / task_rows(spark))
+
+    def placed(hot: HotKeys) -> DataFrame:
+        return hot.scatter(entries.drop("size")).repartition(partitions, *hot.join_columns)
+
+    def gather(amounts: DataFrame, along: DataFrame, hot: HotKeys, into: str) -> DataFrame:
+        delivered = along.join(hot.replicate(amounts).hint("shuffle_hash"), hot.join_columns)
+        return delivered.groupBy(into).agg(F.sum("amount").alias("amount"))
+
+    # The entries are partitioned for both joins once, so that only the vectors move in each step.
     with (
-        cached(_placed(entries, baskets.hot_items, partitions)) as by_item,
-        cached(_placed(entries, baskets.hot_baskets, partitions)) as by_basket,
+        cached(placed(baskets.hot_items)) as by_item,
+        cached(placed(baskets.hot_baskets)) as by_basket,
     ):
 
         def with_image(state: DataFrame) -> DataFrame:
-            sent = state.select("item", _scaled_residual().alias("amount"))
-            pooled = _gather(by_item, baskets.hot_items, sent, "basket")
-            received = _gather(by_basket, baskets.hot_baskets, pooled, "item")
-            from_partners = F.col("amount") - F.col("baskets") * _scaled_residual()
-            image = F.col("residual") - damping * from_partners
+            amounts = state.selectExpr("item", f"{_SCALED_RESIDUAL} AS amount")
+            pooled = gather(amounts, by_item, baskets.hot_items, into="basket")
+            received = gather(pooled, by_basket, baskets.hot_baskets, into="item")
+            image = f"residual - {damping}D * (amount - baskets * {_SCALED_RESIDUAL}) AS image"
             joined = state.join(received.hint("shuffle_hash"), "item")
-            return joined.withColumn("image", image).drop("amount")
+            return joined.selectExpr(*state.columns, image)
 
         # Start from scores in proportion to the weights, which would be right without damping.
         base = (1 - damping) / size
@@ -58,7 +69,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
         # The system's inverse has no negative entry, so residuals within a share of the right-hand
         # side keep every score within the same share of its true value.
         solved = _conjugate_gradients(start, with_image, tolerance * base)
-    return solved.select("item", (F.col("solution") * F.col("weight")).alias("score"))
+    return solved.selectExpr("item", "solution * weight AS score")
 
 
 def _conjugate_gradients(
@@ -69,42 +80,24 @@ def _conjugate_gradients(
     energy_before, length = math.inf, 1.0
     for _ in range(MAX_STEPS):
         state = materialize(with_image(state))
-        worst, energy, curvature = state.agg(
-            F.max(F.abs("residual")),
-            F.sum(F.col("residual") * _scaled_residual()),
-            F.sum(F.col("image") * _scaled_residual()),
+        worst, energy, curvature = state.selectExpr(
+            "max(abs(residual))",
+            f"sum(residual * {_SCALED_RESIDUAL})",
+            f"sum(image * {_SCALED_RESIDUAL})",
         ).first()
         if worst <= largest_residual:
             return state
         momentum = energy / energy_before
         length = energy / (curvature - momentum * energy / length)
         energy_before = energy
-        state = _advanced(state, momentum, length)
-    raise ArithmeticError(f"PageRank did not converge in {MAX_STEPS} steps")
-
-
-def _scaled_residual() -> Column:
-    return F.col("residual") / F.col("weight")
-
-
-def _placed(entries: DataFrame, hot: HotKeys, partitions: int) -> DataFrame:
-    """Partition the entries for their join once, so that only the vectors move in each step."""
-    return hot.scatter(entries.drop("size")).repartition(partitions, *hot.join_columns)
-
-
-def _gather(placed: DataFrame, hot: HotKeys, amounts: DataFrame, into: str) -> DataFrame:
-    delivered = placed.join(hot.replicate(amounts).hint("shuffle_hash"), hot.join_columns)
-    return delivered.groupBy(into).agg(F.sum("amount").alias("amount"))
-
-
-def _advanced(state: DataFrame, momentum: float, length: float) -> DataFrame:
-    direction = _scaled_residual() + momentum * F.col("direction")
-    direction_image = F.col("image") + momentum * F.col("direction_image")
-    return state.withColumns(
-        {
+        direction = f"({_SCALED_RESIDUAL} + {momentum}D * direction)"
+        direction_image = f"(image + {momentum}D * direction_image)"
+        advanced = {
             "direction": direction,
             "direction_image": direction_image,
-            "solution": F.col("solution") + length * direction,
-            "residual": F.col("residual") - length * direction_image,
+            "solution": f"solution + {length}D * {direction}",
+            "residual": f"residual - {length}D * {direction_image}",
         }
-    )
+        state = state.withColumns({name: F.expr(sql) for name, sql in advanced.items()})
+        state = state.drop("image")
+    raise ArithmeticError(f"PageRank did not converge in {MAX_STEPS} steps")

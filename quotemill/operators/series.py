@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotemill.operators.skew import key_hash, task_rows
+from quotemill.operators.skew import key_hash, piece_rows
 
 SLICE = "_slice"
 
@@ -179,9 +179,9 @@ class Series:
 
 
 def _place_cuts(positions: DataFrame, keys: list[str], order: list[str]) -> list[Row]:
-    """Pick a position, as JSON, about every `task_rows` rows of each key; small keys get none."""
+    """Pick a position, as JSON, about every `piece_rows` rows of each key; small keys get none."""
     total = positions.count()
-    allowed = task_rows(positions.sparkSession, total)
+    allowed = piece_rows(positions.sparkSession, total)
     if total <= allowed:
         return []
     # As in Spark's range partitioning, the probes only place the cuts and no row is left out.

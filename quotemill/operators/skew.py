@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from quotemill.runtime import materialize
 
-# Session setting: the number of rows of one key from which that key is split over tasks.
-TASK_ROWS_SETTING = "spark.quotemill.taskRows"
-DEFAULT_TASK_ROWS = 100_000
+# Session setting: how many rows of one key may stay together; a larger key is split.
+PIECE_ROWS_SETTING = "spark.quotemill.pieceRows"
+DEFAULT_PIECE_ROWS = 10_000
+# Session setting: how many keys a `KeySet` may have and still be broadcast.
+BROADCAST_KEYS_SETTING = "spark.quotemill.broadcastKeys"
+DEFAULT_BROADCAST_KEYS = 100_000
 # No input is cut into more pieces than this, which bounds everything collected or broadcast here.
 MAX_PIECES = 8192
 
 SALT = "_salt"
 
 
-def task_rows(spark: SparkSession, total_rows: int = 0) -> int:
-    """How many rows of one key a task may take out of ``total_rows``."""
-    wanted = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+def piece_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of one key may stay together, out of ``total_rows``."""
+    wanted = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     return max(wanted, math.ceil(total_rows / MAX_PIECES))
 
 
@@ -44,9 +47,9 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Find the keys with more than `task_rows` rows; there are fewer than ``MAX_PIECES``."""
+        """Find the keys with more than `piece_rows` rows; there are fewer than ``MAX_PIECES``."""
         total = rows.count()
-        allowed = task_rows(rows.sparkSession, total)
+        allowed = piece_rows(rows.sparkSession, total)
         if total <= allowed:
             return cls(keys)
         sizes = dict(rows.groupBy(key_hash(keys)).count().where(F.col("count") > allowed).collect())
@@ -81,14 +84,16 @@ class HotKeys:
 class KeySet:
     """The distinct values of some non-null columns, for picking rows out of large tables.
 
-    A set that is counted and found to fit one task is broadcast, so the tables are filtered where
+    A set that is counted and found small is broadcast, so the tables are filtered where
     they lie. A larger one is joined with salt.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
         self.values = materialize(rows.select(*keys).distinct())
-        self.is_small = self.values.count() <= task_rows(rows.sparkSession)
+        limit = rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
+        self.size = self.values.count()
+        self.is_small = self.size <= int(limit)
 
     def within(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is in the set."""
@@ -99,6 +104,8 @@ class KeySet:
         return self._filter(rows, "left_anti")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self.size:
+            return rows.where(F.lit(how == "left_anti"))
         if self.is_small:
             return rows.join(F.broadcast(self.values), list(self.keys), how)
         return HotKeys.of(rows, *self.keys).join(rows, self.values, how)

@@ -28,22 +28,23 @@ def approx_change_quantiles(polls: DataFrame, rank_error: float = 0.0005) -> Dat
     return estimates.select("poll_date", "percentile_no", "value_count", "change_pct")
 
 
-def approx_distinct_coins(polls: DataFrame, precision: int = 14) -> DataFrame:
+def approx_distinct_coins(polls: DataFrame, precision: int = 15) -> DataFrame:
     """Estimate how many coins were polled per day, in its trailing week and up to it.
 
-    One HyperLogLog sketch per day is merged for the longer spans. With ``2 ** precision``
-    registers, the default has a standard error of 0.8 percent.
+    One theta sketch per day is merged for the longer spans. It keeps the ``2 ** precision`` lowest
+    hashes, so neither repeats nor the order of rows affect it. The default counts exactly up to
+    32,768 coins and has a standard error of 0.6 percent beyond.
     """
     # The sketch would ignore an empty id, but not its hash.
     days = polls.groupBy(poll_date()).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("id"), precision).alias("coins")
+        F.count("*").alias("row_count"), F.theta_sketch_agg(F.xxhash64("id"), precision).alias("coins")
     )
     spans = {
         "coins_day": F.col("coins"),
-        "coins_7d": F.hll_union_agg("coins").over(trailing_days(7)),
-        "coins_to_date": F.hll_union_agg("coins").over(by_day()),
+        "coins_7d": F.theta_union_agg("coins").over(trailing_days(7)),
+        "coins_to_date": F.theta_union_agg("coins").over(by_day()),
     }
-    estimates = [F.hll_sketch_estimate(sketch).alias(name) for name, sketch in spans.items()]
+    estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in spans.items()]
     return days.select("poll_date", "row_count", *estimates)
 
 

@@ -89,7 +89,7 @@ def co_trending_groups(lists: DataFrame, min_lists: int = 3, one_in: int = 3) ->
 def trending_influence(lists: DataFrame) -> DataFrame:
     """Score how central each coin is among those it trends with, by weighted PageRank."""
     baskets = Baskets(lists, "load_id", "id")
-    scores = basket_pagerank(baskets).join(baskets.partner_counts(), "item")
+    scores = baskets.partner_counts().join(basket_pagerank(baskets), "item")
     return scores.select(F.col("item").alias("id"), "partners", F.col("score").alias("influence"))
 
 

@@ -90,6 +90,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_fixed_partitions(rows: DataFrame, partitions: int) -> DataFrame:
+    """Continue ``rows`` in a session of their own, where every shuffle has ``partitions`` parts.
+
+    An iterative job can then reuse one partitioning in every step and run each step as one job,
+    without touching the settings of the caller's session.
+    """
+    session = rows.sparkSession.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    name = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list:
     """Submit independent Spark jobs together, wait for all, and return their results in order."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:

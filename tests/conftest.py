@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from quotemill.operators.skew import TASK_ROWS_SETTING
+from quotemill.operators.skew import BROADCAST_KEYS_SETTING, PIECE_ROWS_SETTING
 from quotemill.runtime import build_session
 from tests.samples import AwkwardFeed, write_tables
 
-TINY_TASK_ROWS = 25
+TINY_LIMIT = 25
 
 
 @pytest.fixture(scope="session")
@@ -30,10 +30,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Make every key with more than a few rows count as too large for one task."""
-    spark.conf.set(TASK_ROWS_SETTING, TINY_TASK_ROWS)
-    yield TINY_TASK_ROWS
-    spark.conf.unset(TASK_ROWS_SETTING)
+    """Make a few rows count as too many for one task, and a few keys as too many to broadcast."""
+    for setting in (PIECE_ROWS_SETTING, BROADCAST_KEYS_SETTING):
+        spark.conf.set(setting, TINY_LIMIT)
+    yield TINY_LIMIT
+    for setting in (PIECE_ROWS_SETTING, BROADCAST_KEYS_SETTING):
+        spark.conf.unset(setting)
 
 
 @pytest.fixture(scope="session")

@@ -54,6 +54,18 @@ def test_distinct_coins_are_within_five_percent(spark, tables, request):
             assert estimate == pytest.approx(true.nunique(), rel=0.05)
 
 
+def test_estimates_of_many_coins_do_not_depend_on_repeats_or_order(spark):
+    coins = 300_000
+    polls = spark.range(0, coins, 1, 1).selectExpr(
+        "string(id) AS id", "make_timestamp_ntz(2024, 3, 1 + id % 2, 0, 0, 0) AS extracted_at"
+    )
+    estimates = sorted(sketches.approx_distinct_coins(polls).collect())
+    assert sorted(sketches.approx_distinct_coins(polls.repartition(7)).collect()) == estimates
+    doubled = sorted(sketches.approx_distinct_coins(polls.union(polls)).collect())
+    assert [row[2:] for row in doubled] == [row[2:] for row in estimates]
+    assert estimates[1][2:] == pytest.approx((coins / 2, coins, coins), rel=0.02)
+
+
 def test_frequent_coins_are_found_among_very_many(spark):
     # Ids fall off like a power law, with some 200,000 different ones.
     lists = spark.range(0, 600_000, 1, 8).select(F.floor(F.exp(F.rand(0) * 17)).cast("string").alias("id"))
