@@ -73,7 +73,13 @@ def _database() -> Database:
     return database
 
 
-def _deliver_folder(spark: SparkSession, folder: str, database: Database, views: str | None, from_load: int | None = None) -> None:
+def _deliver_folder(
+    spark: SparkSession,
+    folder: str,
+    database: Database,
+    views: str | None,
+    from_load: int | None = None,
+) -> None:
     delivery.deliver(spark, read_stored_tables(spark, folder), database, from_load)
     if views:
         catalog.publish_folder(spark, folder)

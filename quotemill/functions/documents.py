@@ -53,8 +53,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def other_members(text: Column, known: Sequence[str]) -> Column:
     """For each object of a JSON array, give as JSON its members whose keys are not ``known``."""
+
+    def remainder(members: Column) -> Column:
+        return F.to_json(F.map_filter(members, lambda key, _: ~key.isin(known)))
+
     objects = F.try_variant_get(F.parse_json(text), "$", "array<map<string, variant>>")
-    return F.transform(objects, lambda o: F.to_json(F.map_filter(o, lambda key, _: ~key.isin(known))))
+    return F.transform(objects, remainder)
 
 
 def _node(list_name: Column, list_path: Column, keys: Column, value: Column) -> Column:

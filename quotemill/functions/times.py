@@ -33,7 +33,8 @@ def parse_iso_time(text: Column) -> Column:
     for pattern, replacement in _COMPLETIONS:
         completed = F.regexp_replace(completed, pattern, replacement)
     checked = F.when(text.rlike(_COMPLETE_ISO_TIME), text).when(text.rlike(_ISO_TIME), completed)
-    return _epoch() + F.lit(timedelta(microseconds=1)) * F.unix_micros(checked.try_cast("timestamp"))
+    microseconds = F.unix_micros(checked.try_cast("timestamp"))
+    return _epoch() + F.lit(timedelta(microseconds=1)) * microseconds
 
 
 def poll_date() -> Column:

@@ -7,7 +7,7 @@ The functions here work on rows with a column ``cells``: an array of the leaves
 import zlib
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.functions.documents import allow_repeated_keys, json_leaves, using
@@ -17,6 +17,8 @@ from quotemill.operators.keyed import quoted
 # each row's JSON text as well, so fields beyond this many can still be read from there.
 MAX_DISCOVERED_COLUMNS = 1000
 
+_CHECKSUMMED = "%s_%08x"
+
 
 def with_leaves(rows: DataFrame, json_column: str) -> DataFrame:
     """Add all ``leaves`` of a JSON column, and as ``cells`` those that lie outside lists."""
@@ -33,9 +35,11 @@ def field_catalog(rows: DataFrame) -> DataFrame:
     values of several kinds is a string.
     """
     # Most records share their layout, so layouts are counted before they are taken apart.
-    layouts = rows.groupBy(F.col("cells.column_name").alias("names"), F.col("cells.kind").alias("kinds"))
-    counted = layouts.agg(F.min("load_id").alias("first"), F.max("load_id").alias("last"), F.count("*").alias("n"))
-    fields = counted.select("*", F.posexplode("names").alias("index", "column_name"))
+    layout = [F.col("cells.column_name").alias("names"), F.col("cells.kind").alias("kinds")]
+    layouts = rows.groupBy(*layout).agg(
+        F.min("load_id").alias("first"), F.max("load_id").alias("last"), F.count("*").alias("n")
+    )
+    fields = layouts.select("*", F.posexplode("names").alias("index", "column_name"))
     kind = F.col("kinds")[F.col("index")]
     # Different paths can join to one name; such a record still counts once.
     first_of_name = F.array_position("names", F.col("column_name")) == F.col("index") + 1
@@ -47,14 +51,34 @@ def field_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
-def column_for(field: str, declared: Collection[str], discovered: Collection[str]) -> str:
+def _column_for(field: str, declared: Collection[str], discovered: Collection[str]) -> str:
     """Name a field's column. Spark ignores case, so a clashing name gets a checksum appended."""
     if field in discovered:
         return field
     taken = {name.lower() for name in (*declared, *discovered)}
     if field and field.lower() not in taken:
         return field
-    return f"{field}_{zlib.crc32(field.encode()):08x}"
+    return _CHECKSUMMED % (field, zlib.crc32(field.encode()))
+
+
+def _candidates(catalog: DataFrame, columns: list[str]) -> list[Row]:
+    """List the fields that already have one of ``columns``, then the commonest of the others."""
+    field = F.col("column_name")
+    checksummed = F.format_string(_CHECKSUMMED, field, F.crc32(field))
+    placed = field.isin(columns) | checksummed.isin(columns)
+    ranked = catalog.orderBy(placed.desc(), F.desc("filled_records"), field)
+    return ranked.take(MAX_DISCOVERED_COLUMNS)
+
+
+def _texts(fields: list[str | None]) -> Column:
+    """Look ``fields`` up in a row's cells, giving null for those that it lacks."""
+
+    def look_up(names: Column) -> Column:
+        wanted = F.lit(fields).cast("array<string>")
+        places = F.transform(wanted, lambda field: F.array_position(names, field).cast("int"))
+        return F.transform(places, lambda place: F.get("cells", place - 1).text)
+
+    return using(F.col("cells.column_name"), look_up)
 
 
 def widen(rows: DataFrame, catalog: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,23 +90,14 @@ def widen(rows: DataFrame, catalog: DataFrame, stored: DataFrame) -> tuple[DataF
     declared = [name for name in rows.columns if name != "cells"]
     before = {name: kind for name, kind in stored.dtypes if name not in declared}
     types, fields = dict(before), {}
-    has_column = F.col("column_name").isin(*types, *(name.rpartition("_")[0] for name in types))
-    commonest = catalog.orderBy(has_column.desc(), F.desc("filled_records"), "column_name")
-    for field in commonest.take(3 * MAX_DISCOVERED_COLUMNS):
-        name = column_for(field.column_name, declared, types)
-        if name not in types and len(types) >= MAX_DISCOVERED_COLUMNS:
-            continue
-        fields[name] = field.column_name
-        agrees = types.get(name, field.column_type) == field.column_type
-        types[name] = field.column_type if agrees else "string"
-
-    def texts(names: Column) -> Column:
-        wanted = F.lit([fields.get(name) for name in types]).cast("array<string>")
-        places = F.transform(wanted, lambda field: F.array_position(names, field).cast("int"))
-        return F.transform(places, lambda place: F.get("cells", place - 1).text)
-
-    ordered = rows.withColumn("texts", using(F.col("cells.column_name"), texts))
-    values = [F.col("texts")[at].cast(kind).alias(name) for at, (name, kind) in enumerate(types.items())]
-    widened = ordered.select(*declared, *values)
+    for field in _candidates(catalog, list(before)):
+        name = _column_for(field.column_name, declared, types)
+        if name in types or len(types) < MAX_DISCOVERED_COLUMNS:
+            agrees = types.get(name, field.column_type) == field.column_type
+            types[name] = field.column_type if agrees else "string"
+            fields[name] = field.column_name
+
+    ordered = rows.withColumn("cells", _texts([fields.get(name) for name in types]))
+    values = [F.col("cells")[at].cast(types[name]).alias(name) for at, name in enumerate(types)]
     retyped = {n: F.col(quoted(n)).cast("string") for n in before if types[n] != before[n]}
-    return widened, stored.withColumns(retyped)
+    return ordered.select(*declared, *values), stored.withColumns(retyped)

@@ -78,8 +78,9 @@ def walked_records(landed: DataFrame) -> DataFrame:
     """Give each record of the faultless listings with its JSON text and the scalars found in it."""
     texts = F.from_json("body", "array<string>")
     records = market_records(parse_responses(landed, MARKETS_ENDPOINT), record_json=texts)
-    walked = with_leaves(records.select(*RECORD_KEY.names, "extracted_at", "record_json"), "record_json")
-    return walked.withColumn("nested", F.filter("leaves", lambda leaf: leaf.depth > 1)).drop("leaves")
+    nested = F.filter("leaves", lambda leaf: leaf.depth > 1).alias("nested")
+    walked = with_leaves(records, "record_json")
+    return walked.select(*RECORD_KEY.names, "extracted_at", "record_json", "cells", nested)
 
 
 def nested_values(records: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ FIELD_CATALOG = f"""
     FROM {_SCALARS} WHERE indexes = [] GROUP BY column_name"""
 
 NESTED_VALUES = f"""
-    SELECT load_id, item_no, id, table_name, if(indexes = [], '', array_to_string(indexes, '.')) AS list_path,
+    SELECT load_id, item_no, id, table_name,
+           if(indexes = [], '', array_to_string(indexes, '.')) AS list_path,
            if(keys = [], 'value', array_to_string(keys, '__')) AS column_name,
            if(kind = 'double', node, NULL)::DOUBLE AS number_value,
            if(kind = 'double', NULL, node ->> '$') AS text_value

@@ -9,7 +9,8 @@ from quotemill.sources.responses_sql import ACCEPTED, FAULTLESS, JUDGED
 def _merged(records: str) -> str:
     return f"""
         SELECT * EXCLUDE (item_no) FROM (FROM market_data UNION ALL BY NAME FROM ({records}))
-        QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_id DESC, item_no IS NULL, {NEWEST_FIRST}) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY load_id DESC, item_no IS NULL, {NEWEST_FIRST}) = 1"""
 
 
 def _replaced(responses: str) -> str:
@@ -52,7 +53,8 @@ POLL_VERDICTS = f"""
     FROM expected LEFT JOIN {JUDGED} judged USING (load_id, endpoint)"""
 
 ENDPOINT_HEALTH = f"""
-    SELECT (SELECT min(extracted_at)::DATE FROM api_responses WHERE load_id = judged.load_id) AS poll_date,
+    SELECT (SELECT min(extracted_at)::DATE FROM api_responses WHERE load_id = judged.load_id)
+        AS poll_date,
            endpoint, count(*) AS polls, count(*) FILTER (verdict = 'ok') AS ok,
            count(*) FILTER (verdict = 'missing') AS missing,
            count(*) FILTER (verdict = 'http_error') AS http_error,
@@ -74,7 +76,8 @@ NEWEST_LIST = """
     QUALIFY rank() OVER (ORDER BY load_id DESC, extracted NULLS LAST) = 1"""
 
 LOAD_REPORT = after_loading("""
-    SELECT load_id, 'market_data' AS table_name, 'merge' AS write_mode, len(records) AS rows_extracted,
+    SELECT load_id, 'market_data' AS table_name, 'merge' AS write_mode,
+           len(records) AS rows_extracted,
            (SELECT count(*) FROM market_data WHERE load_id = accepted.load_id) AS rows_kept
     FROM accepted WHERE endpoint = 'coins/markets'
     UNION ALL
@@ -89,5 +92,7 @@ LOAD_REPORT = after_loading("""
 DELIVERED_ROWS = """
     SELECT 'market_data' AS table_name, load_id, id, name, current_price AS amount, extracted_at
     FROM market_data
-    UNION ALL SELECT 'trending_coins', load_id, id, name, price_btc, extracted_at FROM trending_coins
-    UNION ALL SELECT 'global_stats', load_id, NULL, NULL, total_market_cap_usd, extracted_at FROM global_stats"""
+    UNION ALL SELECT 'trending_coins', load_id, id, name, price_btc, extracted_at
+    FROM trending_coins
+    UNION ALL SELECT 'global_stats', load_id, NULL, NULL, total_market_cap_usd, extracted_at
+    FROM global_stats"""

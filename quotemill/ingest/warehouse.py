@@ -1,4 +1,4 @@
-"""The warehouse: a coin table that is merged, a list that is replaced, a history that is appended."""
+"""The warehouse: a merged coin table, a replaced trending list and an appended history."""
 
 from functools import cached_property
 
@@ -30,8 +30,10 @@ def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
 def parse_for_loading(landed: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Parse responses into all that a `Warehouse` needs of them, which leaves out their bodies."""
     allow_repeated_keys(landed.sparkSession)
-    undeclared = F.when(F.col("listing").isNotNull(), other_members(F.col("body"), schemas.QUOTE.names))
-    return responses.parse_responses(landed, endpoint).withColumn("undeclared", undeclared).drop("body")
+    parsed = responses.parse_responses(landed, endpoint)
+    others = other_members(F.col("body"), schemas.QUOTE.names)
+    undeclared = F.when(F.col("listing").isNotNull(), others)
+    return parsed.withColumn("undeclared", undeclared).drop("body")
 
 
 class Warehouse:
@@ -101,7 +103,7 @@ class Warehouse:
         self.replace_entries(responses.trending_entries(lists), _highest_load(lists))
 
     def replace_entries(self, entries: DataFrame, newest: int | None = None) -> None:
-        """Store the typed entries of load ``newest``, by default their highest, unless it is older."""
+        """Store the entries of load ``newest``, by default their highest, unless it is older."""
         if newest is None:
             newest = _highest_load(entries)
         if newest is None:

@@ -12,13 +12,19 @@ from quotemill.schemas import CHANGE_24H
 from quotemill.sources.tables import read_table
 
 # Figures that should resemble the same coin's other records of that week.
-_LEVELS = {"price_level": "current_price", "supply_level": "circulating_supply", "volume_level": "total_volume"}
+_LEVELS = {
+    "price_level": "current_price",
+    "supply_level": "circulating_supply",
+    "volume_level": "total_volume",
+}
 # Relations that should hold within a record; each is a relative gap or a logarithm.
 _RELATIONS = {
     "cap_vs_supply": "ln(market_cap) - ln(current_price) - ln(circulating_supply)",
     "price_vs_range": "ln(current_price) - (ln(high_24h) + ln(low_24h)) / 2",
     "price_vs_high": "try_divide(current_price, ath) - 1 - ath_change_percentage / 100",
-    "change_vs_amount": f"ln(current_price) - ln(current_price - price_change_24h) - log1p({CHANGE_24H} / 100)",
+    "change_vs_amount": (
+        f"ln(current_price) - ln(current_price - price_change_24h) - log1p({CHANGE_24H} / 100)"
+    ),
     "change_vs_cap": f"(market_cap_change_percentage_24h - {CHANGE_24H}) / 100",
     "turnover": "ln(total_volume) - ln(market_cap)",
 }
@@ -42,9 +48,8 @@ def _signals(polls: DataFrame) -> DataFrame:
     )
     busy = HotKeys.of(records, "id", "week")
     distinct = materialize(records.distinct())
-    usual = distinct.groupBy("id", "week").agg(
-        F.struct(*[F.percentile_approx(name, 0.5, 100).alias(name) for name in _LEVELS]).alias("usual")
-    )
+    medians = [F.percentile_approx(name, 0.5, 100).alias(name) for name in _LEVELS]
+    usual = distinct.groupBy("id", "week").agg(F.struct(*medians).alias("usual"))
     compared = busy.join(distinct, usual)
     gaps = {name: F.col(name) - F.col("usual")[name] for name in _LEVELS}
     return compared.withColumns(gaps).drop("usual", "week")
@@ -61,7 +66,8 @@ def quote_anomaly_scores(polls: DataFrame, review_above: float = 10.0) -> DataFr
     key = ["load_id", "item_no", "id"]
     signals = materialize(_signals(polls))
     names = [name for name in signals.columns if name not in key]
-    deciles = signals.agg(*[F.percentile_approx(name, [0.1, 0.5, 0.9], 1000) for name in names]).first()
+    estimates = [F.percentile_approx(name, [0.1, 0.5, 0.9], 1000) for name in names]
+    deciles = signals.agg(*estimates).first()
 
     def deviation(name: str, learned: list[float] | None) -> Column:
         low, middle, high = learned or (0.0, 0.0, 0.0)
@@ -70,7 +76,8 @@ def quote_anomaly_scores(polls: DataFrame, review_above: float = 10.0) -> DataFr
 
     deviations = signals.select(*key, *map(deviation, names, deciles))
     score = F.sqrt(sum(F.col(name) ** 2 for name in names))
-    strongest = F.greatest(*[F.struct(F.col(n).alias("size"), F.lit(n).alias("signal")) for n in names])
+    labelled = [F.struct(F.col(name).alias("size"), F.lit(name).alias("signal")) for name in names]
+    strongest = F.greatest(*labelled)
     return deviations.select(
         *key,
         score.alias("anomaly_score"),

@@ -24,12 +24,12 @@ def market_factors(polls: DataFrame, factors: int = 3, min_returns: int = 20) ->
     days, gram = gram_matrix(return_vectors(polls).where(F.size("vector") >= min_returns))
     dates = [date(1970, 1, 1) + timedelta(days=day) for day in days.tolist()]
     strengths, directions = np.linalg.eigh(gram)
-    total = gram.trace()
-    leading = [k for k in np.argsort(-strengths)[:factors] if strengths[k] > _NEGLIGIBLE_SHARE * total]
     rows = []
-    for factor_no, k in enumerate(leading, 1):
-        loadings = directions[:, k] * np.sign(max(directions[:, k], key=abs))
-        rows += [(factor_no, day, value, strengths[k] / total) for day, value in zip(dates, loadings)]
+    for factor_no, k in enumerate(np.argsort(-strengths)[:factors], 1):
+        if strengths[k] > _NEGLIGIBLE_SHARE * gram.trace():
+            share = strengths[k] / gram.trace()
+            loadings = directions[:, k] * np.sign(max(directions[:, k], key=abs))
+            rows += [(factor_no, day, loading, share) for day, loading in zip(dates, loadings)]
     columns = "factor_no bigint, poll_date date, loading double, explained_share double"
     return small_frame(polls.sparkSession, rows, columns)
 

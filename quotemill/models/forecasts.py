@@ -32,6 +32,8 @@ from quotemill.sources.tables import read_table
 TEST_DAYS = 7
 
 _RIDGE = 0.001
+# A volume counts as at most some twenty times another, so that bad ticks do not steer the fit.
+_WIDEST_LOG_GAP = 3.0
 # Bounds the exponent of a volume forecast, so that the forecast is positive and finite.
 _LARGEST_LOG = 700.0
 
@@ -64,7 +66,8 @@ def _backtest(
     margin = F.lit(0.0)
     if not training.isEmpty():
         fitted = model.fit(training)
-        terms = (weight * F.col("x")[at] for at, weight in enumerate(fitted.coefficients.toArray().tolist()))
+        weights = fitted.coefficients.toArray().tolist()
+        terms = (weight * F.col("x")[at] for at, weight in enumerate(weights))
         margin = sum(terms, F.lit(fitted.intercept))
     return table.where(held_out).select("id", "poll_date", *shown, margin.alias("margin"))
 
@@ -89,8 +92,8 @@ def next_day_direction(polls: DataFrame) -> DataFrame:
     and whether its quote is frozen.
     """
     close = F.col("close_price")
-    quoted = (CHANGE_1H, CHANGE_24H, CHANGE_7D, "low_24h", "high_24h", "last_updated", "extracted_at")
-    days = with_returns(daily_closes(polls, *quoted), "id")
+    figures = (CHANGE_1H, CHANGE_24H, CHANGE_7D, "low_24h", "high_24h")
+    days = with_returns(daily_closes(polls, *figures, "last_updated", "extracted_at"), "id")
     within_range = F.try_divide(close - F.col("low_24h"), F.col("high_24h") - F.col("low_24h"))
     features = [
         _squashed(CHANGE_1H, 1),
@@ -116,9 +119,13 @@ def volume_forecast(polls: DataFrame) -> DataFrame:
         {"volume_today": F.col("total_volume"), "volume_next": days_later("total_volume", 1, "id")}
     )
     level = F.log("volume_today")
-    usual_levels = [yesterday(level, "id"), *(F.avg(level).over(trailing_days(n, "id")) for n in (7, 30))]
-    features = [*(clipped(usual - level, 3) for usual in usual_levels), F.abs(_squashed(CHANGE_24H, 10))]
-    growth = clipped(F.log("volume_next") - level, 3)
+    features = [
+        clipped(yesterday(level, "id") - level, _WIDEST_LOG_GAP),
+        clipped(F.avg(level).over(trailing_days(7, "id")) - level, _WIDEST_LOG_GAP),
+        clipped(F.avg(level).over(trailing_days(30, "id")) - level, _WIDEST_LOG_GAP),
+        F.abs(_squashed(CHANGE_24H, 10)),
+    ]
+    growth = clipped(F.log("volume_next") - level, _WIDEST_LOG_GAP)
     model = LinearRegression(solver="normal", regParam=_RIDGE)
     scored = _backtest(days, ["volume_today", "volume_next"], features, growth, model, polls)
     forecast = F.exp(clipped(level + F.col("margin"), _LARGEST_LOG))
@@ -158,7 +165,8 @@ def trending_forecast(polls: DataFrame, lists: DataFrame) -> DataFrame:
         _squashed("move", 10),
     ]
     examples = days.where(F.col("polls").isNotNull())
-    scored = _backtest(examples, ["trended_next"], features, F.col("trended_next"), _classifier(), polls)
+    outcome = F.col("trended_next")
+    scored = _backtest(examples, ["trended_next"], features, outcome, _classifier(), polls)
     return _with_probability(scored, "p_trending")
 
 

@@ -48,10 +48,13 @@ def coin_segments(market: DataFrame, segments: int = 8) -> DataFrame:
         return coins.selectExpr("id", "0L AS segment", "0D AS distance")
     # K-means draws its start per partition. A layout that depends on the rows alone makes the
     # segments the same however the input was stored.
-    laid_out = coins.repartition(math.ceil(count / _COINS_PER_PARTITION), "id").sortWithinPartitions("id")
+    partitions = math.ceil(count / _COINS_PER_PARTITION)
+    laid_out = coins.repartition(partitions, "id").sortWithinPartitions("id")
     points = materialize(laid_out).withColumn("features", array_to_vector(F.array(*FEATURES)))
     # The block solver fails if there are fewer distinct coins than segments.
-    k_means = KMeans(k=segments, seed=0, maxIter=50, tol=0.001, solver="row", predictionCol="segment")
+    k_means = KMeans(
+        k=segments, seed=0, maxIter=50, tol=0.001, solver="row", predictionCol="segment"
+    )
     assigned = k_means.fit(points).transform(points)
     means = assigned.groupBy("segment").agg(F.array(*map(F.avg, FEATURES)).alias("mean"))
     squares = [(F.col(name) - F.col("mean")[at]) ** 2 for at, name in enumerate(FEATURES)]

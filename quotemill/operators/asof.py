@@ -25,7 +25,7 @@ def as_of_join(
     """
     shared = [*keys, time]
     own_columns = [name for name in probes.columns if name not in shared]
-    fact_columns = [*tie_break, *(name for name in facts.columns if name not in {*keys, *tie_break})]
+    fact_columns = [*tie_break, *facts.drop(*keys, *tie_break).columns]
     timeline = probes.select(*shared, F.struct(*own_columns).alias("_probe")).unionByName(
         facts.select(*shared, F.struct(*fact_columns).alias("_fact")), allowMissingColumns=True
     )

@@ -58,7 +58,8 @@ class Baskets:
             .agg(*[F.every(F.col(f"{s}.open") & ~same_largest).alias(f"new_to_{s}") for s in "ab"])
         )
         gainers = F.array(*[F.when(F.col(f"new_to_{s}"), F.col(f"item_{s}")) for s in "ab"])
-        outside = pairs.select(F.explode(gainers).alias("item"), F.lit(1).alias("partners")).dropna()
+        outside = pairs.select(F.explode(F.array_compact(gainers)).alias("item"))
+        outside = outside.withColumn("partners", F.lit(1))
         inside = self.entries.groupBy("item").agg((F.max("size") - 1).alias("partners"))
         return inside.unionByName(outside).groupBy("item").agg(F.sum("partners").alias("partners"))
 
@@ -86,8 +87,11 @@ class Baskets:
             F.col("member").alias("visitor"),
         )
         hosts = members.select(
-            "basket", F.pmod(F.hash("member.item"), "blocks").alias("block"), F.col("member").alias("host")
+            "basket",
+            F.pmod(F.hash("member.item"), "blocks").alias("block"),
+            F.col("member").alias("host"),
         )
         visitor, host = F.col("visitor"), F.col("host")
-        met = visitors.join(hosts, ["basket", "block"]).where(~host.open | (visitor.item < host.item))
+        once = ~host.open | (visitor.item < host.item)
+        met = visitors.join(hosts, ["basket", "block"]).where(once)
         return met.select(F.least(visitor, host).alias("a"), F.greatest(visitor, host).alias("b"))

@@ -15,7 +15,7 @@ from quotemill.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of the two-column ``links`` a ``component``, named after one of its nodes."""
+    """Give every ``node`` of the two-column ``links`` a ``component``, named after a node in it."""
     one_way = links.toDF("node", "other")
     edges = materialize(one_way.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
     merges = []

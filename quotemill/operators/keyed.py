@@ -27,7 +27,8 @@ def top_per_key(
     Spark applies the limit in every task before the shuffle, so a large group arrives already cut.
     For a ``size`` of 1000 or more, raise ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    window = Window.partitionBy(*keys).orderBy(*order)
+    numbered = rows.withColumn(place, F.row_number().over(window))
     return numbered.where(F.col(place) <= size).withColumn(place, F.col(place).cast("long"))
 
 
@@ -44,7 +45,8 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str])
     touched = KeySet(batch, key)
     if not touched.is_small:
         return winners(stored)
-    return winners(touched.within(stored)).unionByName(touched.outside(stored), allowMissingColumns=True)
+    untouched = touched.outside(stored)
+    return winners(touched.within(stored)).unionByName(untouched, allowMissingColumns=True)
 
 
 def quoted(name: str) -> str:

@@ -120,7 +120,8 @@ class Series:
         distinct_cuts = {cut.position for cut in cuts}
         # No cut can part the copies of one row, so two cuts in one place reveal a mass of them.
         self._has_mass_copies = len(distinct_cuts) < len(cuts)
-        listed = F.from_json(F.lit(f"[{','.join(distinct_cuts)}]"), ArrayType(positions.schema), _EXACT_TIMES)
+        as_json = F.lit(f"[{','.join(distinct_cuts)}]")
+        listed = F.from_json(as_json, ArrayType(positions.schema), _EXACT_TIMES)
         passed = _count_up_to(F.sort_array(listed), len(distinct_cuts), F.struct(*keys, *order))
         self._slice = F.when(self._is_large, passed).otherwise(0)
         self._groups = [*keys, SLICE] if cuts else self.keys

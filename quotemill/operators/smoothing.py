@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Within a block, values are scaled up by the inverse decay; this length keeps that far from overflow.
+# Within a block, values are scaled up by the inverse decay; this length keeps that from overflow.
 _BLOCK = 128
 
 
@@ -31,7 +31,8 @@ def with_exponential_averages(
     def with_earlier_blocks(name: str, decay: float) -> Column:
         end = F.when(step == _BLOCK - 1, F.struct(index.alias("at"), F.col(name).alias("level")))
         ends = F.collect_list(end).over(whole.rowsBetween(Window.unboundedPreceding, -1))
-        return F.aggregate(ends, name, lambda total, e: total + e.level * F.pow(decay, index - e.at))
+        remains = F.transform(ends, lambda end: end.level * F.pow(decay, index - end.at))
+        return F.aggregate(remains, name, lambda total, part: total + part)
 
     return (
         rows.withColumn("_index", F.row_number().over(whole) - 1)

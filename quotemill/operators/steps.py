@@ -20,25 +20,27 @@ from quotemill.runtime import materialize
 
 BLOCK_ROWS = 8192
 
+# The lowest and the highest multiple of the anchor that do not yet count as a step.
+Band = tuple[float, float]
+
 _SUMMARY = "opening double, first_steps array<double>, exits array<double>, totals array<bigint>"
 
 
-def _steps(values: list[float], anchor: float, start: int, band: tuple[float, float]) -> Iterator[int]:
-    """Yield the indexes of the steps from ``start`` on."""
+def _steps(values: np.ndarray, anchor: float, band: Band) -> Iterator[int]:
+    """Yield the indexes of the steps in a block that is entered with ``anchor``."""
     floor, ceiling = anchor * band[0], anchor * band[1]
-    for index in range(start, len(values)):
-        value = values[index]
+    for index, value in enumerate(values.tolist()):
         if value > ceiling or value < floor:
             floor, ceiling = value * band[0], value * band[1]
             yield index
 
 
-def _first_outside(values: np.ndarray, anchor: float, band: tuple[float, float]) -> int | None:
+def _first_outside(values: np.ndarray, anchor: float, band: Band) -> int | None:
     outside = (values < anchor * band[0]) | (values > anchor * band[1])
     return int(outside.argmax()) if outside.any() else None
 
 
-def _summary(values: np.ndarray, band: tuple[float, float]) -> dict:
+def _summary(values: np.ndarray, band: Band) -> dict:
     """For each value that could be the first step, give the final anchor and the count of steps."""
     # Only a new high or a new low of the block can be the first to leave a band.
     highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
@@ -54,11 +56,16 @@ def _summary(values: np.ndarray, band: tuple[float, float]) -> dict:
         for remaining, step in enumerate(reversed(chain), count + 1):
             endings[step] = (anchor, remaining)
     exits, totals = zip(*(endings[index] for index in candidates.tolist()))
-    return {"opening": values[0], "first_steps": values[candidates], "exits": exits, "totals": totals}
+    return {
+        "opening": values[0],
+        "first_steps": values[candidates],
+        "exits": exits,
+        "totals": totals,
+    }
 
 
-def _entries(batches: Iterator[pa.RecordBatch], band: tuple[float, float]) -> Iterator[pa.RecordBatch]:
-    """Walk summaries sorted by key and block, adding the anchor and count each block starts with."""
+def _entries(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
+    """Walk summaries sorted by key and block, adding each block's opening anchor and count."""
     anchor, count = None, 0
     for batch in batches:
         anchors, counts = [], []
@@ -76,7 +83,7 @@ def _entries(batches: Iterator[pa.RecordBatch], band: tuple[float, float]) -> It
 
 
 def anchored_steps(
-    series: Series, rows: DataFrame, value: str, band: tuple[float, float], block_rows: int = BLOCK_ROWS
+    series: Series, rows: DataFrame, value: str, band: Band, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Keep the rows whose positive ``value`` lies outside ``band`` times the current anchor.
 
@@ -91,7 +98,7 @@ def anchored_steps(
     @F.arrow_udf("array<int>")
     def replay(blocks: pa.Array, entries: pa.Array) -> pa.Array:
         pairs = zip(blocks, entries.to_pylist())
-        found = [list(_steps(b.values.to_numpy().tolist(), entry, 0, band)) for b, entry in pairs]
+        found = [list(_steps(block.values.to_numpy(), entry, band)) for block, entry in pairs]
         return pa.array(found, pa.list_(pa.int32()))
 
     block_key = [*series.keys, "_block"]
@@ -117,9 +124,12 @@ def anchored_steps(
     stepped = blocks.join(entries, block_key, "left").withColumn("found", replay(values, entry))
 
     def step(at: Column, number: Column) -> Column:
-        anchor = F.when(number > 0, F.col("rows")[F.col("found")[number - 1]][value]).otherwise(entry)
-        step_no = F.zeroifnull("earlier") + number + 1
-        return F.struct(F.col("rows")[at].alias("row"), step_no.alias("step_no"), anchor.alias("anchor"))
+        rows, found = F.col("rows"), F.col("found")
+        return F.struct(
+            rows[at].alias("row"),
+            (F.zeroifnull("earlier") + number + 1).alias("step_no"),
+            F.when(number > 0, rows[found[number - 1]][value]).otherwise(entry).alias("anchor"),
+        )
 
     steps = stepped.select(*series.keys, F.inline(F.transform("found", step)))
     return steps.select(*series.keys, *[f"row.{name}" for name in details], "step_no", "anchor")

@@ -157,7 +157,8 @@ def similar_pairs(
     crowded = bucketed.groupBy(*bucket).count().where(F.col("count") > block)
     sized = HotKeys.of(bucketed, *bucket).join(bucketed, crowded, how="left")
     blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1))
-    return _compare_in_tiles(sized, bucket, blocks, bands * full_blocks, cosine, "similarity double")
+    full_tiles = bands * full_blocks
+    return _compare_in_tiles(sized, bucket, blocks, full_tiles, cosine, "similarity double")
 
 
 def gram_matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,5 @@
 """Batch analytics.
 
 Each analysis is a function from DataFrames to a DataFrame. Its ``run_`` twin reads the inputs from
-a folder of tables, and the ``_sql`` module beside it states the same result in DuckDB SQL for tests.
+a folder of tables. The ``_sql`` module beside it states the same result in DuckDB SQL, for tests.
 """

@@ -9,7 +9,7 @@ from quotemill.functions import labels
 from quotemill.functions.times import hours_between, poll_date
 from quotemill.ingest.warehouse import merge_records
 from quotemill.operators.asof import as_of_join
-from quotemill.operators.keyed import last_per_key, top_per_key
+from quotemill.operators.keyed import top_per_key
 from quotemill.operators.quantiles import exact_quantiles
 from quotemill.plans import views
 from quotemill.plans.records import (
@@ -59,7 +59,8 @@ def end_of_day_states(polls: DataFrame, condition: str, *columns: Column | str)
     they are spread over their days on the fly, straight into the caller's aggregation.
     """
     calendar = F.broadcast(materialize(polling_days(polls.select(poll_date()))))
-    daily = last_per_day(polls, F.expr(condition).alias("wanted"), *columns).join(calendar, "poll_date")
+    wanted = F.expr(condition).alias("wanted")
+    daily = last_per_day(polls, wanted, *columns).join(calendar, "poll_date")
     position = F.struct(*RECORD_ORDER)
     in_force = daily.withColumn("newest", F.max(position).over(by_day("id"))).where(
         position == F.col("newest")
@@ -88,8 +89,8 @@ def daily_market_overview(polls: DataFrame, figures: DataFrame) -> DataFrame:
         states, ["poll_date"], CHANGE_24H, {"median_change_24h": 0.5}, few_groups=True
     )
     shown = F.struct(F.col("total_market_cap_usd").alias("global_market_cap"), "btc_dominance")
-    closing_figures = last_per_key(
-        figures.select(poll_date(), *FIGURES_ORDER, shown.alias("known")), ["poll_date"], FIGURES_ORDER
+    closing_figures = figures.groupBy(poll_date()).agg(
+        F.max_by(shown, F.struct(*FIGURES_ORDER)).alias("known")
     )
     days = (
         polls.select(poll_date(), F.lit(True).alias("polled"))

@@ -49,9 +49,8 @@ def universe_churn(polls: DataFrame, size: int = labels.UNIVERSE_SIZE) -> DataFr
             F.max(own).alias("seen"),
         )
     )
-    is_member, was_member = (
-        F.coalesce(F.col(rank) <= size, F.lit(False)) for rank in ("best_rank", "previous_best_rank")
-    )
+    is_member = F.coalesce(F.col("best_rank") <= size, F.lit(False))
+    was_member = F.coalesce(F.col("previous_best_rank") <= size, F.lit(False))
     movement = F.when(is_member, "entered").when(F.col("seen"), "fell").otherwise("vanished")
     return (
         compared.where((is_member != was_member) & (F.col("day_no") > 1))

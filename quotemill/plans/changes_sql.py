@@ -5,7 +5,8 @@ from quotemill.plans.records_sql import OLDEST_FIRST, RECORDS, SIGNAL, TIER, las
 TIER_TRANSITIONS = f"""
     WITH tiers AS (SELECT *, {TIER} AS to_tier FROM {last_record("id, poll_date")})
     SELECT poll_date, from_tier, to_tier, count(*) AS coins, sum(market_cap) AS total_market_cap
-    FROM (SELECT *, lag(to_tier, 1, 'New') OVER (PARTITION BY id ORDER BY poll_date) AS from_tier FROM tiers)
+    FROM (SELECT *, lag(to_tier, 1, 'New') OVER (PARTITION BY id ORDER BY poll_date) AS from_tier
+          FROM tiers)
     GROUP BY ALL"""
 
 UNIVERSE_CHURN = f"""
@@ -21,7 +22,8 @@ UNIVERSE_CHURN = f"""
         FROM days JOIN ranks ON ranks.poll_date = eve
     )
     SELECT poll_date, id,
-           CASE WHEN best_rank <= 250 THEN 'entered' WHEN seen THEN 'fell' ELSE 'vanished' END AS movement,
+           CASE WHEN best_rank <= 250 THEN 'entered' WHEN seen THEN 'fell'
+                ELSE 'vanished' END AS movement,
            best_rank, previous_best_rank
     FROM today FULL JOIN earlier USING (id, poll_date)
     WHERE ((best_rank <= 250) IS TRUE) != ((previous_best_rank <= 250) IS TRUE)"""
@@ -29,7 +31,8 @@ UNIVERSE_CHURN = f"""
 TREND_SIGNAL_RUNS = f"""
     WITH numbered AS (
         SELECT *, row_number() OVER (PARTITION BY id ORDER BY {OLDEST_FIRST}) AS place,
-               row_number() OVER (PARTITION BY id, trend_signal ORDER BY {OLDEST_FIRST}) AS place_in_signal
+               row_number() OVER (PARTITION BY id, trend_signal ORDER BY {OLDEST_FIRST})
+                   AS place_in_signal
         FROM (SELECT *, {SIGNAL} AS trend_signal FROM {RECORDS} WHERE current_price IS NOT NULL)
     )
     SELECT id, row_number() OVER (PARTITION BY id ORDER BY min(place)) AS run_no, trend_signal,
@@ -41,7 +44,8 @@ TREND_SIGNAL_RUNS = f"""
 COIN_NAME_HISTORY = f"""
     WITH renamings AS (
         SELECT * FROM {last_record("load_id, id")}
-        QUALIFY lag([name, symbol]) OVER (PARTITION BY id ORDER BY load_id) IS DISTINCT FROM [name, symbol]
+        QUALIFY lag([name, symbol]) OVER (PARTITION BY id ORDER BY load_id)
+            IS DISTINCT FROM [name, symbol]
     )
     SELECT id, row_number() OVER coin AS version_no, name, symbol, load_id AS from_load_id,
            lead(load_id) OVER coin AS to_load_id, extracted_at AS first_seen_at,
@@ -52,7 +56,8 @@ MERGE_CHANGE_LOG = f"""
     WITH arrivals AS (
         SELECT id, record.load_id, (stored.load_id > record.load_id) IS TRUE AS late,
                coalesce(record.last_updated, '-infinity') AS new_time,
-               if(stored.id IS NULL, NULL, coalesce(stored.last_updated, '-infinity')) AS stored_time
+               if(stored.id IS NULL, NULL, coalesce(stored.last_updated, '-infinity'))
+                   AS stored_time
         FROM {last_record("load_id, id")} record LEFT JOIN market_data stored USING (id)
     ), applied AS (
         SELECT *, if(late, NULL, lag(new_time, 1, stored_time) OVER coin) AS old_time
@@ -75,8 +80,8 @@ GLOBAL_DAILY_TREND = """
         FROM global_stats WHERE total_market_cap_usd > 0 GROUP BY poll_date
     )
     SELECT *,
-           100 * (close_cap / (SELECT close_cap FROM days WHERE poll_date = today.poll_date - 1) - 1)
-               AS change_pct,
+           (SELECT 100 * (today.close_cap / close_cap - 1)
+            FROM days WHERE poll_date = today.poll_date - 1) AS change_pct,
            (SELECT avg(close_cap) FROM days WHERE today.poll_date - poll_date BETWEEN 0 AND 6)
                AS mean_close_7d
     FROM days today"""

@@ -15,7 +15,8 @@ _VIEW_COUNTS = " UNION ALL ".join(
 )
 
 INGESTION_COUNTS = """
-    SELECT 'market_data' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM market_data
+    SELECT 'market_data' AS table_name, count(*) AS row_count, count(*) > 0 AS passed
+    FROM market_data
     UNION ALL SELECT 'trending_coins', count(*), true FROM trending_coins
     UNION ALL SELECT 'global_stats', count(*), true FROM global_stats"""
 

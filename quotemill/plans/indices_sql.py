@@ -2,7 +2,8 @@
 
 from quotemill.plans.records_sql import RETURNS
 
-_CAPS = "(SELECT id, market_cap FROM market_data WHERE current_price IS NOT NULL AND market_cap > 0)"
+_CAPS = """(
+    SELECT id, market_cap FROM market_data WHERE current_price IS NOT NULL AND market_cap > 0)"""
 
 MARKET_CONCENTRATION = f"""
     SELECT id, row_number() OVER by_size AS cap_position, market_cap, share_pct,

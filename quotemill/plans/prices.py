@@ -22,7 +22,7 @@ from quotemill.sources.tables import read_table
 
 
 def daily_price_grid(polls: DataFrame) -> DataFrame:
-    """Give every coin a row for each day from its first close to its last, carrying closes forward."""
+    """Give every coin a row per day from its first close to its last, carrying closes forward."""
     next_close = F.lead("poll_date").over(by_day("id"))
     unquoted_days = F.zeroifnull(F.datediff(next_close, "poll_date") - 1)
     return (
@@ -54,12 +54,13 @@ def smoothed_price_trend(polls: DataFrame) -> DataFrame:
 
 
 def max_drawdown(polls: DataFrame) -> DataFrame:
-    """Find each coin's deepest fall from the highest price polled until then; the first on a tie."""
+    """Find each coin's deepest fall from its highest price until then; the first on a tie."""
     price = F.col("current_price")
     records = positive_prices(polls, "extracted_at")
     series = Series(records, ["id"], RECORD_ORDER)
     peaked = series.scan(series.distinct(records), peak=running_max(price))
-    depth = F.struct((price / F.col("peak")).alias("kept"), *RECORD_ORDER, "peak", price, "extracted_at")
+    kept = (price / F.col("peak")).alias("kept")
+    depth = F.struct(kept, *RECORD_ORDER, "peak", price, "extracted_at")
     deepest = peaked.groupBy("id").agg(F.count("*").alias("records"), F.min(depth).alias("trough"))
     return deepest.select(
         "id",
@@ -95,7 +96,7 @@ def market_beta(polls: DataFrame, figures: DataFrame, min_days: int = 10) -> Dat
     )
     # One row per calendar day.
     market_returns = F.broadcast(
-        with_returns(market_closes).select("poll_date", F.col("log_return").alias("market")).dropna()
+        with_returns(market_closes).selectExpr("poll_date", "log_return AS market").dropna()
     )
     coin, market = F.col("log_return"), F.col("market")
     market_varies, coin_varies = F.min(market) < F.max(market), F.min(coin) < F.max(coin)

@@ -4,39 +4,46 @@ from quotemill.plans.records_sql import CLOSES, OLDEST_FIRST, RECORDS, RETURNS
 
 DAILY_PRICE_GRID = f"""
     WITH grid AS (
-        SELECT id, unnest(generate_series(min(poll_date), max(poll_date), INTERVAL 1 DAY))::DATE AS poll_date
+        SELECT id, unnest(generate_series(min(poll_date), max(poll_date), INTERVAL 1 DAY))::DATE
+            AS poll_date
         FROM {CLOSES} GROUP BY id
     )
     SELECT grid.*, close_price, market_cap, grid.poll_date - closes.poll_date AS days_carried
-    FROM grid ASOF JOIN {CLOSES} closes ON grid.id = closes.id AND grid.poll_date >= closes.poll_date"""
+    FROM grid ASOF JOIN {CLOSES} closes
+        ON grid.id = closes.id AND grid.poll_date >= closes.poll_date"""
 
 ROLLING_VOLATILITY = f"""
     WITH days AS (FROM {CLOSES} LEFT JOIN {RETURNS} USING (id, poll_date))
     SELECT today.id, today.poll_date, today.close_price, today.log_return,
            avg(past.close_price) AS mean_close_7d, count(past.log_return) AS returns_7d,
            stddev_samp(past.log_return) AS volatility_7d
-    FROM days today JOIN days past ON past.id = today.id AND today.poll_date - past.poll_date BETWEEN 0 AND 6
+    FROM days today JOIN days past
+        ON past.id = today.id AND today.poll_date - past.poll_date BETWEEN 0 AND 6
     GROUP BY ALL"""
 
 SMOOTHED_PRICE_TREND = f"""
     SELECT id, poll_date, close_price,
            list_reduce(past, lambda mean, price: 2 / 8 * price + (1 - 2 / 8) * mean) AS ema_7,
            list_reduce(past, lambda mean, price: 2 / 31 * price + (1 - 2 / 31) * mean) AS ema_30
-    FROM (SELECT *, list(close_price) OVER (PARTITION BY id ORDER BY poll_date) AS past FROM {CLOSES})"""
+    FROM (SELECT *, list(close_price) OVER (PARTITION BY id ORDER BY poll_date) AS past
+          FROM {CLOSES})"""
 
 MAX_DRAWDOWN = f"""
     WITH peaked AS (
         SELECT *, max(current_price) OVER (PARTITION BY id ORDER BY {OLDEST_FIRST}) AS peak_price
         FROM {RECORDS} WHERE current_price > 0
     )
-    SELECT id, count(*) OVER (PARTITION BY id) AS records, peak_price, current_price AS trough_price,
+    SELECT id, count(*) OVER (PARTITION BY id) AS records, peak_price,
+           current_price AS trough_price,
            extracted_at AS trough_at, 100 * (1 - current_price / peak_price) AS drawdown_pct
     FROM peaked
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY current_price / peak_price, {OLDEST_FIRST}) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY current_price / peak_price, {OLDEST_FIRST}) = 1"""
 
 PRICE_STEP_ALERTS = f"""
     WITH RECURSIVE ticks AS MATERIALIZED (
-        SELECT id, load_id, current_price, row_number() OVER (PARTITION BY id ORDER BY {OLDEST_FIRST}) AS place
+        SELECT id, load_id, current_price,
+               row_number() OVER (PARTITION BY id ORDER BY {OLDEST_FIRST}) AS place
         FROM {RECORDS} WHERE current_price > 0
     ), walk AS (
         SELECT *, current_price AS anchor_price, false AS fired FROM ticks WHERE place = 1

@@ -93,7 +93,8 @@ def quote_lag(polls: DataFrame) -> DataFrame:
 def market_column_profile(polls: DataFrame) -> DataFrame:
     """Profile every measure of the feed per day, which shows when the service stops filling one."""
     records = polls.select("load_id", "item_no", poll_date(), *QUOTE_MEASURES).distinct()
-    values = records.select("poll_date", F.posexplode(F.array(*QUOTE_MEASURES)).alias("at", "value"))
+    each_measure = F.posexplode(F.array(*QUOTE_MEASURES)).alias("at", "value")
+    values = records.select("poll_date", each_measure)
     measures = {
         "records": F.count("*"),
         "null_count": F.count_if(F.col("value").isNull()),
@@ -102,7 +103,9 @@ def market_column_profile(polls: DataFrame) -> DataFrame:
         "max_value": F.max("value"),
         "mean_value": F.avg("value"),
     }
-    profile = values.groupBy("poll_date", "at").agg(*[m.alias(name) for name, m in measures.items()])
+    profile = values.groupBy("poll_date", "at").agg(
+        *[m.alias(name) for name, m in measures.items()]
+    )
     column_name = F.lit(list(QUOTE_MEASURES))[F.col("at")].alias("column_name")
     return profile.select("poll_date", column_name, *measures)
 
@@ -115,7 +118,7 @@ def market_record_violations(polls: DataFrame) -> DataFrame:
 
 
 def symbol_collisions(market: DataFrame) -> DataFrame:
-    """Find tickers that several coins share, ignoring case and padding, and their best-ranked coin."""
+    """Find tickers that several coins share, ignoring case and padding, and their leading coin."""
     standing = F.struct(F.col("market_cap_rank").isNull(), "market_cap_rank", "id")
     spellings = market.groupBy("symbol").agg(
         F.count("*").alias("coins"), F.min(standing).alias("best"), F.sum("market_cap").alias("cap")
@@ -140,7 +143,8 @@ def reported_change_audit(
     claims = quotes.where(F.col(CHANGE_24H).isNotNull()).withColumn(
         "last_updated", F.col("last_updated") - F.lit(DAY)
     )
-    matched = as_of_join(claims, quotes.drop(CHANGE_24H), ["id"], "last_updated", RECORD_ORDER, "base")
+    bases = quotes.drop(CHANGE_24H)
+    matched = as_of_join(claims, bases, ["id"], "last_updated", RECORD_ORDER, "base")
     recent = matched.where(F.col("base.last_updated") >= F.col("last_updated") - F.lit(leeway))
     derived = percent_change(F.col("current_price"), F.col("base.current_price"))
     return recent.select(
@@ -165,8 +169,8 @@ def price_spikes(polls: DataFrame, factor: float = 5.0) -> DataFrame:
     direction = F.when((price > factor * before) & (price > factor * after), "up").when(
         (before > factor * price) & (after > factor * price), "down"
     )
-    spikes = ticks.select("load_id", "item_no", "id", price, before, after, direction.alias("direction"))
-    return spikes.where(F.col("direction").isNotNull())
+    spikes = ticks.withColumn("direction", direction).where("direction IS NOT NULL")
+    return spikes.select("load_id", "item_no", "id", price, before, after, "direction")
 
 
 def run_stale_coins(spark: SparkSession, data_dir: str) -> DataFrame:

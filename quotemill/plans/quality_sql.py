@@ -21,13 +21,14 @@ QUOTE_LAG = f"""
     SELECT poll_date, count(*) AS records, count(*) - count(age) AS undated,
            count(*) FILTER (age < 0) AS ahead, count(*) FILTER (age > 86400) AS over_24h,
            median(age) AS median_lag_s, quantile_cont(age, 0.95) AS p95_lag_s, max(age) AS max_lag_s
-    FROM (SELECT *, date_diff('microsecond', last_updated, extracted_at) / 1e6 AS age FROM {RECORDS})
+    FROM (SELECT *, date_diff('microsecond', last_updated, extracted_at) / 1e6 AS age
+          FROM {RECORDS})
     GROUP BY poll_date"""
 
 MARKET_COLUMN_PROFILE = f"""
     WITH measures AS (
-        SELECT * EXCLUDE (load_id, item_no, id, symbol, name, image, market_cap_rank, ath_date, atl_date,
-                          last_updated, extracted_at, last_updated_dt)
+        SELECT * EXCLUDE (load_id, item_no, id, symbol, name, image, market_cap_rank, ath_date,
+                          atl_date, last_updated, extracted_at, last_updated_dt)
         FROM {RECORDS}
     )
     SELECT poll_date, column_name, count(*) AS records, count(*) - count(figure) AS null_count,
@@ -51,7 +52,8 @@ MARKET_RECORD_VIOLATIONS = f"""
     SELECT * FROM verdicts WHERE rule_name IS NOT NULL"""
 
 SYMBOL_COLLISIONS = """
-    SELECT lower(trim(symbol, ' ')) AS symbol_key, count(*) AS coins, count(DISTINCT symbol) AS spellings,
+    SELECT lower(trim(symbol, ' ')) AS symbol_key, count(*) AS coins,
+           count(DISTINCT symbol) AS spellings,
            first(id ORDER BY market_cap_rank NULLS LAST, id) AS leader_id,
            sum(market_cap) AS total_market_cap
     FROM market_data WHERE symbol_key != '' GROUP BY symbol_key HAVING coins >= 2"""
@@ -65,14 +67,18 @@ REPORTED_CHANGE_AUDIT = f"""
     FROM quotes quote JOIN quotes base ON base.id = quote.id AND base.last_updated
         BETWEEN quote.last_updated - INTERVAL 25 HOUR AND quote.last_updated - INTERVAL 24 HOUR
     WHERE quote.{C24H} IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY quote.load_id, quote.item_no
-                               ORDER BY base.last_updated DESC, base.load_id DESC, base.item_no DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY quote.load_id, quote.item_no
+        ORDER BY base.last_updated DESC, base.load_id DESC, base.item_no DESC) = 1"""
 
 PRICE_SPIKES = f"""
     SELECT load_id, item_no, id, current_price,
-           lag(current_price) OVER coin AS previous_price, lead(current_price) OVER coin AS next_price,
-           CASE WHEN current_price > 5 * previous_price AND current_price > 5 * next_price THEN 'up'
-                WHEN previous_price > 5 * current_price AND next_price > 5 * current_price THEN 'down'
+           lag(current_price) OVER coin AS previous_price,
+           lead(current_price) OVER coin AS next_price,
+           CASE WHEN current_price > 5 * previous_price AND current_price > 5 * next_price
+                    THEN 'up'
+                WHEN previous_price > 5 * current_price AND next_price > 5 * current_price
+                    THEN 'down'
            END AS direction
     FROM {RECORDS} WHERE current_price > 0
     WINDOW coin AS (PARTITION BY id ORDER BY {OLDEST_FIRST}) QUALIFY direction IS NOT NULL"""

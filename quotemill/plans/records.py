@@ -63,7 +63,7 @@ def days_later(value: Column | str, days: int, *keys: str) -> Column:
 
 
 def with_returns(closes: DataFrame, *keys: str) -> DataFrame:
-    """Add the plausible ``growth`` of ``close_price`` since the day before, and its ``log_return``."""
+    """Add the plausible ``growth`` of ``close_price`` since yesterday, and its ``log_return``."""
     ratio = F.col("close_price") / yesterday("close_price", *keys)
     grown = closes.withColumn("growth", F.when(ratio.between(*PLAUSIBLE_GROWTH), ratio))
     return grown.withColumn("log_return", F.log("growth"))

@@ -12,8 +12,10 @@ C24H = "price_change_percentage_24h"
 C7D = "price_change_percentage_7d_in_currency"
 C30D = "price_change_percentage_30d_in_currency"
 
-TIER = """coalesce('Top ' || list_filter([10, 50, 100], lambda worst: market_cap_rank <= worst)[1], 'Other')"""
-MOVEMENT = f"""['Strong Loss', 'Moderate Loss', 'Slight Loss', 'Slight Gain', 'Moderate Gain', 'Strong Gain']
+TIER = """coalesce(
+    'Top ' || list_filter([10, 50, 100], lambda worst: market_cap_rank <= worst)[1], 'Other')"""
+MOVEMENT = f"""
+    ['Strong Loss', 'Moderate Loss', 'Slight Loss', 'Slight Gain', 'Moderate Gain', 'Strong Gain']
     [1 + len(list_filter([-10, -5, 0, 5, 10], lambda bound: {C24H} > bound))]"""
 SIGNAL = f"""CASE sign({C1H}) + sign({C24H}) + sign({C7D})
     WHEN 3 THEN 'Bullish' WHEN -3 THEN 'Bearish' ELSE 'Mixed' END"""
@@ -41,5 +43,6 @@ CLOSES = f"""(
 RETURNS = f"""(
     SELECT today.id, today.poll_date, today.close_price / eve.close_price AS ratio,
            ln(ratio) AS log_return, eve.market_cap AS earlier_cap
-    FROM {CLOSES} today JOIN {CLOSES} eve ON eve.id = today.id AND eve.poll_date = today.poll_date - 1
+    FROM {CLOSES} today JOIN {CLOSES} eve
+        ON eve.id = today.id AND eve.poll_date = today.poll_date - 1
     WHERE ratio BETWEEN 0.2 AND 5)"""

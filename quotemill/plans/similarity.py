@@ -11,13 +11,15 @@ from quotemill.sources.tables import read_table
 
 
 def return_correlations(polls: DataFrame, market: DataFrame, min_days: int = 10) -> DataFrame:
-    """Correlate the daily returns of the universe's coins, each pair over the days that both have."""
+    """Correlate the daily returns of the universe's coins, each pair over the days both have."""
     universe = KeySet(market.where(labels.in_universe_sql()), "id")
     vectors = return_vectors(universe.within(polls))
     return correlation_matrix(vectors, min_days).withColumnRenamed("overlap", "paired_days")
 
 
-def approx_similar_coins(polls: DataFrame, threshold: float = 0.95, min_moves: int = 20) -> DataFrame:
+def approx_similar_coins(
+    polls: DataFrame, threshold: float = 0.95, min_moves: int = 20
+) -> DataFrame:
     """Find nearly all pairs of coins whose returns are almost identical, such as wrapped copies.
 
     Only coins that moved on ``min_moves`` days take part. Reported similarities are exact.

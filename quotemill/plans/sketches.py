@@ -13,19 +13,19 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 
 def approx_change_quantiles(polls: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Estimate percentiles of each day's 24-hour changes, to within ``rank_error`` of their rank."""
+    """Estimate percentiles of each day's 24-hour changes, to within ``rank_error`` in rank."""
     fractions = [number / 100 for number in PERCENTILES]
     days = (
         polls.where(f"{labels.PRICED} AND {CHANGE_24H} IS NOT NULL")
         .groupBy(poll_date())
         .agg(
             F.count("*").alias("value_count"),
-            F.percentile_approx(CHANGE_24H, fractions, round(1 / rank_error)).alias("change_pct"),
+            F.percentile_approx(CHANGE_24H, fractions, round(1 / rank_error)).alias("estimates"),
         )
     )
-    numbers = F.lit(list(PERCENTILES)).cast("array<bigint>").alias("percentile_no")
-    estimates = days.select("poll_date", "value_count", F.inline(F.arrays_zip(numbers, "change_pct")))
-    return estimates.select("poll_date", "percentile_no", "value_count", "change_pct")
+    estimates = days.select("*", F.posexplode("estimates").alias("at", "change_pct"))
+    number = F.lit(list(PERCENTILES))[F.col("at")].cast("long").alias("percentile_no")
+    return estimates.select("poll_date", number, "value_count", "change_pct")
 
 
 def approx_distinct_coins(polls: DataFrame, precision: int = 15) -> DataFrame:
@@ -37,12 +37,13 @@ def approx_distinct_coins(polls: DataFrame, precision: int = 15) -> DataFrame:
     """
     # The sketch would ignore an empty id, but not its hash.
     days = polls.groupBy(poll_date()).agg(
-        F.count("*").alias("row_count"), F.theta_sketch_agg(F.xxhash64("id"), precision).alias("coins")
+        F.count("*").alias("row_count"),
+        F.theta_sketch_agg(F.xxhash64("id"), precision).alias("coins"),
     )
     spans = {
         "coins_day": F.col("coins"),
-        "coins_7d": F.theta_union_agg("coins").over(trailing_days(7)),
-        "coins_to_date": F.theta_union_agg("coins").over(by_day()),
+        "coins_7d": F.theta_union_agg("coins", precision).over(trailing_days(7)),
+        "coins_to_date": F.theta_union_agg("coins", precision).over(by_day()),
     }
     estimates = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in spans.items()]
     return days.select("poll_date", "row_count", *estimates)
@@ -55,7 +56,8 @@ def approx_frequent_trending(lists: DataFrame, length: int = 100) -> DataFrame:
     parallel. Frequent-item sketches would all be merged by one task, and name too few coins when
     none stands out.
     """
-    counts = lists.where(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("appearances"))
+    named = lists.where(F.col("id").isNotNull())
+    counts = named.groupBy("id").agg(F.count("*").alias("appearances"))
     return counts.orderBy(F.desc("appearances"), "id").limit(length)
 
 

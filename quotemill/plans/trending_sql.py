@@ -7,7 +7,8 @@ _LISTED = "(SELECT DISTINCT load_id, id FROM trending_polls WHERE id IS NOT NULL
 # Every pair of coins that share a list.
 SHARED_LISTS = f"""
     WITH counted AS (SELECT *, count(*) OVER (PARTITION BY id) AS lists FROM {_LISTED})
-    SELECT a.id AS id_a, b.id AS id_b, count(*) AS lists_together, a.lists AS lists_a, b.lists AS lists_b
+    SELECT a.id AS id_a, b.id AS id_b, count(*) AS lists_together, a.lists AS lists_a,
+           b.lists AS lists_b
     FROM counted a JOIN counted b ON a.load_id = b.load_id AND a.id < b.id GROUP BY ALL"""
 
 TRENDING_FORWARD_RETURNS = f"""
@@ -17,14 +18,17 @@ TRENDING_FORWARD_RETURNS = f"""
     ), outcomes AS (
         SELECT best_rank, days, 100 * (later.close_price / today.close_price - 1) AS change
         FROM outings LEFT JOIN {CLOSES} today USING (id, poll_date)
-        LEFT JOIN {CLOSES} later ON later.id = outings.id AND later.poll_date = outings.poll_date + days
+        LEFT JOIN {CLOSES} later
+            ON later.id = outings.id AND later.poll_date = outings.poll_date + days
     )
-    SELECT best_rank, days::BIGINT AS horizon_days, count(*) AS event_count, count(change) AS measured,
+    SELECT best_rank, days::BIGINT AS horizon_days, count(*) AS event_count,
+           count(change) AS measured,
            count(*) FILTER (change > 0) AS risers, median(change) AS median_change_pct
     FROM outcomes GROUP BY ALL"""
 
 TRENDING_PAIRS = f"""
-    SELECT *, lists_together * (SELECT count(DISTINCT load_id) FROM {_LISTED}) / (lists_a * lists_b) AS lift
+    SELECT *, lists_together * (SELECT count(DISTINCT load_id) FROM {_LISTED}) / (lists_a * lists_b)
+        AS lift
     FROM ({SHARED_LISTS}) WHERE lists_together >= 2"""
 
 CO_TRENDING_GROUPS = f"""

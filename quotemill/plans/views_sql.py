@@ -1,6 +1,16 @@
 """What the five views hold, in DuckDB SQL."""
 
-from quotemill.plans.records_sql import BREADTH, C1H, C7D, C24H, C30D, MOVEMENT, SIGNAL, TIER, rounded
+from quotemill.plans.records_sql import (
+    BREADTH,
+    C1H,
+    C7D,
+    C24H,
+    C30D,
+    MOVEMENT,
+    SIGNAL,
+    TIER,
+    rounded,
+)
 
 PRICED_COINS = "(SELECT * FROM market_data WHERE current_price IS NOT NULL)"
 
@@ -8,13 +18,15 @@ PRICED_COINS = "(SELECT * FROM market_data WHERE current_price IS NOT NULL)"
 def category_places(per: str = "NULL") -> str:
     """A coin's places in the four categories, as a list."""
     orders = [f"{c} {way}" for c in (C24H, C7D) for way in ("DESC NULLS FIRST", "ASC NULLS LAST")]
-    return f"[{', '.join(f'row_number() OVER (PARTITION BY {per} ORDER BY {o}, id)' for o in orders)}]"
+    places = [f"row_number() OVER (PARTITION BY {per} ORDER BY {order}, id)" for order in orders]
+    return f"[{', '.join(places)}]"
 
 
 def leaders(coins: str, per: str = "NULL") -> str:
     """The coins of the universe that are among the first ten of a category."""
     return f"""(
-        SELECT *, list_position(list_transform(places, lambda place: place <= 10), true) AS category_no,
+        SELECT *, list_position(list_transform(places, lambda place: place <= 10), true)
+            AS category_no,
                places[category_no] AS category_rank,
                ['Top Gainer 24h', 'Top Loser 24h', 'Top Gainer 7d', 'Top Loser 7d'][category_no]
                    AS performance_category

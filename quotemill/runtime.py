@@ -119,7 +119,9 @@ def as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """Turn a few local rows, or none, into a DataFrame whose size the optimizer knows."""
     schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -168,7 +168,7 @@ class SnapshotTable:
         self._point_to(self._version().get("folders", {}) | {name: name}, rows.schema)
 
     def revise(self, keys: KeySet, rows: DataFrame, periods: Collection[int] | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with these ``keys``, within ``periods`` if given."""
+        """Put ``rows`` in place of the stored rows with these ``keys``, in ``periods`` if given."""
         revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(periods)))
         if periods is None:
             self.replace(revised)
@@ -176,7 +176,8 @@ class SnapshotTable:
             self._replace_periods(revised, periods)
 
     def _replace_periods(self, rows: DataFrame, periods: Collection[int]) -> None:
-        name = self._write(rows.select("*", self.period.alias(_PART)).hint("rebalance", _PART), _PART)
+        divided = rows.select("*", self.period.alias(_PART))
+        name = self._write(divided.hint("rebalance", _PART), _PART)
         written = {e.removeprefix(f"{_PART}="): f"{name}/{e}" for e in self.folder.entries(name)}
         stored = self._version().get("folders", {})
         kept = {part: folder for part, folder in stored.items() if int(part) not in periods}

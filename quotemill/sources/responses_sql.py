@@ -44,7 +44,8 @@ ACCEPTED = f"(FROM {FAULTLESS} QUALIFY count(*) OVER (PARTITION BY load_id) = 3)
 def listed_records(responses: str) -> str:
     """Each element of the listings among ``responses``, as JSON."""
     return f"""(
-        SELECT load_id, extracted_at, generate_subscripts(records, 1) AS item_no, unnest(records) AS record
+        SELECT load_id, extracted_at, generate_subscripts(records, 1) AS item_no,
+               unnest(records) AS record
         FROM {responses})"""
 
 
@@ -73,7 +74,8 @@ def global_figures(responses: str) -> str:
         SELECT load_id, {_fields("data", schemas.GLOBAL_COUNTS)},
                (data ->> '$.total_market_cap.usd')::DOUBLE AS total_market_cap_usd,
                (data ->> '$.total_volume.usd')::DOUBLE AS total_volume_usd,
-               (data ->> 'market_cap_change_percentage_24h_usd')::DOUBLE AS market_cap_change_percentage_24h,
+               (data ->> 'market_cap_change_percentage_24h_usd')::DOUBLE
+                   AS market_cap_change_percentage_24h,
                (data ->> '$.market_cap_percentage.btc')::DOUBLE AS btc_dominance,
                (data ->> '$.market_cap_percentage.eth')::DOUBLE AS eth_dominance,
                (data ->> 'updated_at')::BIGINT AS updated_at, extracted_at

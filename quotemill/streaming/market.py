@@ -24,7 +24,7 @@ _RECORD = "id string, load_id bigint, last_updated timestamp_ntz, item_no bigint
 
 
 class MarketState(StreamJob):
-    """One labelled row per coin: its last record. A late older load never overwrites a newer one."""
+    """One labelled row per coin: its last record. A late older load never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -150,7 +150,8 @@ class MarketBreadth(StreamJob):
         self.quarters.append(last_per_key(batch, ["quarter", "id"], RECORD_ORDER))
         quarter, reach = F.col("quarter"), HOUR // QUARTER_HOUR - 1
         arrived = batch.select(quarter).distinct()
-        nearby = arrived.select(F.explode(F.sequence(quarter - reach, quarter + reach)).alias("quarter"))
+        around = F.sequence(quarter - reach, quarter + reach)
+        nearby = arrived.select(F.explode(around).alias("quarter"))
         logged = self.quarters.read(partitions_of(nearby, self.period))
 
         def windowed(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from quotemill.plans.records_sql import (
 )
 
 MARKET_STATE = f"""
-    SELECT id, load_id, current_price, market_cap, market_cap_rank, {C24H}, last_updated, extracted_at,
+    SELECT id, load_id, current_price, market_cap, market_cap_rank, {C24H}, last_updated,
+           extracted_at,
            {TIER} AS market_tier, {SIGNAL} AS trend_signal
     FROM {last_record("id")}"""
 
@@ -24,24 +25,28 @@ PRICE_CANDLES = f"""
     SELECT id, date_trunc('hour', last_updated) AS hour_start,
            first(current_price ORDER BY last_updated, load_id, item_no) AS open_price,
            max(current_price) AS high_price, min(current_price) AS low_price,
-           last(current_price ORDER BY last_updated, load_id, item_no) AS close_price, count(*) AS records
+           last(current_price ORDER BY last_updated, load_id, item_no) AS close_price,
+           count(*) AS records
     FROM {RECORDS} WHERE current_price > 0 AND last_updated IS NOT NULL GROUP BY id, hour_start"""
 
 MARKET_BREADTH = f"""
     WITH windowed AS (
-        SELECT *, time_bucket(INTERVAL 15 MINUTE, extracted_at) - to_minutes(unnest([0, 15, 30, 45]))
-                      AS window_start
+        SELECT *, time_bucket(INTERVAL 15 MINUTE, extracted_at)
+                  - to_minutes(unnest([0, 15, 30, 45])) AS window_start
         FROM market_polls WHERE current_price IS NOT NULL
     ), coins AS (
-        FROM windowed QUALIFY row_number() OVER (PARTITION BY window_start, id ORDER BY {NEWEST_FIRST}) = 1
+        FROM windowed QUALIFY row_number() OVER (
+            PARTITION BY window_start, id ORDER BY {NEWEST_FIRST}) = 1
     )
-    SELECT window_start, count(*) AS total_coins, {BREADTH}, 100 * coins_up / total_coins AS pct_coins_up
+    SELECT window_start, count(*) AS total_coins, {BREADTH},
+           100 * coins_up / total_coins AS pct_coins_up
     FROM coins GROUP BY window_start"""
 
 MOVEMENT_ALERTS = f"""
     WITH labelled AS (
         SELECT *, {C24H} AS change_24h,
-               CASE WHEN change_24h > 10 THEN 'Strong Gain' WHEN change_24h <= -10 THEN 'Strong Loss'
+               CASE WHEN change_24h > 10 THEN 'Strong Gain'
+                    WHEN change_24h <= -10 THEN 'Strong Loss'
                     ELSE 'calm' END AS price_movement_24h
         FROM {RECORDS} WHERE current_price IS NOT NULL AND {C24H} IS NOT NULL
     )

@@ -88,8 +88,12 @@ def start_polling(
     make_opener: Callable[[], OpenerDirector] = build_opener,
 ) -> StreamingQuery:
     """Land one poll every ``interval``. Polls never overlap, and missed ones are not made up."""
+
+    def on_tick(tick: DataFrame, number: int) -> None:
+        poll_once(spark, service, landing, make_opener)
+
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = ticks.writeStream.foreachBatch(lambda *_: poll_once(spark, service, landing, make_opener))
+    writer = ticks.writeStream.foreachBatch(on_tick)
     # Ticks carry no data, so there is nothing to resume and every start gets a fresh checkpoint.
     writer = writer.option("checkpointLocation", scratch_folder(spark, "polling"))
     return writer.trigger(processingTime=interval).start()

@@ -4,7 +4,8 @@ from quotemill.ingest.loads_sql import after_loading
 from quotemill.plans.checks_sql import VIEW_STATUS
 
 REFRESHED_OBJECTS = after_loading(f"""
-    SELECT 'market_data' AS object_name, count(*) AS row_count, max(load_id) AS last_load_id, false AS warn
+    SELECT 'market_data' AS object_name, count(*) AS row_count, max(load_id) AS last_load_id,
+           false AS warn
     FROM market_data
     UNION ALL SELECT 'trending_coins', count(*), max(load_id), false FROM trending_coins
     UNION ALL SELECT 'global_stats', count(*), max(load_id), false FROM global_stats

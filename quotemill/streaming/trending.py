@@ -90,7 +90,10 @@ class TrendingSpells(StreamJob):
             partition="period",
         )
         self.stays = SnapshotTable(
-            spark, f"{path}/stays", f"{spell}, period bigint, counted_at timestamp_ntz", F.col("period")
+            spark,
+            f"{path}/stays",
+            f"{spell}, period bigint, counted_at timestamp_ntz",
+            F.col("period"),
         )
         self.spells = SnapshotTable(spark, f"{path}/spells", spell)
 

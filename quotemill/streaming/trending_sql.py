@@ -5,15 +5,18 @@ from quotemill.plans.records_sql import C24H, last_record
 ENRICHED_ENTRIES = f"""
     SELECT load_id, rank AS trending_rank, id, price_btc, item_no IS NOT NULL AS matched,
            current_price, market_cap, {C24H}
-    FROM (SELECT DISTINCT * FROM trending_polls) LEFT JOIN {last_record("load_id, id")} USING (load_id, id)"""
+    FROM (SELECT DISTINCT * FROM trending_polls)
+    LEFT JOIN {last_record("load_id, id")} USING (load_id, id)"""
 
 TRENDING_SPELLS = """
     WITH openings AS (
-        SELECT id, extracted_at AS first_seen_at FROM (SELECT DISTINCT id, extracted_at FROM trending_polls)
+        SELECT id, extracted_at AS first_seen_at
+        FROM (SELECT DISTINCT id, extracted_at FROM trending_polls)
         QUALIFY (lag(extracted_at) OVER (PARTITION BY id ORDER BY extracted_at)
                  >= extracted_at - INTERVAL 24 HOUR) IS NOT TRUE
     )
     SELECT entry.id, first_seen_at, max(extracted_at) AS last_seen_at,
            count(DISTINCT load_id) AS lists, min(rank) AS best_rank
-    FROM trending_polls entry ASOF JOIN openings ON entry.id = openings.id AND extracted_at >= first_seen_at
+    FROM trending_polls entry
+    ASOF JOIN openings ON entry.id = openings.id AND extracted_at >= first_seen_at
     GROUP BY ALL"""

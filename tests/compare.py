@@ -33,8 +33,10 @@ def _alike(left, right) -> bool:
     return left == right
 
 
-def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, ordered: bool = False) -> None:
-    """Require the same columns, types and rows, allowing for the order in which floats were summed."""
+def assert_same(
+    actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, ordered: bool = False
+) -> None:
+    """Require the same columns, types and rows, allowing for rounding in sums of floats."""
     tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted)]
     columns = [[(field.name, field.type) for field in table.schema] for table in tables]
     assert columns[0] == columns[1], f"{columns[0]} != {columns[1]}"

@@ -1,4 +1,4 @@
-"""Small tables that are made up for the tests: by hand, or at random from values chosen to collide."""
+"""Small tables made up for the tests: by hand, or at random from values chosen to collide."""
 
 import json
 import random
@@ -45,15 +45,22 @@ def response(load_id: int, endpoint: str, body, status: int | None = 200) -> dic
     """A landed response. A body that is neither text nor None is written as JSON."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
     taken = START + timedelta(minutes=load_id % 100_000)
-    return {"load_id": load_id, "endpoint": endpoint, "extracted_at": taken, "http_status": status, "body": text}
+    return {
+        "load_id": load_id,
+        "endpoint": endpoint,
+        "extracted_at": taken,
+        "http_status": status,
+        "body": text,
+    }
 
 
-def poll(load_id: int, listing=(), trending_ids=(), figures=None) -> list[dict]:
+def poll(load_id: int, listing=(), trending_ids=()) -> list[dict]:
     """The three responses of a faultless poll."""
+    entries = [{"item": {"id": coin}} for coin in trending_ids]
     return [
         response(load_id, schemas.MARKETS_ENDPOINT, list(listing)),
-        response(load_id, schemas.TRENDING_ENDPOINT, {"coins": [{"item": {"id": i}} for i in trending_ids]}),
-        response(load_id, schemas.GLOBAL_ENDPOINT, {"data": figures or {}}),
+        response(load_id, schemas.TRENDING_ENDPOINT, {"coins": entries}),
+        response(load_id, schemas.GLOBAL_ENDPOINT, {"data": {}}),
     ]
 
 
@@ -66,16 +73,40 @@ class AwkwardFeed:
     HOT = "hot"
     COINS = ("a", "A", "a ", " a", "", "é", "～", "😀", *(f"coin-{n}" for n in range(36)))
     # Coins that every poll quotes, at one of these prices.
-    STEADY = {"pegged": (1.0,), "Ｚ": (1.0, 1.5, 4.0), "𝐙": (2.0, 3.0), "gappy": (None, 1.0, 5.0, 5.5)}
+    STEADY = {
+        "pegged": (1.0,),
+        "Ｚ": (1.0, 1.5, 4.0),
+        "𝐙": (2.0, 3.0),
+        "gappy": (None, 1.0, 5.0, 5.5),
+    }
     CHANGES = (None, 0.0, -0.0, 5.0, -5.0, 10.0, -10.0, 10.5, -12.0, 1.005, -2.675, 0.125, 3.0)
-    PRICES = (None, 0.0, -1.0, 1.0, 1.0, 1.0, 1.04, 1.05, 0.95, 1.1, 1.2, 0.9, 0.2, 5.0, 5.5, 1000.0)
+    PRICES = (
+        None,
+        0.0,
+        -1.0,
+        1.0,
+        1.0,
+        1.0,
+        1.04,
+        1.05,
+        0.95,
+        1.1,
+        1.2,
+        0.9,
+        0.2,
+        5.0,
+        5.5,
+        1000.0,
+    )
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
         self.pick = lambda *choices: self.random.choice(choices)
         days = [day for day in range(24) if day not in (3, 14, 15)]
         hours = (0, 0.25, 2.5, 3, 12, 23.75)
-        starts = {START + timedelta(days=d, hours=self.pick(*hours)) for d in days for _ in range(4)}
+        starts = {
+            START + timedelta(days=d, hours=self.pick(*hours)) for d in days for _ in range(4)
+        }
         self.loads = {(s - datetime(1970, 1, 1)) // MICROSECOND: s for s in sorted(starts)}
 
     def tables(self) -> dict[str, list[dict]]:
@@ -96,14 +127,18 @@ class AwkwardFeed:
             for load in loads
             for place in range(1, 120 if load == longest else self.pick(1, 2, 5, 7))
         ]
-        stored = [self._quote(self.pick(*loads), coin) for coin in (self.HOT, "gone", *self.COINS[:-4])]
+        stored = [
+            self._quote(self.pick(*loads), coin) for coin in (self.HOT, "gone", *self.COINS[:-4])
+        ]
         stored += [{"id": coin, "current_price": 1.0, "market_cap_rank": 5} for coin in self.STEADY]
         responses = [landed for load in loads[::2] for landed in self._responses(load)]
         responses += poll(loads[-1] + 1, trending_ids=["a", None, "a"])
         return {
             "market_data": stored,
             "market_polls": self._delivered(records),
-            "trending_coins": [self._entry(loads[5], n, c) for n, c in enumerate(("a", None, "a", "x"), 1)],
+            "trending_coins": [
+                self._entry(loads[5], n, c) for n, c in enumerate(("a", None, "a", "x"), 1)
+            ],
             "trending_polls": self._delivered(entries),
             "global_stats": self._delivered([self._figures(load) for load in loads[4:-6]]),
             "api_responses": self._delivered(responses),
@@ -128,7 +163,9 @@ class AwkwardFeed:
     def _quote(self, load: int, coin: str) -> dict:
         ages = [timedelta(hours=hours) for hours in (0, 0, 0, 1, -1, 24, 25)]
         age = self.pick(None, MICROSECOND, timedelta(hours=24) + MICROSECOND, *ages)
-        measures = {name: self.pick(None, 0.0, 1.0, 3.0, 8.0, 800.0) for name in schemas.QUOTE_MEASURES}
+        measures = {
+            name: self.pick(None, 0.0, 1.0, 3.0, 8.0, 800.0) for name in schemas.QUOTE_MEASURES
+        }
         changes = {name: self.pick(*self.CHANGES) for name in (CHANGE_1H, CHANGE_24H, CHANGE_7D)}
         quoted_at = None if age is None else self.loads[load] - age
         return measures | changes | {
@@ -145,7 +182,13 @@ class AwkwardFeed:
         }
 
     def _entry(self, load: int, rank: int, coin: str | None) -> dict:
-        return {"load_id": load, "rank": rank, "id": coin, "price_btc": self.pick(None, 0.5), "extracted_at": self._taken(load)}
+        return {
+            "load_id": load,
+            "rank": rank,
+            "id": coin,
+            "price_btc": self.pick(None, 0.5),
+            "extracted_at": self._taken(load),
+        }
 
     def _figures(self, load: int) -> dict:
         return {
@@ -157,10 +200,19 @@ class AwkwardFeed:
         }
 
     def _sparse(self, **fields) -> dict:
-        return {name: self.pick(*[value] * 5, None) for name, value in fields.items() if self.pick(0, 1, 1)}
+        return {
+            name: self.pick(*[value] * 5, None)
+            for name, value in fields.items()
+            if self.pick(0, 1, 1)
+        }
 
     def _element(self) -> dict:
-        times = ("2024-03-10T02:30:00Z", "2024-03-10T08:00:00.123+05:30", "2024-03-09T21:30:00-05:00", "")
+        times = (
+            "2024-03-10T02:30:00Z",
+            "2024-03-10T08:00:00.123+05:30",
+            "2024-03-09T21:30:00-05:00",
+            "",
+        )
         return {"id": self.pick(*[self._coin()] * 40, None)} | self._sparse(
             name='Zoë "\\" \n😀',
             current_price=self.pick(3, 1.5, 1e-9, 12345678901234567890),
@@ -185,14 +237,20 @@ class AwkwardFeed:
         )
         bodies = {
             schemas.MARKETS_ENDPOINT: [self._element() for _ in range(self.pick(0, 2, 6))],
-            schemas.TRENDING_ENDPOINT: self._sparse(coins=[{"item": item}, {}, None, {"item": item}]),
+            schemas.TRENDING_ENDPOINT: self._sparse(
+                coins=[{"item": item}, {}, None, {"item": item}]
+            ),
             schemas.GLOBAL_ENDPOINT: self._sparse(data=figures),
             "Global": {},
         }
         landed = []
         for endpoint, body in bodies.items():
             text = json.dumps(body, indent=self.pick(None, 1), ensure_ascii=self.pick(True, False))
-            text = self.pick(*[text] * 80, text[:-1], text + "]", "<html>", "", "[1]", "[]", "{}", None)
+            # Now and then the body is corrupted, in ways that are made up for the tests.
+            corrupted = (text[:-1], text + "]", "<html>", "", "[1]", "[]", "{}", None)
+            text = self.pick(*[text] * 80, *corrupted)
             status = self.pick(*[200] * 40, 399, 400, None)
-            landed.append(response(load, endpoint, text, status) | {"extracted_at": self._taken(load)})
+            landed.append(
+                response(load, endpoint, text, status) | {"extracted_at": self._taken(load)}
+            )
         return self.random.sample(landed, self.pick(*[4] * 9, 3, 1))

@@ -11,7 +11,11 @@ def test_from_a_recording_to_reports_and_analyses(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     coin = {"id": "a", "name": "Alpha", "market_cap_rank": 1, "tags": ["x"]}
-    responses = [*poll(1, [coin | {"current_price": 4}], "a"), *poll(2, [coin | {"current_price": 3}], "a"), poll(3)[0]]
+    responses = [
+        *poll(1, [coin | {"current_price": 4}], "a"),
+        *poll(2, [coin | {"current_price": 3}], "a"),
+        poll(3)[0],
+    ]
     write_tables(tmp_path / "given", api_responses=responses)
 
     run("record --landing {0}/given/api_responses.parquet --recording {0}/recording")
@@ -22,7 +26,8 @@ def test_from_a_recording_to_reports_and_analyses(spark, tmp_path, capsys):
     assert "total_coins" in run(f"refresh {places}")
     assert "market_data__tags" in run(f"flatten {places}")
     assert "Alpha" in run("report --tables {0}/warehouse")
-    assert "Top 10" in run("sql --tables {0}/warehouse", "SELECT market_tier FROM crypto_market_summary")
+    statement = "SELECT market_tier FROM crypto_market_summary"
+    assert "Top 10" in run("sql --tables {0}/warehouse", statement)
     assert len(run("superseded --warehouse {0}/warehouse").split()) == 2
 
     run(f"extract {places}")
@@ -41,7 +46,8 @@ def test_watching_delivers_to_the_configured_database(spark, tmp_path, monkeypat
 
 
 def test_a_failed_refresh_exits_with_an_error_and_writes_nothing(spark, tmp_path):
-    assert main(f"refresh --landing {tmp_path}/absent --warehouse {tmp_path}/warehouse".split()) == 1
+    command = f"refresh --landing {tmp_path}/absent --warehouse {tmp_path}/warehouse"
+    assert main(command.split()) == 1
     assert not list(tmp_path.iterdir())
 
 

@@ -68,7 +68,8 @@ def test_estimates_of_many_coins_do_not_depend_on_repeats_or_order(spark):
 
 def test_frequent_coins_are_found_among_very_many(spark):
     # Ids fall off like a power law, with some 200,000 different ones.
-    lists = spark.range(0, 600_000, 1, 8).select(F.floor(F.exp(F.rand(0) * 17)).cast("string").alias("id"))
+    coin_id = F.floor(F.exp(F.rand(0) * 17)).cast("string")
+    lists = spark.range(0, 600_000, 1, 8).withColumn("id", coin_id)
     true = dict(lists.groupBy("id").count().collect())
     margin = sum(true.values()) / 10_000
     unnamed = spark.range(99_999).select(F.lit(None).cast("string"))
@@ -122,7 +123,8 @@ def test_tiled_correlations_equal_pandas(spark):
     true = pd.DataFrame(matrix.T).corr().to_numpy()
 
     rows = correlation_matrix(as_vectors(spark, matrix), 10, block=8).collect()
-    assert sorted((int(r.id_a), int(r.id_b)) for r in rows) == list(zip(*np.nonzero(np.triu(overlap, 1) >= 10)))
+    overlapping = list(zip(*np.nonzero(np.triu(overlap, 1) >= 10)))
+    assert sorted((int(row.id_a), int(row.id_b)) for row in rows) == overlapping
     for row in rows:
         cell = int(row.id_a), int(row.id_b)
         assert row.overlap == overlap[cell]

@@ -22,14 +22,28 @@ def evaluate(spark, function, values, kind="string"):
 
 
 def test_rounding_cuts_to_fifteen_digits_and_then_rounds_halves_away_from_zero(spark):
-    ratios = [sign * n / d * 100 for n in range(1, 1500) for d in (800, 20000, 7) for sign in (1, -1)]
-    extremes = [0.0, 1.005, 2.675, 1.00499999999, 5e-324, 99999999.995, 1e12 + 0.125, 1.2345678901234567e18, 1e300]
+    ratios = [
+        sign * n / d * 100 for n in range(1, 1500) for d in (800, 20000, 7) for sign in (1, -1)
+    ]
+    extremes = [
+        0.0,
+        1.005,
+        2.675,
+        1.00499999999,
+        5e-324,
+        99999999.995,
+        1e12 + 0.125,
+        1.2345678901234567e18,
+        1e300,
+    ]
 
     def by_decimal(value):
         digits = Context(prec=15, rounding=ROUND_HALF_UP).create_decimal(value)
         return float(digits.quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=400)))
 
-    found = evaluate(spark, lambda _: F.expr(rounded_sql("x")), [None, *ratios, *extremes], "double")
+    found = evaluate(
+        spark, lambda _: F.expr(rounded_sql("x")), [None, *ratios, *extremes], "double"
+    )
     assert found == {None: None} | {value: by_decimal(value) for value in ratios + extremes}
 
 
@@ -44,7 +58,15 @@ def test_iso_times_become_utc_and_anything_else_null(spark):
         "2024-03-10T02:30:00.123456789Z": skipped_by_summer_time.replace(microsecond=123456),
         "2024-03-10": datetime(2024, 3, 10),
     }
-    malformed = [None, "", "now", "2024", "2024-02-30T00:00:00Z", "2024-03-10T25:00:00Z", "2024-03-10T02:30:00Z\n"]
+    malformed = [
+        None,
+        "",
+        "now",
+        "2024",
+        "2024-02-30T00:00:00Z",
+        "2024-03-10T25:00:00Z",
+        "2024-03-10T02:30:00Z\n",
+    ]
     assert evaluate(spark, parse_iso_time, [*cases, *malformed]) == cases | dict.fromkeys(malformed)
 
 
@@ -55,7 +77,9 @@ def test_slots_and_spans_ignore_summer_time(spark):
         datetime(2024, 3, 10, 2, 30): datetime(2024, 3, 10, 2, 30),
         datetime(1969, 12, 31, 23, 59): datetime(1969, 12, 31, 23, 45),
     }
-    found = evaluate(spark, lambda x: slot_start(slot_number(x, quarter), quarter), floors, "timestamp_ntz")
+    found = evaluate(
+        spark, lambda x: slot_start(slot_number(x, quarter), quarter), floors, "timestamp_ntz"
+    )
     assert found == floors
     midnight = F.expr("TIMESTAMP_NTZ '2024-03-10 00:00:00'")
     later = datetime(2024, 3, 11, 0, 0, 0, 1)
@@ -65,8 +89,15 @@ def test_slots_and_spans_ignore_summer_time(spark):
 
 def test_only_one_well_formed_document_of_the_right_kind_is_parsed(spark):
     record = StructType().add("a", "double")
-    objects = {"{}": (None,), ' {"a": 1}\n': (1.0,), '{"A": 1}': (None,), '{"a": 1, "a": 2}': (2.0,), '{"a": [1]}': (None,)}
+    objects = {
+        "{}": (None,),
+        ' {"a": 1}\n': (1.0,),
+        '{"A": 1}': (None,),
+        '{"a": 1, "a": 2}': (2.0,),
+        '{"a": [1]}': (None,),
+    }
     arrays = {"[]": [], '[{"a": 1}, {"a": "x"}, {"a": 2.5}]': [(1.0,), (None,), (2.5,)]}
+    # These broken or misshapen bodies are made up for the test.
     neither = [
         *(None, "", "null", "3", '"{}"', "<html>", "[1]", "[[{}]]"),
         *('{"a": 1', '[{"a": 1}', "{} x", "{}{}", "{},{}", "[]]", "{}]}", "[{},]"),
@@ -93,8 +124,11 @@ def walk(value, lists=(), indexes=(), keys=()):
 
 
 KEYS = st.text("aA.[{>\"é", max_size=3)
-SCALARS = st.none() | st.booleans() | st.integers() | KEYS | st.floats(allow_nan=False, allow_infinity=False)
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner), max_leaves=12)
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
+SCALARS = st.none() | st.booleans() | NUMBERS | KEYS
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner), max_leaves=12
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

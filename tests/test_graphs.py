@@ -23,7 +23,9 @@ def contents():
 
 
 def baskets_of(spark, contents):
-    rows = [(number, item) for number, items in enumerate(contents) for item in [*items, *items, None]]
+    rows = [
+        (number, item) for number, items in enumerate(contents) for item in [*items, *items, None]
+    ]
     return Baskets(small_frame(spark, rows, "list bigint, coin bigint"), "list", "coin")
 
 
@@ -34,7 +36,11 @@ def shared_counts(contents):
 @pytest.mark.parametrize("min_shared", [1, 2, 3])
 def test_frequent_pairs_equal_counting_all_pairs(spark, contents, min_shared, tiny_tasks):
     held = Counter(item for items in contents for item in items)
-    due = [(a, b, n, held[a], held[b]) for (a, b), n in shared_counts(contents).items() if n >= min_shared]
+    due = [
+        (a, b, n, held[a], held[b])
+        for (a, b), n in shared_counts(contents).items()
+        if n >= min_shared
+    ]
     assert sorted(baskets_of(spark, contents).frequent_pairs(min_shared).collect()) == sorted(due)
 
 
@@ -55,9 +61,14 @@ def test_a_basket_too_long_to_pair_up_is_still_counted(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, tiny_tasks):
     chain, star, ring = range(300), range(1000, 1200), range(2000, 2005)
-    links = [*zip(chain, chain[1:]), *((n, star[0]) for n in star[1:]), *zip(ring, [*ring[1:], ring[0]])]
+    links = [
+        *zip(chain, chain[1:]),
+        *((n, star[0]) for n in star[1:]),
+        *zip(ring, [*ring[1:], ring[0]]),
+    ]
     members = {}
-    for node, component in connected_components(small_frame(spark, links, "a int, b int")).collect():
+    labelled = connected_components(small_frame(spark, links, "a int, b int"))
+    for node, component in labelled.collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(chain), list(star), list(ring)]
     assert all(component in nodes for component, nodes in members.items())
@@ -75,7 +86,8 @@ def test_influence_solves_the_pagerank_equations(spark, tables, request, tiny_ta
     system = np.eye(len(coins)) - 0.85 * weights / weights.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(coins), 0.15 / len(coins)))
 
-    ids, partners, influence = zip(*sorted(trending.run_trending_influence(spark, folder).collect()))
+    found = trending.run_trending_influence(spark, folder).collect()
+    ids, partners, influence = zip(*sorted(found))
     assert list(ids) == coins
     assert list(partners) == np.count_nonzero(weights, axis=0).tolist()
     assert influence == pytest.approx(scores, rel=1e-9, abs=0)

@@ -4,9 +4,9 @@ import json
 
 import pytest
 
+from quotemill.ingest import columns
 from quotemill.ingest.extracts import extract_history
 from quotemill.ingest.flat_history import FlatHistory, evolve_schema, flatten_nested
-from quotemill.ingest import columns
 from quotemill.ingest.loads import load_endpoint, load_polls
 from quotemill.ingest.warehouse import Warehouse
 from quotemill.schemas import MARKETS_ENDPOINT
@@ -42,7 +42,10 @@ def listings(spark, **by_load):
 
 
 def test_loads_merge_replace_and_append_in_any_order(spark, warehouse):
-    load(warehouse, *poll(1, [quote("a", 1, last_updated="2024-03-02T00:00:00Z"), quote("b", 2)], "ab"))
+    load(
+        warehouse,
+        *poll(1, [quote("a", 1, last_updated="2024-03-02T00:00:00Z"), quote("b", 2)], "ab"),
+    )
     assert state(warehouse) == ({"a": 1, "b": 2}, ["a", "b"], [1])
     for _ in range(2):
         load(warehouse, *poll(2, [quote("b", None), quote("c", 3)], "c"))
@@ -65,7 +68,9 @@ def test_a_rejected_poll_changes_nothing_and_is_quarantined_whole(warehouse, cap
     assert "Skipped 1 coins/markets response(s): bad_timestamp" in caplog.text
 
 
-@pytest.mark.parametrize(("table", "write"), [("market_data", "replace"), ("global_stats", "append")])
+@pytest.mark.parametrize(
+    ("table", "write"), [("market_data", "replace"), ("global_stats", "append")]
+)
 def test_a_rerun_completes_a_load_that_stopped_between_writes(spark, warehouse, table, write):
     def stop(*_):
         raise OSError("stopped")
@@ -100,7 +105,9 @@ def test_fields_beyond_the_column_limit_stay_readable_as_json(spark, warehouse,
     monkeypatch.setattr(columns, "MAX_DISCOVERED_COLUMNS", 2)
     holders = {f"h{n}": n for n in range(20)}
     load_endpoint(listings(spark, load1=[quote("a", 1, z=1)]), MARKETS_ENDPOINT, warehouse)
-    load_endpoint(listings(spark, load2=[quote("a", 1, z=2, **holders)]), MARKETS_ENDPOINT, warehouse)
+    load_endpoint(
+        listings(spark, load2=[quote("a", 1, z=2, **holders)]), MARKETS_ENDPOINT, warehouse
+    )
     (coin,) = warehouse.market_data.read().collect()
     assert (coin.z, coin.h0, "h1" in coin) == (2, 0, False)
     assert json.loads(coin.extra_fields) == {"z": 2, **holders}
@@ -110,7 +117,9 @@ def test_the_flat_history_widens_and_keeps_older_rows(spark, tmp_path):
     history = FlatHistory(spark, str(tmp_path))
     first = [{"id": "a", "score": 3, "flag": True, "never": None}]
     evolve_schema(listings(spark, load1=first), history)
-    evolve_schema(listings(spark, load1=first, load3=[{"id": "a", "score": 2.5, "a": {"b": "c"}}]), history)
+    evolve_schema(
+        listings(spark, load1=first, load3=[{"id": "a", "score": 2.5, "a": {"b": "c"}}]), history
+    )
     evolve_schema(listings(spark, load2=[{"id": "a", "flag": "maybe"}]), history)
     table = history.table().read()
     assert "never" not in table.columns
@@ -134,17 +143,27 @@ def test_every_list_becomes_a_child_table_with_its_parents_key(spark, tmp_path):
         flatten_nested(listings(spark, load7=[{"id": "plain"}, record]), history)
 
     def rows(table, *names):
-        return sorted(history.table(table).read().select("load_id", "item_no", "id", *names).collect())
+        return sorted(
+            history.table(table).read().select("load_id", "item_no", "id", *names).collect()
+        )
 
     assert rows("market_data", "roi__times") == [(7, 1, "plain", None), (7, 2, "a", 2.0)]
-    assert rows("market_data__tags", "list_index", "value") == [(7, 2, "a", 0, "x"), (7, 2, "a", 2, "z")]
-    assert rows("market_data__venues", "list_index", "share") == [(7, 2, "a", 0, 0.5), (7, 2, "a", 1, 1.0)]
+    assert rows("market_data__tags", "list_index", "value") == [
+        (7, 2, "a", 0, "x"),
+        (7, 2, "a", 2, "z"),
+    ]
+    assert rows("market_data__venues", "list_index", "share") == [
+        (7, 2, "a", 0, 0.5),
+        (7, 2, "a", 1, 1.0),
+    ]
     assert rows("market_data__venues__pairs", "list_path", "unit") == [(7, 2, "a", "1.0", "eur")]
     assert [path.name for path in tmp_path.iterdir()] == ["flat"]
 
 
 def test_extracted_history_can_be_read_as_a_folder_of_tables(spark, warehouse):
-    landed = frame(spark, "api_responses", [*poll(1, [quote("a", 1)], "ab"), *poll(2, [quote("a", 2)], "a")])
+    landed = frame(
+        spark, "api_responses", [*poll(1, [quote("a", 1)], "ab"), *poll(2, [quote("a", 2)], "a")]
+    )
     extract_history(landed.where("load_id = 2"), warehouse)
     extract_history(landed, warehouse)
     records = read_table(spark, warehouse.path, "market_polls")

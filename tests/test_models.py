@@ -25,8 +25,8 @@ EXAMPLES = {
         SELECT a.id, a.poll_date, a.total_volume AS volume_today, b.total_volume AS volume_next
         FROM {VOLUMES} a JOIN {VOLUMES} b ON {NEXT_DAY}""",
     forecasts.run_trending_forecast: """
-        SELECT *, EXISTS (FROM trending_polls WHERE id = a.id AND extracted_at::DATE = poll_date + 1)
-                      AS trended_next
+        SELECT *, EXISTS (FROM trending_polls
+                          WHERE id = a.id AND extracted_at::DATE = poll_date + 1) AS trended_next
         FROM (SELECT DISTINCT id, extracted_at::DATE AS poll_date FROM market_polls) a""",
 }
 
@@ -40,7 +40,9 @@ def examples(job, folder, days_to_end):
 def test_every_held_out_example_gets_a_valid_prediction(spark, job, tables, request):
     folder = request.getfixturevalue(tables)
     found = job(spark, folder).toArrow()
-    assert_same(found.drop_columns(found.column_names[-1]), examples(job, folder, "BETWEEN 1 AND 7"))
+    assert_same(
+        found.drop_columns(found.column_names[-1]), examples(job, folder, "BETWEEN 1 AND 7")
+    )
     is_volume = job is forecasts.run_volume_forecast
     for prediction in found.columns[-1].to_pylist():
         assert 0 < prediction < np.inf if is_volume else 0 <= prediction <= 1
@@ -55,23 +57,30 @@ def test_direction_beats_the_share_of_risers(spark, usual_tables):
 
 def test_volume_forecast_beats_repeating_today(spark, usual_tables):
     found = forecasts.run_volume_forecast(spark, usual_tables).toArrow().to_pandas()
-    errors = np.log(found[["volume_predicted", "volume_today"]].div(found.volume_next, axis=0)).abs().mean()
+    ratios = found[["volume_predicted", "volume_today"]].div(found.volume_next, axis=0)
+    errors = np.log(ratios).abs().mean()
     assert errors.volume_predicted < 0.9 * errors.volume_today
 
 
 def test_trending_forecast_ranks_tomorrows_coins_first(spark, usual_tables):
     found = forecasts.run_trending_forecast(spark, usual_tables).toArrow().to_pandas()
-    hits, misses = (found.p_trending[found.trended_next == outcome].to_numpy() for outcome in (True, False))
+    hits, misses = (
+        found.p_trending[found.trended_next == outcome].to_numpy() for outcome in (True, False)
+    )
     area_under_curve = (1 + np.sign(hits[:, None] - misses).mean()) / 2
     assert area_under_curve > 0.7
 
 
 def test_predictions_do_not_change_when_later_days_do(spark, usual_tables):
-    polls, lists = (read_table(spark, usual_tables, name) for name in ("market_polls", "trending_polls"))
-    first_test_day = polls.agg(F.max("extracted_at")).first()[0].date() - timedelta(forecasts.TEST_DAYS)
+    polls = read_table(spark, usual_tables, "market_polls")
+    lists = read_table(spark, usual_tables, "trending_polls")
+    (newest,) = polls.agg(F.max("extracted_at")).first()
+    first_test_day = newest.date() - timedelta(forecasts.TEST_DAYS)
     later = F.col("extracted_at").cast("date") > first_test_day
     figures = ("current_price", "total_volume", CHANGE_24H)
-    other_polls = polls.withColumns({name: F.when(later, 3).otherwise(1) * F.col(name) for name in figures})
+    other_polls = polls.withColumns(
+        {name: F.when(later, 3).otherwise(1) * F.col(name) for name in figures}
+    )
 
     def predictions(polls, lists):
         for result in (
@@ -79,16 +88,24 @@ def test_predictions_do_not_change_when_later_days_do(spark, usual_tables):
             forecasts.volume_forecast(polls),
             forecasts.trending_forecast(polls, lists),
         ):
-            yield result.where(F.col("poll_date") == first_test_day).select("id", result.columns[-1])
+            that_day = result.where(F.col("poll_date") == first_test_day)
+            yield that_day.select("id", result.columns[-1])
 
-    for original, altered in zip(predictions(polls, lists), predictions(other_polls, lists.where(~later))):
+    other_lists = lists.where(~later)
+    for original, altered in zip(predictions(polls, lists), predictions(other_polls, other_lists)):
         assert dict(altered.collect()) == pytest.approx(dict(original.collect())) != {}
 
 
 @pytest.mark.parametrize("days", [2, 9, 12])
 def test_forecasts_cope_with_little_or_nothing_to_learn(spark, days):
     flat = [
-        {"id": "a", "load_id": day, "extracted_at": START + timedelta(day), "current_price": 1, "total_volume": 5}
+        {
+            "id": "a",
+            "load_id": day,
+            "extracted_at": START + timedelta(day),
+            "current_price": 1,
+            "total_volume": 5,
+        }
         for day in range(days)
     ]
     polls = frame(spark, "market_polls", flat)
@@ -104,14 +121,18 @@ def test_segments_are_tight_and_the_same_for_any_layout(spark, tables, request):
     assert_same(segments.coin_segments(market.repartition(5)), result)
 
     coins = market.toArrow().to_pandas().dropna(subset=["current_price", CHANGE_24H, CHANGE_7D])
-    coins = coins.query("market_cap > 0 and total_volume > 0").merge(result.to_pandas(), how="outer")
+    coins = coins.query("market_cap > 0 and total_volume > 0").merge(
+        result.to_pandas(), how="outer"
+    )
     size, turnover = np.log(coins.market_cap), np.log(coins.total_volume / coins.market_cap)
     points = coins[[CHANGE_24H, CHANGE_7D]].assign(size=size, turnover=turnover)
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(coins.segment).mean()
     assert set(means.index) == set(range(8))
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    assert coins.distance.to_numpy() == pytest.approx(distances[np.arange(len(coins)), coins.segment])
+    assert coins.distance.to_numpy() == pytest.approx(
+        distances[np.arange(len(coins)), coins.segment]
+    )
     assert (coins.distance**2).sum() <= 0.6 * (points**2).to_numpy().sum()
     assert (distances.argmin(axis=1) == coins.segment).mean() >= 0.95
 
@@ -119,13 +140,16 @@ def test_segments_are_tight_and_the_same_for_any_layout(spark, tables, request):
 @pytest.mark.parametrize("coins", [0, 1, 30])
 def test_equal_coins_form_one_segment(spark, coins):
     same = {"current_price": 0, "market_cap": 0.1, "total_volume": 3, CHANGE_24H: 0.1, CHANGE_7D: 0}
-    market = frame(spark, "market_data", [{"id": "bare"}, *(same | {"id": str(n)} for n in range(coins))])
+    market = frame(
+        spark, "market_data", [{"id": "bare"}, *(same | {"id": str(n)} for n in range(coins))]
+    )
     assert [row[1:] for row in segments.coin_segments(market).collect()] == [(0, 0.0)] * coins
 
 
 def test_factors_are_the_leading_singular_vectors(spark, usual_tables):
-    returns = expected(f"FROM {RETURNS} QUALIFY count(*) OVER (PARTITION BY id) >= 20", usual_tables)
-    matrix = returns.to_pandas().pivot(index="id", columns="poll_date", values="log_return").fillna(0)
+    statement = f"FROM {RETURNS} QUALIFY count(*) OVER (PARTITION BY id) >= 20"
+    returns = expected(statement, usual_tables).to_pandas()
+    matrix = returns.pivot(index="id", columns="poll_date", values="log_return").fillna(0)
     _, strengths, directions = np.linalg.svd(matrix.to_numpy())
     found = factors.run_market_factors(spark, usual_tables).toArrow().to_pandas()
     assert set(found.factor_no) == {1, 2, 3}
@@ -137,10 +161,17 @@ def test_factors_are_the_leading_singular_vectors(spark, usual_tables):
         assert factor.explained_share.to_numpy() == pytest.approx(share)
 
 
-@pytest.mark.parametrize(("days", "growth", "shares"), [(0, 1.1, []), (25, 1.0, []), (25, 1.1, [1.0] * 24)])
+@pytest.mark.parametrize(
+    ("days", "growth", "shares"), [(0, 1.1, []), (25, 1.0, []), (25, 1.1, [1.0] * 24)]
+)
 def test_there_are_no_more_factors_than_patterns(spark, days, growth, shares):
     rows = [
-        {"id": coin, "load_id": day, "extracted_at": START + timedelta(day), "current_price": growth**day}
+        {
+            "id": coin,
+            "load_id": day,
+            "extracted_at": START + timedelta(day),
+            "current_price": growth**day,
+        }
         for coin in "abcd"
         for day in range(days)
     ]
@@ -149,9 +180,15 @@ def test_there_are_no_more_factors_than_patterns(spark, days, growth, shares):
 
 
 def test_planted_faults_are_flagged_and_most_other_records_are_not(spark, usual_tables):
-    records = expected("SELECT DISTINCT * FROM market_polls ORDER BY load_id, item_no", usual_tables).to_pylist()
+    statement = "SELECT DISTINCT * FROM market_polls ORDER BY load_id, item_no"
+    records = expected(statement, usual_tables).to_pylist()
     # These corruptions are made up for the test: a column, and what it is multiplied by.
-    faults = [("current_price", 1.3), ("market_cap", 0.5), ("circulating_supply", 0.1), ("total_volume", 1e7)]
+    faults = [
+        ("current_price", 1.3),
+        ("market_cap", 0.5),
+        ("circulating_supply", 0.1),
+        ("total_volume", 1e7),
+    ]
     complete = [record for record in records if all(record[column] for column, _ in faults)]
     planted = set()
     for record, (column, factor) in zip(random.Random(0).sample(complete, 80), faults * 20):

@@ -34,7 +34,9 @@ def opener_of(answers: dict[str, bytes | Exception], together: int = 1):
         class Connection(HTTPConnection):
             def send(self, request):
                 echo = json.dumps({"request": request.decode(), "timeout": self.timeout}).encode()
-                self.answer = answers.get(request.split()[1].decode(), b"HTTP/1.0 200 OK\r\n\r\n" + echo)
+                self.answer = answers.get(
+                    request.split()[1].decode(), b"HTTP/1.0 200 OK\r\n\r\n" + echo
+                )
                 self.sock = self
                 waiting.wait()
                 if isinstance(self.answer, Exception):
@@ -71,7 +73,9 @@ def test_a_poll_asks_all_endpoints_and_lands_stamped_answers(spark, tmp_path):
         "search/trending": "/v1/search/trending",
         "global": "/v1/global",
     }
-    assert all(s["timeout"] == 30 and "Accept: application/json" in s["request"] for s in asked.values())
+    assert all(
+        s["timeout"] == 30 and "Accept: application/json" in s["request"] for s in asked.values()
+    )
 
 
 def test_requests_run_side_by_side_and_failures_are_landed_too(spark):

@@ -23,7 +23,12 @@ def skewed(spark):
     """Two thirds of the rows lie under two keys, one of them null; values are mostly missing."""
     draw = random.Random(0)
     rows = [
-        (draw.choice(["hot", None, f"k{draw.randrange(200)}"]), draw.choice([None, 0.0, -0.0, 1.5]), n, draw.randrange(999) if draw.random() < 0.03 else None)
+        (
+            draw.choice(["hot", None, f"k{draw.randrange(200)}"]),
+            draw.choice([None, 0.0, -0.0, 1.5]),
+            n,
+            draw.randrange(999) if draw.random() < 0.03 else None,
+        )
         for n in range(3000)
     ]
     return small_frame(spark, rows, "key string, tied double, serial bigint, value bigint")
@@ -51,7 +56,9 @@ def test_scans_over_slices_equal_one_window(skewed, keys, tiny_tasks):
         "before": F.lag(value),
         "after": F.lead(value),
     }
-    assert_same(sliced.drop(SLICE), skewed.withColumns({n: f.over(window) for n, f in plain.items()}))
+    assert_same(
+        sliced.drop(SLICE), skewed.withColumns({n: f.over(window) for n, f in plain.items()})
+    )
     largest_slice = sliced.groupBy(*keys, SLICE).count().agg(F.max("count")).first()[0]
     assert largest_slice <= 2 * tiny_tasks
 
@@ -110,12 +117,16 @@ def test_exact_quantiles_equal_numpy(spark):
     found = {row.name: row[1:] for row in exact_quantiles(values, ["name"], "x", wanted).collect()}
     assert found.keys() == groups.keys()
     for name, group in groups.items():
-        assert found[name] == pytest.approx(np.quantile(group, list(wanted.values())), rel=1e-13, abs=0)
+        assert found[name] == pytest.approx(
+            np.quantile(group, list(wanted.values())), rel=1e-13, abs=0
+        )
 
 
 def test_exponential_averages_follow_the_recurrence_over_years(spark):
     prices = np.exp(np.random.default_rng(0).normal(scale=4, size=3000)).tolist()
-    rows = small_frame(spark, [("a", *day) for day in enumerate(prices)], "id string, day int, x double")
+    rows = small_frame(
+        spark, [("a", *day) for day in enumerate(prices)], "id string, day int, x double"
+    )
     smoothed = with_exponential_averages(rows, ["id"], "day", "x", {"fast": 2, "slow": 400})
     fast = slow = prices[0]
     for row in smoothed.orderBy("day").collect():

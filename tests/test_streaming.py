@@ -43,7 +43,9 @@ class Inbox:
         self._numbers = itertools.count()
 
     def receive(self, *rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self._numbers)}.parquet")
+        pq.write_table(
+            arrow_table(self.table, rows), self.folder / f"{next(self._numbers)}.parquet"
+        )
 
 
 def instalments(data_dir, table):
@@ -52,7 +54,12 @@ def instalments(data_dir, table):
     random.Random(table).shuffle(rows)
     quarter = len(rows) // 4
     timely = sorted(rows[quarter:], key=lambda row: row["load_id"])
-    return [timely[quarter : 2 * quarter], timely[2 * quarter :], timely[:quarter], rows[: quarter + 20]]
+    return [
+        timely[quarter : 2 * quarter],
+        timely[2 * quarter :],
+        timely[:quarter],
+        rows[: quarter + 20],
+    ]
 
 
 @pytest.fixture
@@ -97,12 +104,20 @@ def test_a_job_stopped_after_each_of_its_writes_ends_in_the_batch_result(
 
 
 def test_a_late_record_adds_one_alert_and_withdraws_another(spark, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, POLLS), market.MovementAlerts(spark, str(tmp_path / "state"))
+    inbox = Inbox(spark, tmp_path, POLLS)
+    job = market.MovementAlerts(spark, str(tmp_path / "state"))
 
     def alerts_after(changes_by_day):
         quote = {"id": "a", "current_price": 1.0}
-        inbox.receive(*[quote | {"load_id": d * DAY_OF_LOADS, CHANGE_24H: c} for d, c in changes_by_day.items()])
-        return dict(job.catch_up(inbox.stream).select("change_24h", "previous_change_24h").collect())
+        inbox.receive(
+            *[
+                quote | {"load_id": d * DAY_OF_LOADS, CHANGE_24H: c}
+                for d, c in changes_by_day.items()
+            ]
+        )
+        return dict(
+            job.catch_up(inbox.stream).select("change_24h", "previous_change_24h").collect()
+        )
 
     assert alerts_after({1: 11.0, 2: 1.0, 9: 19.0}) == {11.0: None, 19.0: 1.0}
     earlier_days = job.chain.read([1, 2]).inputFiles()
@@ -112,15 +127,20 @@ def test_a_late_record_adds_one_alert_and_withdraws_another(spark, tmp_path):
 
 
 def test_a_late_entry_joins_two_spells(spark, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, LISTS), trending.TrendingSpells(spark, str(tmp_path / "state"))
-    first, second, third = ({"id": "a", "load_id": d, "extracted_at": START + timedelta(d)} for d in range(3))
+    inbox = Inbox(spark, tmp_path, LISTS)
+    job = trending.TrendingSpells(spark, str(tmp_path / "state"))
+    first, second, third = (
+        {"id": "a", "load_id": d, "extracted_at": START + timedelta(d)} for d in range(3)
+    )
     inbox.receive(first, third)
     assert job.catch_up(inbox.stream).count() == 2
     inbox.receive(second, second)
     assert job.catch_up(inbox.stream).collect() == [("a", START, START + timedelta(2), 3, 1)]
 
 
-def test_the_refresh_loads_polls_whose_responses_arrive_apart(spark, tmp_path, awkward_tables, stop_after):
+def test_the_refresh_loads_polls_whose_responses_arrive_apart(
+    spark, tmp_path, awkward_tables, stop_after
+):
     inbox = Inbox(spark, tmp_path, "api_responses")
 
     def catch_up():

@@ -31,7 +31,8 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, tmp_path):
     for _ in range(6):
         table.replace(table.read().selectExpr("id + 10 AS id"))
     assert ids(reader) == [0, 1]
-    assert ids(spark.read.parquet(SnapshotTable(spark, str(tmp_path), "id bigint").location)) == [60, 61]
+    reopened = SnapshotTable(spark, str(tmp_path), "id bigint")
+    assert ids(spark.read.parquet(reopened.location)) == [60, 61]
 
 
 def test_a_run_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_path, monkeypatch):

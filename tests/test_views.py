@@ -7,7 +7,17 @@ from quotemill.schemas import CHANGE_1H, CHANGE_7D, CHANGE_24H, STORED_TABLES
 from tests.compare import assert_same, expected
 from tests.samples import frame, write_tables
 
-COLUMNS = ("id", "current_price", "ath", "market_cap_rank", "market_cap", "total_volume", CHANGE_1H, CHANGE_24H, CHANGE_7D)
+COLUMNS = (
+    "id",
+    "current_price",
+    "ath",
+    "market_cap_rank",
+    "market_cap",
+    "total_volume",
+    CHANGE_1H,
+    CHANGE_24H,
+    CHANGE_7D,
+)
 COINS = [
     dict(zip(COLUMNS, row))
     for row in [
@@ -37,7 +47,8 @@ def market(spark):
 
 def test_summary_lists_priced_coins_by_rank_with_tier_and_ratios(market):
     summary = views.market_summary(market)
-    assert summary.select("id", "market_tier", "pct_from_ath", "volume_to_mcap_ratio").collect() == [
+    derived = summary.select("id", "market_tier", "pct_from_ath", "volume_to_mcap_ratio")
+    assert derived.collect() == [
         ("a", "Top 10", 50.0, 7.5),
         ("b", "Top 50", 33.33, 100.0),
         ("c", "Top 50", 66.67, 125.0),
@@ -51,7 +62,8 @@ def test_summary_lists_priced_coins_by_rank_with_tier_and_ratios(market):
 
 
 def test_movement_bounds_are_strict_and_an_unknown_change_is_a_strong_loss(market):
-    assert views.price_changes(market).select("id", "price_movement_24h", "trend_signal").collect() == [
+    labelled = views.price_changes(market).select("id", "price_movement_24h", "trend_signal")
+    assert labelled.collect() == [
         ("a", "Strong Gain", "Bullish"),
         ("b", "Moderate Gain", "Mixed"),
         ("c", "Slight Gain", "Mixed"),
@@ -67,7 +79,8 @@ def test_movement_bounds_are_strict_and_an_unknown_change_is_a_strong_loss(marke
 def test_performers_keep_their_first_category_and_unknown_changes_lead(market):
     everyone = views.top_performers(market).select("id", "performance_category").collect()
     assert everyone == [(coin, "Top Gainer 24h") for coin in "gabcdef"]
-    assert views.top_performers(market, length=2).select("id", "performance_category").collect() == [
+    best_two = views.top_performers(market, length=2).select("id", "performance_category")
+    assert best_two.collect() == [
         ("g", "Top Gainer 24h"),
         ("f", "Top Loser 24h"),
         ("c", "Top Gainer 7d"),
