@@ -96,10 +96,10 @@ def _keep_current(job: StreamJob, streams: list[DataFrame], args: argparse.Names
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the service on a schedule, or once, and land its answers."""
     service = MarketService(args.service, args.currency, args.listing_size)
-    if args.once:
-        logger.info("Landed poll %d", poll_once(spark, service, args.landing))
-    else:
+    if not args.once:
         start_polling(spark, service, args.landing, args.every).awaitTermination()
+    elif failed := poll_once(spark, service, args.landing):
+        raise ConnectionError(f"The poll was landed, but {', '.join(failed)} failed")
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -246,7 +246,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(quotemill.__name__).setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
     except Exception:

@@ -33,7 +33,8 @@ def last_record(per: str, where: str = "true") -> str:
 
 def rounded(value: str) -> str:
     """A value cut to 15 significant digits and then rounded to two decimals."""
-    return f"round(printf('%.14e', ({value})::DOUBLE)::DECIMAL(38, 18), 2)::VARCHAR::DOUBLE"
+    digits = f"printf('%.14e', ({value})::DOUBLE)"
+    return f"coalesce(round(try_cast({digits} AS DECIMAL(38, 18)), 2)::VARCHAR, {digits})::DOUBLE"
 
 
 CLOSES = f"""(

@@ -7,6 +7,7 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,11 @@ KEPT_VERSIONS = 12
 
 _WHOLE = "all"
 # Spark moves a partition column out of the files, so no table may have a column of this name.
-_PART = "snapshot_period"
+_PART = "snapshot_part"
 
 
 def partitions_of(rows: DataFrame, partition: Column | str) -> list:
-    """List the partitions that ``rows`` fall into. Partitions are periods, so there are few."""
+    """List the partitions that ``rows`` fall into. As periods or buckets, they are few."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
@@ -85,13 +86,23 @@ class AppendTable:
         self.append(rows)
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What a pointer file says: the folder of each partition, the schema, and a caller's mark."""
+
+    number: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    schema: dict | None = None
+    mark: int | None = None
+
+
 class SnapshotTable:
     """A Parquet table that is changed by writing a new folder and then pointing to it.
 
     Parquet cannot be overwritten by a job that reads it, and a failed overwrite loses the old rows.
     So each change goes to a fresh folder, and a numbered pointer file, written last, names the
-    folders that make up the table. With ``period``, a whole-number expression over the rows, a
-    change rewrites only the periods it touches. Until its first change the table reads as the
+    folders that make up the table. With ``partition``, a whole-number expression over the rows, a
+    change rewrites only the partitions it touches. Until its first change the table reads as the
     Parquet data at ``start_from``, which is never written to.
 
     A long-running job removes the superseded folders that it wrote itself, and no others.
@@ -102,110 +113,109 @@ class SnapshotTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        period: Column | None = None,
+        partition: Column | None = None,
         start_from: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.period = period
-        self._start_from = start_from
         self.schema = as_struct(schema)
-        self._number = 0
+        self.partition = partition
+        self._start_from = start_from
+        self._newest_seen = 0
         self._own_folders: set[str] = set()
         self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS + 1)
 
     @property
     def location(self) -> str | None:
         """The path from which any Parquet reader gets a table that is replaced as a whole."""
-        version = self._version()
-        return self.folder / version["folders"][_WHOLE] if version else self._start_from
+        version = self._current()
+        return self.folder / version.folders[_WHOLE] if version.number else self._start_from
 
     @property
     def mark(self) -> int | None:
         """The number that the last `replace` noted beside the rows."""
-        return self._version().get("mark")
+        return self._current().mark
 
     def exists(self) -> bool:
         """Tell whether a version has been written."""
-        return bool(self._version())
+        return self._current().number > 0
 
-    def periods(self) -> list[int]:
-        """List the periods that hold rows."""
-        return sorted(map(int, self._version().get("folders", {})))
+    def partitions(self) -> list[int]:
+        """List the partitions that hold rows."""
+        return sorted(map(int, self._current().folders))
 
     def superseded(self) -> list[str]:
         """List the folders that the current version does not use, for a retention job.
 
         A folder that is being written is among them, so ask only while no writer runs.
         """
-        used = {name.partition("/")[0] for name in self._version().get("folders", {}).values()}
+        used = {name.partition("/")[0] for name in self._current().folders.values()}
         return [self.folder / name for name in self.folder.entries() if name not in used]
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """Read the current version, or some ``periods`` of it. Later changes do not affect it."""
-        version = self._version()
-        if not version:
-            if self._start_from:
-                return self.spark.read.parquet(self._start_from)
-            return small_frame(self.spark, [], self.schema)
-        schema = StructType.fromJson(version["schema"])
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Read the current version, or some of its ``partitions``; later changes leave it be."""
+        version = self._current()
+        if not version.number and self._start_from:
+            return self.spark.read.parquet(self._start_from)
+        schema = StructType.fromJson(version.schema) if version.number else self.schema
         paths = [
             self.folder / name
-            for part, name in version["folders"].items()
-            if periods is None or int(part) in periods
+            for part, name in version.folders.items()
+            if partitions is None or int(part) in partitions
         ]
         if not paths:
             return small_frame(self.spark, [], schema)
+        # This option also keeps Spark from reading folder names as partition columns.
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the current version."""
-        self._point_to({_WHOLE: self._write(rows)}, rows.schema, mark)
+        base = self._current()
+        self._point_to(base, {_WHOLE: self._write(rows)}, rows.schema, mark)
 
     def extend(self, rows: DataFrame) -> None:
         """Add ``rows``, which have all stored columns and may bring new ones."""
+        base = self._current()
         name = self._write(rows)
-        self._point_to(self._version().get("folders", {}) | {name: name}, rows.schema)
-
-    def revise(self, keys: KeySet, rows: DataFrame, periods: Collection[int] | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with these ``keys``, in ``periods`` if given."""
-        revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(periods)))
-        if periods is None:
-            self.replace(revised)
-        else:
-            self._replace_periods(revised, periods)
-
-    def _replace_periods(self, rows: DataFrame, periods: Collection[int]) -> None:
-        divided = rows.select("*", self.period.alias(_PART))
-        name = self._write(divided.hint("rebalance", _PART), _PART)
+        self._point_to(base, base.folders | {name: name}, rows.schema)
+
+    def revise(self, keys: KeySet, rows: DataFrame, partitions: Collection[int]) -> None:
+        """Within ``partitions``, put ``rows`` in place of the stored rows with these ``keys``."""
+        base = self._current()
+        revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(partitions)))
+        divided = revised.select("*", self.partition.alias(_PART)).hint("rebalance", _PART)
+        name = self._write(divided, _PART)
         written = {e.removeprefix(f"{_PART}="): f"{name}/{e}" for e in self.folder.entries(name)}
-        stored = self._version().get("folders", {})
-        kept = {part: folder for part, folder in stored.items() if int(part) not in periods}
+        kept = {part: path for part, path in base.folders.items() if int(part) not in partitions}
         if overwritten := kept.keys() & written.keys():
-            raise ValueError(f"Rows lie in periods that were not named: {sorted(overwritten)}")
-        self._point_to(kept | written, rows.schema)
+            raise ValueError(f"Rows lie in partitions that were not named: {sorted(overwritten)}")
+        self._point_to(base, kept | written, revised.schema)
 
-    def _write(self, rows: DataFrame, *partitions: str) -> str:
+    def _write(self, rows: DataFrame, partition: str | None = None) -> str:
         name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder / name, partitionBy=list(partitions) or None)
+        rows.write.parquet(self.folder / name, partitionBy=partition)
         return name
 
-    def _version(self) -> dict:
+    def _current(self) -> _Version:
         """Read the newest pointer. Their numbers have no gaps, so it is found without a listing."""
         stride = 1
         while stride:
-            if self.folder.exists(_pointer(self._number + stride)):
-                self._number += stride
+            if self.folder.exists(_pointer(self._newest_seen + stride)):
+                self._newest_seen += stride
                 stride *= 2
             else:
                 stride //= 2
-        return json.loads(self.folder.read_text(_pointer(self._number))) if self._number else {}
-
-    def _point_to(self, folders: dict[str, str], schema: StructType, mark: int | None = None):
-        before = set(self._version().get("folders", {}).values())
-        version = {"folders": folders, "schema": schema.jsonValue(), "mark": mark}
-        self.folder.publish_text(_pointer(self._number + 1), json.dumps(version))
-        self._own_folders |= set(folders.values()) - before
+        if not self._newest_seen:
+            return _Version()
+        return _Version(**json.loads(self.folder.read_text(_pointer(self._newest_seen))))
+
+    def _point_to(
+        self, base: _Version, folders: dict[str, str], schema: StructType, mark: int | None = None
+    ) -> None:
+        """Publish the successor of ``base``; this fails if another writer has done so meanwhile."""
+        version = _Version(base.number + 1, folders, schema.jsonValue(), mark)
+        self.folder.publish_text(_pointer(version.number), json.dumps(asdict(version)))
+        self._own_folders |= set(folders.values()) - set(base.folders.values())
         self._recent.append(set(folders.values()))
         for name in self._own_folders.difference(*self._recent):
             self.folder.remove(name)

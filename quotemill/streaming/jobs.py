@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.runtime import cached
 
 REFRESH_INTERVAL = "5 minutes"
-# The span of history that a batch rewrites as one unit. Shorten it for a very large feed, but keep
-# it the same for the life of a job's folder.
+# The units in which a batch rewrites tables: a span of history, or a share of the coins. Make them
+# finer for a very large feed, but keep them the same for the life of a job's folder.
 PERIOD = timedelta(days=1)
+COIN_BUCKETS = 16
 
 
 def load_period(length: timedelta) -> Column:
@@ -24,6 +25,11 @@ def load_period(length: timedelta) -> Column:
     return F.expr(f"load_id div {length // timedelta(microseconds=1)}")
 
 
+def coin_bucket(buckets: int) -> Column:
+    """Spread coins evenly over ``buckets``."""
+    return F.pmod(F.hash("id"), F.lit(buckets))
+
+
 class StreamJob(ABC):
     """A job that keeps the tables under ``path`` current."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import labels
 from quotemill.functions.times import slot_number, slot_start
-from quotemill.operators.keyed import last_per_key, upsert
+from quotemill.operators.keyed import last_per_key
 from quotemill.operators.series import Series, previous
 from quotemill.operators.skew import KeySet
 from quotemill.plans.records import ordered_records, positive_prices
@@ -15,7 +15,7 @@ from quotemill.runtime import cached, scratch_folder
 from quotemill.schemas import CHANGE_24H, RECORD_ORDER
 from quotemill.sinks.tables import AppendTable, SnapshotTable, partitions_of
 from quotemill.sources.tables import stream_table
-from quotemill.streaming.jobs import PERIOD, StreamJob, load_period
+from quotemill.streaming.jobs import COIN_BUCKETS, PERIOD, StreamJob, coin_bucket, load_period
 
 HOUR = timedelta(hours=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -26,7 +26,7 @@ _RECORD = "id string, load_id bigint, last_updated timestamp_ntz, item_no bigint
 class MarketState(StreamJob):
     """One labelled row per coin: its last record. A late older load never replaces a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = COIN_BUCKETS):
         super().__init__(spark, path)
         self.coins = SnapshotTable(
             spark,
@@ -34,6 +34,7 @@ class MarketState(StreamJob):
             "id string, load_id bigint, item_no bigint, current_price double, market_cap double,"
             f" market_cap_rank bigint, {CHANGE_24H} double, last_updated timestamp_ntz,"
             " extracted_at timestamp_ntz, market_tier string, trend_signal string",
+            coin_bucket(buckets),
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -41,7 +42,10 @@ class MarketState(StreamJob):
         return polls.withColumns(derived).select(self.coins.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
-        self.coins.replace(upsert(self.coins.read(), batch, "id", RECORD_ORDER))
+        touched = KeySet(batch, "id")
+        buckets = partitions_of(touched.values, self.coins.partition)
+        rivals = touched.within(self.coins.read(buckets)).unionByName(batch)
+        self.coins.revise(touched, last_per_key(rivals, ["id"], RECORD_ORDER), buckets)
 
     def result(self) -> DataFrame:
         return self.coins.read().drop("item_no")
@@ -165,7 +169,7 @@ class MarketBreadth(StreamJob):
             .agg(F.count("*").alias("total_coins"), *labels.breadth())
             .withColumn("pct_coins_up", 100 * F.col("coins_up") / F.col("total_coins"))
         )
-        self.windows.revise(touched, rebuilt)
+        self.windows.replace(rebuilt.unionByName(touched.outside(self.windows.read())))
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -201,7 +205,7 @@ class MovementAlerts(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = partitions_of(batch, self.period)
-        periods = {*arrived, *(p for p in self.chain.periods() if p >= arrived[0])}
+        periods = {*arrived, *(p for p in self.chain.partitions() if p >= arrived[0])}
         coins = KeySet(batch, "id")
         ends = coins.values.withColumn("load_id", F.lit(self._END))
         periods.update(partitions_of(ends, self.period))

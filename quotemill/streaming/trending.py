@@ -13,7 +13,7 @@ from quotemill.runtime import scratch_folder
 from quotemill.schemas import CHANGE_24H, RECORD_ORDER
 from quotemill.sinks.tables import AppendTable, SnapshotTable, partitions_of
 from quotemill.sources.tables import stream_table
-from quotemill.streaming.jobs import PERIOD, StreamJob, load_period
+from quotemill.streaming.jobs import COIN_BUCKETS, PERIOD, StreamJob, coin_bucket, load_period
 
 SPELL_GAP = timedelta(hours=24)
 
@@ -76,7 +76,13 @@ class TrendingSpells(StreamJob):
     late entry can join two spells, and a spell of years is extended without reading its entries.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: timedelta = PERIOD):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: timedelta = PERIOD,
+        buckets: int = COIN_BUCKETS,
+    ):
         super().__init__(spark, path)
         self.period = load_period(period)
         spell = (
@@ -95,7 +101,7 @@ class TrendingSpells(StreamJob):
             f"{spell}, period bigint, counted_at timestamp_ntz",
             F.col("period"),
         )
-        self.spells = SnapshotTable(spark, f"{path}/spells", spell)
+        self.spells = SnapshotTable(spark, f"{path}/spells", spell, coin_bucket(buckets))
 
     def prepare(self, lists: DataFrame) -> DataFrame:
         named = lists.where(F.col("id").isNotNull())
@@ -106,7 +112,8 @@ class TrendingSpells(StreamJob):
         coins = KeySet(batch, "id")
         self.entries.append(batch.distinct())
         self.stays.revise(coins, _stays(coins.within(self.entries.read(periods))), periods)
-        self.spells.revise(coins, _spells(coins.within(self.stays.read())))
+        buckets = partitions_of(coins.values, self.spells.partition)
+        self.spells.revise(coins, _spells(coins.within(self.stays.read())), buckets)
 
     def result(self) -> DataFrame:
         return self.spells.read()

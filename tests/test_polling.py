@@ -63,9 +63,10 @@ def now():
 
 def test_a_poll_asks_all_endpoints_and_lands_stamped_answers(spark, tmp_path):
     before = now()
-    load_id = poll_once(spark, SERVICE, str(tmp_path), opener_of({}))
+    assert poll_once(spark, SERVICE, str(tmp_path), opener_of({}, together=3)) == []
     landed = spark.read.parquet(str(tmp_path)).collect()
-    assert all(row.load_id == load_id and before <= row.extracted_at <= now() for row in landed)
+    assert len({row.load_id for row in landed}) == 1
+    assert all(before <= row.extracted_at <= now() for row in landed)
     asked = {row.endpoint: json.loads(row.body) for row in landed}
     assert {endpoint: seen["request"].split()[1] for endpoint, seen in asked.items()} == {
         "coins/markets": "/v1/coins/markets?vs_currency=usd&order=market_cap_desc&per_page=3&page=1"
@@ -78,6 +79,12 @@ def test_a_poll_asks_all_endpoints_and_lands_stamped_answers(spark, tmp_path):
     )
 
 
+def test_a_poll_names_the_endpoints_that_failed(spark, tmp_path):
+    unavailable = {"/v1/global": b"HTTP/1.0 503 Unavailable\r\n\r\n"}
+    assert poll_once(spark, SERVICE, str(tmp_path), opener_of(unavailable)) == ["global"]
+    assert spark.read.parquet(str(tmp_path)).count() == len(ENDPOINTS)
+
+
 def test_requests_run_side_by_side_and_failures_are_landed_too(spark):
     answers = {
         "/fine": "HTTP/1.0 200 OK\r\n\r\né😀".encode(),

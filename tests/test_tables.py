@@ -35,6 +35,19 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, tmp_path):
     assert ids(spark.read.parquet(reopened.location)) == [60, 61]
 
 
+def test_of_two_overlapping_writers_the_later_one_fails(spark, tmp_path):
+    rival = SnapshotTable(spark, str(tmp_path), "id bigint")
+
+    class Overtaken(SnapshotTable):
+        def _write(self, rows):
+            rival.replace(spark.range(1))
+            return super()._write(rows)
+
+    with pytest.raises(FileExistsError):
+        Overtaken(spark, str(tmp_path), "id bigint").replace(spark.range(5))
+    assert ids(rival.read()) == [0]
+
+
 def test_a_run_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
     earlier_run = SnapshotTable(spark, str(tmp_path), "id bigint")
@@ -47,14 +60,14 @@ def test_a_run_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_pat
     assert set(table.superseded()) == {locations[0], locations[-2]}
 
 
-def test_a_revision_rewrites_only_its_periods_and_can_empty_one(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id bigint", period=F.expr("id div 10"))
+def test_a_revision_rewrites_only_its_partitions_and_can_empty_one(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint", partition=F.expr("id div 10"))
     first = spark.range(0, 30, 5)
     table.revise(KeySet(first, "id"), first, [0, 1, 2])
     untouched = table.read([0]).inputFiles()
     table.revise(KeySet(spark.range(10, 23), "id"), spark.range(21, 23), [1, 2])
     assert ids(table.read()) == [0, 5, 21, 22, 25]
-    assert table.periods() == [0, 2]
+    assert table.partitions() == [0, 2]
     assert table.read([0]).inputFiles() == untouched
     with pytest.raises(ValueError, match="not named"):
         table.revise(KeySet(first, "id"), first, [2])
