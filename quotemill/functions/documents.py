@@ -17,7 +17,8 @@ _STRICT_JSON = {
 
 def using(value: Column, compute: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``compute`` mentions it."""
-    return F.transform(F.array(value), compute)[0]
+    # A fold over nothing binds its start to a variable and, unlike a transform, copies no result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, compute)
 
 
 def parse_document(text: Column, schema: DataType) -> Column:

@@ -20,12 +20,18 @@ MAX_DISCOVERED_COLUMNS = 1000
 _CHECKSUMMED = "%s_%08x"
 
 
+def as_cell(leaf: Column) -> Column:
+    """Reduce a leaf to what its column needs."""
+    return F.struct(*[leaf[name].alias(name) for name in ("column_name", "kind", "text")])
+
+
 def with_leaves(rows: DataFrame, json_column: str) -> DataFrame:
     """Add all ``leaves`` of a JSON column, and as ``cells`` those that lie outside lists."""
     allow_repeated_keys(rows.sparkSession)
+    outside_lists = F.filter("leaves", lambda leaf: leaf.list_name.isNull())
     # A generator keeps the optimizer from repeating the walk for every use of its result.
     walked = rows.withColumn("leaves", F.explode(F.array(json_leaves(F.col(json_column)))))
-    return walked.withColumn("cells", F.filter("leaves", lambda leaf: leaf.list_name.isNull()))
+    return walked.withColumn("cells", F.transform(outside_lists, as_cell))
 
 
 def field_catalog(rows: DataFrame) -> DataFrame:

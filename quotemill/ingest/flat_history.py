@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.documents import PATH_SEPARATOR
-from quotemill.ingest.columns import field_catalog, widen, with_leaves
-from quotemill.runtime import in_parallel, materialize, scratch_folder, staged
+from quotemill.ingest.columns import as_cell, field_catalog, widen, with_leaves
+from quotemill.runtime import in_parallel, materialize, scratch_folder
 from quotemill.schemas import COUNT, MARKETS_ENDPOINT, TEXT
 from quotemill.sinks.tables import SnapshotTable
 from quotemill.sources.responses import market_records, parse_responses
@@ -59,7 +59,7 @@ class FlatHistory:
         elements = (
             values.where(F.col("table_name") == name)
             .groupBy(*RECORD_KEY.names, "list_path")
-            .agg(F.collect_list(F.struct("column_name", "kind", "text")).alias("cells"))
+            .agg(F.collect_list(as_cell(F.struct("*"))).alias("cells"))
             .withColumn("list_index", F.substring_index("list_path", ".", -1).cast("long"))
         )
         self._add(name, elements, field_catalog(elements))
@@ -97,16 +97,15 @@ def nested_values(records: DataFrame) -> DataFrame:
 
 def evolve_schema(landed: DataFrame, history: FlatHistory) -> DataFrame:
     """Write landed records with a column for every field, and return the catalog of fields."""
-    with staged(walked_records(landed).drop("nested")) as records:
-        return history.add_records(records)
+    return history.add_records(materialize(walked_records(landed).drop("nested")))
 
 
 def flatten_nested(landed: DataFrame, history: FlatHistory) -> DataFrame:
     """Write the parent and child tables, and return where each nested value went."""
-    with staged(walked_records(landed)) as records:
-        values = materialize(nested_values(records))
-        steps = [partial(history.add_records, records), partial(history.add_lists, values)]
-        in_parallel(history.spark, steps)
+    records = materialize(walked_records(landed))
+    values = materialize(nested_values(records))
+    steps = [partial(history.add_records, records), partial(history.add_lists, values)]
+    in_parallel(history.spark, steps)
     is_number = F.col("kind") == "double"
     return values.withColumns(
         {

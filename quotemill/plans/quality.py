@@ -16,8 +16,9 @@ from quotemill.functions.times import (
 )
 from quotemill.operators.asof import as_of_join
 from quotemill.operators.quantiles import exact_quantiles
+from quotemill.operators.runs import runs
 from quotemill.operators.series import Series, following, previous
-from quotemill.plans.records import positive_prices
+from quotemill.plans.records import last_per_poll, positive_prices
 from quotemill.runtime import materialize
 from quotemill.schemas import CHANGE_24H, QUOTE_MEASURES, RECORD_ORDER
 from quotemill.sources.tables import read_table
@@ -173,6 +174,36 @@ def price_spikes(polls: DataFrame, factor: float = 5.0) -> DataFrame:
     return spikes.select("load_id", "item_no", "id", price, before, after, "direction")
 
 
+def frozen_quotes(polls: DataFrame, min_length: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Find the stretches of at least ``min_length`` in which polls kept bringing one old quote."""
+    dated = polls.where(F.col("last_updated").isNotNull())
+    series = Series(dated, ["id"], ["load_id"])
+    stretches = runs(series, last_per_poll(dated, "extracted_at"), ["last_updated"]).select(
+        "id",
+        F.col("first.load_id").alias("from_load_id"),
+        "last_updated",
+        F.col("length").alias("polls"),
+        F.col("first.extracted_at").alias("first_polled_at"),
+        F.col("last.extracted_at").alias("last_polled_at"),
+    )
+    return stretches.where(F.col("last_polled_at") - F.col("first_polled_at") >= F.lit(min_length))
+
+
+def unmatched_trending_ids(lists: DataFrame, market: DataFrame) -> DataFrame:
+    """List trending ids that the coin table lacks, which leaves them without market figures.
+
+    ``likely_id`` is the smallest stored id that differs only in case or padding, if there is one.
+    """
+    loose_id = F.lower(F.trim("id"))
+    listed = lists.where(F.col("id").isNotNull()).groupBy("id")
+    sightings = listed.agg(
+        F.count_distinct("load_id").alias("lists"), F.max("extracted_at").alias("last_listed_at")
+    )
+    look_alikes = market.groupBy(loose_id.alias("loose_id")).agg(F.min("id").alias("likely_id"))
+    unmatched = sightings.join(market, "id", "left_anti").withColumn("loose_id", loose_id)
+    return unmatched.join(look_alikes, "loose_id", "left").drop("loose_id")
+
+
 def run_stale_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run `stale_coins` on the tables in ``data_dir``."""
     return stale_coins(read_table(spark, data_dir, "market_data"))
@@ -211,3 +242,14 @@ def run_reported_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run `price_spikes` on the tables in ``data_dir``."""
     return price_spikes(read_table(spark, data_dir, "market_polls"))
+
+
+def run_frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `frozen_quotes` on the tables in ``data_dir``."""
+    return frozen_quotes(read_table(spark, data_dir, "market_polls"))
+
+
+def run_unmatched_trending_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run `unmatched_trending_ids` on the tables in ``data_dir``."""
+    lists = read_table(spark, data_dir, "trending_polls")
+    return unmatched_trending_ids(lists, read_table(spark, data_dir, "market_data"))

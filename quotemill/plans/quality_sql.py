@@ -1,6 +1,6 @@
 """What the audits of the feed find, in DuckDB SQL."""
 
-from quotemill.plans.records_sql import C24H, OLDEST_FIRST, RECORDS
+from quotemill.plans.records_sql import C24H, OLDEST_FIRST, RECORDS, last_record
 
 STALE_COINS = """
     SELECT id, market_cap_rank, last_updated,
@@ -82,3 +82,22 @@ PRICE_SPIKES = f"""
            END AS direction
     FROM {RECORDS} WHERE current_price > 0
     WINDOW coin AS (PARTITION BY id ORDER BY {OLDEST_FIRST}) QUALIFY direction IS NOT NULL"""
+
+FROZEN_QUOTES = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_id)
+                  - row_number() OVER (PARTITION BY id, last_updated ORDER BY load_id) AS stretch
+        FROM {last_record("load_id, id", "last_updated IS NOT NULL")}
+    )
+    SELECT id, min(load_id) AS from_load_id, last_updated, count(*) AS polls,
+           arg_min(extracted_at, load_id) AS first_polled_at,
+           arg_max(extracted_at, load_id) AS last_polled_at
+    FROM numbered GROUP BY id, last_updated, stretch
+    HAVING last_polled_at >= first_polled_at + INTERVAL 1 HOUR"""
+
+UNMATCHED_TRENDING_IDS = """
+    SELECT *, (SELECT min(id) FROM market_data
+               WHERE lower(trim(id, ' ')) = lower(trim(listed.id, ' '))) AS likely_id
+    FROM (SELECT id, count(DISTINCT load_id) AS lists, max(extracted_at) AS last_listed_at
+          FROM trending_polls WHERE id IS NOT NULL GROUP BY id) listed
+    WHERE id NOT IN (SELECT id FROM market_data)"""

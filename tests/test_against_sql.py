@@ -94,6 +94,8 @@ STATEMENTS = {
     quality.run_symbol_collisions: quality_sql.SYMBOL_COLLISIONS,
     quality.run_reported_change_audit: quality_sql.REPORTED_CHANGE_AUDIT,
     quality.run_price_spikes: quality_sql.PRICE_SPIKES,
+    quality.run_frozen_quotes: quality_sql.FROZEN_QUOTES,
+    quality.run_unmatched_trending_ids: quality_sql.UNMATCHED_TRENDING_IDS,
     prices.run_daily_price_grid: prices_sql.DAILY_PRICE_GRID,
     prices.run_rolling_volatility: prices_sql.ROLLING_VOLATILITY,
     prices.run_smoothed_price_trend: prices_sql.SMOOTHED_PRICE_TREND,

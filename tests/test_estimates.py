@@ -12,6 +12,7 @@ from quotemill.operators.vectors import correlation_matrix, similar_pairs
 from quotemill.plans import similarity, similarity_sql, sketches
 from quotemill.runtime import small_frame
 from quotemill.schemas import CHANGE_24H
+from quotemill.sources.tables import read_table
 from tests.compare import expected
 
 ALL_TABLES = pytest.mark.parametrize("tables", ["larger_tables", "awkward_tables", "empty_tables"])
@@ -80,6 +81,12 @@ def test_frequent_coins_are_found_among_very_many(spark):
     assert best_left_out <= min(true[coin] for coin in found) + 2 * margin
 
 
+def test_frequent_coins_count_repeats_and_tell_similar_ids_apart(spark, awkward_tables):
+    entries = read_table(spark, awkward_tables, "trending_polls").collect()
+    found = sketches.run_approx_frequent_trending(spark, awkward_tables).collect()
+    assert dict(found) == Counter(entry.id for entry in entries if entry.id is not None)
+
+
 @pytest.mark.parametrize("coins", [0, 7, 49_153, 98_330, 300_000])
 def test_the_frequent_list_is_full_even_if_no_coin_stands_out(spark, coins):
     lists = spark.range(0, coins, 1, 1).select(F.col("id").cast("string"))

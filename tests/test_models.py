@@ -7,32 +7,60 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.models import anomalies, factors, forecasts, segments
-from quotemill.plans.records_sql import CLOSES, RETURNS, last_record
+from quotemill.models import anomalies, factors, forecasts, forecasts_sql, segments
+from quotemill.plans.records_sql import RETURNS
 from quotemill.schemas import CHANGE_7D, CHANGE_24H
 from quotemill.sources.tables import read_table
 from tests.compare import assert_same, expected
-from tests.samples import START, frame
+from tests.samples import START, frame, write_tables
 
-VOLUMES = last_record("id, poll_date", "total_volume > 0")
-NEXT_DAY = "a.id = b.id AND b.poll_date = a.poll_date + 1"
-LAST_DAY = "(SELECT max(extracted_at)::DATE FROM market_polls)"
 EXAMPLES = {
-    forecasts.run_next_day_direction: f"""
-        SELECT a.id, a.poll_date, b.close_price > a.close_price AS went_up
-        FROM {CLOSES} a JOIN {CLOSES} b ON {NEXT_DAY}""",
-    forecasts.run_volume_forecast: f"""
-        SELECT a.id, a.poll_date, a.total_volume AS volume_today, b.total_volume AS volume_next
-        FROM {VOLUMES} a JOIN {VOLUMES} b ON {NEXT_DAY}""",
-    forecasts.run_trending_forecast: """
-        SELECT *, EXISTS (FROM trending_polls
-                          WHERE id = a.id AND extracted_at::DATE = poll_date + 1) AS trended_next
-        FROM (SELECT DISTINCT id, extracted_at::DATE AS poll_date FROM market_polls) a""",
+    forecasts.run_next_day_direction: forecasts_sql.DIRECTION_EXAMPLES,
+    forecasts.run_volume_forecast: forecasts_sql.VOLUME_EXAMPLES,
+    forecasts.run_trending_forecast: forecasts_sql.TRENDING_EXAMPLES,
 }
 
 
+@pytest.fixture(scope="module")
+def patterned_tables(tmp_path_factory):
+    """A made-up market where moves persist, volumes keep a level and some coins are popular.
+
+    Its records have gaps, missing figures, bad ticks and repeats.
+    """
+    draw, records, entries = random.Random(0), [], []
+    for coin in range(80):
+        price, change = 1.0, 0.0
+        for day in range(28):
+            change = 0.6 * change + draw.gauss(0, 3)
+            price *= 1 + change / 100
+            taken = START + timedelta(day)
+            row = {"id": str(coin), "load_id": day, "item_no": coin, "extracted_at": taken}
+            figures = {
+                "current_price": draw.choice([price] * 60 + [None, 0, 1000 * price]),
+                "total_volume": draw.choice([2 ** (coin / 4 + draw.gauss(0, 1))] * 30 + [None]),
+                "market_cap": 10.0 ** (coin % 9),
+                CHANGE_24H: draw.choice([change] * 30 + [None]),
+                CHANGE_7D: draw.gauss(0, 10),
+            }
+            records += [row | figures] * draw.choice([1] * 18 + [0, 2])
+            if draw.random() < (0.6 if coin < 12 else 0.03):
+                entries.append(row | {"rank": coin})
+    return write_tables(
+        tmp_path_factory.mktemp("patterned"),
+        market_polls=records,
+        trending_polls=entries,
+        market_data={record["id"]: record for record in records}.values(),
+    )
+
+
+@pytest.fixture(params=["usual_tables", "patterned_tables"])
+def learnable_tables(request):
+    return request.getfixturevalue(request.param)
+
+
 def examples(job, folder, days_to_end):
-    return expected(f"FROM ({EXAMPLES[job]}) WHERE {LAST_DAY} - poll_date {days_to_end}", folder)
+    wanted = f"{forecasts_sql.LAST_DAY} - poll_date {days_to_end}"
+    return expected(f"FROM ({EXAMPLES[job]}) WHERE {wanted}", folder)
 
 
 @pytest.mark.parametrize("tables", ["usual_tables", "awkward_tables", "empty_tables"])
@@ -48,22 +76,22 @@ def test_every_held_out_example_gets_a_valid_prediction(spark, job, tables, requ
         assert 0 < prediction < np.inf if is_volume else 0 <= prediction <= 1
 
 
-def test_direction_beats_the_share_of_risers(spark, usual_tables):
+def test_direction_beats_the_share_of_risers(spark, learnable_tables):
     job = forecasts.run_next_day_direction
-    share = examples(job, usual_tables, "> 7").to_pandas().went_up.mean()
-    found = job(spark, usual_tables).toArrow().to_pandas()
+    share = examples(job, learnable_tables, "> 7").to_pandas().went_up.mean()
+    found = job(spark, learnable_tables).toArrow().to_pandas()
     assert ((found.p_up - found.went_up) ** 2).mean() < 0.95 * ((share - found.went_up) ** 2).mean()
 
 
-def test_volume_forecast_beats_repeating_today(spark, usual_tables):
-    found = forecasts.run_volume_forecast(spark, usual_tables).toArrow().to_pandas()
+def test_volume_forecast_beats_repeating_today(spark, learnable_tables):
+    found = forecasts.run_volume_forecast(spark, learnable_tables).toArrow().to_pandas()
     ratios = found[["volume_predicted", "volume_today"]].div(found.volume_next, axis=0)
     errors = np.log(ratios).abs().mean()
     assert errors.volume_predicted < 0.9 * errors.volume_today
 
 
-def test_trending_forecast_ranks_tomorrows_coins_first(spark, usual_tables):
-    found = forecasts.run_trending_forecast(spark, usual_tables).toArrow().to_pandas()
+def test_trending_forecast_ranks_tomorrows_coins_first(spark, learnable_tables):
+    found = forecasts.run_trending_forecast(spark, learnable_tables).toArrow().to_pandas()
     hits, misses = (
         found.p_trending[found.trended_next == outcome].to_numpy() for outcome in (True, False)
     )
@@ -114,7 +142,7 @@ def test_forecasts_cope_with_little_or_nothing_to_learn(spark, days):
     assert predicted == pytest.approx([5] * min(days - 1, forecasts.TEST_DAYS))
 
 
-@pytest.mark.parametrize("tables", ["usual_tables", "larger_tables"])
+@pytest.mark.parametrize("tables", ["patterned_tables", "usual_tables", "larger_tables"])
 def test_segments_are_tight_and_the_same_for_any_layout(spark, tables, request):
     market = read_table(spark, request.getfixturevalue(tables), "market_data")
     result = segments.coin_segments(market).toArrow()
@@ -146,12 +174,12 @@ def test_equal_coins_form_one_segment(spark, coins):
     assert [row[1:] for row in segments.coin_segments(market).collect()] == [(0, 0.0)] * coins
 
 
-def test_factors_are_the_leading_singular_vectors(spark, usual_tables):
+def test_factors_are_the_leading_singular_vectors(spark, learnable_tables):
     statement = f"FROM {RETURNS} QUALIFY count(*) OVER (PARTITION BY id) >= 20"
-    returns = expected(statement, usual_tables).to_pandas()
+    returns = expected(statement, learnable_tables).to_pandas()
     matrix = returns.pivot(index="id", columns="poll_date", values="log_return").fillna(0)
     _, strengths, directions = np.linalg.svd(matrix.to_numpy())
-    found = factors.run_market_factors(spark, usual_tables).toArrow().to_pandas()
+    found = factors.run_market_factors(spark, learnable_tables).toArrow().to_pandas()
     assert set(found.factor_no) == {1, 2, 3}
     for number, factor in found.sort_values("poll_date").groupby("factor_no"):
         direction, loadings = directions[number - 1], factor.loading.to_numpy()
