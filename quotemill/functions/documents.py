@@ -1,11 +1,13 @@
 """Strict JSON parsing, and flattening to any depth, as expressions that stay in the JVM."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
+from quotemill.functions.binding import using
+
 PATH_SEPARATOR = "__"
 
 _STRICT_JSON = {
@@ -15,12 +17,6 @@ _STRICT_JSON = {
 }
 
 
-def using(value: Column, compute: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``compute`` mentions it."""
-    # A fold over nothing binds its start to a variable and, unlike a transform, copies no result.
-    return F.aggregate(F.array(), value, lambda bound, _: bound, compute)
-
-
 def parse_document(text: Column, schema: DataType) -> Column:
     """Parse ``text`` as exactly one JSON array or object, as ``schema`` demands, or give null.
 

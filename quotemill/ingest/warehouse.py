@@ -94,6 +94,8 @@ class Warehouse:
         records = responses.market_records(parsed, extra_fields=F.col("undeclared"))
         winners = last_per_key(records, ["id"], schemas.RECORD_ORDER)
         with staged(with_leaves(winners, "extra_fields").drop("leaves")) as batch:
+            if batch.isEmpty():
+                return
             widened, stored = widen(batch, field_catalog(batch), self.market_data.read())
             self.market_data.replace(merge_records(stored, widened))
 

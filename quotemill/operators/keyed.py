@@ -38,15 +38,10 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str])
     If the batch has few keys, the stored rows that it does not touch are copied without a shuffle.
     Otherwise both sides are shuffled once. Columns that one side lacks are null there.
     """
-
-    def winners(rivals: DataFrame) -> DataFrame:
-        return last_per_key(rivals.unionByName(batch, allowMissingColumns=True), [key], order)
-
-    touched = KeySet(batch, key)
-    if not touched.is_small:
-        return winners(stored)
-    untouched = touched.outside(stored)
-    return winners(touched.within(stored)).unionByName(untouched, allowMissingColumns=True)
+    touched = KeySet(batch, key).or_all()
+    rivals = touched.within(stored).unionByName(batch, allowMissingColumns=True)
+    winners = last_per_key(rivals, [key], order)
+    return winners.unionByName(touched.outside(stored), allowMissingColumns=True)
 
 
 def quoted(name: str) -> str:

@@ -7,11 +7,13 @@ summary row per slice across the cuts. The result equals that of the plain windo
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quotemill.functions.binding import using
 from quotemill.operators.skew import key_hash, piece_rows
 
 SLICE = "_slice"
@@ -122,7 +124,8 @@ class Series:
         self._has_mass_copies = len(distinct_cuts) < len(cuts)
         as_json = F.lit(f"[{','.join(distinct_cuts)}]")
         listed = F.from_json(as_json, ArrayType(positions.schema), _EXACT_TIMES)
-        passed = _count_up_to(F.sort_array(listed), len(distinct_cuts), F.struct(*keys, *order))
+        search = partial(_count_up_to, F.sort_array(listed), len(distinct_cuts))
+        passed = using(F.struct(*keys, *order), search)
         self._slice = F.when(self._is_large, passed).otherwise(0)
         self._groups = [*keys, SLICE] if cuts else self.keys
 

@@ -81,6 +81,18 @@ class HotKeys:
         return F.when(key_hash(self.keys).isin(*self.hashes), self.salts).otherwise(1)
 
 
+class AllKeys:
+    """Stands in for a `KeySet` that holds every key."""
+
+    def within(self, rows: DataFrame) -> DataFrame:
+        """Keep all rows."""
+        return rows
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """Keep no rows."""
+        return rows.where(F.lit(False))
+
+
 class KeySet:
     """The distinct values of some non-null columns, for picking rows out of large tables.
 
@@ -103,6 +115,10 @@ class KeySet:
         """Keep the rows whose key is not in the set."""
         return self._filter(rows, "left_anti")
 
+    def or_all(self) -> "KeySet | AllKeys":
+        """Widen a large set to all keys: rebuilding them all costs less than joining it twice."""
+        return self if self.is_small else AllKeys()
+
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if not self.size:
             return rows.where(F.lit(how == "left_anti"))

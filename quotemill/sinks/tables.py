@@ -4,6 +4,7 @@ Both kinds expect one writer at a time and any number of readers.
 """
 
 import json
+import secrets
 import uuid
 from collections import deque
 from collections.abc import Collection, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.files import Folder
-from quotemill.operators.skew import KeySet
+from quotemill.operators.skew import AllKeys, KeySet
 from quotemill.runtime import as_struct, materialize, small_frame
 
 # How many superseded versions stay on disk for readers that are still running.
@@ -69,6 +70,9 @@ class AppendTable:
             writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         else:
             writer = rows.write
+        # Under the default attempt id, this job's commit would also publish the files that a killed
+        # job left waiting for its own.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.location)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -179,7 +183,7 @@ class SnapshotTable:
         name = self._write(rows)
         self._point_to(base, base.folders | {name: name}, rows.schema)
 
-    def revise(self, keys: KeySet, rows: DataFrame, partitions: Collection[int]) -> None:
+    def revise(self, keys: KeySet | AllKeys, rows: DataFrame, partitions: Collection[int]) -> None:
         """Within ``partitions``, put ``rows`` in place of the stored rows with these ``keys``."""
         base = self._current()
         revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(partitions)))

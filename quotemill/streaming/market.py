@@ -42,8 +42,8 @@ class MarketState(StreamJob):
         return polls.withColumns(derived).select(self.coins.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
-        touched = KeySet(batch, "id")
-        buckets = partitions_of(touched.values, self.coins.partition)
+        touched = KeySet(batch, "id").or_all()
+        buckets = partitions_of(batch, self.coins.partition)
         rivals = touched.within(self.coins.read(buckets)).unionByName(batch)
         self.coins.revise(touched, last_per_key(rivals, ["id"], RECORD_ORDER), buckets)
 
@@ -101,7 +101,7 @@ class PriceCandles(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
         self.ticks.append(batch.distinct())
-        touched = KeySet(batch, "id", "hour_start")
+        touched = KeySet(batch, "id", "hour_start").or_all()
         moment = F.struct("last_updated", "load_id", "item_no")
         rebuilt = (
             touched.within(self.ticks.read(periods))
@@ -206,8 +206,9 @@ class MovementAlerts(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         arrived = partitions_of(batch, self.period)
         periods = {*arrived, *(p for p in self.chain.partitions() if p >= arrived[0])}
-        coins = KeySet(batch, "id")
-        ends = coins.values.withColumn("load_id", F.lit(self._END))
+        quoted = KeySet(batch, "id")
+        coins = quoted.or_all()
+        ends = quoted.values.withColumn("load_id", F.lit(self._END))
         periods.update(partitions_of(ends, self.period))
         with cached(self._linked(batch, ends, coins.within(self.chain.read(periods)))) as linked:
             self.chain.revise(coins, linked, periods)

@@ -54,7 +54,7 @@ class TrendingEnrichment(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
-        loads = KeySet(batch, "load_id")
+        loads = KeySet(batch, "load_id").or_all()
         key = ["load_id", "id"]
         is_quote = F.col("item_no").isNotNull()
         self.quotes.append(last_per_key(batch.where(is_quote), key, RECORD_ORDER))
@@ -109,11 +109,12 @@ class TrendingSpells(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
-        coins = KeySet(batch, "id")
+        buckets = partitions_of(batch, self.spells.partition)
+        coins = KeySet(batch, "id").or_all()
         self.entries.append(batch.distinct())
         self.stays.revise(coins, _stays(coins.within(self.entries.read(periods))), periods)
-        buckets = partitions_of(coins.values, self.spells.partition)
-        self.spells.revise(coins, _spells(coins.within(self.stays.read())), buckets)
+        stays = self.stays.read().where(self.spells.partition.isin(buckets))
+        self.spells.revise(coins, _spells(coins.within(stays)), buckets)
 
     def result(self) -> DataFrame:
         return self.spells.read()

@@ -84,10 +84,13 @@ def tables_of(job):
     return [table for table in vars(job).values() if isinstance(table, AppendTable | SnapshotTable)]
 
 
+@pytest.mark.parametrize("large_batches", [False, True])
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_job_stopped_after_each_of_its_writes_ends_in_the_batch_result(
-    spark, job, tmp_path, awkward_tables, stop_after, tiny_tasks
+    spark, job, large_batches, tmp_path, awkward_tables, stop_after, request
 ):
+    if large_batches:
+        request.getfixturevalue("tiny_tasks")
     statement, tables = JOBS[job]
     inboxes = [Inbox(spark, tmp_path, table) for table in tables]
     streams, state = [inbox.stream for inbox in inboxes], str(tmp_path / "state")

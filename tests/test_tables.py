@@ -86,6 +86,15 @@ def test_appending_again_adds_only_what_is_missing(spark, tmp_path, partition):
     assert sorted(table.read().inputFiles()) == files
 
 
+def test_the_unfinished_output_of_a_killed_append_never_joins_the_table(spark, tmp_path):
+    # This is where a task's file waits for its job's commit; the leftover is made up for the test.
+    leftover = tmp_path / "_temporary" / "0" / "task_202403010000_0001_m_000000"
+    spark.range(3).write.parquet(str(leftover))
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append_new(spark.range(3), ["id"])
+    assert ids(table.read()) == [0, 1, 2]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(runtime.shared_folder(spark).removeprefix("file:"))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
