@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.functions.documents import PATH_SEPARATOR
 from quotemill.ingest.columns import as_cell, field_catalog, widen, with_leaves
+from quotemill.operators.skew import KeySet
 from quotemill.runtime import in_parallel, materialize, scratch_folder
 from quotemill.schemas import COUNT, MARKETS_ENDPOINT, TEXT
 from quotemill.sinks.tables import SnapshotTable
@@ -67,7 +68,7 @@ class FlatHistory:
     def _add(self, name: str, rows: DataFrame, catalog: DataFrame) -> None:
         table = self.table(name)
         stored = table.read()
-        widened, retyped = widen(rows.join(stored, "load_id", "left_anti"), catalog, stored)
+        widened, retyped = widen(KeySet(stored, "load_id").outside(rows), catalog, stored)
         if retyped.dtypes == stored.dtypes:
             table.extend(widened)
         else:

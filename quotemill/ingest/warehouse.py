@@ -120,7 +120,9 @@ class Warehouse:
 
     def append_figures(self, parsed: DataFrame) -> None:
         """Append the market-wide figures of every parsed load that is not stored yet."""
-        self.global_stats.append_new(responses.global_figures(parsed), ["load_id"])
+        # These few rows come from all over the input, and would otherwise make as many files.
+        figures = responses.global_figures(parsed).hint("rebalance", "load_id")
+        self.global_stats.append_new(figures, ["load_id"])
 
 
 def _highest_load(rows: DataFrame) -> int | None:

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         merged = materialize(_merge_targets(edges, seed))
         merges.append(merged)
-        edges = materialize(_contract(edges, merged))
+        edges = materialize(_shrink(edges, merged))
         if edges.isEmpty():
             break
     # Following the merges backwards joins the small late passes before the large early ones.
@@ -40,7 +40,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min(F.least(own, others)).target.alias("target"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """Rename both ends of each edge. Every link is stored both ways, so the ends may swap."""
     hubs = HotKeys.of(edges, "node")
     half = hubs.join(edges, merged).selectExpr("other AS node", "target AS other")

@@ -49,7 +49,7 @@ class AppendTable:
 
     def exists(self) -> bool:
         """Tell whether anything has been written."""
-        return bool(self.folder.entries())
+        return self.folder.exists("_SUCCESS") or bool(self.folder.entries())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """Read the table, or just some ``partitions`` without listing the files of the others."""

@@ -51,6 +51,12 @@ def test_a_failed_refresh_exits_with_an_error_and_writes_nothing(spark, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+def test_a_poll_without_answers_is_landed_and_exits_with_an_error(spark, tmp_path):
+    command = f"poll --service {tmp_path.as_uri()}/absent --landing {tmp_path}/landing --once"
+    assert main(command.split()) == 1
+    assert spark.read.parquet(f"{tmp_path}/landing").where("http_status IS NULL").count() == 3
+
+
 def test_every_batch_job_is_documented():
     jobs = batch_jobs()
     assert {"market_overview", "load_all", "price_candles"} <= jobs.keys()

@@ -4,13 +4,14 @@ import json
 
 import pytest
 
-from quotemill.ingest import columns
+from quotemill.ingest import columns, loads_sql
 from quotemill.ingest.extracts import extract_history
 from quotemill.ingest.flat_history import FlatHistory, evolve_schema, flatten_nested
 from quotemill.ingest.loads import load_endpoint, load_polls
 from quotemill.ingest.warehouse import Warehouse
 from quotemill.schemas import MARKETS_ENDPOINT
 from quotemill.sources.tables import read_table
+from tests.compare import assert_same, expected
 from tests.samples import frame, poll, response
 
 
@@ -56,6 +57,14 @@ def test_loads_merge_replace_and_append_in_any_order(spark, warehouse):
     assert state(warehouse) == ({"a": 4, "b": None, "c": 3, "d": 5}, [], [1, 2, 3, 4])
 
 
+def test_a_backlog_merges_the_same_in_any_batches_and_twice(spark, tmp_path, awkward_tables):
+    warehouse = Warehouse(spark, str(tmp_path), start_from=awkward_tables)
+    records = read_table(spark, awkward_tables, "market_polls")
+    for batch in (2, 0, 1, 0):
+        warehouse.merge_records(records.where(f"pmod(hash(load_id), 3) = {batch}"))
+    assert_same(warehouse.market_data.read(), expected(loads_sql.MERGED_BACKLOG, awkward_tables))
+
+
 def test_a_rejected_poll_changes_nothing_and_is_quarantined_whole(warehouse, caplog):
     rejected = poll(2, [quote("a", 2), quote("b", 2, last_updated="soon")], "b")
     for _ in range(2):
