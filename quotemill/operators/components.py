@@ -5,26 +5,30 @@ of the nodes disappears per pass whatever the graph's shape, so even a long chai
 logarithmic number of passes, each over fewer links than the last.
 """
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import HotKeys
-from quotemill.runtime import materialize
+from quotemill.runtime import materialize, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the two-column ``links`` a ``component``, named after a node in it."""
     one_way = links.toDF("node", "other")
-    edges = materialize(one_way.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
+    remaining = one_way.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     merges = []
-    for seed in count():
-        merged = materialize(_merge_targets(edges, seed))
-        merges.append(merged)
-        edges = materialize(_shrink(edges, merged))
-        if edges.isEmpty():
-            break
+    with ExitStack() as tables:
+        for seed in count():
+            # A checkpoint would inherit the size estimate of its joins, which is cubed in every
+            # pass until planning stalls. A written table has its true size.
+            edges = tables.enter_context(staged(remaining))
+            if merges and edges.isEmpty():
+                break
+            merges.append(materialize(_merge_targets(edges, seed)))
+            remaining = _shrink(edges, merges[-1])
     # Following the merges backwards joins the small late passes before the large early ones.
     labels = merges.pop()
     while merges:

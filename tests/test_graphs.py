@@ -74,6 +74,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, tiny_tasks):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_a_chain_that_needs_many_passes_becomes_one_component(spark):
+    labelled = connected_components(spark.range(100_000).selectExpr("id", "id + 1"))
+    assert [size for _, size in labelled.groupBy("component").count().collect()] == [100_001]
+
+
 @pytest.mark.parametrize("tables", ["usual_tables", "awkward_tables"])
 def test_influence_solves_the_pagerank_equations(spark, tables, request, tiny_tasks):
     folder = request.getfixturevalue(tables)
