@@ -1,19 +1,35 @@
 """Exact interpolated quantiles that never gather a group's values in one place.
 
-Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here a first pass
-counts the values in logarithmic bands a thousandth wide, which shows the bands that hold the wanted
-positions. A second pass tallies the distinct values of just those bands.
+Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here the number
+line is cut into logarithmic bands, and each band into strips. Counting the values per band shows
+which bands hold the wanted positions, and a second pass tallies the distinct values of just those.
+The tallies are narrowed to strips in the same way, and only the wanted strips are sorted.
+
+There are about three million bands, two million strips in a band and at most five million doubles
+in a strip. That bounds what one task sorts, whatever the data.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-_BANDS_PER_E_FOLD = 1024
+_STRIPS_PER_E_FOLD = 2**31
+_STRIPS_PER_BAND = 2**21
 # The logarithm of the smallest positive double is above -745, so this keeps magnitudes positive.
 _LOG_SHIFT = 746
 
 
+def _strip_sql(value: str) -> str:
+    magnitude = f"ceil((ln(abs({value})) + {_LOG_SHIFT}) * {_STRIPS_PER_E_FOLD})"
+    return f"coalesce(bigint(signum({value})) * {magnitude}, 0)"
+
+
+def _interpolated_sql(position: str) -> str:
+    lower = f"min(value) FILTER (WHERE reached > floor({position}))"
+    upper = f"min(value) FILTER (WHERE reached > ceil({position}))"
+    return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
+
+
 def exact_quantiles_sql(
     relation: str,
     groups: Sequence[str],
@@ -26,36 +42,37 @@ def exact_quantiles_sql(
     per_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
     positions = {name: f"{q}D * (total - 1)" for name, q in quantiles.items()}
     holds_a_position = " OR ".join(
-        f"(below <= ceil({at}) AND floor({at}) < below + n)" for at in positions.values()
+        f"(reached - n <= ceil({at}) AND floor({at}) < reached)" for at in positions.values()
     )
+    results = ", ".join(f"{_interpolated_sql(at)} AS {name}" for name, at in positions.items())
     hint = "/*+ BROADCAST(wanted) */" if few_groups or not groups else ""
-
-    def interpolated(at: str) -> str:
-        lower = f"min(value) FILTER (WHERE reached > floor({at}))"
-        upper = f"min(value) FILTER (WHERE reached > ceil({at}))"
-        return f"{lower} + ({upper} - {lower}) * max({at} - floor({at}))"
-
     return f"""
         WITH banded AS (
-            SELECT {keys}{value} AS value,
-                   coalesce(bigint(signum({value})) * ceil(
-                       (ln(abs({value})) + {_LOG_SHIFT}) * {_BANDS_PER_E_FOLD}), 0) AS band
+            SELECT {keys}{value} AS value, {_strip_sql(value)} div {_STRIPS_PER_BAND} AS band
             FROM {relation} WHERE {value} IS NOT NULL
-        ), histogram AS (
-            SELECT {keys}band, count(*) AS n,
-                   sum(count(*)) OVER ({per_group} ORDER BY band) - count(*) AS below,
-                   sum(count(*)) OVER ({per_group}) AS total
+        ), bands AS (
+            SELECT {keys}band, count(*) AS n, sum(count(*)) OVER ({per_group}) AS total,
+                   sum(count(*)) OVER ({per_group} ORDER BY band) AS reached
             FROM banded GROUP BY {keys}band
-        ), wanted AS (
-            SELECT {keys}band, below, total FROM histogram WHERE {holds_a_position}
         ), tallies AS (
+            SELECT {hint} {keys}band, {_strip_sql("value")} AS strip, value, count(*) AS copies,
+                   reached - n AS below_band, total AS group_total
+            FROM banded JOIN (SELECT * FROM bands WHERE {holds_a_position}) wanted
+                USING ({keys}band)
+            GROUP BY {keys}band, value, reached, n, total
+        ), strips AS (
+            SELECT {keys}strip, sum(copies) AS n, max(group_total) AS total,
+                   max(below_band) + sum(sum(copies)) OVER (PARTITION BY {keys}band ORDER BY strip)
+                       AS reached
+            FROM tallies GROUP BY {keys}band, strip
+        ), ranked AS (
             SELECT {hint} {keys}value, total,
-                   below + sum(count(*)) OVER (PARTITION BY {keys}band ORDER BY value) AS reached
-            FROM banded JOIN wanted USING ({keys}band)
-            GROUP BY {keys}band, below, total, value
+                   reached - n + sum(copies) OVER (PARTITION BY {keys}strip ORDER BY value)
+                       AS reached
+            FROM tallies JOIN (SELECT * FROM strips WHERE {holds_a_position}) wanted
+                USING ({keys}strip)
         )
-        SELECT {keys}{", ".join(f"{interpolated(at)} AS {name}" for name, at in positions.items())}
-        FROM tallies GROUP BY ALL"""
+        SELECT {keys}{results} FROM ranked GROUP BY ALL"""
 
 
 def exact_quantiles(
@@ -69,7 +86,7 @@ def exact_quantiles(
 
     Quantile q lies at position q * (n - 1) of the n sorted values, interpolated linearly. Group
     columns must not be null. Set ``few_groups`` only if their number is bounded, as for dates or
-    labels: the two bands per group and quantile are then broadcast and ``rows`` is not shuffled.
+    labels: what is wanted of each group is then broadcast, and ``rows`` is not shuffled.
     """
     query = exact_quantiles_sql("{rows}", groups, value, quantiles, few_groups)
     return rows.sparkSession.sql(query, rows=rows)
