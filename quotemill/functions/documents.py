@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from quotemill.functions.binding import using
+from quotemill.functions.folds import using
 
 PATH_SEPARATOR = "__"
 

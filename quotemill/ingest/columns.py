@@ -10,8 +10,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotemill.functions.binding import using
 from quotemill.functions.documents import allow_repeated_keys, json_leaves
+from quotemill.functions.folds import using
 from quotemill.operators.keyed import quoted
 
 # Objects keyed by data, such as by address, would otherwise add columns without end. Tables keep

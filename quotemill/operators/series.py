@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quotemill.functions.binding import using
+from quotemill.functions.folds import count_up_to, using
 from quotemill.operators.skew import key_hash, piece_rows
 
 SLICE = "_slice"
@@ -124,7 +124,7 @@ class Series:
         self._has_mass_copies = len(distinct_cuts) < len(cuts)
         as_json = F.lit(f"[{','.join(distinct_cuts)}]")
         listed = F.from_json(as_json, ArrayType(positions.schema), _EXACT_TIMES)
-        search = partial(_count_up_to, F.sort_array(listed), len(distinct_cuts))
+        search = partial(count_up_to, F.sort_array(listed), len(distinct_cuts))
         passed = using(F.struct(*keys, *order), search)
         self._slice = F.when(self._is_large, passed).otherwise(0)
         self._groups = [*keys, SLICE] if cuts else self.keys
@@ -197,13 +197,3 @@ def _place_cuts(positions: DataFrame, keys: list[str], order: list[str]) -> list
         F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).alias("number"),
     )
     return probes.where(F.col("number") % spacing == 0).collect()
-
-
-def _count_up_to(ordered: Column, size: int, value: Column) -> Column:
-    """Count by binary search the elements of a sorted array that do not exceed ``value``."""
-    strides = [2**power for power in reversed(range(size.bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, count + stride - 1) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh needs more generated classes than the default keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A landed body reaches 300 KB, so the default of 4096 rows per batch could take over 1 GB.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }

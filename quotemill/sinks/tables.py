@@ -105,9 +105,9 @@ class SnapshotTable:
 
     Parquet cannot be overwritten by a job that reads it, and a failed overwrite loses the old rows.
     So each change goes to a fresh folder, and a numbered pointer file, written last, names the
-    folders that make up the table. With ``partition``, a whole-number expression over the rows, a
-    change rewrites only the partitions it touches. Until its first change the table reads as the
-    Parquet data at ``start_from``, which is never written to.
+    folders that make up the table. A table is either replaced and extended, or revised partition by
+    partition. Until its first change it reads as the Parquet data at ``start_from``, which is never
+    written to.
 
     A long-running job removes the superseded folders that it wrote itself, and no others.
     """
@@ -117,13 +117,11 @@ class SnapshotTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        partition: Column | None = None,
         start_from: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = as_struct(schema)
-        self.partition = partition
         self._start_from = start_from
         self._newest_seen = 0
         self._own_folders: set[str] = set()
@@ -183,11 +181,16 @@ class SnapshotTable:
         name = self._write(rows)
         self._point_to(base, base.folders | {name: name}, rows.schema)
 
-    def revise(self, keys: KeySet | AllKeys, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Within ``partitions``, put ``rows`` in place of the stored rows with these ``keys``."""
+    def revise(
+        self, keys: KeySet | AllKeys, rows: DataFrame, by: Column, partitions: Collection[int]
+    ) -> None:
+        """Within ``partitions``, put ``rows`` in place of the stored rows with these ``keys``.
+
+        ``by`` gives each row's partition as a whole number, which must never change for that row.
+        """
         base = self._current()
         revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(partitions)))
-        divided = revised.select("*", self.partition.alias(_PART)).hint("rebalance", _PART)
+        divided = revised.select("*", by.alias(_PART)).hint("rebalance", _PART)
         name = self._write(divided, _PART)
         written = {e.removeprefix(f"{_PART}="): f"{name}/{e}" for e in self.folder.entries(name)}
         kept = {part: path for part, path in base.folders.items() if int(part) not in partitions}

@@ -15,7 +15,8 @@ from quotemill.runtime import cached, scratch_folder
 from quotemill.schemas import CHANGE_24H, RECORD_ORDER
 from quotemill.sinks.tables import AppendTable, SnapshotTable, partitions_of
 from quotemill.sources.tables import stream_table
-from quotemill.streaming.jobs import COIN_BUCKETS, PERIOD, StreamJob, coin_bucket, load_period
+from quotemill.streaming.jobs import StreamJob
+from quotemill.streaming.partitions import COIN_BUCKETS, PERIOD, LoadPeriods, coin_bucket
 
 HOUR = timedelta(hours=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -28,13 +29,13 @@ class MarketState(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = COIN_BUCKETS):
         super().__init__(spark, path)
+        self.bucket = coin_bucket(buckets)
         self.coins = SnapshotTable(
             spark,
             f"{path}/coins",
             "id string, load_id bigint, item_no bigint, current_price double, market_cap double,"
             f" market_cap_rank bigint, {CHANGE_24H} double, last_updated timestamp_ntz,"
             " extracted_at timestamp_ntz, market_tier string, trend_signal string",
-            coin_bucket(buckets),
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ class MarketState(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         touched = KeySet(batch, "id").or_all()
-        buckets = partitions_of(batch, self.coins.partition)
+        buckets = partitions_of(batch, self.bucket)
         rivals = touched.within(self.coins.read(buckets)).unionByName(batch)
-        self.coins.revise(touched, last_per_key(rivals, ["id"], RECORD_ORDER), buckets)
+        self.coins.revise(touched, last_per_key(rivals, ["id"], RECORD_ORDER), self.bucket, buckets)
 
     def result(self) -> DataFrame:
         return self.coins.read().drop("item_no")
@@ -91,7 +92,6 @@ class PriceCandles(StreamJob):
             f"{path}/candles",
             "id string, hour_start timestamp_ntz, open_price double, high_price double,"
             " low_price double, close_price double, records bigint",
-            self.period,
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ class PriceCandles(StreamJob):
                 F.count("*").alias("records"),
             )
         )
-        self.candles.revise(touched, rebuilt, periods)
+        self.candles.revise(touched, rebuilt, self.period, periods)
 
     def result(self) -> DataFrame:
         return self.candles.read()
@@ -184,19 +184,18 @@ class MovementAlerts(StreamJob):
     linked in like any other, which can add an alert or withdraw one.
     """
 
-    # The load of the end markers, which gives them a period of their own after all others.
+    # Both the load and the period of the end markers, which puts them after everything else.
     _END = 2**63 - 1
 
     def __init__(self, spark: SparkSession, path: str, period: timedelta = PERIOD):
         super().__init__(spark, path)
-        self.period = load_period(period)
+        self.loads = LoadPeriods(spark, f"{path}/periods", period)
         changes = "change_24h double, previous_change_24h double, extracted_at timestamp_ntz"
-        self.chain = SnapshotTable(spark, f"{path}/chain", f"{_RECORD}, {changes}", self.period)
+        self.chain = SnapshotTable(spark, f"{path}/chain", f"{_RECORD}, {changes}")
         self.alerts = SnapshotTable(
             spark,
             f"{path}/alerts",
             f"load_id bigint, item_no bigint, id string, price_movement_24h string, {changes}",
-            self.period,
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -204,15 +203,16 @@ class MovementAlerts(StreamJob):
         return ordered_records(changed, F.col(CHANGE_24H).alias("change_24h"), "extracted_at")
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = partitions_of(batch, self.period)
-        periods = {*arrived, *(p for p in self.chain.partitions() if p >= arrived[0])}
+        is_end = F.col("load_id") == self._END
+        period = F.when(is_end, self._END).otherwise(self.loads.covering(batch))
+        arrived = partitions_of(batch, period)
+        periods = {*arrived, *(p for p in self.chain.partitions() if p > arrived[0]), self._END}
         quoted = KeySet(batch, "id")
         coins = quoted.or_all()
         ends = quoted.values.withColumn("load_id", F.lit(self._END))
-        periods.update(partitions_of(ends, self.period))
         with cached(self._linked(batch, ends, coins.within(self.chain.read(periods)))) as linked:
-            self.chain.revise(coins, linked, periods)
-            self.alerts.revise(coins, self._alerts(linked), periods)
+            self.chain.revise(coins, linked, period, periods)
+            self.alerts.revise(coins, self._alerts(linked), period, periods)
 
     def _linked(self, batch: DataFrame, ends: DataFrame, stored: DataFrame) -> DataFrame:
         # What preceded a coin's stored rows opens its series: having no load, it sorts first.

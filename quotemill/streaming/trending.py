@@ -13,7 +13,8 @@ from quotemill.runtime import scratch_folder
 from quotemill.schemas import CHANGE_24H, RECORD_ORDER
 from quotemill.sinks.tables import AppendTable, SnapshotTable, partitions_of
 from quotemill.sources.tables import stream_table
-from quotemill.streaming.jobs import COIN_BUCKETS, PERIOD, StreamJob, coin_bucket, load_period
+from quotemill.streaming.jobs import StreamJob
+from quotemill.streaming.partitions import COIN_BUCKETS, PERIOD, LoadPeriods, coin_bucket
 
 SPELL_GAP = timedelta(hours=24)
 
@@ -30,7 +31,7 @@ class TrendingEnrichment(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, period: timedelta = PERIOD):
         super().__init__(spark, path)
-        self.period = load_period(period)
+        self.loads = LoadPeriods(spark, f"{path}/periods", period)
         figures = ", ".join(f"{name} double" for name in self._FIGURES)
         self.quotes = AppendTable(
             spark,
@@ -44,15 +45,17 @@ class TrendingEnrichment(StreamJob):
             f"{path}/entries",
             "load_id bigint, trending_rank bigint, id string, price_btc double,"
             f" matched boolean, {figures}",
-            self.period,
         )
 
     def prepare(self, lists: DataFrame, polls: DataFrame) -> DataFrame:
-        entries = lists.withColumnRenamed("rank", "trending_rank").select(*self._ENTRY)
-        both = entries.unionByName(ordered_records(polls, *self._FIGURES), allowMissingColumns=True)
-        return both.withColumn("period", self.period)
+        ranked = lists.withColumnRenamed("rank", "trending_rank")
+        entries = ranked.select(*self._ENTRY, "extracted_at")
+        quotes = ordered_records(polls, *self._FIGURES, "extracted_at")
+        return entries.unionByName(quotes, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
+        period = self.loads.covering(batch)
+        batch = batch.withColumn("period", period)
         periods = partitions_of(batch, "period")
         loads = KeySet(batch, "load_id").or_all()
         key = ["load_id", "id"]
@@ -62,7 +65,7 @@ class TrendingEnrichment(StreamJob):
         entries = batch.where(~is_quote).select(*self._ENTRY).unionByName(known)
         quotes = last_per_key(loads.within(self.quotes.read(periods)), key, RECORD_ORDER)
         paired = HotKeys.of(entries, *key).join(entries.distinct(), quotes, "left")
-        self.entries.revise(loads, paired.withColumn("matched", is_quote), periods)
+        self.entries.revise(loads, paired.withColumn("matched", is_quote), period, periods)
 
     def result(self) -> DataFrame:
         return self.entries.read()
@@ -84,7 +87,8 @@ class TrendingSpells(StreamJob):
         buckets: int = COIN_BUCKETS,
     ):
         super().__init__(spark, path)
-        self.period = load_period(period)
+        self.loads = LoadPeriods(spark, f"{path}/periods", period)
+        self.bucket = coin_bucket(buckets)
         spell = (
             "id string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz,"
             " lists bigint, best_rank bigint"
@@ -96,25 +100,23 @@ class TrendingSpells(StreamJob):
             partition="period",
         )
         self.stays = SnapshotTable(
-            spark,
-            f"{path}/stays",
-            f"{spell}, period bigint, counted_at timestamp_ntz",
-            F.col("period"),
+            spark, f"{path}/stays", f"{spell}, period bigint, counted_at timestamp_ntz"
         )
-        self.spells = SnapshotTable(spark, f"{path}/spells", spell, coin_bucket(buckets))
+        self.spells = SnapshotTable(spark, f"{path}/spells", spell)
 
     def prepare(self, lists: DataFrame) -> DataFrame:
-        named = lists.where(F.col("id").isNotNull())
-        return named.withColumn("period", self.period).select(self.entries.schema.names)
+        return lists.where(F.col("id").isNotNull()).select("id", "load_id", "extracted_at", "rank")
 
     def apply(self, batch: DataFrame) -> None:
+        batch = batch.withColumn("period", self.loads.covering(batch))
         periods = partitions_of(batch, "period")
-        buckets = partitions_of(batch, self.spells.partition)
+        buckets = partitions_of(batch, self.bucket)
         coins = KeySet(batch, "id").or_all()
         self.entries.append(batch.distinct())
-        self.stays.revise(coins, _stays(coins.within(self.entries.read(periods))), periods)
-        stays = self.stays.read().where(self.spells.partition.isin(buckets))
-        self.spells.revise(coins, _spells(coins.within(stays)), buckets)
+        rebuilt = _stays(coins.within(self.entries.read(periods)))
+        self.stays.revise(coins, rebuilt, F.col("period"), periods)
+        stays = self.stays.read().where(self.bucket.isin(buckets))
+        self.spells.revise(coins, _spells(coins.within(stays)), self.bucket, buckets)
 
     def result(self) -> DataFrame:
         return self.spells.read()

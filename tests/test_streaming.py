@@ -15,9 +15,10 @@ from quotemill.schemas import CHANGE_24H, TABLES
 from quotemill.sinks.tables import AppendTable, SnapshotTable
 from quotemill.sources.tables import stream_files, table_path
 from quotemill.streaming import market, market_sql, refresh_sql, trending, trending_sql
+from quotemill.streaming.partitions import LoadPeriods
 from quotemill.streaming.refresh import WarehouseRefresh
 from tests.compare import assert_same, expected
-from tests.samples import START, arrow_table, poll
+from tests.samples import START, arrow_table, frame, poll
 
 POLLS, LISTS = "market_polls", "trending_polls"
 JOBS = {
@@ -29,7 +30,6 @@ JOBS = {
     trending.TrendingEnrichment: (trending_sql.ENRICHED_ENTRIES, [LISTS, POLLS]),
     trending.TrendingSpells: (trending_sql.TRENDING_SPELLS, [LISTS]),
 }
-DAY_OF_LOADS = timedelta(days=1) // timedelta(microseconds=1)
 
 
 class Inbox:
@@ -95,35 +95,50 @@ def test_a_job_stopped_after_each_of_its_writes_ends_in_the_batch_result(
     inboxes = [Inbox(spark, tmp_path, table) for table in tables]
     streams, state = [inbox.stream for inbox in inboxes], str(tmp_path / "state")
     arrivals = zip(*(instalments(awkward_tables, table) for table in tables))
-    for number, arrival in enumerate(arrivals):
+    # A job that first notes the periods of newer loads is stopped there and at its next write.
+    on_newer_loads = [1, 1] if hasattr(job(spark, state), "loads") else [1]
+    for stops, arrival in zip([[], on_newer_loads, [2], [3]], arrivals):
         for inbox, rows in zip(inboxes, arrival):
             inbox.receive(*rows)
-        if 0 < number <= len(tables_of(job(spark, state))):
-            stop_after(number)
+        for writes in stops:
+            stop_after(min(writes, len(tables_of(job(spark, state)))))
             with pytest.raises(StreamingQueryException, match="power cut"):
                 job(spark, state).catch_up(*streams)
         result = job(spark, state).catch_up(*streams)
     assert_same(result, expected(statement, awkward_tables))
 
 
+def test_loads_keep_their_period_whatever_their_ids_look_like(spark, tmp_path):
+    def periods_of(days_by_load):
+        rows = [
+            {"load_id": n, "extracted_at": START + timedelta(d)} for n, d in days_by_load.items()
+        ]
+        batch = frame(spark, LISTS, rows)
+        period = LoadPeriods(spark, str(tmp_path), timedelta(days=1)).covering(batch)
+        return dict(batch.select("load_id", period).collect())
+
+    assert periods_of({-5: 0, 10**12: 0, 10**15: 1}) == {-5: 1, 10**12: 1, 10**15: 2}
+    assert periods_of({-9: 7, 3: 8, 10**16: 1, 10**17: 2}) == {-9: 0, 3: 1, 10**16: 2, 10**17: 3}
+    assert periods_of({-5: 0, 10**12: 0, 10**15: 1}) == {-5: 1, 10**12: 1, 10**15: 2}
+
+
 def test_a_late_record_adds_one_alert_and_withdraws_another(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, POLLS)
     job = market.MovementAlerts(spark, str(tmp_path / "state"))
 
     def alerts_after(changes_by_day):
         quote = {"id": "a", "current_price": 1.0}
-        inbox.receive(
-            *[
-                quote | {"load_id": d * DAY_OF_LOADS, CHANGE_24H: c}
-                for d, c in changes_by_day.items()
-            ]
-        )
-        return dict(
-            job.catch_up(inbox.stream).select("change_24h", "previous_change_24h").collect()
-        )
-
-    assert alerts_after({1: 11.0, 2: 1.0, 9: 19.0}) == {11.0: None, 19.0: 1.0}
+        records = [
+            quote | {"load_id": day, "extracted_at": START + timedelta(day), CHANGE_24H: change}
+            for day, change in changes_by_day.items()
+        ]
+        inbox.receive(*records)
+        alerts = job.catch_up(inbox.stream)
+        return dict(alerts.select("change_24h", "previous_change_24h").collect())
+
+    assert alerts_after({1: 11.0, 2: 2.0, 4: 1.0, 9: 19.0}) == {11.0: None, 19.0: 1.0}
     earlier_days = job.chain.read([1, 2]).inputFiles()
+    assert len(earlier_days) == 2
     assert alerts_after({5: 15.0}) == {11.0: None, 15.0: 1.0}
     assert alerts_after({20: 20.0, 21: -10.0}) == {11.0: None, 15.0: 1.0, -10.0: 20.0}
     assert job.chain.read([1, 2]).inputFiles() == earlier_days

@@ -61,16 +61,16 @@ def test_a_run_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_pat
 
 
 def test_a_revision_rewrites_only_its_partitions_and_can_empty_one(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), "id bigint", partition=F.expr("id div 10"))
-    first = spark.range(0, 30, 5)
-    table.revise(KeySet(first, "id"), first, [0, 1, 2])
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    first, tens = spark.range(0, 30, 5), F.expr("id div 10")
+    table.revise(KeySet(first, "id"), first, tens, [0, 1, 2])
     untouched = table.read([0]).inputFiles()
-    table.revise(KeySet(spark.range(10, 23), "id"), spark.range(21, 23), [1, 2])
+    table.revise(KeySet(spark.range(10, 23), "id"), spark.range(21, 23), tens, [1, 2])
     assert ids(table.read()) == [0, 5, 21, 22, 25]
     assert table.partitions() == [0, 2]
     assert table.read([0]).inputFiles() == untouched
     with pytest.raises(ValueError, match="not named"):
-        table.revise(KeySet(first, "id"), first, [2])
+        table.revise(KeySet(first, "id"), first, tens, [2])
     assert ids(table.read()) == [0, 5, 21, 22, 25]
 
 
