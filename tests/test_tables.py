@@ -1,6 +1,7 @@
 """Written tables stay readable through failures and never lose what they did not write."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(shared) and ids(rows) == [0, 1, 2]
     assert not file.parent.exists()
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session(master):
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return Mock(sparkContext=context, conf={})
+
+    assert Path(runtime.shared_folder(session("local[2]"))).is_dir()
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            runtime.shared_folder(session(master))
