@@ -82,6 +82,48 @@ def _entries(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.Recor
         yield entered.append_column("earlier", pa.array(counts, "int64"))
 
 
+def _with_entries(blocks: DataFrame, keys: list[str], band: Band) -> DataFrame:
+    """Add the anchor at each block's ``entry``, and the number of ``earlier`` steps of its key."""
+
+    @F.arrow_udf(_SUMMARY)
+    def summarise(values: pa.Array) -> pa.Array:
+        return pa.array([_summary(block.values.to_numpy(), band) for block in values])
+
+    block_key = [*keys, "_block"]
+    schema = blocks.select(*block_key).schema.add("entry", "double").add("earlier", "long")
+    entries = (
+        blocks.where("NOT alone")
+        .select(*block_key, summarise("values").alias("summary"))
+        .repartition(*keys)
+        .sortWithinPartitions(*block_key)
+        .mapInArrow(partial(_entries, band=band), schema)
+    )
+    return blocks.join(entries, block_key, "left").withColumns(
+        {"entry": F.coalesce("entry", F.col("values")[0]), "earlier": F.zeroifnull("earlier")}
+    )
+
+
+def _replayed(entered: DataFrame, keys: list[str], band: Band) -> DataFrame:
+    """Walk each block from its entry, and give the ``row``, number and anchor of every step."""
+
+    @F.arrow_udf("array<int>")
+    def replay(values: pa.Array, entries: pa.Array) -> pa.Array:
+        pairs = zip(values, entries.to_pylist())
+        found = [list(_steps(block.values.to_numpy(), entry, band)) for block, entry in pairs]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    def step(at: Column, number: Column) -> Column:
+        step_before = F.col("values")[F.get("found", number - 1)]
+        return F.struct(
+            F.col("rows")[at].alias("row"),
+            (F.col("earlier") + number + 1).alias("step_no"),
+            F.coalesce(step_before, "entry").alias("anchor"),
+        )
+
+    walked = entered.withColumn("found", replay("values", "entry"))
+    return walked.select(*keys, F.inline(F.transform("found", step)))
+
+
 def anchored_steps(
     series: Series, rows: DataFrame, value: str, band: Band, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -90,46 +132,15 @@ def anchored_steps(
     A key's first value is its first anchor. Adds ``step_no``, from 1 per key, and the ``anchor``
     that the row stepped away from.
     """
-
-    @F.arrow_udf(_SUMMARY)
-    def summarise(blocks: pa.Array) -> pa.Array:
-        return pa.array([_summary(block.values.to_numpy(), band) for block in blocks])
-
-    @F.arrow_udf("array<int>")
-    def replay(blocks: pa.Array, entries: pa.Array) -> pa.Array:
-        pairs = zip(blocks, entries.to_pylist())
-        found = [list(_steps(block.values.to_numpy(), entry, band)) for block, entry in pairs]
-        return pa.array(found, pa.list_(pa.int32()))
-
-    block_key = [*series.keys, "_block"]
-    details = [name for name in rows.columns if name not in series.keys]
+    keys = series.keys
+    details = [name for name in rows.columns if name not in keys]
     blocks = materialize(
         series.scan(rows, _place=row_number())
-        .groupBy(*series.keys, F.floor((F.col("_place") - 1) / block_rows).alias("_block"))
+        .groupBy(*keys, F.floor((F.col("_place") - 1) / block_rows).alias("_block"))
         .agg(F.sort_array(F.collect_list(F.struct("_place", *details))).alias("rows"))
     )
-    values = F.col("rows")[value]
     # A key that does not fill its first block has no other, and needs no summary.
-    entries = (
-        blocks.where((F.col("_block") > 0) | (F.size("rows") == block_rows))
-        .select(*block_key, summarise(values).alias("summary"))
-        .repartition(*series.keys)
-        .sortWithinPartitions(*block_key)
-        .mapInArrow(
-            partial(_entries, band=band),
-            blocks.select(*block_key).schema.add("entry", "double").add("earlier", "long"),
-        )
-    )
-    entry = F.coalesce("entry", values[0])
-    stepped = blocks.join(entries, block_key, "left").withColumn("found", replay(values, entry))
-
-    def step(at: Column, number: Column) -> Column:
-        rows, found = F.col("rows"), F.col("found")
-        return F.struct(
-            rows[at].alias("row"),
-            (F.zeroifnull("earlier") + number + 1).alias("step_no"),
-            F.when(number > 0, rows[found[number - 1]][value]).otherwise(entry).alias("anchor"),
-        )
-
-    steps = stepped.select(*series.keys, F.inline(F.transform("found", step)))
-    return steps.select(*series.keys, *[f"row.{name}" for name in details], "step_no", "anchor")
+    alone = (F.col("_block") == 0) & (F.size("rows") < block_rows)
+    blocks = blocks.withColumns({"values": F.col("rows")[value], "alone": alone})
+    steps = _replayed(_with_entries(blocks, keys, band), keys, band)
+    return steps.select(*keys, *[f"row.{name}" for name in details], "step_no", "anchor")

@@ -6,6 +6,7 @@ integer indexes out of a modest range, such as days.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,36 @@ def _pearson(x: np.ndarray, ys: np.ndarray) -> np.ndarray:
         return np.clip((dx * dy).sum(axis=1) / spread, -1, 1)
 
 
+def _hyperplane_buckets(bands: int, bits: int) -> Column:
+    """Give a vector's bucket in each band: the sides it takes of ``bits`` random hyperplanes."""
+
+    @F.arrow_udf("array<int>")
+    def buckets_of(batch: pa.Array) -> pa.Array:
+        indexes, matrix = _dense(batch, 0.0)
+        # Seeding by index gives every task the same planes without knowing all indexes.
+        seeds = indexes.astype(np.uint32)
+        planes = np.array([np.random.default_rng(s).standard_normal(bands * bits) for s in seeds])
+        sides = (matrix @ planes > 0).reshape(-1, bits)
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(bits, dtype=np.int32)))
+
+    return buckets_of("vector")
+
+
+def _cosines(left: pa.Table, right: pa.Table, cells: np.ndarray, threshold: float):
+    """Keep a tile's similar pairs, each only in the first band in which it shares a bucket."""
+    xs, ys = (m / np.linalg.norm(m, axis=1)[:, None] for m in _dense_sides(left, right, 0.0))
+    similarity = np.minimum(xs @ ys.T, 1.0)
+    kept = cells & (similarity >= threshold)
+    if kept.any():
+        ours, theirs = (
+            pc.list_flatten(side["buckets"]).to_numpy().reshape(len(side), -1)[at]
+            for side, at in zip((left, right), np.nonzero(kept))
+        )
+        kept[np.nonzero(kept)] = (ours == theirs).argmax(axis=1) == left["band"][0].as_py()
+    return kept, {"similarity": similarity}
+
+
 def similar_pairs(
     rows: DataFrame, threshold: float, miss_rate: float = 0.002, block: int = BLOCK_VECTORS
 ) -> DataFrame:
@@ -127,38 +158,15 @@ def similar_pairs(
     bits = min(max(_FEWEST_BITS, full_blocks.bit_length()), _MOST_BITS)
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
-
-    @F.arrow_udf("array<int>")
-    def buckets_of(batch: pa.Array) -> pa.Array:
-        indexes, matrix = _dense(batch, 0.0)
-        # Seeding by index gives every task the same planes without knowing all indexes.
-        seeds = indexes.astype(np.uint32)
-        planes = np.array([np.random.default_rng(s).standard_normal(bands * bits) for s in seeds])
-        sides = (matrix @ planes > 0).reshape(-1, bits)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, sides @ (1 << np.arange(bits, dtype=np.int32)))
-
-    def cosine(left: pa.Table, right: pa.Table, cells: np.ndarray):
-        xs, ys = (m / np.linalg.norm(m, axis=1)[:, None] for m in _dense_sides(left, right, 0.0))
-        similarity = np.minimum(xs @ ys.T, 1.0)
-        kept = cells & (similarity >= threshold)
-        if kept.any():
-            # A pair is reported only by the first band in which it shares a bucket.
-            ours, theirs = (
-                pc.list_flatten(side["buckets"]).to_numpy().reshape(-1, bands)[at]
-                for side, at in zip((left, right), np.nonzero(kept))
-            )
-            kept[np.nonzero(kept)] = (ours == theirs).argmax(axis=1) == left["band"][0].as_py()
-        return kept, {"similarity": similarity}
-
     bucket = ["band", "bucket"]
-    signed = materialize(vectors.withColumn("buckets", buckets_of("vector")))
+    signed = materialize(vectors.withColumn("buckets", _hyperplane_buckets(bands, bits)))
     bucketed = signed.select("*", F.posexplode("buckets").alias(*bucket))
     crowded = bucketed.groupBy(*bucket).count().where(F.col("count") > block)
     sized = HotKeys.of(bucketed, *bucket).join(bucketed, crowded, how="left")
     blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1))
     full_tiles = bands * full_blocks
-    return _compare_in_tiles(sized, bucket, blocks, full_tiles, cosine, "similarity double")
+    compare = partial(_cosines, threshold=threshold)
+    return _compare_in_tiles(sized, bucket, blocks, full_tiles, compare, "similarity double")
 
 
 def gram_matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
