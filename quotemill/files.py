@@ -29,6 +29,10 @@ class Folder:
         names = (status.getPath().getName() for status in found)
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """Add up the bytes of all files at this path."""
+        return self._system.getContentSummary(self._path_class(self.path)).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a small file."""
         stream = self._system.open(self._path_class(self / name))
@@ -39,14 +43,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
-        target = self._path_class(self / name)
-        draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path_class(self / draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a file or subfolder that the caller has finished its final, still unused, name."""
+        source, target = self._path_class(self / draft), self._path_class(self / name)
+        if self.exists(name) or not self._system.rename(source, target):
             raise FileExistsError(f"{self / name} was written by another job")
 
     def remove(self, name: str) -> None:

@@ -1,11 +1,17 @@
-"""Variables and loops inside one expression, made of folds."""
+"""Constants, variables and loops inside one expression."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """State a long array of numbers, strings or records as a single constant of the plan."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def using(value: Column, compute: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``compute`` mentions it."""
     # A fold over nothing binds its start to a variable and, unlike a transform, copies no result.

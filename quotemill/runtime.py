@@ -42,6 +42,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """Tell how many bytes of input the session considers right for one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -67,21 +72,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` as Parquet in a scratch folder of their own while several steps read them.
-
-    Unlike with `materialize`, each step reads only its columns, and the folder is removed after.
-    """
-    spark = rows.sparkSession
-    name = f"staged-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Name a fresh folder in shared storage, and remove it when the block ends."""
+    name = f"{label}-{uuid.uuid4().hex}"
     shared = Folder(spark, shared_folder(spark))
     try:
-        rows.write.parquet(shared / name)
-        yield spark.read.schema(rows.schema).parquet(shared / name)
+        yield shared / name
     finally:
         shared.remove(name)
 
 
+@contextmanager
+def staged(rows: DataFrame, *divided_by: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet in a scratch folder of their own while several steps read them.
+
+    Unlike with `materialize`, each step reads only its columns and, given ``divided_by``, only the
+    parts that it filters for. The folder is removed after.
+    """
+    spark = rows.sparkSession
+    with temporary_folder(spark, "staged") as path:
+        rows.write.partitionBy(*divided_by).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Their lineage stays, so lost blocks are recomputed."""
