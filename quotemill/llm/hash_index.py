@@ -86,15 +86,15 @@ class HashIndex:
     def insert(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
         """Add ``rows`` of ``content`` and ``rank``, and return the entries of the touched buckets.
 
-        ``sizes`` gives each row's ``key`` and the ``size`` of its content, so that buckets are
-        split before any content moves. An entry has its ``key``, its ``link`` in that key's chain,
-        the ``content`` and its SHA-256 ``digest``, the lowest ``rank`` and the number of ``copies``.
+        ``sizes`` gives the ``key``, SHA-256 ``digest`` and ``size`` of each row's content, so that
+        buckets are split before any content moves. An entry has these three, its ``link`` in the
+        key's chain, the ``content``, the lowest ``rank`` and the number of ``copies``.
         """
         directory = self.directory
         entries = rows.select(
             self.key_of("content"), "content", "rank", F.lit(1).cast("long").alias("copies")
         )
-        sizes = sizes.select("key", "size")
+        sizes = sizes.select("key", "digest", "size")
         if stored := self._stored_entries(directory, sizes):
             entries = entries.unionByName(stored.select(entries.columns))
             sizes = sizes.unionByName(stored.select(sizes.columns))
@@ -125,8 +125,8 @@ class HashIndex:
         depth = min(max(directory.depth, buckets_needed.bit_length()) + 2, self._key_bits, MAX_DEPTH)
         # No split can make room for one huge content, so it must not force any.
         room = F.least(F.max(size), F.lit(self._bucket_bytes // 2))
-        per_key = sizes.groupBy("key").agg(room.alias("room"), F.sum(size).alias("arriving"))
-        cells = per_key.groupBy(_leading_bits(depth)).sum("room", "arriving").collect()
+        contents = sizes.groupBy("key", "digest").agg(room.alias("room"), F.sum(size).alias("all"))
+        cells = contents.groupBy(_leading_bits(depth)).sum("room", "all").collect()
         rooms, arrivals = ({cell[0]: cell[column] for cell in cells} for column in (1, 2))
 
         def total(bucket: int, by_prefix: dict[int, int]) -> int:
