@@ -37,6 +37,7 @@ MAX_TARGETS = 80_000
 _PRIOR_COUNT = 4
 # Log ratios are whole multiples of this, which makes their sums exact in any batch.
 _RESOLUTION = 2.0**-16
+_BANDS_PER_E_FOLD = 16
 _PIECE_BYTES = 2**18
 _BLANK, _WORD, _SYMBOL = range(3)
 _KINDS = bytes(
@@ -79,7 +80,7 @@ def resample(
     """Sample ``size`` rows of ``docs`` that resemble those whose ``quality`` in ``labels`` is 1.
 
     Half of the labelled documents, or as many fewer as give ``max_targets`` good ones, make the
-    target. By default the others estimate how many rows are good, and that many are sampled.
+    target. By default the size is the one that agrees best with the labels of the others.
     """
     judged = materialize(
         labels.groupBy("doc_id")
@@ -100,7 +101,7 @@ def resample(
         ).selectExpr("doc_id", "log_weight", "log_weight + noise AS sampling_key")
     )
     if size is None:
-        size = _expected_good(scores, judged.where(~teaches)) if good else math.inf
+        size = _best_size(scores, judged.where(~teaches)) if good else math.inf
     return Resampling(log_ratios, _cut_for_top(scores, size), seed, scores)
 
 
@@ -167,12 +168,19 @@ def _gumbel(seed: int) -> Column:
     return -F.log(-F.log(uniform(seed, "text", "doc_id")))
 
 
-def _expected_good(scores: DataFrame, held_back: DataFrame) -> int:
-    """Estimate the number of good rows, separately among those weighing more and less than 1."""
-    by_side = scores.select("doc_id", (F.col("log_weight") >= 0).alias("side"))
-    labelled = HotKeys.of(by_side, "doc_id").join(by_side, held_back, "left")
-    sides = labelled.groupBy("side").agg(F.count("*"), F.coalesce(F.avg("good"), F.lit(1.0)))
-    return round(sum(rows * good_share for _, rows, good_share in sides.collect()))
+def _best_size(scores: DataFrame, held_back: DataFrame) -> int:
+    """Find the size of sample that agrees with the most labels, to a fine band of the keys."""
+    band = F.floor(_BANDS_PER_E_FOLD * F.asinh("sampling_key"))
+    banded = scores.select("doc_id", band.alias("band"))
+    labelled = HotKeys.of(banded, "doc_id").join(banded, held_back, "left")
+    tallies = labelled.groupBy("band").agg(F.count("*"), F.zeroifnull(F.sum(2 * F.col("good") - 1)))
+    bands, rows, surplus = np.array(sorted(tallies.collect(), reverse=True)).T
+    agreement = np.cumsum(surplus)
+    best = np.flatnonzero(agreement == agreement.max())
+    if best[-1] == len(bands) - 1:
+        return int(rows.sum())
+    # Between the last good and the first bad example the labels are silent, so the cut is halfway.
+    return int(rows[2 * bands > bands[best[0]] + bands[best[-1] + 1]].sum())
 
 
 def _cut_for_top(scores: DataFrame, size: float) -> float:
