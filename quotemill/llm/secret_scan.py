@@ -29,7 +29,7 @@ MIN_PROBABILITY = 0.5
 CANDIDATE_SHAPES = (
     r"(?<=PRIVATE KEY-----\s{1,2})[A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=]",
     r"(?<=:)[^\s:/@]{4,}+(?=@[A-Za-z0-9])",
-    r"""(?<=[=:]\s{0,2}["']?)(?!//)[!#-&(-+\--:<-~]{8,}+""",
+    r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[!#-&(-+\--:<-~]{8,}+""",
     r"[A-Za-z0-9+/_-]{20,}+(?:\.[A-Za-z0-9+/_-]{10,}+){0,2}={0,2}",
 )
 # Words that announce a credential, and words that announce a harmless look-alike.
