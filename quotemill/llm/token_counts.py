@@ -8,6 +8,7 @@ A null text counts as empty, and bytes that are not UTF-8 as the replacement cha
 gets a count, whatever its id. An append that broke off, or ran twice, leaves a valid cache.
 """
 
+from collections.abc import Callable
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -74,9 +75,13 @@ class TokenCountCache:
 
 
 def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
-    """Count a whole text's tokens. Where words encode independently, a task encodes each once."""
-    count = _WordwiseCounter(tokenizer) if tokenizer.drops_white_space else _Counter(tokenizer)
-    return by_pieces(count, utf8(text), "long")
+    """Count a whole text's tokens, without any cache."""
+    return by_pieces(counter_for(tokenizer), utf8(text), "long")
+
+
+def counter_for(tokenizer: Tokenizer) -> Callable[[pa.Array], list[int]]:
+    """Give a task's counting function. Where words encode independently, it encodes each once."""
+    return _WordwiseCounter(tokenizer) if tokenizer.drops_white_space else _Counter(tokenizer)
 
 
 def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

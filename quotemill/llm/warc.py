@@ -125,7 +125,7 @@ def run_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in a new shared folder, and describe the records as they are read back."""
     path = scratch_folder(spark, "archive")
     write_archive(read_corpus(spark, data_dir, "pages"), path)
-    return read_archive(spark, path, payloads=False)
+    return read_archive(spark, path, payloads=False).drop("url", "record_id", "file")
 
 
 def _describe(pages: DataFrame) -> DataFrame:
