@@ -16,11 +16,12 @@ from collections.abc import Iterable, Mapping
 from fractions import Fraction
 from itertools import accumulate, cycle, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.llm.corpus import keyed_rows, one_per_key, or_empty, read_documents, row_key, uniform
 from quotemill.llm.flow import Source, cheapest_flow
+from quotemill.operators.skew import HotKeys
 from quotemill.runtime import materialize, small_frame
 
 MAX_EPOCHS = 3
@@ -114,10 +115,11 @@ class Mixer:
 
         These two replace any columns of the same names.
         """
-        picks = self.selection(targets).select("row_key", F.explode("picks").alias("pick"))
+        selected = self.selection(targets)
+        picks = materialize(selected.select("row_key", F.explode("picks").alias("pick")))
         row = F.col("row").withField("mix_source", F.col("pick.source"))
         row = row.withField("epoch", F.col("pick.epoch"))
-        taken = picks.join(one_per_key(self._rows), "row_key")
+        taken = HotKeys.of(picks, "row_key").join(picks, one_per_key(self._rows))
         return taken.select(row.alias("row")).select("row.*")
 
     def _arcs(self, targets: Mapping[Source, float]) -> DataFrame:
@@ -157,7 +159,7 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected.select("doc_id", "size", "source_size", "target", taken)
 
 
-def _words_before(window) -> Column:
+def _words_before(window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")
 
