@@ -16,6 +16,7 @@ import hashlib
 import math
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -197,16 +198,12 @@ class _ShardWriter:
             yield name, member
 
     def _write_file(self, name: str, members: Iterable[bytes]) -> dict[str, list]:
-        system, root = _open_folder(self.location)
-        system.create_dir(root)
-        draft = f"{root}/.{name}.{uuid.uuid4().hex}.open"
         checksum, written, size = hashlib.sha256(), 0, 0
-        with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+        with _committed_file(self.location, name) as stream:
             for member in members:
                 stream.write(member)
                 checksum.update(member)
                 written, size = written + 1, size + len(member)
-        system.move(draft, f"{root}/{name}")
         return {"records": [written - 1], "bytes": [size], "sha256": [checksum.hexdigest()]}
 
     def _info_record(self, name: str) -> bytes:
@@ -244,6 +241,22 @@ class _ShardWriter:
         return records.member(headers | reference, head)
 
 
+@contextmanager
+def _committed_file(location: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name of this attempt's own, and take the real name only on success."""
+    system, root = _open_folder(location)
+    system.create_dir(root)
+    draft = f"{root}/.{name}.{uuid.uuid4().hex}.open"
+    stream = system.open_output_stream(draft, compression=None, buffer_size=PIECE_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        system.delete_file(draft)
+        raise
+    system.move(draft, f"{root}/{name}")
+
+
 def _read_file(location: str, entry: dict) -> Iterator[dict]:
     system, root = _open_folder(location)
     found = 0

@@ -3,7 +3,7 @@
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -66,6 +66,6 @@ def parse(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield headers, block
 
 
-def _fields(lines) -> dict[str, str]:
+def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     parts = (line.decode().partition(":") for line in lines)
     return {name.lower(): value.strip() for name, _, value in parts}
