@@ -52,11 +52,14 @@ class TokenCountCache:
             self._normalised(or_empty("text")).alias("content"),
         ).withColumn("digest", F.unhex(F.sha2("content", 256)))
         rows = materialize(contents.drop("content"))
-        wanted = rows.select("digest").distinct()
-        missing = KeySet(wanted.join(self.entries(), "digest", "left_anti"), "digest")
+        wanted = KeySet(rows, "digest")
+        # A small batch is looked up where the cache lies, so the cache is not shuffled for it.
+        relevant = wanted.or_all().within
+        missing = KeySet(wanted.values.join(relevant(self.entries()), "digest", "anti"), "digest")
         if missing.size:
             self._append(contents.select("digest", "content"), missing)
-        counts = materialize(self.entries().join(wanted, "digest").dropDuplicates(["digest"]))
+        stored = relevant(self.entries()).join(wanted.values, "digest")
+        counts = materialize(stored.dropDuplicates(["digest"]))
         counted = HotKeys.of(rows, "digest").join(rows, counts)
         return counted.select("doc_id", "n_bytes", "n_tokens")
 
