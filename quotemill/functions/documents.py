@@ -1,15 +1,19 @@
 """Strict JSON parsing, and flattening to any depth, as expressions that stay in the JVM."""
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from quotemill.functions.folds import using
 
 PATH_SEPARATOR = "__"
 
+# No text can know this number, so none can close or reopen the envelope around it unnoticed.
+_SEAL = secrets.randbits(53)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,25 +25,32 @@ def parse_document(text: Column, schema: DataType) -> Column:
     """Parse ``text`` as exactly one JSON array or object, as ``schema`` demands, or give null.
 
     On its own ``from_json`` ignores trailing text and reads an object as an array of one. Parsing
-    the text inside an envelope exposes both in the same pass. A field of the wrong type becomes
-    null; only then is a second parse needed, to tell that case from broken syntax.
+    the text inside an envelope, where a sealed document must directly follow it, exposes both in
+    the same pass. A field of the wrong type becomes null; only then is a second parse needed, to
+    tell that case from broken syntax.
     """
-    envelope = (
-        StructType()
-        .add("documents", ArrayType(schema))
-        .add("closed", BooleanType())
-        .add("unreadable", StringType())
-    )
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
+    key, seal = str(_SEAL), json.dumps(_sealed(schema))
+    envelope = StructType().add(key, ArrayType(schema)).add("unreadable", StringType())
+    wrapped = F.concat(F.lit(f'{{"{key}":['), text, F.lit(f",{seal}]}}"))
+    unbroken = F.from_json(F.lit(seal), schema).cast("string")
 
     def content(parsed: Column) -> Column:
         well_formed = parsed.unreadable.isNull() | F.try_parse_json(parsed.unreadable).isNotNull()
-        alone = parsed.closed & (F.size(parsed.documents) == 1)
-        return F.when(alone & well_formed, parsed.documents[0])
+        alone = F.get(parsed[key], 1).cast("string") == unbroken
+        return F.when(alone & well_formed, parsed[key][0])
 
     return using(F.from_json(wrapped, envelope, _STRICT_JSON), content)
 
 
+def _sealed(schema: DataType) -> list | dict | int:
+    """Make a document that fits ``schema`` and has the seal as its first value."""
+    if isinstance(schema, ArrayType):
+        return [_sealed(schema.elementType)]
+    if isinstance(schema, StructType):
+        return {schema[0].name: _sealed(schema[0].dataType)}
+    return _SEAL
+
+
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys count in variants, as it does in ``from_json``.
 

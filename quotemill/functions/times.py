@@ -5,17 +5,22 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 in extended form: a date, optionally a time, optionally "Z" or an offset.
+# ISO-8601 in basic or extended form: a calendar, week or ordinal date, optionally a time down to
+# any unit, optionally "Z" or an offset.
 _ISO_TIME = (
-    r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
+    r"^\d{4}(-?)(\d\d\1\d\d|W\d\d\1[1-7]|\d{3})"
+    r"([T ]\d\d((:?)\d\d(\5\d\d([.,]\d+)?)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\z"
 )
 _COMPLETE_ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
-# Rewrites that spell out what a shortened time leaves to convention.
+# Rewrites that spell out what a shortened time of day leaves to convention.
 _COMPLETIONS = (
-    (r"^(.{10})$", "$1T00:00"),
-    (r"^(.{16})(?!:)", "$1:00"),
+    (r"^[^T ]+.?", ""),
+    (r"^$", "00"),
+    (r"^(\d\d)(?![:\d])", "$1:00"),
+    (r"^(\d\d:?\d\d)(?![:\d])", "$1:00"),
+    (r"^(\d\d):?(\d\d):?(\d\d)", "$1:$2:$3"),
     (r",", "."),
-    (r"^(.{19}[.\d]*)$", "$1Z"),
+    (r"^([:.\d]+)$", "$1Z"),
 )
 
 
@@ -23,15 +28,30 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _calendar_date(text: Column) -> Column:
+    """Read the date with which well-formed ISO-8601 text begins; null if there is no such day."""
+    digits = F.regexp_replace(text, r"-|[T ].*", "")
+    year, week, weekday = (digits.substr(*at).try_cast("int") for at in ((1, 4), (6, 2), (8, 1)))
+    first_monday = F.next_day(F.make_date(year - 1, F.lit(12), F.lit(28)), "Monday")
+    by_week = F.date_add(first_monday, 7 * (week - 1) + weekday - 1)
+    by_day = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), digits.substr(5, 3).try_cast("int") - 1)
+    return (
+        F.when(digits.contains("W"), F.when(F.weekofyear(by_week) == week, by_week))
+        .when(F.length(digits) == 7, F.when(F.year(by_day) == year, by_day))
+        .otherwise(F.regexp_replace(digits, r"(....)(..)(..)", "$1-$2-$3").try_cast("date"))
+    )
+
+
 def parse_iso_time(text: Column) -> Column:
     """Read ISO-8601 text as a UTC time; empty or malformed text gives null.
 
     Text without an offset is taken as UTC. The patterns guard Spark's cast, which would also
     accept words such as "now".
     """
-    completed = text
+    time_of_day = text
     for pattern, replacement in _COMPLETIONS:
-        completed = F.regexp_replace(completed, pattern, replacement)
+        time_of_day = F.regexp_replace(time_of_day, pattern, replacement)
+    completed = F.concat(_calendar_date(text).cast("string"), F.lit("T"), time_of_day)
     checked = F.when(text.rlike(_COMPLETE_ISO_TIME), text).when(text.rlike(_ISO_TIME), completed)
     microseconds = F.unix_micros(checked.try_cast("timestamp"))
     return _epoch() + F.lit(timedelta(microseconds=1)) * microseconds

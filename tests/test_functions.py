@@ -57,6 +57,16 @@ def test_iso_times_become_utc_and_anything_else_null(spark):
         "2024-03-10T02:30:00": skipped_by_summer_time,
         "2024-03-10T02:30:00.123456789Z": skipped_by_summer_time.replace(microsecond=123456),
         "2024-03-10": datetime(2024, 3, 10),
+        "20240310T023000Z": skipped_by_summer_time,
+        "20240310T0800+0530": skipped_by_summer_time,
+        "20240310T023000,25": skipped_by_summer_time.replace(microsecond=250000),
+        "2024-03-10T08+05:30": skipped_by_summer_time,
+        "2024-04-05T12Z": datetime(2024, 4, 5, 12),
+        "20240405T12": datetime(2024, 4, 5, 12),
+        "20240405": datetime(2024, 4, 5),
+        "2024-W10-7T02:30Z": skipped_by_summer_time,
+        "2020W535": datetime(2021, 1, 1),
+        "2024-070T02:30:00Z": skipped_by_summer_time,
     }
     malformed = [
         None,
@@ -65,6 +75,8 @@ def test_iso_times_become_utc_and_anything_else_null(spark):
         "2024",
         "2024-02-30T00:00:00Z",
         "2024-03-10T25:00:00Z",
+        *("20240230", "202403-10", "20240310T2", "20240310T25Z", "2024-03-10T02:3000"),
+        *("2024-W53-1", "2024-W00-1", "2023-366", "2024-000"),
         "2024-03-10T02:30:00Z\n",
     ]
     assert evaluate(spark, parse_iso_time, [*cases, *malformed]) == cases | dict.fromkeys(malformed)
@@ -101,6 +113,7 @@ def test_only_one_well_formed_document_of_the_right_kind_is_parsed(spark):
     neither = [
         *(None, "", "null", "3", '"{}"', "<html>", "[1]", "[[{}]]"),
         *('{"a": 1', '[{"a": 1}', "{} x", "{}{}", "{},{}", "[]]", "{}]}", "[{},]"),
+        *('[]],"closed":true} <html>', '{}],"seal":"x"} <html>', '[]],"more":[1'),
         *("{'a': 1}", '{"a": NaN}', '{"b": 01}', '{"b": "\t"}', '{"b": "\\q"}'),
     ]
     texts = [*objects, *arrays, *neither]
