@@ -12,20 +12,22 @@ import pytest
 
 from quotemill.runtime import small_frame
 from quotemill.schemas import ENDPOINTS
+from quotemill.sources import rest
 from quotemill.sources.replay import record_answers, replay_answers
-from quotemill.sources.rest import MarketService, fetch_answers, poll_once
+from quotemill.sources.rest import Answer, MarketService, Retries, fetch_answers, poll_once
 from quotemill.sources.tables import read_table
 from quotemill.streaming.refresh import start_polling
 from tests.compare import assert_same
 
 # The service and its answers are made up for the test.
-SERVICE = MarketService("http://service.invalid/v1/", listing_size=3)
+SERVICE = MarketService("http://service.invalid/v1/", listing_size=3, retries=Retries(first_pause=0))
 
 
-def opener_of(answers: dict[str, bytes | Exception], together: int = 1):
+def opener_of(answers: dict[str, bytes | Exception | list], together: int = 1):
     """Answer the given paths as told, and any other with the request and its timeout as JSON.
 
-    No request is answered before ``together`` of them are waiting.
+    A list holds the answers to successive tries. No request is answered before ``together`` of
+    them are waiting.
     """
 
     def make_opener():
@@ -37,6 +39,8 @@ def opener_of(answers: dict[str, bytes | Exception], together: int = 1):
                 self.answer = answers.get(
                     request.split()[1].decode(), b"HTTP/1.0 200 OK\r\n\r\n" + echo
                 )
+                if isinstance(self.answer, list):
+                    self.answer = self.answer.pop(0)
                 self.sock = self
                 waiting.wait()
                 if isinstance(self.answer, Exception):
@@ -94,7 +98,8 @@ def test_requests_run_side_by_side_and_failures_are_landed_too(spark):
     }
     rows = [(1, path, f"http://service.invalid{path}") for path in answers]
     requests = small_frame(spark, rows, "load_id bigint, endpoint string, url string").coalesce(1)
-    landed = fetch_answers(requests, make_opener=opener_of(answers, together=4)).collect()
+    opener = opener_of(answers, together=4)
+    landed = fetch_answers(requests, make_opener=opener, retries=Retries(count=0)).collect()
     assert {row.endpoint: (row.http_status, row.body) for row in landed} == {
         "/fine": (200, "é😀"),
         "/refused": (429, "slow down"),
@@ -103,6 +108,24 @@ def test_requests_run_side_by_side_and_failures_are_landed_too(spark):
     }
 
 
+def test_a_poll_outlasts_rate_limits_server_errors_and_timeouts_but_not_a_refusal(spark, tmp_path):
+    fine, *failures = (b"HTTP/1.0 %d Status\r\n\r\n" % status for status in (200, 429, 503, 404))
+    answers = {
+        "/v1/global": [failures[0], TimeoutError(), failures[1], fine],
+        "/v1/search/trending": [failures[2], fine],
+    }
+    assert poll_once(spark, SERVICE, str(tmp_path), opener_of(answers)) == ["search/trending"]
+    assert spark.read.parquet(str(tmp_path)).count() == len(ENDPOINTS)
+
+
+def test_pauses_double_and_follow_the_services_demand_up_to_a_limit(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(rest, "sleep", pauses.append)
+    answers = [Answer(), Answer(500), Answer(429, "", "7"), Answer(429, "", "999"), Answer(502)]
+    assert Retries(count=4).ask(iter(answers).__next__) == Answer(502)
+    assert pauses == [1, 2, 7, 60]
+
+
 def test_scheduled_polling_keeps_landing_whole_polls(spark, tmp_path):
     query = start_polling(spark, SERVICE, str(tmp_path), "1 second", opener_of({}))
     deadline = time.monotonic() + 60
