@@ -1,20 +1,26 @@
-"""Which items occur together in baskets, counted exactly even if one basket holds most items.
+"""Which items occur together in baskets, counted exactly even if several baskets hold most items.
 
 Pairing up the items of a basket costs the square of its size. So every item holds back its largest
-baskets and meets other items only through its remaining ones. The largest basket of all is held
-back by all its items and is never paired up; what two items share among their held-back baskets is
-added afterwards from two short arrays.
+baskets and meets other items only through its remaining ones. What two items share among their
+held-back baskets is added afterwards from two short arrays.
+
+Where the result is one row per item, all long baskets are held back. Items that hold back the same
+ones form a cohort, and cohorts are then compared in place of their members.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.keyed import top_per_key
 from quotemill.operators.skew import HotKeys
 from quotemill.runtime import materialize
 
-# A long basket that must be paired up is joined in blocks of about this many items.
+# A basket with more items is long. If it must be paired up, it is joined in blocks of this size.
 BLOCK_ITEMS = 256
+# An item in more long baskets than this meets other items through the smallest of them.
+MAX_HELD = 512
 
 
 class Baskets:
@@ -35,51 +41,110 @@ class Baskets:
         ``shared`` counts these baskets; ``baskets_a`` and ``baskets_b`` count all of each item's.
         Holding back one basket fewer than ``min_shared`` cannot hide such a pair.
         """
-        held_by_both = F.size(F.array_intersect("a.held", "b.held"))
-        counted = self._meetings(min_shared - 1, min_baskets=min_shared).groupBy(
-            F.col("a.item").alias("item_a"),
-            F.col("b.item").alias("item_b"),
-        )
-        return counted.agg(
-            (F.count("*") + F.max(held_by_both)).alias("shared"),
-            F.max("a.baskets").alias("baskets_a"),
-            F.max("b.baskets").alias("baskets_b"),
-        ).where(F.col("shared") >= min_shared)
+        candidates = self._profiles(min_shared - 1).where(F.col("baskets") >= min_shared)
+        return self._met_pairs(candidates).where(F.col("shared") >= min_shared).drop("held")
 
     def partner_counts(self) -> DataFrame:
-        """Count for every item the ``partners`` with which it shares any basket.
+        """Count for every item the ``partners`` with which it shares any basket."""
+        profiles = materialize(self._profiles(0, and_all_long=True))
+        counts = _ends(self._met_pairs(profiles).where("held = 0"))
+        if members := _cohorts(profiles.where(F.size("held") > 0), "held"):
+            reach = _of_leaders(members)._reach(_leaders(members).select("item", "weight"))
+            counts = counts.union(_to_members(members, reach).selectExpr("item", "amount - 1"))
+        return _totals(profiles, counts).toDF("item", "partners")
+
+    def links(
+        self, min_shared: int, is_close: Callable[[Column, Column], Column]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Link the items that share ``min_shared`` baskets and are close, without listing all links.
 
-        These are the other items of its largest basket, plus those met only outside that basket.
+        ``is_close`` judges the numbers of baskets that hold both and either, and must stay true if
+        more are shared. Gives some pairs that connect exactly the items that all links connect, and
+        each item's number of ``links``.
         """
-        same_largest = F.col("a.held") == F.col("b.held")
-        pairs = (
-            self._meetings(held_back=1)
-            .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-            .agg(*[F.every(F.col(f"{s}.open") & ~same_largest).alias(f"new_to_{s}") for s in "ab"])
-        )
-        gainers = F.array(*[F.when(F.col(f"new_to_{s}"), F.col(f"item_{s}")) for s in "ab"])
-        outside = pairs.select(F.explode(F.array_compact(gainers)).alias("item"))
-        outside = outside.withColumn("partners", F.lit(1))
-        inside = self.entries.groupBy("item").agg((F.max("size") - 1).alias("partners"))
-        return inside.unionByName(outside).groupBy("item").agg(F.sum("partners").alias("partners"))
 
-    def _meetings(self, held_back: int, min_baskets: int = 1) -> DataFrame:
-        """Give one row per pair ``a``, ``b`` and shared basket that is open for either of them."""
+        def linked(shared: Column, baskets: Column = F.expr("baskets_a + baskets_b")) -> Column:
+            return (shared >= min_shared) & is_close(shared, baskets - shared)
+
+        profiles = materialize(self._profiles(min_shared - 1, and_all_long=True))
+        candidates = profiles.where(F.col("baskets") >= min_shared)
+        met = self._met_pairs(candidates).where(linked(F.col("shared")) & ~linked(F.col("held")))
+        pairs = materialize(met.select("item_a", "item_b"))
+        counts = _ends(pairs)
+        if members := _cohorts(profiles.where(F.size("held") >= min_shared), "held", "baskets"):
+            leaders, cohorts = _leaders(members), _of_leaders(members)
+            described = cohorts._profiles(min_shared - 1).select("item", "held")
+            described = described.join(leaders.select("item", "baskets", "weight"), "item")
+            between = materialize(cohorts._met_pairs(described).where(linked(F.col("shared"))))
+            within = leaders.where(linked(F.size("held"), 2 * F.col("baskets")))
+            gains = between.selectExpr("stack(2, item_a, weight_b, item_b, weight_a)")
+            gains = gains.union(within.selectExpr("item", "weight - 1")).toDF("item", "amount")
+            joined = _to_members(members, gains.groupBy("item").agg(F.sum("amount").alias("amount")))
+            # A linked cohort is connected within too, if only through the cohort it is linked to.
+            spokes = joined.where("item != leader").select("item", "leader")
+            pairs = pairs.union(between.select(pairs.columns)).union(spokes)
+            counts = counts.union(joined.select("item", "amount"))
+        return pairs, _totals(profiles, counts).toDF("item", "links")
+
+    def _profiles(self, held_back: int, and_all_long: bool = False) -> DataFrame:
+        """Give each item its number of ``baskets`` and, sorted, the ones ``held`` back."""
         order = [F.desc("size"), F.desc("basket")]
-        largest = top_per_key(self.entries, ["item"], order, held_back, "place")
-        held = largest.groupBy("item").agg(F.collect_list("basket").alias("held"))
-        profiles = (
+        most = max(held_back, MAX_HELD) if and_all_long else held_back
+        is_long = F.col("size") > BLOCK_ITEMS
+        eligible = self.entries if held_back else self.entries.where(is_long)
+        largest = top_per_key(eligible, ["item"], order, most, "place")
+        held = largest.where(is_long | (F.col("place") <= held_back)).groupBy("item")
+        return (
             self.entries.groupBy("item")
             .agg(F.count("*").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-            .join(held, "item", "left")
+            .join(held.agg(F.sort_array(F.collect_list("basket")).alias("held")), "item", "left")
             .withColumn("held", F.coalesce("held", F.array()))
         )
+
+    def _met_pairs(self, profiles: DataFrame) -> DataFrame:
+        """Give the pairs that meet, with the baskets ``shared`` in all and those ``held`` by both."""
+        held = F.max(F.size(F.array_intersect("a.held", "b.held")))
+        figures = [
+            F.max(f"{side}.{name}").alias(f"{name}_{side}")
+            for name in profiles.drop("item", "held").columns
+            for side in "ab"
+        ]
+        return (
+            self._meetings(profiles)
+            .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+            .agg((F.count("*") + held).alias("shared"), *figures, held.alias("held"))
+        )
+
+    def _reach(self, weights: DataFrame) -> DataFrame:
+        """Add up for every item the ``weight`` of all items in its baskets, itself included.
+
+        These are the items of its largest basket, plus those met only outside that basket.
+        """
+        profiles = self._profiles(1).join(weights, "item")
+        elsewhere = F.col("a.held") != F.col("b.held")
+        gains = [
+            F.when(F.every(F.col(f"{side}.open") & elsewhere), F.max(f"{other}.weight")).alias(side)
+            for side, other in ("ab", "ba")
+        ]
+        outside = (
+            self._meetings(profiles)
+            .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
+            .agg(*gains)
+            .selectExpr("stack(2, item_a, a, item_b, b)")
+        )
+        loads = self.entries.join(weights, "item").groupBy("basket").sum("weight")
+        largest = profiles.select("item", F.col("held")[0].alias("basket"))
+        inside = self.hot_baskets.join(largest, loads.toDF("basket", "amount"))
+        both = inside.select("item", "amount").union(outside)
+        return both.groupBy("item").agg(F.sum("amount").alias("amount"))
+
+    def _meetings(self, profiles: DataFrame) -> DataFrame:
+        """Give one row per pair ``a``, ``b`` and shared basket that is open for either of them."""
         is_open = ~F.array_contains("held", F.col("basket"))
         members = self.hot_items.join(self.entries, profiles).select(
             "basket",
             F.ceil(F.col("size") / BLOCK_ITEMS).alias("blocks"),
-            F.struct("item", "baskets", "held", is_open.alias("open")).alias("member"),
+            F.struct(*profiles.columns, is_open.alias("open")).alias("member"),
         )
         visitors = members.where("member.open").select(
             "basket",
@@ -95,3 +160,35 @@ class Baskets:
         once = ~host.open | (visitor.item < host.item)
         met = visitors.join(hosts, ["basket", "block"]).where(once)
         return met.select(F.least(visitor, host).alias("a"), F.greatest(visitor, host).alias("b"))
+
+
+def _cohorts(profiles: DataFrame, *alike: str) -> DataFrame | None:
+    """Give the items, if there are any, the ``leader`` and ``weight`` of those that are ``alike``."""
+    if profiles.isEmpty():
+        return None
+    cohorts = profiles.groupBy(*alike).agg(
+        F.min("item").alias("leader"), F.count("*").alias("weight")
+    )
+    return materialize(HotKeys.of(profiles, *alike).join(profiles, cohorts))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.where("item = leader")
+
+
+def _of_leaders(members: DataFrame) -> Baskets:
+    held = _leaders(members).select("item", F.explode("held").alias("basket"))
+    return Baskets(held, "basket", "item")
+
+
+def _to_members(members: DataFrame, of_leaders: DataFrame) -> DataFrame:
+    amounts = of_leaders.withColumnRenamed("item", "leader")
+    return HotKeys.of(members, "leader").join(members.select("item", "leader"), amounts)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(item_a, item_b)) AS item", "1L AS amount")
+
+
+def _totals(profiles: DataFrame, counts: DataFrame) -> DataFrame:
+    return counts.union(profiles.selectExpr("item", "0L")).groupBy("item").sum("amount")

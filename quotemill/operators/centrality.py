@@ -38,13 +38,14 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
         return items.select("item", F.lit(0.0).alias("score"))
 
     def placed(hot: HotKeys) -> DataFrame:
-        return hot.scatter(entries.drop("size")).repartition(partitions, *hot.join_columns)
+        dealt = hot.scatter(entries.drop("size")).repartition(partitions, *hot.join_columns)
+        return dealt.sortWithinPartitions(*hot.join_columns)
 
     def gather(amounts: DataFrame, along: DataFrame, hot: HotKeys, into: str) -> DataFrame:
-        delivered = along.join(hot.replicate(amounts).hint("shuffle_hash"), hot.join_columns)
+        delivered = along.join(hot.replicate(amounts), hot.join_columns)
         return delivered.groupBy(into).agg(F.sum("amount").alias("amount"))
 
-    # The entries are partitioned for both joins once, so that only the vectors move in each step.
+    # The entries are partitioned and sorted for both joins once, so only the vectors move in a step.
     with (
         cached(placed(baskets.hot_items)) as by_item,
         cached(placed(baskets.hot_baskets)) as by_basket,
@@ -55,8 +56,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
             pooled = gather(amounts, by_item, baskets.hot_items, into="basket")
             received = gather(pooled, by_basket, baskets.hot_baskets, into="item")
             image = f"residual - {damping}D * (amount - baskets * {_SCALED_RESIDUAL}) AS image"
-            joined = state.join(received.hint("shuffle_hash"), "item")
-            return joined.selectExpr(*state.columns, image)
+            return state.join(received, "item").selectExpr(*state.columns, image)
 
         # Start from scores in proportion to the weights, which would be right without damping.
         base = (1 - damping) / size

@@ -67,16 +67,10 @@ def co_trending_groups(lists: DataFrame, min_lists: int = 3, one_in: int = 3) ->
     ``one_in`` of the lists that hold either.
     """
     baskets = Baskets(lists, "load_id", "id")
-    either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
-    close = baskets.frequent_pairs(min_lists).where(one_in * F.col("shared") >= either)
-    links = materialize(close.select("item_a", "item_b"))
-    ends = links.select(F.explode(F.array("item_a", "item_b")).alias("id"), F.lit(1).alias("links"))
-    coins = baskets.entries.select(F.col("item").alias("id"), F.lit(0).alias("links"))
+    pairs, coins = baskets.links(min_lists, lambda both, either: one_in * both >= either)
     members = materialize(
-        coins.unionByName(ends)
-        .groupBy("id")
-        .agg(F.sum("links").alias("links"))
-        .join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+        coins.withColumnRenamed("item", "id")
+        .join(connected_components(pairs).withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     groups = members.groupBy("component").agg(

@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.operators import baskets as baskets_module
 from quotemill.operators.baskets import Baskets
 from quotemill.operators.components import connected_components
 from quotemill.plans import trending, trending_sql
@@ -59,6 +61,45 @@ def test_a_basket_too_long_to_pair_up_is_still_counted(spark):
     assert tally == {2: 1, items: 2, items - 1: items - 2}
 
 
+@pytest.mark.parametrize("max_held", [3, 512])
+def test_cohorts_of_long_baskets_give_what_counting_all_pairs_gives(spark, monkeypatch, max_held):
+    monkeypatch.setattr(baskets_module, "BLOCK_ITEMS", 8)
+    monkeypatch.setattr(baskets_module, "MAX_HELD", max_held)
+    draw = random.Random(1)
+    contents = [set(draw.sample(range(60), 35)) for _ in range(5)] + [set(range(60, 72))] * 3
+    contents += [set(draw.sample(range(50, 80), 3)) for _ in range(25)] * 2
+    held, shared = Counter(i for items in contents for i in items), shared_counts(contents)
+    links = [(a, b) for (a, b), n in shared.items() if n >= 3 and 4 * n >= held[a] + held[b]]
+
+    def groups(pairs):
+        names = {item: item for item in held}
+        for a, b in pairs:
+            low, high = sorted([names[a], names[b]])
+            names = {item: low if name == high else name for item, name in names.items()}
+        return names
+
+    def ends(pairs):
+        return dict.fromkeys(held, 0) | Counter(item for pair in pairs for item in pair)
+
+    baskets = baskets_of(spark, contents)
+    assert dict(baskets.partner_counts().collect()) == ends(shared)
+    pairs, counts = baskets.links(3, lambda both, either: 3 * both >= either)
+    assert dict(counts.collect()) == ends(links)
+    assert groups(pairs.collect()) == groups(links)
+
+
+def test_three_overlapping_lists_too_long_to_pair_up_give_exact_results(spark):
+    # 30,000 coins are in all three and 20,000 in two. Every two coins share a short list as well.
+    long = spark.range(150_000).selectExpr("id div 3 + id % 3 * 10000", "-1 - id % 3")
+    lists = spark.range(70_000).withColumn("load_id", F.expr("id div 2")).union(long)
+    groups = trending.co_trending_groups(lists).groupBy("group_size", "links").count()
+    assert sorted(groups.collect()) == [(1, 0, 20_000), (2, 1, 20_000), (30_000, 29_999, 30_000)]
+    scores = trending.trending_influence(lists).groupBy("partners")
+    partners, coins, shares = zip(*sorted(scores.agg(F.count("*"), F.sum("influence")).collect()))
+    assert (partners, coins) == ((49_999, 59_999, 69_999), (20_000, 20_000, 30_000))
+    assert sum(shares) == pytest.approx(1)
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, tiny_tasks):
     chain, star, ring = range(300), range(1000, 1200), range(2000, 2005)
     links = [
