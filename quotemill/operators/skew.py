@@ -82,42 +82,49 @@ class HotKeys:
 
 
 class AllKeys:
-    """Stands in for a `KeySet` that holds every key."""
+    """Stands in for a `KeySet` that holds every key, or every key within some ``bounds``."""
+
+    def __init__(self, bounds: str = "true"):
+        self._bounds = bounds
 
     def within(self, rows: DataFrame) -> DataFrame:
-        """Keep all rows."""
-        return rows
+        """Keep all rows within the bounds."""
+        return rows.where(self._bounds)
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        """Keep no rows."""
-        return rows.where(F.lit(False))
+        """Keep the other rows."""
+        return rows.where(f"({self._bounds}) IS NOT TRUE")
 
 
 class KeySet:
     """The distinct values of some non-null columns, for picking rows out of large tables.
 
     A set that is counted and found small is broadcast, so the tables are filtered where
-    they lie. A larger one is joined with salt.
+    they lie. A larger one is joined with salt. Either way the range of a ``bigint`` column reaches
+    the scan, so that Parquet can skip the files outside it.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
         self.values = materialize(rows.select(*keys).distinct())
         limit = rows.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(DEFAULT_BROADCAST_KEYS))
-        self.size = self.values.count()
+        numbers = [name for name, kind in self.values.dtypes if kind == "bigint"]
+        ranges = [f"'{name} BETWEEN ' || min({name}) || ' AND ' || max({name})" for name in numbers]
+        self.size, *bounds = self.values.selectExpr("count(*)", *ranges).first()
+        self._range = AllKeys(" AND ".join(["true", *filter(None, bounds)]))
         self.is_small = self.size <= int(limit)
 
     def within(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is in the set."""
-        return self._filter(rows, "left_semi")
+        return self._filter(self._range.within(rows), "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is not in the set."""
         return self._filter(rows, "left_anti")
 
     def or_all(self) -> "KeySet | AllKeys":
-        """Widen a large set to all keys: rebuilding them all costs less than joining it twice."""
-        return self if self.is_small else AllKeys()
+        """Widen a large set to its whole range: rebuilding that costs less than joining it twice."""
+        return self if self.is_small else self._range
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         if not self.size:
