@@ -58,10 +58,11 @@ class AttentionModel:
         self._vector_rows = len(frequent) + self._classes
         self._vector_rows[frequent] = np.arange(len(frequent))
         width, classes = shape.width, len(class_mass)
-        square = (width, width)
-        self._layout = [(len(frequent) + classes, width), square, square, (classes, width), (classes, 1)]
+        vectors, square = (len(frequent) + classes, width), (width, width)
+        self._layout = [vectors, square, square, (classes, width), (classes, 1)]
         self._edges = bounds_of([rows * columns for rows, columns in self._layout])
-        self.weights = np.random.default_rng(seed).normal(0, 0.1, self._edges[-1]).astype(np.float32)
+        noise = np.random.default_rng(seed).normal(0, 0.1, self._edges[-1])
+        self.weights = noise.astype(np.float32)
         self.weights[-classes:] = np.log(class_mass / class_mass.sum())
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:

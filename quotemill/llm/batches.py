@@ -31,7 +31,7 @@ def pieces(values: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]
 
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Give where each of some runs starts when they are laid end to end, and where the last ends."""
+    """Lay runs of these lengths end to end, and give where each starts and where the last ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
@@ -41,7 +41,7 @@ def by_pieces(
     returns: str,
     max_bytes: int = PIECE_BYTES,
 ) -> Column:
-    """Apply ``compute`` to `pieces` of a binary column without nulls; it gives a result per value."""
+    """Apply ``compute``, which gives a result per value, to `pieces` of non-null binary values."""
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -77,7 +77,7 @@ def sum_over_tasks(
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Lower-case A-Z and split at ASCII white space.
 
-    Gives the distinct words and, for each word in order, its place among them and its text's number.
+    Gives the distinct words and, for each word in turn, its place in them and its text's number.
     """
     as_strings = pc.cast(texts, options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
     lists = pc.ascii_split_whitespace(pc.ascii_lower(as_strings))

@@ -20,8 +20,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``documents``, dealing a single small file out so that every core gets a share."""
     docs = read_corpus(spark, data_dir, "documents")
-    files = docs.inputFiles()
-    if len(files) == 1 and Folder(spark, table_path(data_dir, "documents")).size() < _ROW_GROUP_BYTES:
+    place = Folder(spark, table_path(data_dir, "documents"))
+    if len(docs.inputFiles()) == 1 and place.size() < _ROW_GROUP_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism)
     return docs
 

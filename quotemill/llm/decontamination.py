@@ -34,7 +34,7 @@ _PATTERN_OVERHEAD_BYTES = 48
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Give each distinct ``window`` of the items, between spaces, with the ``items`` that have it."""
+    """Give each distinct ``window``, between spaces, with the ``items`` that have it."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
@@ -86,8 +86,8 @@ def drop_contaminated(
 
 def run_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document comes from the benchmark, and from which items."""
-    found = contamination(read_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-    return found.select(
+    docs, benchmark = read_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

@@ -24,7 +24,7 @@ def without_white_space(text: Column | str) -> Column:
 
 
 def exact_duplicates(docs: DataFrame, index: HashIndex | None = None) -> DataFrame:
-    """Give every row the ``keep_id``, ``group_size`` and ``text_sha256`` of its group, and ``kept``.
+    """Give every row its group's ``keep_id``, ``group_size`` and ``text_sha256``, and ``kept``.
 
     Pass a lasting ``index`` to deduplicate a corpus that arrives in batches: a row kept by an
     earlier batch then stays, and ``group_size`` counts all batches so far. Without one, an index

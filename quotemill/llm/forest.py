@@ -2,7 +2,7 @@
 
 All trees grow together, a level at a time: one aggregation gives the label histograms of every open
 node, from which the splits are chosen. Their size is set by the forest's shape and the features'
-ranges, not by the number of examples. The grown forest is an array constant that an expression walks.
+ranges, not by the number of examples. The forest is an array constant that an expression walks.
 """
 
 import math
@@ -53,9 +53,8 @@ class Forest:
         roots = F.sequence(F.lit(0), F.lit(self.trees - 1))
 
         def votes(values: Column) -> Column:
-            return F.aggregate(
-                roots, F.lit(0.0), lambda total, root: total + F.get(shares, self.leaf(values, root))
-            )
+            each = F.transform(roots, lambda root: F.get(shares, self.leaf(values, root)))
+            return F.aggregate(each, F.lit(0.0), lambda total, share: total + share)
 
         return using(features, votes) / self.trees
 

@@ -122,7 +122,9 @@ class HashIndex:
         """Split until every bucket's distinct contents fit, and give the bytes bound for each."""
         size = F.col("size").cast("long") + _ENTRY_OVERHEAD_BYTES
         buckets_needed = (sizes.agg(F.sum(size)).first()[0] or 0) // self._bucket_bytes
-        depth = min(max(directory.depth, buckets_needed.bit_length()) + 2, self._key_bits, MAX_DEPTH)
+        # Keys are hashes, so two bits more than the average bucket needs will do for every bucket.
+        ample = max(directory.depth, buckets_needed.bit_length()) + 2
+        depth = min(ample, self._key_bits, MAX_DEPTH)
         # No split can make room for one huge content, so it must not force any.
         room = F.least(F.max(size), F.lit(self._bucket_bytes // 2))
         contents = sizes.groupBy("key", "digest").agg(room.alias("room"), F.sum(size).alias("all"))

@@ -38,7 +38,9 @@ RIDGE = 0.01
 
 _BATCH_TEXTS = 32
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
+_LETTERS_ONLY = bytes(
+    code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """Give a text's ``lang_pred``, and the regression's estimate for it as a ``score`` of 0 to 1."""
+        """Give a text's ``lang_pred``, with the regression's estimate as a ``score`` of 0 to 1."""
 
         def classify(texts: pa.Array) -> list[tuple[str, float]]:
             results = []

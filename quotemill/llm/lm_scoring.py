@@ -83,7 +83,7 @@ def train_model(
     shape: Shape = Shape(),
     shard_tokens: int = SHARD_TOKENS,
 ) -> AttentionModel:
-    """Train on all ``ids``, each in its ``round`` from 1 to `ROUNDS` and in the order of ``draw``."""
+    """Train on all ``ids``, each in its ``round`` from 1 to `ROUNDS`, ordered by ``draw``."""
     spellings = subwords.tokenizer.spellings()
     counts = _count_subwords(encoded, subwords, len(spellings))
     model = AttentionModel(counts, spellings, shape)

@@ -52,7 +52,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class Resampling:
-    """The outcome of resampling a corpus. Its rule is an expression, so applying it needs no join."""
+    """The outcome of resampling. Its rule is an expression, so applying it needs no join."""
 
     log_ratios: np.ndarray
     threshold: float

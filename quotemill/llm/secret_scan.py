@@ -174,12 +174,14 @@ def _covered_characters(dictionary: Sequence[str]) -> Column:
         return F.lit(0)
     shortest, longest = _WORD_LETTERS
     is_word = f"string(substring(_letters, skip + 1, size)) IN ({', '.join(words)})"
-    sizes = f"filter(sequence({shortest}, {longest}), size -> skip + size <= length(_letters) AND {is_word})"
+    longest_word = f"""coalesce(array_max(filter(
+        sequence({shortest}, {longest}), size -> skip + size <= length(_letters) AND {is_word}
+    )), 0)"""
     return F.expr(f"""
         aggregate(
             transform(
                 sequence(0, length(_letters) - 1),
-                skip -> named_struct('start', skip, 'stop', skip + coalesce(array_max({sizes}), 0))),
+                skip -> named_struct('start', skip, 'stop', skip + {longest_word})),
             named_struct('covered', 0, 'reach', 0),
             (seen, word) -> named_struct(
                 'covered', seen.covered + greatest(word.stop - greatest(word.start, seen.reach), 0),

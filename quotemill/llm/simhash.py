@@ -82,7 +82,8 @@ def near_duplicates(
             fingerprint("text", shingle_words).alias("fingerprint"),
         )
     )
-    seniority = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key.content", "row_no")
+    nameless = F.isnull("doc_id").alias("nameless")
+    seniority = F.struct(nameless, "doc_id", "row_key.content", "row_no")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("head")))
     components = connected_components(close_links(distinct, max_distance))
     members = materialize(

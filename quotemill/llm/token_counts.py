@@ -64,7 +64,7 @@ class TokenCountCache:
         return counted.select("doc_id", "n_bytes", "n_tokens")
 
     def _append(self, contents: DataFrame, missing: KeySet) -> None:
-        # A few misses are picked out where they lie. Otherwise the distinct texts are shuffled once.
+        # A few misses are picked out where they lie. Otherwise distinct texts are shuffled once.
         distinct = missing.or_all().within(contents).dropDuplicates(["digest"])
         misses = distinct.join(missing.values, "digest", "left_semi")
         counts = misses.select("digest", token_count("content", self._tokenizer).alias("n_tokens"))

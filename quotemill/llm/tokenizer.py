@@ -15,7 +15,7 @@ import tokenizers
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
-# How byte-level vocabularies in the style of GPT-2 split a text. Rank files do not say so themselves.
+# How byte-level vocabularies in the style of GPT-2 split a text, which rank files do not say.
 RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # How vocabularies with word ends in the style of CLIP split a text. No match holds white space.
 WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -28,12 +28,17 @@ _WORDWISE_NORMALIZERS = [
 _WORDWISE_SPLITTERS = [
     {"type": "Whitespace"},
     {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
+    {
+        "type": "Split",
+        "pattern": {"Regex": WORD_END_PATTERN},
+        "behavior": "Removed",
+        "invert": True,
+    },
 ]
 
 
 class Tokenizer:
-    """A vocabulary file, encoding as its library does without special tokens, truncation or padding.
+    """A vocabulary file that encodes as its library does, but adds no token and cuts no text.
 
     ``name`` is a path on the submitting machine, relative to ``folder`` or else to the environment
     variable ``TOKENIZER_DIR``. Executors need no copy of the file.

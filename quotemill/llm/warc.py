@@ -36,7 +36,7 @@ from quotemill.operators.skew import HotKeys
 from quotemill.runtime import as_struct, materialize, scratch_folder
 
 MANIFEST = "manifest"
-MANIFEST_SCHEMA = "file string, shard int, records long, bytes long, sha256 string"
+MANIFEST_SCHEMA = "file string, shard long, records long, bytes long, sha256 string"
 RECORD_SCHEMA = (
     "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
     "url string, record_id string, file string"
@@ -182,7 +182,7 @@ class _ShardWriter:
             )
             for name, content in groupby(self._rolled(shard, members), itemgetter(0)):
                 entry = self._write_file(name, map(itemgetter(1), content))
-                yield pa.record_batch({"file": [name], "shard": pa.array([shard], "int32"), **entry})
+                yield pa.record_batch({"file": [name], "shard": [shard], **entry})
 
     def _rolled(self, shard: int, members: Iterable[bytes]) -> Iterator[tuple[str, bytes]]:
         """Assign the records to files, each of which opens with a record about itself."""

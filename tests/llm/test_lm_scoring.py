@@ -38,7 +38,7 @@ def test_windows_overlap_and_score_every_id_and_the_end_once(model):
     texts = [[], [0, 1, 2], [2, 1, 0, 0, 1, 2, 1], [1, 1]]
     windows, real, owners = model.windows(*packed(*texts))
     for number, text in enumerate(texts):
-        own = [window[3:][:n] for window, n in zip(windows[owners == number], real[owners == number])]
+        own = [windows[at, 3 : 3 + real[at]] for at in np.flatnonzero(owners == number)]
         assert list(np.concatenate(own)) == [*text, model.end]
     assert list(windows[owners == 2][1]) == [2, 1, 0, 0, 1, 2]
 
@@ -84,7 +84,8 @@ def test_the_baseline_is_the_same_however_few_words_travel(spark, frequent_bytes
     training = frame(spark, "documents", [t for t in texts if not brute_force.in_fold(t[0], 5, 1)])
     baseline = UnigramModel(materialize(word_counts(training)), frequent_bytes)
     tallied = docs.select(F.col("doc_id").alias("row_no"), baseline.tally("text").alias("tally"))
-    rows = [(n, brute_force.in_fold(n, 5, 1), *rest) for n, *rest in baseline.scores(tallied).collect()]
+    scores = baseline.scores(tallied).collect()
+    rows = [(n, brute_force.in_fold(n, 5, 1), *rest) for n, *rest in scores]
     assert rounded(rows) == rounded(brute_force.unigram_scores(texts))
 
 

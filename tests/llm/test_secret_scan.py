@@ -58,7 +58,8 @@ def test_each_shape_is_found_at_its_place(spark):
 
 def test_features_are_worked_out_by_hand(spark):
     row = ("UserAccount99-zzzzz7", "deploy/x", "the commit api key = ", None)
-    candidate = spark.createDataFrame([row], "candidate string, path string, before string, after string")
+    columns = "candidate string, path string, before string, after string"
+    candidate = spark.createDataFrame([row], columns)
     features = secret_scan.with_features(candidate, DICTIONARY).first().features.asDict()
     assert {name: value for name, value in features.items() if value} == {
         "length": 17,
