@@ -31,10 +31,11 @@ def _epoch() -> Column:
 def _calendar_date(text: Column) -> Column:
     """Read the date with which well-formed ISO-8601 text begins; null if there is no such day."""
     digits = F.regexp_replace(text, r"-|[T ].*", "")
-    year, week, weekday = (digits.substr(*at).try_cast("int") for at in ((1, 4), (6, 2), (8, 1)))
+    places = ((1, 4), (6, 2), (8, 1), (5, 3))
+    year, week, weekday, day = (digits.substr(*place).try_cast("int") for place in places)
     first_monday = F.next_day(F.make_date(year - 1, F.lit(12), F.lit(28)), "Monday")
     by_week = F.date_add(first_monday, 7 * (week - 1) + weekday - 1)
-    by_day = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), digits.substr(5, 3).try_cast("int") - 1)
+    by_day = F.date_add(F.make_date(year, F.lit(1), F.lit(1)), day - 1)
     return (
         F.when(digits.contains("W"), F.when(F.weekofyear(by_week) == week, by_week))
         .when(F.length(digits) == 7, F.when(F.year(by_day) == year, by_day))

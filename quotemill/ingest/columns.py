@@ -5,21 +5,15 @@ The functions here work on rows with a column ``cells``: an array of the leaves
 """
 
 import zlib
-from collections.abc import Collection
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.functions.documents import allow_repeated_keys, json_leaves
-from quotemill.functions.folds import using
+from quotemill.functions.folds import constant_array, using
 from quotemill.operators.keyed import quoted
 
-# Objects keyed by data, such as by address, would otherwise add columns without end. Tables keep
-# each row's JSON text as well, so fields beyond this many can still be read from there.
-MAX_DISCOVERED_COLUMNS = 1000
-
-_CHECKSUMMED = "%s_%08x"
-
 
 def as_cell(leaf: Column) -> Column:
     """Reduce a leaf to what its column needs."""
@@ -35,22 +29,22 @@ def with_leaves(rows: DataFrame, json_column: str) -> DataFrame:
     return walked.withColumn("cells", F.transform(outside_lists, as_cell))
 
 
-def field_catalog(rows: DataFrame) -> DataFrame:
+def field_catalog(rows: DataFrame, *per: str) -> DataFrame:
     """Describe each field that holds a value: its type, its first and last load, and its use.
 
     All numbers are doubles, so a fraction after whole numbers fits the same column. A field with
-    values of several kinds is a string.
+    values of several kinds is a string. Each value of the ``per`` columns has its own fields.
     """
     # Most records share their layout, so layouts are counted before they are taken apart.
     layout = [F.col("cells.column_name").alias("names"), F.col("cells.kind").alias("kinds")]
-    layouts = rows.groupBy(*layout).agg(
+    layouts = rows.groupBy(*per, *layout).agg(
         F.min("load_id").alias("first"), F.max("load_id").alias("last"), F.count("*").alias("n")
     )
     fields = layouts.select("*", F.posexplode("names").alias("index", "column_name"))
     kind = F.col("kinds")[F.col("index")]
     # Different paths can join to one name; such a record still counts once.
     first_of_name = F.array_position("names", F.col("column_name")) == F.col("index") + 1
-    return fields.groupBy("column_name").agg(
+    return fields.groupBy(*per, "column_name").agg(
         F.when(F.min(kind) == F.max(kind), F.min(kind)).otherwise("string").alias("column_type"),
         F.min("first").alias("first_load_id"),
         F.max("last").alias("last_load_id"),
@@ -58,53 +52,78 @@ def field_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
-def _column_for(field: str, declared: Collection[str], discovered: Collection[str]) -> str:
-    """Name a field's column. Spark ignores case, so a clashing name gets a checksum appended."""
-    if field in discovered:
-        return field
-    taken = {name.lower() for name in (*declared, *discovered)}
-    if field and field.lower() not in taken:
-        return field
-    return _CHECKSUMMED % (field, zlib.crc32(field.encode()))
+def field_types(catalog: Iterable[Row]) -> dict[str, str]:
+    """Give the type of each field of a collected `field_catalog`, the commonest field first."""
+    ranked = sorted(catalog, key=lambda field: (-field.filled_records, field.column_name))
+    return {field.column_name: field.column_type for field in ranked}
 
 
-def _candidates(catalog: DataFrame, columns: list[str]) -> list[Row]:
-    """List the fields that already have one of ``columns``, then the commonest of the others."""
-    field = F.col("column_name")
-    checksummed = F.format_string(_CHECKSUMMED, field, F.crc32(field))
-    placed = field.isin(columns) | checksummed.isin(columns)
-    ranked = catalog.orderBy(placed.desc(), F.desc("filled_records"), field)
-    return ranked.take(MAX_DISCOVERED_COLUMNS)
+def widen(
+    rows: DataFrame, fields: Mapping[str, str], stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Replace ``cells`` by one column for each of the typed ``fields`` or of the ``stored`` table.
 
+    Returns the widened rows, and the stored rows with any column turned into a string that now
+    holds values of several kinds.
+    """
+    declared = [name for name in rows.columns if name != "cells"]
+    before = {name: kind for name, kind in stored.dtypes if name not in declared}
+    columns = _column_names(fields, declared, before)
+    values = {name: F.lit(None).cast(kind) for name, kind in before.items()}
+    places = {field: place for place, field in enumerate(sorted(fields))}
+    retyped = {}
+    for field, kind in fields.items():
+        name, cell = columns[field], F.col("cells")[places[field]]
+        if before.get(name, kind) != kind:
+            kind, old = "string", F.col(quoted(name))
+            retyped[name] = _spelled(old) if before[name] == "double" else old.cast(kind)
+        values[name] = _text_of(cell) if kind == "string" else cell.text.cast(kind)
+    aligned = rows.withColumn("cells", _aligned(list(places)))
+    widened = aligned.select(*declared, *(value.alias(name) for name, value in values.items()))
+    return widened, stored.withColumns(retyped)
+
+
+def _column_names(
+    fields: Iterable[str], declared: Iterable[str], discovered: Mapping[str, str]
+) -> dict[str, str]:
+    """Name each field's column. Spark ignores case, so a clashing name gets a checksum appended."""
+    taken = {name.lower() for name in ("", *declared, *discovered)}
+    names = {}
+    for field in fields:
+        is_free = field in discovered or field.lower() not in taken
+        names[field] = field if is_free else f"{field}_{zlib.crc32(field.encode()):08x}"
+        taken.add(names[field].lower())
+    return names
+
+
+def _aligned(fields: list[str]) -> Column:
+    """Give a row's first cell for each of the sorted ``fields``, or null where it has none.
+
+    The fields and the cells' names are sorted together, which puts each field just before its cell.
+    That costs no search per column, however wide the table is.
+    """
+    wanted = constant_array(({"name": f} for f in fields), "struct<name string, place int>")
+    present = F.transform(
+        "cells", lambda cell, place: F.struct(cell.column_name.alias("name"), place.alias("place"))
+    )
 
-def _texts(fields: list[str | None]) -> Column:
-    """Look ``fields`` up in a row's cells, giving null for those that it lacks."""
+    def cells_of(names: Column) -> Column:
+        def place_after(entry: Column, index: Column) -> Column:
+            following = F.get(names, index + 1)
+            found = F.when(following["name"] == entry["name"], following.place).otherwise(-1)
+            return F.when(entry.place.isNull(), found)
 
-    def look_up(names: Column) -> Column:
-        wanted = F.lit(fields).cast("array<string>")
-        places = F.transform(wanted, lambda field: F.array_position(names, field).cast("int"))
-        return F.transform(places, lambda place: F.get("cells", place - 1).text)
+        places = F.array_compact(F.transform(names, place_after))
+        return F.transform(places, lambda place: F.get("cells", place))
 
-    return using(F.col("cells.column_name"), look_up)
+    return using(F.sort_array(F.concat(wanted, present)), cells_of)
 
 
-def widen(rows: DataFrame, catalog: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace ``cells`` by one column per field of ``catalog`` or of the ``stored`` table.
+def _text_of(cell: Column) -> Column:
+    return F.when(cell.kind == "double", _spelled(cell.text.cast("double"))).otherwise(cell.text)
 
-    Returns the widened rows, and the stored rows with any column turned into a string that now
-    holds values of several kinds.
-    """
-    declared = [name for name in rows.columns if name != "cells"]
-    before = {name: kind for name, kind in stored.dtypes if name not in declared}
-    types, fields = dict(before), {}
-    for field in _candidates(catalog, list(before)):
-        name = _column_for(field.column_name, declared, types)
-        if name in types or len(types) < MAX_DISCOVERED_COLUMNS:
-            agrees = types.get(name, field.column_type) == field.column_type
-            types[name] = field.column_type if agrees else "string"
-            fields[name] = field.column_name
-
-    ordered = rows.withColumn("cells", _texts([fields.get(name) for name in types]))
-    values = [F.col("cells")[at].cast(types[name]).alias(name) for at, name in enumerate(types)]
-    retyped = {n: F.col(quoted(n)).cast("string") for n in before if types[n] != before[n]}
-    return ordered.select(*declared, *values), stored.withColumns(retyped)
+
+def _spelled(number: Column) -> Column:
+    """Spell a number in a column of text, alike whether it came before or after the first text."""
+    whole = number.try_cast("long")
+    return F.when(whole == number, whole.cast("string")).otherwise(number.cast("string"))

@@ -7,6 +7,7 @@ from quotemill.ingest.validation import Quarantine
 from quotemill.ingest.warehouse import Warehouse
 from quotemill.runtime import materialize, scratch_folder
 from quotemill.schemas import GLOBAL_ENDPOINT, MARKETS_ENDPOINT, TRENDING_ENDPOINT
+from quotemill.sinks.tables import Ledger
 from quotemill.sources import responses
 from quotemill.sources.tables import read_table
 
@@ -19,13 +20,17 @@ def parse_and_report(landed: DataFrame, endpoint: str, quarantine: Quarantine) -
 
 
 def extract_history(landed: DataFrame, warehouse: Warehouse) -> None:
-    """Append new records and entries to the two history tables that the analyses read."""
+    """Parse the new responses into the two history tables that the analyses read."""
+    keys = "load_id bigint, endpoint string"
+    extracted = Ledger(warehouse.spark, f"{warehouse.path}/extracted", keys)
+    landed = extracted.pending(landed)
     listings = parse_and_report(landed, MARKETS_ENDPOINT, warehouse.quarantine)
     records = responses.market_records(listings)
     warehouse.history("market_polls").append_new(records, ["load_id", "item_no"])
     lists = parse_and_report(landed, TRENDING_ENDPOINT, warehouse.quarantine)
     entries = responses.trending_entries(lists)
     warehouse.history("trending_polls").append_new(entries, ["load_id", "rank"])
+    extracted.note(landed)
 
 
 def _parsed(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:

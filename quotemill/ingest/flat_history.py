@@ -1,28 +1,41 @@
 """The full history of market records as flat tables that widen when the service adds fields."""
 
-import zlib
+import hashlib
+import re
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.files import Folder
 from quotemill.functions.documents import PATH_SEPARATOR
-from quotemill.ingest.columns import as_cell, field_catalog, widen, with_leaves
+from quotemill.ingest.columns import as_cell, field_catalog, field_types, widen, with_leaves
 from quotemill.operators.skew import KeySet
-from quotemill.runtime import in_parallel, materialize, scratch_folder
+from quotemill.runtime import in_parallel, materialize, scratch_folder, staged
 from quotemill.schemas import COUNT, MARKETS_ENDPOINT, TEXT
-from quotemill.sinks.tables import SnapshotTable
+from quotemill.sinks.tables import Ledger, SnapshotTable
 from quotemill.sources.responses import market_records, parse_responses
 from quotemill.sources.tables import read_table
 
+# Where a warehouse keeps its flat history, and the SQL schema under which users find the tables.
+FLAT_FOLDER = "flat"
+FLAT_SCHEMA = "crypto_flat"
 PARENT_TABLE = "market_data"
 RECORD_KEY = StructType().add("load_id", COUNT).add("item_no", COUNT).add("id", TEXT)
-# Lists beyond this many stay readable in the parent table's ``record_json``.
-MAX_CHILD_TABLES = 100
 
-_LONGEST_FOLDER_NAME = 200
+_LONGEST_NAME = 63
+
+
+def sql_name(table: str) -> str:
+    """Make a name that comes from the data fit for any catalog and folder, and keep it distinct."""
+    plain = re.sub("[^a-z0-9_]", "_", table.lower())
+    if plain == table and len(table) <= _LONGEST_NAME:
+        return table
+    checksum = f"_{hashlib.sha256(table.encode()).hexdigest()[:16]}"
+    return plain[: _LONGEST_NAME - len(checksum)] + checksum
 
 
 class FlatHistory:
@@ -35,40 +48,53 @@ class FlatHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.flattened = Ledger(spark, f"{path}/flattened", "load_id bigint")
 
     def table(self, name: str = PARENT_TABLE) -> SnapshotTable:
-        """Open one of the tables. Its name comes from the data, so the folder name is escaped."""
-        folder = quote(name, safe="")
-        if len(folder) > _LONGEST_FOLDER_NAME:
-            folder = f"{PARENT_TABLE}{PATH_SEPARATOR}{zlib.crc32(name.encode()):08x}"
-        return SnapshotTable(self.spark, f"{self.path}/{folder}", RECORD_KEY)
+        """Open one of the tables, by its name in the data or by its `sql_name`."""
+        return SnapshotTable(self.spark, f"{self.path}/{sql_name(name)}", RECORD_KEY)
+
+    def tables(self) -> dict[str, SnapshotTable]:
+        """Open all written tables, by their `sql_name`."""
+        found = {name: self.table(name) for name in Folder(self.spark, self.path).entries()}
+        return {name: table for name, table in found.items() if table.exists()}
 
     def add_records(self, records: DataFrame) -> DataFrame:
         """Add `walked_records` to the parent table and return the catalog of their fields."""
         catalog = materialize(field_catalog(records))
-        self._add(PARENT_TABLE, records.drop("nested"), catalog.where("column_name != 'id'"))
+        fields = field_types(catalog.where("column_name != 'id'").collect())
+        self._add(PARENT_TABLE, records.drop("nested"), fields)
         return catalog
 
     def add_lists(self, values: DataFrame) -> None:
         """Add one row per list element of `nested_values` to that list's child table."""
-        in_lists = values.where(F.col("table_name") != PARENT_TABLE)
-        largest = in_lists.groupBy("table_name").count().orderBy(F.desc("count"), "table_name")
-        names = [row.table_name for row in largest.take(MAX_CHILD_TABLES)]
-        in_parallel(self.spark, [partial(self._add_list, name, in_lists) for name in names])
-
-    def _add_list(self, name: str, values: DataFrame) -> None:
         elements = (
-            values.where(F.col("table_name") == name)
-            .groupBy(*RECORD_KEY.names, "list_path")
-            .agg(F.collect_list(as_cell(F.struct("*"))).alias("cells"))
+            values.where(F.col("table_name") != PARENT_TABLE)
+            .groupBy("table_name", *RECORD_KEY.names, "list_path")
+            .agg(F.sort_array(F.collect_list(as_cell(F.struct("*")))).alias("cells"))
             .withColumn("list_index", F.substring_index("list_path", ".", -1).cast("long"))
+            .withColumn("folder", F.sha2("table_name", 256))
         )
-        self._add(name, elements, field_catalog(elements))
+        # Each table has its own folder in the stage, so its write reads no other table's values.
+        with staged(elements, "folder") as stage:
+            catalogs = defaultdict(list)
+            for field in field_catalog(stage, "table_name", "folder").collect():
+                catalogs[field.table_name, field.folder].append(field)
+
+            def add(name: str, folder: str) -> None:
+                own = stage.where(F.col("folder") == folder).drop("table_name", "folder")
+                self._add(name, own, field_types(catalogs[name, folder]))
+
+            in_parallel(self.spark, [partial(add, *table) for table in catalogs])
 
-    def _add(self, name: str, rows: DataFrame, catalog: DataFrame) -> None:
+    def _add(self, name: str, rows: DataFrame, fields: Mapping[str, str]) -> None:
         table = self.table(name)
         stored = table.read()
-        widened, retyped = widen(KeySet(stored, "load_id").outside(rows), catalog, stored)
+        if table.exists():
+            rows = KeySet(KeySet(rows, "load_id").within(stored), "load_id").outside(rows)
+            if rows.isEmpty():
+                return
+        widened, retyped = widen(rows, fields, stored)
         if retyped.dtypes == stored.dtypes:
             table.extend(widened)
         else:
@@ -102,11 +128,13 @@ def evolve_schema(landed: DataFrame, history: FlatHistory) -> DataFrame:
 
 
 def flatten_nested(landed: DataFrame, history: FlatHistory) -> DataFrame:
-    """Write the parent and child tables, and return where each nested value went."""
-    records = materialize(walked_records(landed))
+    """Write new listings to the parent and child tables, and tell where each nested value went."""
+    listings = history.flattened.pending(landed.where(F.col("endpoint") == MARKETS_ENDPOINT))
+    records = materialize(walked_records(listings))
     values = materialize(nested_values(records))
     steps = [partial(history.add_records, records), partial(history.add_lists, values)]
     in_parallel(history.spark, steps)
+    history.flattened.note(listings)
     is_number = F.col("kind") == "double"
     return values.withColumns(
         {

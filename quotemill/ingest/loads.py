@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.ingest.flat_history import flatten_nested
 from quotemill.ingest.validation import poll_verdicts
 from quotemill.ingest.warehouse import Warehouse, parse_for_loading
 from quotemill.operators.skew import KeySet
@@ -25,17 +26,22 @@ def load_polls(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load each poll whose three responses are faultless, and quarantine the others whole.
 
     Returns ``rows_extracted`` per accepted load and endpoint. Each table is written on its own and
-    tolerates a repeat, so running again after a stop completes the load.
+    tolerates a repeat, so running again after a stop completes the load. Polls that an earlier run
+    has loaded or rejected are neither parsed nor reported again.
     """
+    landed = warehouse.quarantine.unsettled(warehouse.applied.pending(landed))
     with staged(parse_for_loading(landed)) as parsed:
         rejected = KeySet(poll_verdicts(parsed).where(~F.col("accepted")), "load_id")
         accepted = rejected.outside(parsed)
         faults = poll_verdicts(rejected.within(parsed))
         steps = [partial(write, warehouse, accepted) for _, _, write in TARGETS.values()]
         steps.append(partial(warehouse.quarantine.set_aside, landed, faults))
+        if warehouse.flat:
+            steps.append(partial(flatten_nested, rejected.outside(landed), warehouse.flat))
         steps.append(partial(materialize, _rows_extracted(accepted)))
         *_, extracted = in_parallel(warehouse.spark, steps)
     warehouse.create_missing()
+    warehouse.applied.note(extracted)
     return extracted
 
 

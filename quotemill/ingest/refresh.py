@@ -9,12 +9,12 @@ from quotemill.sources.tables import read_table
 
 
 def refresh(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load all landed polls, then publish the views and return the published overview.
+    """Load the new landed polls, then publish the views and return the published overview.
 
     Unlike the continuous refresh this has no gate, so empty tables are published too.
     """
     load_polls(landed, warehouse)
-    catalog.publish(warehouse.spark, warehouse.locations())
+    catalog.publish(warehouse.spark, warehouse.stored())
     return warehouse.spark.table(catalog.OVERVIEW_VIEW)
 
 

@@ -47,6 +47,17 @@ class Quarantine(AppendTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, QUARANTINE)
 
+    def unsettled(self, landed: DataFrame) -> DataFrame:
+        """Leave out the polls that were rejected with the very responses that they have now."""
+        if not self.exists():
+            return landed
+        keys, verdict = list(RESPONSE_KEY), F.col("verdict")
+        answers = landed.where(F.col("endpoint").isin(*ENDPOINTS)).select(keys).distinct()
+        judged = answers.join(self.read().select(*keys, verdict), keys, "left")
+        is_open = F.some(verdict.isNull()) | (F.count_if(verdict == OK) == len(ENDPOINTS))
+        polls = judged.groupBy("load_id").agg(is_open.alias("is_open"))
+        return KeySet(polls.where("is_open"), "load_id").within(landed)
+
     def set_aside(self, landed: DataFrame, verdicts: DataFrame) -> None:
         """Report the given ``verdicts`` in the log and keep the landed responses they are about."""
         tally = verdicts.groupBy("endpoint", "verdict").count().collect()

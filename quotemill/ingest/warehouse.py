@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.documents import allow_repeated_keys, other_members
-from quotemill.ingest.columns import field_catalog, widen, with_leaves
+from quotemill.ingest.columns import field_catalog, field_types, widen, with_leaves
+from quotemill.ingest.flat_history import FLAT_FOLDER, FlatHistory
 from quotemill.ingest.validation import Quarantine
 from quotemill.operators.keyed import last_per_key, upsert
+from quotemill.operators.skew import KeySet
 from quotemill.runtime import staged
-from quotemill.sinks.tables import AppendTable, SnapshotTable
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sinks.tables import AppendTable, Ledger, SnapshotTable, Table
 from quotemill.sources import responses
-from quotemill.sources.tables import locate_table, read_table, table_path
+from quotemill.sources.tables import open_table, read_table, table_path
 
 
 def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -39,19 +42,24 @@ def parse_for_loading(landed: DataFrame, endpoint: str | None = None) -> DataFra
 class Warehouse:
     """The stored tables under ``path``. Every method may be repeated, with loads in any order.
 
-    ``start_from`` names a folder of existing tables to continue from; it is only read.
+    ``start_from`` names a folder of existing tables to continue from; it is only read. With
+    ``flatten``, loaded polls also go into the flat history, where every list has a child table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, start_from: str | None = None):
-        def snapshots(name: str) -> SnapshotTable:
-            origin = locate_table(spark, start_from, name) if start_from else None
-            return SnapshotTable(spark, f"{path}/{name}", schemas.TABLES[name], start_from=origin)
+    def __init__(
+        self, spark: SparkSession, path: str, start_from: str | None = None, flatten: bool = False
+    ):
+        def place_of(name: str) -> dict:
+            origin = open_table(spark, start_from, name) if start_from else None
+            return {"path": f"{path}/{name}", "schema": schemas.TABLES[name], "start_from": origin}
 
         self.spark = spark
         self.path = path
-        self.market_data = snapshots("market_data")
-        self.trending_coins = snapshots("trending_coins")
+        self.market_data = KeyedTable(spark, keys=["id"], **place_of("market_data"))
+        self.trending_coins = SnapshotTable(spark, **place_of("trending_coins"))
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
+        self.applied = Ledger(spark, f"{path}/applied", "load_id bigint")
+        self.flat = FlatHistory(spark, f"{path}/{FLAT_FOLDER}") if flatten else None
         self._start_from = start_from
 
     def history(self, name: str) -> AppendTable:
@@ -66,13 +74,13 @@ class Warehouse:
             table.append_new(read_table(self.spark, self._start_from, "global_stats"), ["load_id"])
         return table
 
+    def stored(self) -> dict[str, Table]:
+        """Give the three tables, by name."""
+        return {name: getattr(self, name) for name in schemas.STORED_TABLES}
+
     def tables(self) -> dict[str, DataFrame]:
         """Read the three tables, by name."""
-        return {name: getattr(self, name).read() for name in schemas.STORED_TABLES}
-
-    def locations(self) -> dict[str, str]:
-        """Give the Parquet path of each of the three tables, by name."""
-        return {name: getattr(self, name).location for name in schemas.STORED_TABLES}
+        return {name: table.read() for name, table in self.stored().items()}
 
     def create_missing(self) -> None:
         """Write the tables that no load has touched, so that the folder is complete by itself."""
@@ -83,8 +91,12 @@ class Warehouse:
             self.global_stats.append(self.global_stats.read())
 
     def merge_records(self, records: DataFrame) -> None:
-        """Upsert typed market records into the coin table."""
-        self.market_data.replace(merge_records(self.market_data.read(), records))
+        """Upsert typed market records. Once the coin table is written, only changes are added."""
+        if self.market_data.exists():
+            stored = self.market_data.read(only=KeySet(records, "id").or_all())
+            self.market_data.update(stored, merge_records(stored, records))
+        else:
+            self.market_data.replace(merge_records(self.market_data.read(), records))
 
     def merge_listings(self, parsed: DataFrame) -> None:
         """Upsert the records of parsed listings, keeping the fields that nobody declared.
@@ -96,8 +108,12 @@ class Warehouse:
         with staged(with_leaves(winners, "extra_fields").drop("leaves")) as batch:
             if batch.isEmpty():
                 return
-            widened, stored = widen(batch, field_catalog(batch), self.market_data.read())
-            self.market_data.replace(merge_records(stored, widened))
+            stored = self.market_data.read()
+            widened, retyped = widen(batch, field_types(field_catalog(batch).collect()), stored)
+            if set(widened.drop("item_no").dtypes) == set(stored.dtypes):
+                self.merge_records(widened)
+            else:
+                self.market_data.replace(merge_records(retyped, widened))
 
     def replace_trending(self, parsed: DataFrame) -> None:
         """Make the newest parsed list the stored one, even if it is empty, unless it is older."""

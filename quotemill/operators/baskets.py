@@ -56,7 +56,7 @@ class Baskets:
     def links(
         self, min_shared: int, is_close: Callable[[Column, Column], Column]
     ) -> tuple[DataFrame, DataFrame]:
-        """Link the items that share ``min_shared`` baskets and are close, without listing all links.
+        """Link items that share ``min_shared`` baskets and are close, without listing all links.
 
         ``is_close`` judges the numbers of baskets that hold both and either, and must stay true if
         more are shared. Gives some pairs that connect exactly the items that all links connect, and
@@ -79,7 +79,7 @@ class Baskets:
             within = leaders.where(linked(F.size("held"), 2 * F.col("baskets")))
             gains = between.selectExpr("stack(2, item_a, weight_b, item_b, weight_a)")
             gains = gains.union(within.selectExpr("item", "weight - 1")).toDF("item", "amount")
-            joined = _to_members(members, gains.groupBy("item").agg(F.sum("amount").alias("amount")))
+            joined = _to_members(members, _summed(gains))
             # A linked cohort is connected within too, if only through the cohort it is linked to.
             spokes = joined.where("item != leader").select("item", "leader")
             pairs = pairs.union(between.select(pairs.columns)).union(spokes)
@@ -102,7 +102,7 @@ class Baskets:
         )
 
     def _met_pairs(self, profiles: DataFrame) -> DataFrame:
-        """Give the pairs that meet, with the baskets ``shared`` in all and those ``held`` by both."""
+        """Give the pairs that meet, with their baskets ``shared`` and those ``held`` by both."""
         held = F.max(F.size(F.array_intersect("a.held", "b.held")))
         figures = [
             F.max(f"{side}.{name}").alias(f"{name}_{side}")
@@ -135,8 +135,7 @@ class Baskets:
         loads = self.entries.join(weights, "item").groupBy("basket").sum("weight")
         largest = profiles.select("item", F.col("held")[0].alias("basket"))
         inside = self.hot_baskets.join(largest, loads.toDF("basket", "amount"))
-        both = inside.select("item", "amount").union(outside)
-        return both.groupBy("item").agg(F.sum("amount").alias("amount"))
+        return _summed(inside.select("item", "amount").union(outside))
 
     def _meetings(self, profiles: DataFrame) -> DataFrame:
         """Give one row per pair ``a``, ``b`` and shared basket that is open for either of them."""
@@ -163,7 +162,7 @@ class Baskets:
 
 
 def _cohorts(profiles: DataFrame, *alike: str) -> DataFrame | None:
-    """Give the items, if there are any, the ``leader`` and ``weight`` of those that are ``alike``."""
+    """Give the items, if any, the ``leader`` and ``weight`` of those that are ``alike``."""
     if profiles.isEmpty():
         return None
     cohorts = profiles.groupBy(*alike).agg(
@@ -191,4 +190,8 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _totals(profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    return counts.union(profiles.selectExpr("item", "0L")).groupBy("item").sum("amount")
+    return _summed(counts.union(profiles.selectExpr("item", "0L")))
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("item").agg(F.sum("amount").alias("amount"))

@@ -45,7 +45,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
         delivered = along.join(hot.replicate(amounts), hot.join_columns)
         return delivered.groupBy(into).agg(F.sum("amount").alias("amount"))
 
-    # The entries are partitioned and sorted for both joins once, so only the vectors move in a step.
+    # The entries are partitioned and sorted for both joins once, so a step moves only vectors.
     with (
         cached(placed(baskets.hot_items)) as by_item,
         cached(placed(baskets.hot_baskets)) as by_basket,

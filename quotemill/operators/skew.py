@@ -123,7 +123,7 @@ class KeySet:
         return self._filter(rows, "left_anti")
 
     def or_all(self) -> "KeySet | AllKeys":
-        """Widen a large set to its whole range: rebuilding that costs less than joining it twice."""
+        """Widen a large set to its range: rebuilding that costs less than joining it twice."""
         return self if self.is_small else self._range
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """The checks that surround a refresh: the ingestion gate, view status and price freshness."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,18 +44,20 @@ def require_ingestion(tables: Mapping[str, DataFrame]) -> None:
 def _count_view(spark: SparkSession, name: str) -> tuple[str, int | None]:
     try:
         return name, spark.table(name).count()
-    except (PySparkException, Py4JJavaError) as error:
+    except catalog.UNREADABLE as error:
         logger.error("View %s cannot be queried: %s", name, error)
         return name, None
 
 
-def check_view_status(spark: SparkSession) -> DataFrame:
+def check_view_status(spark: SparkSession, unpublished: Collection[str] = ()) -> DataFrame:
     """Count each published view by name and mark it "ok", "empty" or "error".
 
     An empty view deserves a warning, except the overview, which is empty until the first
-    market-wide figures arrive.
+    market-wide figures arrive. The ``unpublished`` are errors, whatever their names still lead to.
     """
-    counts = in_parallel(spark, [partial(_count_view, spark, name) for name in catalog.VIEWS])
+    published = [name for name in catalog.VIEWS if name not in unpublished]
+    found = dict(in_parallel(spark, [partial(_count_view, spark, name) for name in published]))
+    counts = [(name, found.get(name)) for name in catalog.VIEWS]
     rows = F.col("row_count")
     status = F.when(rows > 0, "ok").when(rows == 0, "empty").otherwise("error")
     warn = (status == "empty") & (F.col("view_name") != catalog.OVERVIEW_VIEW)
@@ -93,9 +93,8 @@ def run_check_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_check_view_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the views over the tables in ``data_dir`` and run `check_view_status`."""
-    catalog.publish_folder(spark, data_dir)
-    return check_view_status(spark)
+    """Publish the views over the readable tables in ``data_dir`` and run `check_view_status`."""
+    return check_view_status(spark, catalog.publish_what_is_readable(spark, data_dir))
 
 
 def run_check_price_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ CHANGE_24H = "price_change_percentage_24h"
 CHANGE_7D = "price_change_percentage_7d_in_currency"
 CHANGE_30D = "price_change_percentage_30d_in_currency"
 
+# What names a market record; rows that share it are copies.
+RECORD_KEY = ("load_id", "item_no")
 # The order in which records of one coin supersede each other; a null quote time comes first.
 RECORD_ORDER = ("load_id", "last_updated", "item_no")
 # The order in which market-wide figures supersede each other.

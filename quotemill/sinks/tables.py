@@ -9,13 +9,15 @@ import uuid
 from collections import deque
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.files import Folder
-from quotemill.operators.skew import AllKeys, KeySet
+from quotemill.operators.keyed import quoted
+from quotemill.operators.skew import KeySet
 from quotemill.runtime import as_struct, materialize, small_frame
 
 # How many superseded versions stay on disk for readers that are still running.
@@ -31,6 +33,21 @@ def partitions_of(rows: DataFrame, partition: Column | str) -> list:
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
+def parquet_sql(pattern: str) -> str:
+    """State the rows of some Parquet folders as a query, for a view."""
+    return f"SELECT * FROM parquet.{quoted(pattern)}"
+
+
+class Table(Protocol):
+    """Rows that can be read, or published under a name."""
+
+    def read(self) -> DataFrame:
+        """Read the current rows."""
+
+    def as_sql(self) -> str:
+        """State the current rows as a query, for a view."""
+
+
 class AppendTable:
     """A plain Parquet folder that only grows, optionally divided by the column ``partition``."""
 
@@ -63,6 +80,10 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
         return reader.parquet(*paths).select(self.schema.names)
 
+    def as_sql(self) -> str:
+        """State the rows as a query, for a view."""
+        return parquet_sql(self.location)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. Rebalancing gives each partition few files and splits the large ones."""
         rows = rows.select(self.schema.names)
@@ -77,17 +98,30 @@ class AppendTable:
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` are not stored, which also completes an interrupted write."""
-        touched = F.collect_set(self.partition) if self.partition else F.lit(None)
-        lowest, highest, partitions = rows.agg(F.min(keys[0]), F.max(keys[0]), touched).first()
-        if lowest is None:
-            return
-        # The range lets Parquet skip the files that cannot hold any of the keys.
-        stored = self.read(partitions).where(F.col(keys[0]).between(lowest, highest)).select(*keys)
-        if not stored.isEmpty():
-            rows = materialize(rows.join(stored.distinct(), list(keys), "left_anti"))
-            if rows.isEmpty():
-                return
-        self.append(rows)
+        if self.exists():
+            rows = materialize(rows)
+            partitions = partitions_of(rows, self.partition) if self.partition else None
+            stored = KeySet(rows, *keys).or_all().within(self.read(partitions))
+            rows = materialize(rows.join(stored.select(*keys).distinct(), list(keys), "left_anti"))
+        if not rows.isEmpty():
+            self.append(rows)
+
+
+class Ledger(AppendTable):
+    """The keys of the input that a job has finished with, so that its next run can skip them."""
+
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """Keep the ``rows`` whose keys are not noted, however late they come."""
+        if not self.exists():
+            return rows
+        keys = self.schema.names
+        due = rows.select(keys).distinct().join(self.read(), keys, "left_anti")
+        return KeySet(due, *keys).within(rows)
+
+    def note(self, rows: DataFrame) -> None:
+        """Note the keys of ``rows``, once all that follows from them is written."""
+        if not rows.isEmpty():
+            self.append(rows.select(self.schema.names).distinct())
 
 
 @dataclass(frozen=True)
@@ -106,8 +140,7 @@ class SnapshotTable:
     Parquet cannot be overwritten by a job that reads it, and a failed overwrite loses the old rows.
     So each change goes to a fresh folder, and a numbered pointer file, written last, names the
     folders that make up the table. A table is either replaced and extended, or revised partition by
-    partition. Until its first change it reads as the Parquet data at ``start_from``, which is never
-    written to.
+    partition. Until its first change it reads as ``start_from``, which is never written to.
 
     A long-running job removes the superseded folders that it wrote itself, and no others.
     """
@@ -117,7 +150,7 @@ class SnapshotTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        start_from: str | None = None,
+        start_from: Table | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -128,14 +161,18 @@ class SnapshotTable:
         self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS + 1)
 
     @property
-    def location(self) -> str | None:
-        """The path from which any Parquet reader gets a table that is replaced as a whole."""
-        version = self._current()
-        return self.folder / version.folders[_WHOLE] if version.number else self._start_from
+    def locations(self) -> list[str]:
+        """The paths from which any Parquet reader gets the current version."""
+        return [self.folder / name for name in self._current().folders.values()]
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns as they were last written, or else as declared."""
+        return self._schema_of(self._current()).names
 
     @property
     def mark(self) -> int | None:
-        """The number that the last `replace` noted beside the rows."""
+        """The number that the last change noted beside the rows."""
         return self._current().mark
 
     def exists(self) -> bool:
@@ -158,8 +195,8 @@ class SnapshotTable:
         """Read the current version, or some of its ``partitions``; later changes leave it be."""
         version = self._current()
         if not version.number and self._start_from:
-            return self.spark.read.parquet(self._start_from)
-        schema = StructType.fromJson(version.schema) if version.number else self.schema
+            return self._start_from.read()
+        schema = self._schema_of(version)
         paths = [
             self.folder / name
             for part, name in version.folders.items()
@@ -170,26 +207,29 @@ class SnapshotTable:
         # This option also keeps Spark from reading folder names as partition columns.
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def as_sql(self) -> str:
+        """State the current version of a replaced or extended table as a query, for a view."""
+        names = list(self._current().folders.values())
+        if len(names) == 1:
+            return parquet_sql(self.folder / names[0])
+        any_of = "{" + ",".join(names) + "}"
+        return f"{parquet_sql(self.folder / any_of)} WITH (mergeSchema = true)"
+
     def replace(self, rows: DataFrame, mark: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the current version."""
         base = self._current()
         self._point_to(base, {_WHOLE: self._write(rows)}, rows.schema, mark)
 
-    def extend(self, rows: DataFrame) -> None:
+    def extend(self, rows: DataFrame, mark: int | None = None) -> None:
         """Add ``rows``, which have all stored columns and may bring new ones."""
         base = self._current()
         name = self._write(rows)
-        self._point_to(base, base.folders | {name: name}, rows.schema)
+        self._point_to(base, base.folders | {name: name}, rows.schema, mark)
 
-    def revise(
-        self, keys: KeySet | AllKeys, rows: DataFrame, by: Column, partitions: Collection[int]
-    ) -> None:
-        """Within ``partitions``, put ``rows`` in place of the stored rows with these ``keys``.
-
-        ``by`` gives each row's partition as a whole number, which must never change for that row.
-        """
+    def revise(self, rows: DataFrame, by: Column, partitions: Collection[int]) -> None:
+        """Put ``rows`` in place of ``partitions``. ``by`` gives each row's, as a whole number."""
         base = self._current()
-        revised = rows.select(self.schema.names).unionByName(keys.outside(self.read(partitions)))
+        revised = rows.select(self.schema.names)
         divided = revised.select("*", by.alias(_PART)).hint("rebalance", _PART)
         name = self._write(divided, _PART)
         written = {e.removeprefix(f"{_PART}="): f"{name}/{e}" for e in self.folder.entries(name)}
@@ -198,6 +238,9 @@ class SnapshotTable:
             raise ValueError(f"Rows lie in partitions that were not named: {sorted(overwritten)}")
         self._point_to(base, kept | written, revised.schema)
 
+    def _schema_of(self, version: _Version) -> StructType:
+        return StructType.fromJson(version.schema) if version.number else self.schema
+
     def _write(self, rows: DataFrame, partition: str | None = None) -> str:
         name = f"data-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / name, partitionBy=partition)

@@ -3,11 +3,14 @@
 A warehouse is such a folder too.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill.schemas import STORED_TABLES, TABLES
-from quotemill.sinks.tables import SnapshotTable
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sinks.tables import SnapshotTable, Table, parquet_sql
 
 # A stream works off a backlog in batches of about this size, each of them a point to restart from.
 BATCH_BYTES = 256 * 2**30
@@ -18,20 +21,42 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class PlainTable:
+    """A Parquet file or folder with whatever columns it has."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """Read all rows."""
+        return self.spark.read.parquet(self.path)
+
+    def as_sql(self) -> str:
+        """State the rows as a query, for a view."""
+        return parquet_sql(self.path)
+
+
+def open_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     """Find a table's rows: its current version if a warehouse keeps versions, else `table_path`."""
-    versions = SnapshotTable(spark, f"{data_dir}/{name}", TABLES[name])
-    return versions.location or table_path(data_dir, name)
+    path = f"{data_dir}/{name}"
+    if not SnapshotTable(spark, path, StructType()).exists():
+        return PlainTable(spark, table_path(data_dir, name))
+    # Only the coin table ever has changes to lay over its version, and it is keyed by id.
+    return KeyedTable(spark, path, StructType(), ["id"])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(locate_table(spark, data_dir, name))
+    table = open_table(spark, data_dir, name)
+    if isinstance(table, PlainTable):
+        return spark.read.schema(TABLES[name]).parquet(table.path)
+    return table.read().select(TABLES[name].names)
 
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Read the three tables that a load maintains, by name and with any discovered columns."""
-    return {name: spark.read.parquet(locate_table(spark, data_dir, name)) for name in STORED_TABLES}
+    return {name: open_table(spark, data_dir, name).read() for name in STORED_TABLES}
 
 
 def stream_files(

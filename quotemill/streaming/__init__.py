@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep written tables current.
 
 Polls can arrive days late and none may be dropped, so no watermark could ever expire state. The
-jobs therefore keep their state in Parquet tables, and each micro-batch rewrites only the partitions
-it touches. Applying a batch twice changes nothing, which makes a restart safe at any point.
+jobs therefore keep their state in Parquet tables, and each micro-batch writes only the rows that it
+adds, changes or withdraws. Applying a batch twice writes nothing the second time, which makes a
+restart safe at any point.
 """

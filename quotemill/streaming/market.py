@@ -11,12 +11,13 @@ from quotemill.operators.keyed import last_per_key
 from quotemill.operators.series import Series, previous
 from quotemill.operators.skew import KeySet
 from quotemill.plans.records import ordered_records, positive_prices
-from quotemill.runtime import cached, scratch_folder
-from quotemill.schemas import CHANGE_24H, RECORD_ORDER
-from quotemill.sinks.tables import AppendTable, SnapshotTable, partitions_of
+from quotemill.runtime import cached, materialize, scratch_folder
+from quotemill.schemas import CHANGE_24H, RECORD_KEY, RECORD_ORDER
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sinks.tables import AppendTable, partitions_of
 from quotemill.sources.tables import stream_table
 from quotemill.streaming.jobs import StreamJob
-from quotemill.streaming.partitions import COIN_BUCKETS, PERIOD, LoadPeriods, coin_bucket
+from quotemill.streaming.partitions import PERIOD, LoadPeriods
 
 HOUR = timedelta(hours=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -27,15 +28,15 @@ _RECORD = "id string, load_id bigint, last_updated timestamp_ntz, item_no bigint
 class MarketState(StreamJob):
     """One labelled row per coin: its last record. A late older load never replaces a newer one."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = COIN_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.bucket = coin_bucket(buckets)
-        self.coins = SnapshotTable(
+        self.coins = KeyedTable(
             spark,
             f"{path}/coins",
             "id string, load_id bigint, item_no bigint, current_price double, market_cap double,"
             f" market_cap_rank bigint, {CHANGE_24H} double, last_updated timestamp_ntz,"
             " extracted_at timestamp_ntz, market_tier string, trend_signal string",
+            keys=["id"],
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -43,10 +44,8 @@ class MarketState(StreamJob):
         return polls.withColumns(derived).select(self.coins.schema.names)
 
     def apply(self, batch: DataFrame) -> None:
-        touched = KeySet(batch, "id").or_all()
-        buckets = partitions_of(batch, self.bucket)
-        rivals = touched.within(self.coins.read(buckets)).unionByName(batch)
-        self.coins.revise(touched, last_per_key(rivals, ["id"], RECORD_ORDER), self.bucket, buckets)
+        stored = self.coins.read(only=KeySet(batch, "id").or_all())
+        self.coins.update(stored, last_per_key(stored.unionByName(batch), ["id"], RECORD_ORDER))
 
     def result(self) -> DataFrame:
         return self.coins.read().drop("item_no")
@@ -74,8 +73,8 @@ class QuoteArchive(StreamJob):
 class PriceCandles(StreamJob):
     """Hourly open, high, low and close per coin, by quote time.
 
-    Ticks are logged, and the candles that a batch touches are rebuilt from the log. That is how a
-    record counts once however late and however often it comes.
+    New ticks are logged, and the candles that a batch touches are rebuilt from the log. That is how
+    a record counts once however late and however often it comes.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: timedelta = PERIOD):
@@ -87,11 +86,13 @@ class PriceCandles(StreamJob):
             f"{_RECORD}, current_price double, hour_start timestamp_ntz, period bigint",
             partition="period",
         )
-        self.candles = SnapshotTable(
+        self.candles = KeyedTable(
             spark,
             f"{path}/candles",
             "id string, hour_start timestamp_ntz, open_price double, high_price double,"
-            " low_price double, close_price double, records bigint",
+            " low_price double, close_price double, records bigint, period bigint",
+            keys=["id", "hour_start"],
+            partition="period",
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -100,13 +101,12 @@ class PriceCandles(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         periods = partitions_of(batch, "period")
-        self.ticks.append(batch.distinct())
+        self.ticks.append_new(batch.distinct(), RECORD_KEY)
         touched = KeySet(batch, "id", "hour_start").or_all()
         moment = F.struct("last_updated", "load_id", "item_no")
         rebuilt = (
             touched.within(self.ticks.read(periods))
-            .distinct()
-            .groupBy("id", "hour_start")
+            .groupBy("id", "hour_start", "period")
             .agg(
                 F.min_by("current_price", moment).alias("open_price"),
                 F.max("current_price").alias("high_price"),
@@ -115,10 +115,10 @@ class PriceCandles(StreamJob):
                 F.count("*").alias("records"),
             )
         )
-        self.candles.revise(touched, rebuilt, self.period, periods)
+        self.candles.update(self.candles.read(periods, touched), rebuilt)
 
     def result(self) -> DataFrame:
-        return self.candles.read()
+        return self.candles.read().drop("period")
 
 
 class MarketBreadth(StreamJob):
@@ -137,12 +137,12 @@ class MarketBreadth(StreamJob):
             f"{_RECORD}, {CHANGE_24H} double, quarter bigint, period bigint",
             partition="period",
         )
-        # At 96 rows a day this table is small enough to be rewritten whole.
-        self.windows = SnapshotTable(
+        self.windows = KeyedTable(
             spark,
             f"{path}/windows",
             "window_start timestamp_ntz, total_coins bigint, coins_up bigint, coins_down bigint,"
             " pct_coins_up double",
+            keys=["window_start"],
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -151,12 +151,12 @@ class MarketBreadth(StreamJob):
         return records.withColumn("period", self.period)
 
     def apply(self, batch: DataFrame) -> None:
-        self.quarters.append(last_per_key(batch, ["quarter", "id"], RECORD_ORDER))
+        self.quarters.append_new(last_per_key(batch, ["quarter", "id"], RECORD_ORDER), RECORD_KEY)
         quarter, reach = F.col("quarter"), HOUR // QUARTER_HOUR - 1
         arrived = batch.select(quarter).distinct()
         around = F.sequence(quarter - reach, quarter + reach)
-        nearby = arrived.select(F.explode(around).alias("quarter"))
-        logged = self.quarters.read(partitions_of(nearby, self.period))
+        nearby = KeySet(arrived.select(F.explode(around).alias("quarter")), "quarter")
+        logged = nearby.within(self.quarters.read(partitions_of(nearby.values, self.period)))
 
         def windowed(rows: DataFrame) -> DataFrame:
             starts = rows.withColumn("quarter", F.explode(F.sequence(quarter - reach, quarter)))
@@ -169,7 +169,7 @@ class MarketBreadth(StreamJob):
             .agg(F.count("*").alias("total_coins"), *labels.breadth())
             .withColumn("pct_coins_up", 100 * F.col("coins_up") / F.col("total_coins"))
         )
-        self.windows.replace(rebuilt.unionByName(touched.outside(self.windows.read())))
+        self.windows.update(self.windows.read(only=touched), rebuilt)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -180,7 +180,7 @@ class MovementAlerts(StreamJob):
 
     Every record is stored with its predecessor's change, and each coin ends in a marker whose
     predecessor is its last record. Whatever follows a new record therefore already names what goes
-    before it, and a batch never looks further back than its own oldest load. A late record is
+    before it, and a batch never looks further back than its oldest new record. A late record is
     linked in like any other, which can add an alert or withdraw one.
     """
 
@@ -191,11 +191,20 @@ class MovementAlerts(StreamJob):
         super().__init__(spark, path)
         self.loads = LoadPeriods(spark, f"{path}/periods", period)
         changes = "change_24h double, previous_change_24h double, extracted_at timestamp_ntz"
-        self.chain = SnapshotTable(spark, f"{path}/chain", f"{_RECORD}, {changes}")
-        self.alerts = SnapshotTable(
+        self.chain = KeyedTable(
+            spark,
+            f"{path}/chain",
+            f"{_RECORD}, {changes}, period bigint",
+            keys=["id", *RECORD_KEY],
+            partition="period",
+        )
+        self.alerts = KeyedTable(
             spark,
             f"{path}/alerts",
-            f"load_id bigint, item_no bigint, id string, price_movement_24h string, {changes}",
+            "load_id bigint, item_no bigint, id string, price_movement_24h string,"
+            f" {changes}, period bigint",
+            keys=RECORD_KEY,
+            partition="period",
         )
 
     def prepare(self, polls: DataFrame) -> DataFrame:
@@ -203,16 +212,24 @@ class MovementAlerts(StreamJob):
         return ordered_records(changed, F.col(CHANGE_24H).alias("change_24h"), "extracted_at")
 
     def apply(self, batch: DataFrame) -> None:
-        is_end = F.col("load_id") == self._END
-        period = F.when(is_end, self._END).otherwise(self.loads.covering(batch))
-        arrived = partitions_of(batch, period)
+        new = self._unlinked(batch.withColumn("period", self.loads.covering(batch)))
+        if not (arrived := partitions_of(new, "period")):
+            return
         periods = {*arrived, *(p for p in self.chain.partitions() if p > arrived[0]), self._END}
-        quoted = KeySet(batch, "id")
-        coins = quoted.or_all()
-        ends = quoted.values.withColumn("load_id", F.lit(self._END))
-        with cached(self._linked(batch, ends, coins.within(self.chain.read(periods)))) as linked:
-            self.chain.revise(coins, linked, period, periods)
-            self.alerts.revise(coins, self._alerts(linked), period, periods)
+        quoted = KeySet(new, "id")
+        coins, last = quoted.or_all(), F.lit(self._END)
+        ends = quoted.values.withColumns({"load_id": last, "period": last})
+        stored = self.chain.read(periods, coins)
+        with cached(self._linked(new, ends, stored)) as linked:
+            # The chain is written last, because a record that is in it counts as done.
+            self.alerts.update(self.alerts.read(periods, coins), self._alerts(linked))
+            self.chain.update(stored, linked)
+
+    def _unlinked(self, batch: DataFrame) -> DataFrame:
+        if not self.chain.exists():
+            return batch
+        known = self.chain.read(partitions_of(batch, "period"), KeySet(batch, "load_id").or_all())
+        return materialize(batch.distinct().join(known, list(RECORD_KEY), "left_anti"))
 
     def _linked(self, batch: DataFrame, ends: DataFrame, stored: DataFrame) -> DataFrame:
         # What preceded a coin's stored rows opens its series: having no load, it sorts first.
@@ -237,7 +254,7 @@ class MovementAlerts(StreamJob):
         return linked.where(turned).withColumn("price_movement_24h", now)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("period")
 
 
 def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The units in which a batch rewrites tables: a span of history, or a share of the coins."""
+"""The spans of history by which stream tables are divided, so that a batch reads only its own."""
 
 from datetime import timedelta
 
@@ -10,14 +10,8 @@ from quotemill.functions.times import slot_number
 from quotemill.runtime import small_frame
 from quotemill.sinks.tables import SnapshotTable
 
-# Make these finer for a very large feed, but keep them the same for the life of a job's folder.
+# Make this finer for a very large feed, but keep it the same for the life of a job's folder.
 PERIOD = timedelta(days=1)
-COIN_BUCKETS = 16
-
-
-def coin_bucket(buckets: int) -> Column:
-    """Spread coins evenly over ``buckets``."""
-    return F.pmod(F.hash("id"), F.lit(buckets))
 
 
 class LoadPeriods:

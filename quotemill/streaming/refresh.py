@@ -14,8 +14,8 @@ from quotemill.operators.skew import KeySet
 from quotemill.plans import catalog, checks
 from quotemill.runtime import scratch_folder
 from quotemill.schemas import API_RESPONSES, ENDPOINTS
-from quotemill.sinks.tables import AppendTable
-from quotemill.sources.responses import RESPONSE_KEY, distinct_responses
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sources.responses import OK, RESPONSE_KEY, distinct_responses, parse_responses
 from quotemill.sources.rest import MarketService, poll_once
 from quotemill.sources.tables import stream_table
 from quotemill.streaming.jobs import REFRESH_INTERVAL, StreamJob
@@ -27,7 +27,9 @@ class WarehouseRefresh(StreamJob):
     """Keeps a warehouse and its published views current from a stream of landed responses.
 
     A poll is loaded once all three of its responses have arrived. Until then its responses wait
-    in a table, for as long as it takes. Nothing is published while the coin table is empty.
+    in a table for as long as it takes, unless one of them is faulty: that sends the poll to the
+    quarantine at once. Nothing is published while the coin table is empty.
+
     After every refresh that passed its checks, ``on_change`` gets the lowest load that may have
     changed the tables, or None the first time.
     """
@@ -35,7 +37,7 @@ class WarehouseRefresh(StreamJob):
     def __init__(self, warehouse: Warehouse, on_change: Callable[[int | None], None] | None = None):
         super().__init__(warehouse.spark, f"{warehouse.path}/refresh")
         self.warehouse = warehouse
-        self.waiting = AppendTable(self.spark, f"{self.path}/waiting", API_RESPONSES)
+        self.waiting = KeyedTable(self.spark, f"{self.path}/waiting", API_RESPONSES, RESPONSE_KEY)
         self._on_change = on_change
         self._view_status: DataFrame | None = None
 
@@ -43,22 +45,39 @@ class WarehouseRefresh(StreamJob):
         return landed.where(F.col("endpoint").isin(*ENDPOINTS))
 
     def apply(self, batch: DataFrame) -> None:
-        first, last = batch.agg(F.min("load_id"), F.max("load_id")).first()
-        # The range lets Parquet skip the files of polls that have been waiting in vain.
-        waiting = self.waiting.read().where(F.col("load_id").between(first, last))
-        arrived = batch.unionByName(KeySet(batch, "load_id").within(waiting))
-        answers = arrived.groupBy("load_id").agg(F.size(F.collect_set("endpoint")).alias("answers"))
-        incomplete = KeySet(answers.where(F.col("answers") < len(ENDPOINTS)), "load_id")
-        self.waiting.append_new(distinct_responses(incomplete.within(batch)), RESPONSE_KEY)
-        load_polls(incomplete.outside(arrived), self.warehouse)
+        loads = KeySet(batch, "load_id")
+        waiting = self.waiting.read(only=loads)
+        arrived = self.warehouse.applied.pending(batch.unionByName(waiting))
+        undecided = self._undecided(arrived)
+        load_polls(undecided.outside(arrived), self.warehouse)
+        self.waiting.update(waiting, distinct_responses(undecided.within(arrived)))
+        self._report_waiting()
         if checks.failed_tables(self.warehouse.tables()):
             # Failing here would replay this batch for ever, although a later one may bring coins.
             logger.warning("The views are withheld, as there is no market data yet")
         else:
+            (first,) = loads.values.agg(F.min("load_id")).first()
             self._publish(None if self._view_status is None else first)
 
+    def _undecided(self, arrived: DataFrame) -> KeySet:
+        """Find the polls that lack a response and have had no faulty one, now or earlier."""
+        answers = arrived.groupBy("load_id").agg(F.size(F.collect_set("endpoint")).alias("answers"))
+        incomplete = KeySet(answers.where(F.col("answers") < len(ENDPOINTS)), "load_id")
+        if not incomplete.size:
+            return incomplete
+        now = parse_responses(incomplete.within(arrived)).select("load_id", "verdict")
+        earlier = incomplete.within(self.warehouse.quarantine.read()).select(now.columns)
+        faults = now.union(earlier).where(F.col("verdict") != OK)
+        return KeySet(incomplete.values.join(faults, "load_id", "left_anti"), "load_id")
+
+    def _report_waiting(self) -> None:
+        waiting = self.waiting.read()
+        polls, oldest = waiting.agg(F.count_distinct("load_id"), F.min("load_id")).first()
+        if polls:
+            logger.warning("%d poll(s) still lack a response; the oldest is load %d", polls, oldest)
+
     def _publish(self, changed_from: int | None) -> None:
-        catalog.publish(self.spark, self.warehouse.locations())
+        catalog.publish(self.spark, self.warehouse.stored())
         self._view_status = checks.require_views(self.spark)
         if self._on_change:
             self._on_change(changed_from)

@@ -10,11 +10,12 @@ from quotemill.operators.keyed import last_per_key
 from quotemill.operators.skew import HotKeys, KeySet
 from quotemill.plans.records import ordered_records
 from quotemill.runtime import scratch_folder
-from quotemill.schemas import CHANGE_24H, RECORD_ORDER
-from quotemill.sinks.tables import AppendTable, SnapshotTable, partitions_of
+from quotemill.schemas import CHANGE_24H, RECORD_KEY, RECORD_ORDER
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sinks.tables import AppendTable, partitions_of
 from quotemill.sources.tables import stream_table
 from quotemill.streaming.jobs import StreamJob
-from quotemill.streaming.partitions import COIN_BUCKETS, PERIOD, LoadPeriods, coin_bucket
+from quotemill.streaming.partitions import PERIOD, LoadPeriods
 
 SPELL_GAP = timedelta(hours=24)
 
@@ -40,11 +41,13 @@ class TrendingEnrichment(StreamJob):
             f" {figures}, period bigint",
             partition="period",
         )
-        self.entries = SnapshotTable(
+        self.entries = KeyedTable(
             spark,
             f"{path}/entries",
             "load_id bigint, trending_rank bigint, id string, price_btc double,"
-            f" matched boolean, {figures}",
+            f" matched boolean, {figures}, period bigint",
+            keys=["load_id", "trending_rank"],
+            partition="period",
         )
 
     def prepare(self, lists: DataFrame, polls: DataFrame) -> DataFrame:
@@ -54,21 +57,22 @@ class TrendingEnrichment(StreamJob):
         return entries.unionByName(quotes, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        period = self.loads.covering(batch)
-        batch = batch.withColumn("period", period)
+        batch = batch.withColumn("period", self.loads.covering(batch))
         periods = partitions_of(batch, "period")
         loads = KeySet(batch, "load_id").or_all()
         key = ["load_id", "id"]
         is_quote = F.col("item_no").isNotNull()
-        self.quotes.append(last_per_key(batch.where(is_quote), key, RECORD_ORDER))
-        known = loads.within(self.entries.read(periods)).select(*self._ENTRY)
-        entries = batch.where(~is_quote).select(*self._ENTRY).unionByName(known)
-        quotes = last_per_key(loads.within(self.quotes.read(periods)), key, RECORD_ORDER)
+        self.quotes.append_new(last_per_key(batch.where(is_quote), key, RECORD_ORDER), RECORD_KEY)
+        known = self.entries.read(periods, loads)
+        entries = batch.where(~is_quote).select(*self._ENTRY, "period")
+        entries = entries.unionByName(known.select(entries.columns))
+        logged = loads.within(self.quotes.read(periods)).drop("period")
+        quotes = last_per_key(logged, key, RECORD_ORDER)
         paired = HotKeys.of(entries, *key).join(entries.distinct(), quotes, "left")
-        self.entries.revise(loads, paired.withColumn("matched", is_quote), period, periods)
+        self.entries.update(known, paired.withColumn("matched", is_quote))
 
     def result(self) -> DataFrame:
-        return self.entries.read()
+        return self.entries.read().drop("period")
 
 
 class TrendingSpells(StreamJob):
@@ -79,16 +83,9 @@ class TrendingSpells(StreamJob):
     late entry can join two spells, and a spell of years is extended without reading its entries.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        period: timedelta = PERIOD,
-        buckets: int = COIN_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, period: timedelta = PERIOD):
         super().__init__(spark, path)
         self.loads = LoadPeriods(spark, f"{path}/periods", period)
-        self.bucket = coin_bucket(buckets)
         spell = (
             "id string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz,"
             " lists bigint, best_rank bigint"
@@ -99,10 +96,14 @@ class TrendingSpells(StreamJob):
             "id string, load_id bigint, extracted_at timestamp_ntz, rank bigint, period bigint",
             partition="period",
         )
-        self.stays = SnapshotTable(
-            spark, f"{path}/stays", f"{spell}, period bigint, counted_at timestamp_ntz"
+        self.stays = KeyedTable(
+            spark,
+            f"{path}/stays",
+            f"{spell}, period bigint, slot bigint, counted_at timestamp_ntz",
+            keys=["id", "slot", "counted_at"],
+            partition="period",
         )
-        self.spells = SnapshotTable(spark, f"{path}/spells", spell)
+        self.spells = KeyedTable(spark, f"{path}/spells", spell, keys=["id", "first_seen_at"])
 
     def prepare(self, lists: DataFrame) -> DataFrame:
         return lists.where(F.col("id").isNotNull()).select("id", "load_id", "extracted_at", "rank")
@@ -110,13 +111,11 @@ class TrendingSpells(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         batch = batch.withColumn("period", self.loads.covering(batch))
         periods = partitions_of(batch, "period")
-        buckets = partitions_of(batch, self.bucket)
         coins = KeySet(batch, "id").or_all()
-        self.entries.append(batch.distinct())
+        self.entries.append_new(batch.distinct(), ["load_id", "rank"])
         rebuilt = _stays(coins.within(self.entries.read(periods)))
-        self.stays.revise(coins, rebuilt, F.col("period"), periods)
-        stays = self.stays.read().where(self.bucket.isin(buckets))
-        self.spells.revise(coins, _spells(coins.within(stays)), self.bucket, buckets)
+        self.stays.update(self.stays.read(periods, coins), rebuilt)
+        self.spells.update(self.spells.read(only=coins), _spells(self.stays.read(only=coins)))
 
     def result(self) -> DataFrame:
         return self.spells.read()

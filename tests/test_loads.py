@@ -2,14 +2,17 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from quotemill.ingest import columns, loads_sql
+from quotemill.ingest import loads_sql
 from quotemill.ingest.extracts import extract_history
-from quotemill.ingest.flat_history import FlatHistory, evolve_schema, flatten_nested
+from quotemill.ingest.flat_history import FlatHistory, evolve_schema, flatten_nested, sql_name
 from quotemill.ingest.loads import load_endpoint, load_polls
 from quotemill.ingest.warehouse import Warehouse
+from quotemill.plans import catalog
 from quotemill.schemas import MARKETS_ENDPOINT
+from quotemill.sources import responses as parsing
 from quotemill.sources.tables import read_table
 from tests.compare import assert_same, expected
 from tests.samples import frame, poll, response
@@ -103,23 +106,81 @@ def test_the_coin_table_gains_a_column_for_every_undeclared_field(spark, warehou
     coins = warehouse.market_data.read().orderBy("id")
     clashing = [name for name in coins.columns if name.startswith(("NAME_", "item_no_"))]
     assert coins.select("score", "flag", "roi__times", "name", *sorted(clashing)).collect() == [
-        (3.0, "1.0", None, None, None, None),
+        (3.0, "1", None, None, None, None),
         (2.5, "x", 2.0, None, "n", 7.0),
         (9.0, None, None, None, None, None),
     ]
     assert json.loads(coins.collect()[1].extra_fields)["tags"] == ["t"]
 
 
-def test_fields_beyond_the_column_limit_stay_readable_as_json(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(columns, "MAX_DISCOVERED_COLUMNS", 2)
-    holders = {f"h{n}": n for n in range(20)}
-    load_endpoint(listings(spark, load1=[quote("a", 1, z=1)]), MARKETS_ENDPOINT, warehouse)
-    load_endpoint(
-        listings(spark, load2=[quote("a", 1, z=2, **holders)]), MARKETS_ENDPOINT, warehouse
-    )
-    (coin,) = warehouse.market_data.read().collect()
-    assert (coin.z, coin.h0, "h1" in coin) == (2, 0, False)
-    assert json.loads(coin.extra_fields) == {"z": 2, **holders}
+def test_every_field_of_a_very_wide_record_and_of_later_loads_gets_its_column(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), flatten=True)
+    holders = {f"h{n}": n for n in range(1100)}
+    load(warehouse, *poll(1, [{"id": "a", **holders}]))
+    load(warehouse, *poll(2, [quote("b", 2, later="x")]))
+    for table in (warehouse.market_data, warehouse.flat.table()):
+        wide, later = sorted(table.read().toArrow().to_pylist(), key=lambda row: row["id"])
+        assert wide.items() >= holders.items()
+        assert (later["current_price"], later["later"], later["h1099"]) == (2, "x", None)
+
+
+def test_every_one_of_very_many_lists_gets_its_table_and_every_load(spark, tmp_path):
+    history = FlatHistory(spark, str(tmp_path))
+    lists = {f"list{n}": [n, n] for n in range(101)}
+    flatten_nested(listings(spark, load1=[{"id": "a", "tags": ["x"]}]), history)
+    flatten_nested(listings(spark, load2=[{"id": "a", "tags": ["y"], **lists}]), history)
+
+    def values(name):
+        folders = history.table(f"market_data__{name}").locations
+        return sorted(v for path in folders for v in pq.read_table(path)["value"].to_pylist())
+
+    assert len(history.tables()) == 103
+    assert {name: values(name) for name in (*lists, "tags")} == lists | {"tags": ["x", "y"]}
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_a_mixed_column_is_spelled_the_same_in_any_order_of_loads(spark, tmp_path, order):
+    numbers = {"a": "1", "b": "1.0", "c": "2.50", "d": "1e3", "e": "12345678901", "f": "1e30"}
+    body = ", ".join(f'{{"id": "{coin}", "mixed": {text}}}' for coin, text in numbers.items())
+    bodies = {1: f"[{body}]", 2: [{"id": "g", "mixed": "1.0"}]}
+    warehouse = Warehouse(spark, str(tmp_path), flatten=True)
+    for load_id in order:
+        load(warehouse, response(load_id, MARKETS_ENDPOINT, bodies[load_id]), *poll(load_id)[1:])
+    for table in (warehouse.market_data, warehouse.flat.table()):
+        spelled = [row.mixed for row in table.read().orderBy("id").collect()]
+        assert spelled == ["1", "1", "2.5", "1000", "12345678901", "1.0E30", "1.0"]
+
+
+def test_sql_finds_all_loads_of_a_child_table_by_name(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), flatten=True)
+    load(warehouse, *poll(2, [quote("a", 1, venues=[{"share": 1}])]))
+    load(warehouse, *poll(1, [quote("a", 1, venues=[{"share": 2, "city": "x"}], Venues=[3])]))
+    catalog.publish_folder(spark, str(tmp_path))
+    found = spark.sql("SELECT load_id, share, city FROM crypto_flat.market_data__venues")
+    assert sorted(found.collect()) == [(1, 2.0, "x"), (2, 1.0, None)]
+    assert spark.table(f"crypto_flat.{sql_name('market_data__Venues')}").first().value == 3
+
+
+@pytest.mark.parametrize("job", [load_polls, extract_history])
+def test_a_second_run_parses_only_what_is_new_however_late(spark, warehouse, job, monkeypatch):
+    def parsed_loads(responses):
+        parsed.clear()
+        job(frame(spark, "api_responses", responses), warehouse)
+        return parsed
+
+    def watched(landed, *more):
+        parsed.update(row.load_id for row in landed.collect())
+        return parse(landed, *more)
+
+    parsed, parse = set(), parsing.parse_responses
+    monkeypatch.setattr(parsing, "parse_responses", watched)
+    landed = [*poll(5, [quote("a", 5)]), *poll(6, [{"id": None}]), *poll(7, [quote("b", 7)])[1:]]
+    assert parsed_loads(landed) == {5, 6, 7}
+    assert parsed_loads(landed) == set()
+    assert parsed_loads([*landed, *poll(1), poll(7, [quote("b", 7)])[0]]) == {1, 7}
+    table = "market_data" if job is load_polls else "market_polls"
+    coins = read_table(spark, warehouse.path, table)
+    assert sorted(row.id for row in coins.collect()) == ["a", "b"]
 
 
 def test_the_flat_history_widens_and_keeps_older_rows(spark, tmp_path):

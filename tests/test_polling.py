@@ -20,7 +20,9 @@ from quotemill.streaming.refresh import start_polling
 from tests.compare import assert_same
 
 # The service and its answers are made up for the test.
-SERVICE = MarketService("http://service.invalid/v1/", listing_size=3, retries=Retries(first_pause=0))
+SERVICE = MarketService(
+    "http://service.invalid/v1/", listing_size=3, retries=Retries(first_pause=0)
+)
 
 
 def opener_of(answers: dict[str, bytes | Exception | list], together: int = 1):

@@ -1,5 +1,8 @@
 """Written tables stay readable through failures and never lose what they did not write."""
 
+from collections import Counter
+from functools import reduce
+from operator import or_
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quotemill import runtime
 from quotemill.operators.skew import KeySet
-from quotemill.sinks import tables
-from quotemill.sinks.tables import AppendTable, SnapshotTable
+from quotemill.sinks import keyed, tables
+from quotemill.sinks.keyed import KeyedTable
+from quotemill.sinks.tables import AppendTable, Ledger, SnapshotTable
 
 
 def ids(rows):
@@ -33,7 +37,7 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, tmp_path):
         table.replace(table.read().selectExpr("id + 10 AS id"))
     assert ids(reader) == [0, 1]
     reopened = SnapshotTable(spark, str(tmp_path), "id bigint")
-    assert ids(spark.read.parquet(reopened.location)) == [60, 61]
+    assert ids(spark.read.parquet(*reopened.locations)) == [60, 61]
 
 
 def test_of_two_overlapping_writers_the_later_one_fails(spark, tmp_path):
@@ -53,28 +57,83 @@ def test_a_run_removes_only_the_old_versions_that_it_wrote_itself(spark, tmp_pat
     monkeypatch.setattr(tables, "KEPT_VERSIONS", 1)
     earlier_run = SnapshotTable(spark, str(tmp_path), "id bigint")
     earlier_run.replace(spark.range(1))
-    locations = [earlier_run.location]
+    locations = earlier_run.locations
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     for size in range(2, 6):
         table.replace(spark.range(size))
-        locations.append(table.location)
+        locations += table.locations
     assert set(table.superseded()) == {locations[0], locations[-2]}
 
 
 def test_a_revision_rewrites_only_its_partitions_and_can_empty_one(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     first, tens = spark.range(0, 30, 5), F.expr("id div 10")
-    table.revise(KeySet(first, "id"), first, tens, [0, 1, 2])
+    table.revise(first, tens, [0, 1, 2])
     untouched = table.read([0]).inputFiles()
-    table.revise(KeySet(spark.range(10, 23), "id"), spark.range(21, 23), tens, [1, 2])
+    table.revise(spark.range(30).where("id IN (21, 22, 25)"), tens, [1, 2])
     assert ids(table.read()) == [0, 5, 21, 22, 25]
     assert table.partitions() == [0, 2]
     assert table.read([0]).inputFiles() == untouched
     with pytest.raises(ValueError, match="not named"):
-        table.revise(KeySet(first, "id"), first, tens, [2])
+        table.revise(first, tens, [2])
     assert ids(table.read()) == [0, 5, 21, 22, 25]
 
 
+def test_all_folders_of_an_extended_table_are_found_by_path_and_by_sql(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    table.extend(spark.range(2))
+    table.extend(spark.range(2, 3).withColumn("new", F.lit("x")))
+    assert ids(spark.read.parquet(*table.locations)) == [0, 1, 2]
+    assert sorted(spark.sql(table.as_sql()).collect()) == [(0, None), (1, None), (2, "x")]
+
+
+@pytest.mark.parametrize("partition", [None, "half"])
+def test_a_keyed_table_reads_the_same_before_and_after_its_changes_are_folded(
+    spark, tmp_path, partition, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 4)
+    schema, state = "id bigint, value string, half bigint", {}
+
+    def update(values, withdrawn=()):
+        table = KeyedTable(spark, str(tmp_path / "table"), schema, ["id"], partition)
+        rows = [(key, value, (key or 0) % 2) for key, value in values.items()]
+        named = reduce(or_, (F.col("id").eqNullSafe(key) for key in (*values, *withdrawn)))
+        table.update(table.read().where(named), runtime.small_frame(spark, rows, schema))
+        state.update(values)
+        for key in withdrawn:
+            del state[key]
+        readers = [table.read()] if partition else [table.read(), spark.sql(table.as_sql())]
+        for reader in readers:
+            assert Counter(row[:2] for row in reader.collect()) == Counter(state.items())
+        return {Path(file).parent for file in table.read().inputFiles()}
+
+    first = update(dict.fromkeys(range(40), "old"))
+    assert update({2: "old"}) == first
+    assert len(update({2: None, None: "nameless"}, withdrawn=[4]) - first) == 1
+    assert len(update({4: "back", None: "renamed"}, withdrawn=[2]) - first) == 2
+    assert update({}, withdrawn=[None]) > first
+    folded = update({6: "new"})
+    assert (len(folded), len(folded & first)) == ((2, 1) if partition else (1, 0))
+    assert len(update({6: "newer"}) - folded) == 1
+    assert not update(dict.fromkeys(range(30), "many")) & folded
+
+
+def test_a_ledger_lets_late_keys_through_and_skips_files_of_finished_ones(spark, tmp_path, capsys):
+    spark.range(10).write.parquet(f"{tmp_path}/input")
+    rows = spark.read.parquet(f"{tmp_path}/input")
+    ledger = Ledger(spark, f"{tmp_path}/done", "id long")
+    ledger.note(ledger.pending(rows).where("id NOT IN (2, 5)"))
+    assert ids(ledger.pending(rows)) == [2, 5]
+    ledger.pending(rows).explain("formatted")
+    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,5)" in capsys.readouterr().out
+
+
+def test_a_large_key_set_widens_to_its_range_at_any_extreme(spark, tiny_tasks):
+    rows = spark.range(-(2**63), -(2**63) + 100)
+    widened = KeySet(rows.where(f"id % 2 = 0 AND id < {-(2**63) + 61}"), "id").or_all()
+    assert (widened.within(rows).count(), widened.outside(rows).count()) == (61, 39)
+
+
 @pytest.mark.parametrize("partition", [None, "tens"])
 def test_appending_again_adds_only_what_is_missing(spark, tmp_path, partition):
     table = AppendTable(spark, str(tmp_path / "log"), "id bigint, tens bigint", partition)

@@ -156,6 +156,30 @@ def test_a_broken_view_is_reported_and_the_others_are_still_checked(spark, tmp_p
         checks.require_views(spark)
 
 
+@pytest.mark.parametrize(
+    ("table", "is_absent", "statuses"),
+    [
+        ("trending_coins", False, "ok ok ok ok error"),
+        ("global_stats", True, "ok ok ok error ok"),
+        ("market_data", False, "error error error error error"),
+    ],
+)
+def test_an_unreadable_table_fails_only_its_views_even_after_an_earlier_publication(
+    spark, tmp_path, usual_tables, table, is_absent, statuses
+):
+    catalog.publish_folder(spark, usual_tables)
+    write_tables(tmp_path, market_data=COINS, trending_coins=TRENDING, global_stats=FIGURES)
+    file = tmp_path / f"{table}.parquet"
+    if is_absent:
+        file.unlink()
+    else:
+        # This damage is made up for the test.
+        file.write_bytes(b"no parquet")
+    found = checks.run_check_view_status(spark, str(tmp_path)).collect()
+    assert [view.status for view in found] == statuses.split()
+    assert all((view.row_count is None) == (view.status == "error") for view in found)
+
+
 def test_only_an_empty_coin_table_closes_the_gate(spark, market):
     empty = {name: frame(spark, name) for name in STORED_TABLES}
     checks.require_ingestion(empty | {"market_data": market})

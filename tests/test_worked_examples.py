@@ -49,7 +49,8 @@ def test_top_gainers_start_with_unknown_changes_and_tie_after_rounding(result_of
         *[("d", "D", 1, 251, 99), ("e", "E", None, 3, 98), ("f", "F", 1, 4, 1.005)],
         *[("g", "G", 1, 5, -1), ("h", "H", 1, 6, -2)],
     )
-    found = result_of(reports.run_top_gainers, "sort_position name change_24h_pct", market_data=coins)
+    columns = "sort_position name change_24h_pct"
+    found = result_of(reports.run_top_gainers, columns, market_data=coins)
     assert found == [(1, "C", None), (2, "A", 5.0), (3, "B", 5.0), (4, "F", 1.01), (5, "G", -1.0)]
 
 
@@ -111,8 +112,8 @@ def test_the_daily_overview_keeps_absent_coins_and_ignores_a_late_older_load(res
         *[(3, hour(24), "b", None, 99, 9), (1, hour(48), "a", 1, 77, 7)],
     )
     figures = table("load at total", (1, hour(48) - MICROSECOND, 500))
-    found = result_of(backfills.run_daily_market_overview, market_polls=records, global_stats=figures)
-    assert found == [
+    tables = {"market_polls": records, "global_stats": figures}
+    assert result_of(backfills.run_daily_market_overview, **tables) == [
         (DAY_1, 3, 30.0, None, 1.0, 0.0, 1, 1, None, None),
         (DAY_2, 2, 10.0, None, 2.0, 2.0, 1, 0, 500.0, None),
         (DAY_3, 2, 10.0, None, 2.0, 2.0, 1, 0, 500.0, None),
@@ -162,7 +163,7 @@ def test_tier_transitions_bridge_days_of_absence(result_of):
 
 def test_the_excess_of_one_capped_coin_can_cap_the_next(result_of):
     small = [(f"c{n}", 1, 1 + n // 20) for n in range(40)]
-    coins = table("id price cap", ("a", 1, 10_000), ("b", 1, 10), ("x", None, 5), ("y", 1, 0), *small)
+    coins = table("id price cap", ("a", 1, 9000), ("b", 1, 10), ("x", None, 5), ("y", 1, 0), *small)
     found = result_of(indices.run_capped_index_weights, "weight", market_data=coins)
     assert [weight for (weight,) in found] == pytest.approx([0.015] * 20 + [0.03] * 20 + [0.05] * 2)
 
@@ -211,10 +212,8 @@ def test_every_global_answer_gives_one_row_even_without_figures(result_of):
 
 @pytest.mark.parametrize(("stored_load", "due"), [(5, [(1, "b"), (2, None)]), (6, [(1, "old")])])
 def test_a_backlog_replaces_the_list_unless_that_is_newer(result_of, stored_load, due):
-    tables = {
-        "trending_coins": table("load id", (stored_load, "old")),
-        "trending_polls": table("load rank id", (5, 1, "b"), (5, 1, "b"), (5, 2, None), (4, 1, "a")),
-    }
+    backlog = table("load rank id", (5, 1, "b"), (5, 1, "b"), (5, 2, None), (4, 1, "a"))
+    tables = {"trending_coins": table("load id", (stored_load, "old")), "trending_polls": backlog}
     assert result_of(loads.run_replace_from_backlog, "rank id", **tables) == due
 
 
