@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 import quotemill
-from quotemill.ingest import delivery, extracts, flat_history, loads, validation
+from quotemill.ingest import delivery, extracts, loads, validation
+from quotemill.ingest.flat_history import FLAT_FOLDER, FlatHistory, flatten_nested
 from quotemill.ingest.refresh import refresh
 from quotemill.ingest.warehouse import Warehouse
 from quotemill.plans import catalog, checks, reports
@@ -20,7 +21,7 @@ from quotemill.sinks.database import Database
 from quotemill.sinks.tables import AppendTable
 from quotemill.sources import replay
 from quotemill.sources.responses import RESPONSE_KEY
-from quotemill.sources.rest import MarketService, poll_once
+from quotemill.sources.rest import MarketService, Retries, poll_once
 from quotemill.sources.tables import read_stored_tables, stream_files, stream_table
 from quotemill.streaming import market, trending
 from quotemill.streaming.jobs import REFRESH_INTERVAL, StreamJob
@@ -28,7 +29,10 @@ from quotemill.streaming.refresh import WarehouseRefresh, start_polling
 
 logger = logging.getLogger(__name__)
 
-SHOWN_ROWS = 40
+# The subpackages whose ``run_`` functions the command ``run`` offers.
+JOB_PACKAGES = ("ingest", "models", "plans", "sources", "streaming")
+# A result without ``--output`` is previewed by this many rows.
+PREVIEW_ROWS = 40
 
 # Per streaming job: its class and the tables it reads.
 STREAMS = {
@@ -44,8 +48,12 @@ STREAMS = {
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Find the library's ``run_`` functions, by the rest of their names."""
-    found = pkgutil.walk_packages(quotemill.__path__, f"{quotemill.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
+    packages = [importlib.import_module(f"{quotemill.__name__}.{name}") for name in JOB_PACKAGES]
+    modules = [
+        importlib.import_module(module.name)
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name.removeprefix("run_"): job
         for module in modules
@@ -55,7 +63,14 @@ def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=40)
+    rows.show(PREVIEW_ROWS, truncate=False)
+
+
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.option("header", True).save(args.output, args.format)
+    else:
+        _show(result)
 
 
 def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,7 +78,7 @@ def _landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.start_from)
+    return Warehouse(spark, args.warehouse, args.start_from, args.flatten)
 
 
 def _database() -> Database:
@@ -81,21 +96,21 @@ def _deliver_folder(
     from_load: int | None = None,
 ) -> None:
     delivery.deliver(spark, read_stored_tables(spark, folder), database, from_load)
-    if views:
-        catalog.publish_folder(spark, folder)
+    delivery.deliver_flat(FlatHistory(spark, f"{folder}/{FLAT_FOLDER}"), database, from_load)
+    if views and from_load is None:
         delivery.deliver_views(spark, database, views)
 
 
 def _keep_current(job: StreamJob, streams: list[DataFrame], args: argparse.Namespace) -> None:
     if args.once:
-        _show(job.catch_up(*streams))
+        _hand_over(job.catch_up(*streams), args)
     else:
         job.start(*streams, interval=args.every).awaitTermination()
 
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the service on a schedule, or once, and land its answers."""
-    service = MarketService(args.service, args.currency, args.listing_size)
+    service = MarketService(args.service, args.currency, args.listing_size, Retries(args.retries))
     if not args.once:
         start_polling(spark, service, args.landing, args.every).awaitTermination()
     elif failed := poll_once(spark, service, args.landing):
@@ -116,17 +131,19 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the landed polls and quarantine the rejected ones, without loading any."""
     quarantine = Warehouse(spark, args.warehouse).quarantine
-    _show(validation.validate_polls(_landed(spark, args), quarantine).where("NOT accepted"))
+    verdicts = validation.validate_polls(_landed(spark, args), quarantine)
+    _hand_over(verdicts.where("NOT accepted"), args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the landed polls into the warehouse and report on each."""
+    """Load the new polls into the warehouse and report on each."""
     warehouse = _warehouse(spark, args)
-    _show(loads.load_report(loads.load_polls(_landed(spark, args), warehouse), warehouse))
+    extracted = loads.load_polls(_landed(spark, args), warehouse)
+    _hand_over(loads.load_report(extracted, warehouse), args)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the landed polls, publish the views and show the market overview."""
+    """Load the new polls, publish the views and show the market overview."""
     refresh(_landed(spark, args), _warehouse(spark, args)).show(truncate=False, vertical=True)
 
 
@@ -146,9 +163,9 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the landed records, with every field and list, to flat tables that widen as needed."""
-    history = flat_history.FlatHistory(spark, f"{args.warehouse}/flat")
-    values = flat_history.flatten_nested(_landed(spark, args), history)
-    _show(values.groupBy("table_name", "column_name").count())
+    history = FlatHistory(spark, f"{args.warehouse}/{FLAT_FOLDER}")
+    values = flatten_nested(_landed(spark, args), history)
+    _hand_over(values.groupBy("table_name", "column_name").count(), args)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -158,27 +175,32 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the state of the views, the top gainers, the headline figures and the price checks."""
-    catalog.publish_folder(spark, args.tables)
-    _show(checks.check_view_status(spark))
-    _show(reports.top_gainers(spark.table(catalog.TOP_PERFORMERS_VIEW)))
-    _show(reports.overview_headline(spark.table(catalog.OVERVIEW_VIEW)))
-    coins = spark.table(f"{RAW_SCHEMA}.market_data")
-    _show(checks.check_price_freshness(coins, spark.table(catalog.MARKET_SUMMARY_VIEW)))
+    status = checks.run_check_view_status(spark, args.tables)
+    _show(status)
+    working = {view.view_name for view in status.where("status != 'error'").collect()}
+
+    def freshness(summary: DataFrame) -> DataFrame:
+        return checks.check_price_freshness(spark.table(f"{RAW_SCHEMA}.market_data"), summary)
+
+    sections = {
+        catalog.TOP_PERFORMERS_VIEW: reports.top_gainers,
+        catalog.OVERVIEW_VIEW: reports.overview_headline,
+        catalog.MARKET_SUMMARY_VIEW: freshness,
+    }
+    for view, section in sections.items():
+        if view in working:
+            _show(section(spark.table(view)))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the tables and views, and run a SQL statement on them."""
     catalog.publish_folder(spark, args.tables)
-    _show(spark.sql(args.statement))
+    _hand_over(spark.sql(args.statement), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a batch job on a folder of tables, and show or write its result."""
-    result = batch_jobs()[args.job](spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _hand_over(batch_jobs()[args.job](spark, args.tables), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -200,36 +222,40 @@ def _parser() -> argparse.ArgumentParser:
         "--service": {"required": True, "help": "base URL of the market service"},
         "--currency": {"default": MarketService.currency},
         "--listing-size": {"type": int, "default": MarketService.listing_size},
+        "--retries": {"type": int, "default": Retries.count, "help": "after 429, 5xx or a timeout"},
         "--landing": {"required": True, "help": "Parquet folder of raw answers"},
         "--recording": {"required": True, "help": "folder of recorded answers"},
         "--warehouse": {"required": True, "help": "folder of the loaded tables"},
         "--start-from": {"help": "folder of existing tables to continue from; it is only read"},
         "--tables": {"required": True, "help": "a warehouse, or any other folder of tables"},
         "--state": {"required": True, "help": "folder for the job's tables and checkpoint"},
-        "--output": {"help": "new Parquet folder for the result"},
+        "--output": {"help": "new folder for the whole result, in place of a preview"},
+        "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
+        "--flatten": {"action": "store_true", "help": "also write a child table for every list"},
         "--every": {"default": REFRESH_INTERVAL, "help": "interval (default: %(default)s)"},
         "--once": {"action": "store_true", "help": "do what is due now, then stop"},
         "--deliver": {"action": "store_true", "help": "deliver to the database after each refresh"},
-        "--views-schema": {"help": "also copy the views into this schema of the database"},
+        "--views-schema": {"help": "also define the views in this schema of the database"},
         "statement": {},
         "job": {"choices": sorted(batch_jobs()), "metavar": "job", "help": "one of: %(choices)s"},
         "stream": {"choices": STREAMS, "metavar": "stream", "help": "one of: %(choices)s"},
     }
+    loading, output = "--landing --warehouse --start-from --flatten", "--output --format"
     commands = {
-        _poll: "--service --landing --currency --listing-size --every --once",
+        _poll: "--service --landing --currency --listing-size --retries --every --once",
         _record: "--landing --recording",
         _replay: "--recording --landing",
-        _validate: "--landing --warehouse",
-        _load: "--landing --warehouse --start-from",
-        _refresh: "--landing --warehouse --start-from",
-        _watch: "--landing --warehouse --start-from --every --once --deliver --views-schema",
+        _validate: f"--landing --warehouse {output}",
+        _load: f"{loading} {output}",
+        _refresh: loading,
+        _watch: f"{loading} --every --once --deliver --views-schema {output}",
         _extract: "--landing --warehouse",
-        _flatten: "--landing --warehouse",
+        _flatten: f"--landing --warehouse {output}",
         _deliver: "--tables --views-schema",
         _report: "--tables",
-        _sql: "--tables statement",
-        _run: "job --tables --output",
-        _stream: "stream --tables --state --every --once",
+        _sql: f"--tables statement {output}",
+        _run: f"job --tables {output}",
+        _stream: f"stream --tables --state --every --once {output}",
         _superseded: "--warehouse",
     }
     parser = argparse.ArgumentParser(prog="quotemill", description=quotemill.__doc__)

@@ -1,5 +1,7 @@
 """The command line, from recorded answers to reports."""
 
+from dataclasses import replace
+
 from quotemill.cli import batch_jobs, main
 from quotemill.sinks.database import DatabaseTable, embedded_database
 from tests.samples import poll, write_tables
@@ -28,6 +30,13 @@ def test_from_a_recording_to_reports_and_analyses(spark, tmp_path, capsys):
     assert "Alpha" in run("report --tables {0}/warehouse")
     statement = "SELECT market_tier FROM crypto_market_summary"
     assert "Top 10" in run("sql --tables {0}/warehouse", statement)
+    statement = "SELECT value, explode(sequence(1, 50)) FROM crypto_flat.market_data__tags"
+    run("sql --tables {0}/warehouse --output {0}/tags --format csv", statement)
+    assert spark.read.csv(f"{tmp_path}/tags", header=True).where("value = 'x'").count() == 100
+    assert run("superseded --warehouse {0}/warehouse") == ""
+    write_tables(tmp_path / "later", api_responses=poll(4, [coin | {"score": 1}]))
+    run("load --landing {0}/later/api_responses.parquet --warehouse {0}/warehouse --output {0}/new")
+    assert spark.read.parquet(f"{tmp_path}/new").where("load_id = 4").count() == 3
     assert len(run("superseded --warehouse {0}/warehouse").split()) == 2
 
     run(f"extract {places}")
@@ -37,12 +46,24 @@ def test_from_a_recording_to_reports_and_analyses(spark, tmp_path, capsys):
 
 
 def test_watching_delivers_to_the_configured_database(spark, tmp_path, monkeypatch):
-    write_tables(tmp_path, api_responses=poll(1, [{"id": "a", "roi": {"times": 2}}]))
+    write_tables(tmp_path, api_responses=poll(1, [{"id": "a", "roi": {"times": 2}, "tags": [7]}]))
     places = f"--landing {tmp_path}/api_responses.parquet --warehouse {tmp_path}/warehouse"
     with embedded_database(spark) as database:
         monkeypatch.setenv("DATA_DB_URL", database.url)
-        assert main(f"watch {places} --once --deliver".split()) == 0
+        assert main(f"watch {places} --once --flatten --deliver".split()) == 0
         assert DatabaseTable(spark, database, "market_data").read().first().roi__times == 2
+        tags = DatabaseTable(spark, replace(database, schema="crypto_flat"), "market_data__tags")
+        assert tags.read().first().value == 7
+
+
+def test_the_report_goes_on_without_the_views_of_a_missing_table(spark, tmp_path, capsys):
+    coin = {"id": "a", "name": "Alpha", "market_cap_rank": 1, "current_price": 1}
+    write_tables(tmp_path, market_data=[coin])
+    (tmp_path / "global_stats.parquet").unlink()
+    assert main(["report", "--tables", str(tmp_path)]) == 0
+    shown = capsys.readouterr().out
+    assert [shown.count(f"|{status}") for status in ("ok", "empty", "error")] == [3, 1, 1]
+    assert "Alpha" in shown
 
 
 def test_a_failed_refresh_exits_with_an_error_and_writes_nothing(spark, tmp_path):
@@ -53,7 +74,7 @@ def test_a_failed_refresh_exits_with_an_error_and_writes_nothing(spark, tmp_path
 
 def test_a_poll_without_answers_is_landed_and_exits_with_an_error(spark, tmp_path):
     command = f"poll --service {tmp_path.as_uri()}/absent --landing {tmp_path}/landing --once"
-    assert main(command.split()) == 1
+    assert main([*command.split(), "--retries", "1"]) == 1
     assert spark.read.parquet(f"{tmp_path}/landing").where("http_status IS NULL").count() == 3
 
 
