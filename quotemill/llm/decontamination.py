@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import bounds_of, by_pieces, utf8
 from quotemill.llm.corpus import keyed_rows, read_corpus, read_documents
 from quotemill.llm.wu_manber import PatternSet
-from quotemill.operators.skew import HotKeys
 from quotemill.runtime import materialize
 
 WINDOW_WORDS = 10
@@ -123,8 +122,7 @@ def _search(
         found = one_pass(block).where(F.size("hits") > 0).select("row_key", "hits", "items")
         further = materialize(_united(found.distinct(), further))
     further = further.toDF("row_key", "more_hits", "more_items")
-    joined = HotKeys.of(keyed, "row_key").join(searched, further, "left")
-    return joined.withColumns(
+    return searched.join(further, "row_key", "left").withColumns(
         {name: F.coalesce(F.array_union(name, f"more_{name}"), name) for name in ("hits", "items")}
     )
 

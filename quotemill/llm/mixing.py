@@ -115,8 +115,9 @@ class Mixer:
 
         These two replace any columns of the same names.
         """
-        selected = self.selection(targets)
-        picks = materialize(selected.select("row_key", F.explode("picks").alias("pick")))
+        picks = self.selection(targets).select("row_key", F.explode("picks").alias("pick"))
+        # The number lets the salt tell the picks of a much repeated row apart.
+        picks = materialize(picks.withColumn("pick_no", F.monotonically_increasing_id()))
         row = F.col("row").withField("mix_source", F.col("pick.source"))
         row = row.withField("epoch", F.col("pick.epoch"))
         taken = HotKeys.of(picks, "row_key").join(picks, one_per_key(self._rows))

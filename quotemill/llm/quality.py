@@ -82,16 +82,17 @@ def resample(
     Half of the labelled documents, or as many fewer as give ``max_targets`` good ones, make the
     target. By default the size is the one that agrees best with the labels of the others.
     """
-    judged = materialize(
+    docs = docs.select("doc_id", "text")
+    labelled = materialize(
         labels.groupBy("doc_id")
-        .agg(F.min((F.col("quality") == 1).cast("int")).alias("good"))
+        .agg(F.min(F.col("quality").cast("boolean").cast("int")).alias("good"))
         .where(F.isnotnull("good"))
         .join(docs.select("doc_id").distinct(), "doc_id")
         .withColumn("draw", uniform(seed, "doc_id"))
     )
-    good, lowest_draw = judged.where("good = 1").agg(F.count("*"), F.min("draw")).first()
+    good, lowest_draw = labelled.where("good = 1").agg(F.count("*"), F.min("draw")).first()
     teaches = F.col("draw") <= (max(min(0.5, max_targets / good), lowest_draw) if good else 0)
-    targets = KeySet(judged.where(teaches).where("good = 1"), "doc_id").within(docs)
+    targets = KeySet(labelled.where(teaches).where("good = 1"), "doc_id").within(docs)
     log_ratios = _log_ratios(_count_ngrams(targets), _count_ngrams(docs))
     scores = materialize(
         docs.select(
@@ -101,7 +102,7 @@ def resample(
         ).selectExpr("doc_id", "log_weight", "log_weight + noise AS sampling_key")
     )
     if size is None:
-        size = _best_size(scores, judged.where(~teaches)) if good else math.inf
+        size = _best_size(scores, labelled.where(~teaches)) if good else math.inf
     return Resampling(log_ratios, _cut_for_top(scores, size), seed, scores)
 
 

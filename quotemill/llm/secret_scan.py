@@ -3,11 +3,11 @@
 A generous pattern proposes candidates: private keys, passwords in addresses, assigned values and
 long unbroken runs. Each is described by its length, its changes of character class, how much of it
 dictionary words cover, its document's path and its neighbouring words. A forest that has learned
-from reviewed findings then tells secrets from hashes, identifiers and placeholders. Everything here
+from labelled findings then tells secrets from hashes, identifiers and placeholders. Everything here
 is a built-in Spark function.
 
 A null or empty text has no candidates, and a null path says nothing. Each of several repeated rows
-has its own findings. Reviewed findings without a label or a candidate are ignored; if none is left,
+has its own findings. Training findings without a label or a candidate are ignored; if none is left,
 nothing can be ruled out and every candidate is reported with the probability 1.
 """
 
@@ -52,7 +52,7 @@ def find_candidates(docs: DataFrame, path: Column | None = None) -> DataFrame:
     """List each ``candidate`` with its ``start`` in characters from 0, its ``path`` and context.
 
     ``before`` and ``after`` hold the nearest characters up to the neighbouring candidates. These
-    rows, with ``is_secret`` added in review, are what `train_scanner` learns from.
+    rows, with ``is_secret`` added in triage, are what `train_scanner` learns from.
     """
     # No candidate starts inside a word, which spares most positions the four attempts.
     pattern = f"(?<![A-Za-z0-9])(?:{'|'.join(CANDIDATE_SHAPES)})"
@@ -153,7 +153,7 @@ class SecretScanner:
 
 
 def train_scanner(findings: DataFrame, dictionary: Sequence[str], seed: int = 0) -> SecretScanner:
-    """Learn from all reviewed ``findings``: rows of `find_candidates` with ``is_secret``."""
+    """Learn from all labelled ``findings``: rows of `find_candidates` with ``is_secret``."""
     parts = ["candidate", "path", "before", "after", "is_secret"]
     usable = findings.select(parts).where(F.isnotnull("is_secret") & (F.length("candidate") > 0))
     examples = materialize(

@@ -230,7 +230,7 @@ class _ShardWriter:
         head = records.http_head(page["size"])
         if original is None or (original["position"] == position and not repeat):
             return records.member(headers, head + page["payload"])
-        reference = {
+        pointer = {
             "WARC-Type": "revisit",
             "WARC-Profile": records.REVISIT_PROFILE,
             "WARC-Refers-To": records.record_id(f"{date}/{original['position']['name']}/0"),
@@ -238,7 +238,7 @@ class _ShardWriter:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["position"]["page_id"],
         }
-        return records.member(headers | reference, head)
+        return records.member(headers | pointer, head)
 
 
 @contextmanager

@@ -20,7 +20,7 @@ SCHEMAS = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """
     before candidate content count digest draw epoch fingerprint found held_out hits ids items kept
-    key label original path pattern payload position rank round row row_key row_no score shard size
+    key label original path pattern payload phase position rank row row_key row_no score shard size
     word _salt
 """.split()
 SYLLABLES = {

@@ -1,4 +1,4 @@
-"""Candidates are located exactly, and the forest learns from reviews which ones are secrets.
+"""Candidates are located exactly, and the forest learns from labels which ones are secrets.
 
 Every credential in this file is made up for the test.
 """
@@ -37,8 +37,8 @@ def snippet(n):
 def scanner(spark):
     docs = frame(spark, "documents", map(snippet, range(400)))
     findings = secret_scan.find_candidates(docs, F.col("source"))
-    reviewed = findings.withColumn("is_secret", F.expr("if(doc_id = 1, NULL, doc_id % 4 = 0)"))
-    return secret_scan.train_scanner(reviewed, DICTIONARY)
+    labelled = findings.withColumn("is_secret", F.expr("if(doc_id = 1, NULL, doc_id % 4 = 0)"))
+    return secret_scan.train_scanner(labelled, DICTIONARY)
 
 
 def test_each_shape_is_found_at_its_place(spark):
@@ -87,10 +87,10 @@ def test_odd_rows_and_huge_candidates_are_scanned_whole(spark, scanner):
     )
 
 
-def test_without_reviews_every_candidate_is_reported(spark):
+def test_without_labels_every_candidate_is_reported(spark):
     nothing = frame(spark, "documents", [])
-    reviewed = secret_scan.find_candidates(nothing).withColumn("is_secret", F.lit(True))
-    untrained = secret_scan.train_scanner(reviewed, secret_scan.common_words(nothing))
+    labelled = secret_scan.find_candidates(nothing).withColumn("is_secret", F.lit(True))
+    untrained = secret_scan.train_scanner(labelled, secret_scan.common_words(nothing))
     assert untrained.scan(nothing).collect() == []
     found = untrained.scan(frame(spark, "documents", map(snippet, range(4))))
     assert bag(found.select("probability")) == {(1.0,): 4}
