@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,18 @@ PATH_SEPARATOR = "__"
 
 # No text can know this number, so none can close or reopen the envelope around it unnoticed.
 _SEAL = secrets.randbits(53)
+_NODES = "array<struct<list_name string, list_path string, keys string, value variant>>"
+_NESTED = "nested"
+# The kind of a variant by the first two letters of its type; a null has none.
+_KINDS = {
+    "ST": "string",
+    "BO": "boolean",
+    "BI": "double",
+    "DE": "double",
+    "DO": "double",
+    "OB": _NESTED,
+    "AR": _NESTED,
+}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -69,13 +81,30 @@ def other_members(text: Column, known: Sequence[str]) -> Column:
     return F.transform(objects, remainder)
 
 
+def _members(value: Column) -> Column:
+    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
+
+
 def _node(list_name: Column, list_path: Column, keys: Column, value: Column) -> Column:
     return F.struct(
         list_name.alias("list_name"),
         list_path.alias("list_path"),
         keys.alias("keys"),
         value.alias("value"),
-        F.schema_of_variant(value).alias("type"),
+    )
+
+
+def _leaf(
+    list_name: Column, list_path: Column, keys: Column, value: Column, depth: Column
+) -> Column:
+    kinds = F.from_json(F.lit(json.dumps(_KINDS)), "map<string, string>")
+    return F.struct(
+        list_name.alias("list_name"),
+        list_path.alias("list_path"),
+        F.coalesce(keys, F.lit("value")).alias("column_name"),
+        depth.alias("depth"),
+        kinds[F.schema_of_variant(value).substr(1, 2)].alias("kind"),
+        value.cast("string").alias("text"),
     )
 
 
@@ -91,29 +120,24 @@ def _children(node: Column) -> Column:
         list_path = F.concat_ws(".", node.list_path, index.cast("string"))
         return _node(list_name, list_path, F.lit(None).cast("string"), value)
 
-    members = F.try_variant_get(node.value, "$", "map<string, variant>")
     elements = F.try_variant_get(node.value, "$", "array<variant>")
-    return F.coalesce(F.transform(F.map_entries(members), member), F.transform(elements, element))
+    return F.coalesce(F.transform(_members(node.value), member), F.transform(elements, element))
 
 
-def _is_container(node: Column) -> Column:
-    return node.type.endswith(">")
+def _sorted_out(level: Column, parts: Callable[[Column], tuple], depth: Column) -> Column:
+    """Divide one level into its ``leaves`` and the ``containers`` that remain to be walked."""
 
+    def divide(items: Column) -> Column:
+        def by_kind(leaves: Column) -> Column:
+            nested = F.filter(items, lambda _, index: leaves[index].kind == _NESTED)
+            return F.struct(
+                F.transform(nested, lambda item: _node(*parts(item))).alias("containers"),
+                F.filter(leaves, lambda leaf: leaf.kind != _NESTED).alias("leaves"),
+            )
 
-def _leaf(node: Column, depth: Column) -> Column:
-    kind = (
-        F.when(node.type == "STRING", "string")
-        .when(node.type == "BOOLEAN", "boolean")
-        .otherwise("double")
-    )
-    return F.struct(
-        node.list_name.alias("list_name"),
-        node.list_path.alias("list_path"),
-        F.coalesce(node.keys, F.lit("value")).alias("column_name"),
-        depth.alias("depth"),
-        kind.alias("kind"),
-        node.value.cast("string").alias("text"),
-    )
+        return using(F.transform(items, lambda item: _leaf(*parts(item), depth)), by_kind)
+
+    return using(level, divide)
 
 
 def json_leaves(text: Column) -> Column:
@@ -128,30 +152,26 @@ def json_leaves(text: Column) -> Column:
     - ``kind``: "double", "boolean" or "string"
     - ``text``: its value
 
-    The walk goes level by level. The number of opening brackets bounds the number of levels.
+    The object's own scalars are taken in one step, and only its nested members are walked, level by
+    level. The number of opening brackets bounds the number of levels.
     """
     nothing = F.lit(None).cast("string")
-    root = _node(nothing, nothing, nothing, F.parse_json(text))
-    no_leaves = F.array().cast(
-        "array<struct<list_name string, list_path string, column_name string,"
-        " depth int, kind string, text string>>"
-    )
 
     def descend(walk: Column, depth: Column) -> Column:
-        def sort_out(level: Column) -> Column:
-            scalars = F.filter(level, lambda node: ~_is_container(node) & (node.type != "VOID"))
-            leaves = F.transform(scalars, lambda node: _leaf(node, depth))
-            return F.struct(
-                F.filter(level, _is_container).alias("containers"),
-                F.concat(walk.leaves, leaves).alias("leaves"),
-            )
-
         level = F.flatten(F.transform(walk.containers, _children))
-        return F.when(F.size(walk.containers) > 0, using(level, sort_out)).otherwise(walk)
-
-    return F.aggregate(
-        F.sequence(F.lit(1), F.regexp_count(text, F.lit(r"[\[{]"))),
-        F.struct(F.array(root).alias("containers"), no_leaves.alias("leaves")),
-        descend,
-        lambda walk: walk.leaves,
-    )
+        below = _sorted_out(level, lambda n: (n.list_name, n.list_path, n.keys, n.value), depth)
+        extended = using(below, lambda b: b.withField("leaves", F.concat(walk.leaves, b.leaves)))
+        return F.when(F.size(walk.containers) > 0, extended).otherwise(walk)
+
+    def with_nested(top: Column) -> Column:
+        depths = F.sequence(F.lit(2), F.regexp_count(text, F.lit(r"[\[{]")))
+        # The fold takes its type from its start, and deeper nodes may lack keys where these do not.
+        nodes = top.containers.cast(_NODES).alias("containers")
+        start = F.struct(nodes, F.slice(top.leaves, 1, 0).alias("leaves"))
+        nested = F.aggregate(depths, start, descend, lambda walk: walk.leaves)
+        is_flat = F.size(top.containers) == 0
+        return F.when(is_flat, top.leaves).otherwise(F.concat(top.leaves, nested))
+
+    members = _members(F.parse_json(text))
+    top = _sorted_out(members, lambda entry: (nothing, nothing, entry.key, entry.value), F.lit(1))
+    return using(top, with_nested)
