@@ -136,7 +136,8 @@ def test_a_poll_writes_as_much_on_ten_times_the_state_and_a_repeat_nothing(spark
         folder = tmp_path / str(coins)
         cost_of([row for load in range(6) for row in one_poll(load, coins)], folder)
         costs.append(cost_of(one_poll(6, coins=5), folder))
-    assert 5 <= costs[0] == costs[1] <= 15
+    # Five coins in at most three tables, and one row for the period of the new load.
+    assert 5 <= costs[0] == costs[1] <= 16
     assert cost_of(one_poll(1, coins=1) + one_poll(6, coins=5), folder) == 0
 
 
