@@ -12,7 +12,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.files import Folder
