@@ -19,6 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from quotemill.llm.batches import bounds_of
 
 BATCH_WINDOWS = 128
+# A batch is worked through in blocks of this many windows, whose arrays fit a core's cache.
+_BLOCK_WINDOWS = 64
 _DISTANCE_PENALTY = 0.25
 _ADAM_DECAYS = (0.9, 0.99)
 
@@ -84,11 +86,7 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Give the natural log of the probability of each text, its end mark included."""
         windows, real, owners = self.windows(ids, lengths)
-        sums = np.empty(len(windows))
-        for start in range(0, len(windows), BATCH_WINDOWS):
-            batch = slice(start, start + BATCH_WINDOWS)
-            sums[batch] = self.evaluate(windows[batch], real[batch])
-        return np.bincount(owners, sums)
+        return np.bincount(owners, self.evaluate(windows, real))
 
     def train(self, groups: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> int:
         """Take Adam steps over all windows of some groups of texts, and count their targets."""
@@ -116,69 +114,117 @@ class AttentionModel:
         """Give the log probability of each window's first ``real`` targets.
 
         If ``gradient`` is given, it receives the derivative of minus their sum by the weights.
-        Scores are laid out with the alternatives first, so that a softmax runs along long rows.
         """
-        vectors, query_key, value_out, unembed, bias = self._parts(self.weights)
-        count, (window, stride), width = len(windows), self._mask.shape[::2], self.shape.width
+        stride = self.shape.stride
+        vectors, *matrices = self._parts(self.weights)
         rows = self._vector_rows.take(windows[:, :-1])
-        targets = windows[:, -stride:].ravel()
-        picks = self._classes.take(targets) * len(targets) + np.arange(len(targets))
-        is_real = (np.arange(stride) < real[:, None]).ravel()
-
-        context = vectors.take(rows, axis=0)
-        current = context[:, -stride:].reshape(-1, width)
-        queries = (query_key @ current.T).reshape(width, count, stride)
-        attention = np.empty((window, count, stride), context.dtype)
-        np.matmul(context, _by_window(queries), out=_by_window(attention))
-        attention += self._mask[:, :count]
-        attention -= attention.max(axis=0)
-        np.exp(attention, out=attention)
-        attention *= 1 / attention.sum(axis=0)
-        mixed = (_by_window(attention).mT @ context).reshape(-1, width)
-        hidden = current + mixed @ value_out
-        odds = unembed @ hidden.T
-        odds += bias
-        odds -= odds.max(axis=0)
-        log_odds = odds.take(picks)
-        np.exp(odds, out=odds)
-        totals = odds.sum(axis=0)
-
+        targets = windows[:, -stride:]
+        classes = self._classes.take(targets)
+        is_real = (np.arange(stride) < real[:, None]).astype(vectors.dtype)
+        scores = self._log_shares.take(targets)
         if gradient is not None:
-            d_vectors, d_query_key, d_value_out, d_unembed, d_bias = self._parts(gradient)
-            odds *= is_real / totals
-            odds.ravel()[picks] -= is_real
-            d_bias[:, 0] = odds.sum(axis=1)
-            d_unembed[:] = odds @ hidden
-            d_hidden = odds.T @ unembed
-            d_value_out[:] = mixed.T @ d_hidden
-            d_mixed = (value_out @ d_hidden.T).reshape(queries.shape)
-            d_scores = np.empty_like(attention)
-            np.matmul(context, _by_window(d_mixed), out=_by_window(d_scores))
-            d_scores -= np.einsum("kws,kws->ws", d_scores, attention)
-            d_scores *= attention
-            d_queries = (_by_window(d_scores).mT @ context).reshape(-1, width)
-            d_query_key[:] = d_queries.T @ current
-            d_context = _by_window(attention) @ _by_window(d_mixed).mT
-            d_context += _by_window(d_scores) @ _by_window(queries).mT
-            d_context[:, -stride:] += (d_hidden + d_queries @ query_key).reshape(count, -1, width)
-            for column, terms in zip(d_vectors.T, d_context.reshape(-1, width).T):
-                column[:] = np.bincount(rows.ravel(), terms, len(column))
-        scores = (log_odds - np.log(totals) + self._log_shares.take(targets)) * is_real
-        return scores.reshape(count, stride).sum(axis=1)
+            gradient.fill(0)
+            _, *d_matrices = self._parts(gradient)
+        for start in range(0, len(windows), _BLOCK_WINDOWS):
+            block = slice(start, start + _BLOCK_WINDOWS)
+            layer = _Layer(matrices, vectors.take(rows[block], axis=0), self._mask)
+            scores[block] += layer.log_probabilities(classes[block])
+            if gradient is not None:
+                d_context = layer.backward(is_real[block].ravel(), d_matrices)
+                cells = self._cells.take(rows[block], axis=0)
+                np.add.at(gradient, cells.ravel(), d_context.ravel())
+        return np.einsum("ws,ws->w", scores, is_real)
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        """Where each component of each vector lies among the weights."""
+        return np.arange(self._edges[1]).reshape(self._layout[0])
 
     @cached_property
     def _mask(self) -> np.ndarray:
-        """What is added to the score of each key, in each window of a batch, for each query."""
+        """What is added to the score of each key, in each window of a block, for each query."""
         places = np.arange(self.shape.window)
         distances = places[self.shape.overlap :] - places[:, None, None]
         penalties = np.where(distances < 0, -np.inf, -_DISTANCE_PENALTY * distances)
-        return penalties.astype(np.float32).repeat(BATCH_WINDOWS, axis=1)
+        return penalties.astype(np.float32).repeat(_BLOCK_WINDOWS, axis=1)
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         spans = zip(self._edges, self._edges[1:], self._layout)
         return [flat[start:stop].reshape(shape) for start, stop, shape in spans]
 
 
+class _Layer:
+    """One pass of a block of windows through the network, kept for its derivative.
+
+    Scores are laid out with the alternatives first, so that a softmax runs along long rows.
+    """
+
+    def __init__(self, matrices: list[np.ndarray], context: np.ndarray, mask: np.ndarray):
+        self._query_key, self._value_out, self._unembed, self._bias = matrices
+        count, window, width = context.shape
+        stride = mask.shape[2]
+        self._context = context
+        self._current = context[:, -stride:].reshape(-1, width)
+        self._queries = (self._current @ self._query_key).reshape(count, stride, width)
+        self._attention = self._against_keys(self._queries)
+        self._attention += mask[:, :count]
+        self._attention -= self._attention.max(axis=0)
+        self._attention *= 1 / _exponentiate(self._attention)
+        self._mixed = self._over_keys(self._attention)
+        self._hidden = self._mixed @ self._value_out
+        self._hidden += self._current
+
+    def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
+        """Give the log probability of the class that follows each position."""
+        self._picks = classes.ravel() * classes.size + np.arange(classes.size)
+        self._odds = self._unembed @ self._hidden.T
+        self._odds += self._bias
+        self._odds -= self._odds.max(axis=0)
+        picked = self._odds.take(self._picks)
+        self._totals = _exponentiate(self._odds)
+        return (picked - np.log(self._totals)).reshape(classes.shape)
+
+    def backward(self, is_real: np.ndarray, sums: list[np.ndarray]) -> np.ndarray:
+        """Add the loss's derivatives by the matrices to ``sums``, and give that by the context."""
+        d_query_key, d_value_out, d_unembed, d_bias = sums
+        d_odds = self._odds
+        d_odds *= is_real / self._totals
+        d_odds.ravel()[self._picks] -= is_real
+        d_bias += d_odds @ is_real[:, None]
+        d_unembed += d_odds @ self._hidden
+        d_hidden = d_odds.T @ self._unembed
+        d_value_out += self._mixed.T @ d_hidden
+        d_mixed = (d_hidden @ self._value_out.T.copy()).reshape(self._queries.shape)
+        d_scores = self._against_keys(d_mixed)
+        d_scores -= np.einsum("kws,kws->ws", d_scores, self._attention)
+        d_scores *= self._attention
+        d_queries = self._over_keys(d_scores)
+        d_query_key += self._current.T @ d_queries
+        d_context = _by_window(self._attention) @ d_mixed
+        d_context += _by_window(d_scores) @ self._queries
+        d_hidden += d_queries @ self._query_key.T.copy()
+        d_context[:, -d_mixed.shape[1] :] += d_hidden.reshape(d_mixed.shape)
+        return d_context
+
+    def _against_keys(self, per_query: np.ndarray) -> np.ndarray:
+        """Multiply each query's vector with that of every key in its window."""
+        count, window, _ = self._context.shape
+        products = np.empty((window, count, per_query.shape[1]), per_query.dtype)
+        np.matmul(self._context, np.ascontiguousarray(per_query.mT), out=_by_window(products))
+        return products
+
+    def _over_keys(self, weights: np.ndarray) -> np.ndarray:
+        """Add up, for each query, the vectors of its window's keys with these weights."""
+        return (_by_window(weights).mT @ self._context).reshape(self._current.shape)
+
+
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    """Turn scores into odds in place, and add up the alternatives."""
+    np.exp(scores, out=scores)
+    totals = np.ones(len(scores), scores.dtype) @ scores.reshape(len(scores), -1)
+    return totals.reshape(scores.shape[1:])
+
+
 def _by_window(scores: np.ndarray) -> np.ndarray:
     return scores.transpose(1, 0, 2)
 

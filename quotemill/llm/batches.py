@@ -72,17 +72,3 @@ def sum_over_tasks(
     total = np.zeros(shape)
     total.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     return total
-
-
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Lower-case A-Z and split at ASCII white space.
-
-    Gives the distinct words and, for each word in turn, its place in them and its text's number.
-    """
-    as_strings = pc.cast(texts, options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(as_strings))
-    words = lists.flatten().cast(pa.binary())
-    real = pc.greater(pc.binary_length(words), 0)
-    coded = words.filter(real).dictionary_encode()
-    owners = lists.value_parent_indices().filter(real)
-    return coded.dictionary, coded.indices.to_numpy(), owners.to_numpy()

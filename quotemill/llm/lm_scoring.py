@@ -1,8 +1,8 @@
 """Scoring a corpus with a causal self-attention model that is trained on the corpus itself.
 
 Texts are encoded to subword ids once. Training passes once over every subword of every training
-text, as local SGD: the texts are dealt into rounds and shards by a hash, each task improves the
-model on its shard, and Spark averages the tasks' weights after each round.
+text, as local SGD: the texts are dealt into phases and shards by a hash, each task improves the
+model on its shard, and Spark averages the tasks' weights after each phase.
 
 A null or blank text is just its end, and has the probability of that. Texts are read whole, with
 A-Z lower-cased and white space evened out. Every row counts in training and gets a score, repeated
@@ -10,30 +10,32 @@ or not. Without any training text the model stays nearly uniform.
 """
 
 import math
+from array import array
 from collections.abc import Iterator
 from copy import deepcopy
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.attention import AttentionModel, Shape
-from quotemill.llm.batches import by_pieces, pieces, split_words, sum_over_tasks, utf8
+from quotemill.llm.batches import by_pieces, pieces, sum_over_tasks, utf8
 from quotemill.llm.corpus import in_fold, read_documents, uniform
 from quotemill.llm.tokenizer import Tokenizer
-from quotemill.llm.unigrams import UnigramModel, word_counts
+from quotemill.llm.unigrams import TALLY_TYPE, UnigramModel, tally, word_counts
+from quotemill.llm.words import SPLIT_BYTES, SplitTexts
 from quotemill.operators.skew import MAX_PIECES
 from quotemill.runtime import materialize, staged
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-ROUNDS = 4
+PHASES = 4
 LEARNING_RATE = 0.02
-# A round has one shard for this many subwords, until there are MAX_PIECES; then shards grow.
+# A phase has one shard for this many subwords, until there are MAX_PIECES; then shards grow.
 SHARD_TOKENS = 3_000_000
 
-_ENCODING_BYTES = 8 * 2**20
 _WORDS_PER_CALL = 4096
 
 
@@ -45,22 +47,20 @@ class Subwords:
         self._id_type = np.min_scalar_type(len(tokenizer.spellings()))
 
     def encode(self, text: Column | str) -> Column:
-        """Give the ids of a text's words, each word encoded as if it followed a space."""
-        lead = "" if self.tokenizer.library == "sentencepiece" else " "
-        list_type = pa.list_(pa.from_numpy_dtype(self._id_type))
+        """Give the packed ids of a text's words, each word encoded as if it followed a space."""
 
-        def of_words(words: tuple[bytes, ...]) -> pa.Array:
-            spelled = [lead + word.decode(errors="replace") for word in words]
-            return pa.array(self.tokenizer.encode(spelled), list_type)
+        def of_texts(texts: pa.Array) -> pa.Array:
+            split = SplitTexts(texts)
+            return self.pack(split, pa.nulls(len(split.words), pa.binary()))
 
-        def of_texts(texts: pa.Array) -> list[bytes]:
-            words, places, owners = split_words(texts)
-            parts = map(of_words, batched(words.to_pylist(), _WORDS_PER_CALL))
-            in_order = pa.chunked_array(parts, list_type).combine_chunks().take(places)
-            cuts = in_order.offsets.to_numpy()[np.searchsorted(owners, np.arange(1, len(texts)))]
-            return [ids.tobytes() for ids in np.split(in_order.values.to_numpy(), cuts)]
+        return by_pieces(of_texts, utf8(text), "binary", SPLIT_BYTES)
 
-        return by_pieces(of_texts, utf8(text), "binary", _ENCODING_BYTES)
+    def pack(self, split: SplitTexts, known: pa.Array) -> pa.Array:
+        """Do within a task what `encode` does, given the ``known`` ids of some distinct words."""
+        others = batched(split.words.filter(known.is_null()).to_pylist(), _WORDS_PER_CALL)
+        encoded = pa.chunked_array(map(self._pack_words, others), pa.binary()).combine_chunks()
+        by_word = pc.replace_with_mask(known, known.is_null(), encoded)
+        return pc.binary_join(split.per_text(by_word), b"")
 
     def length(self, packed: Column) -> Column:
         """Count the ids of an encoded text, and its end."""
@@ -76,6 +76,12 @@ class Subwords:
         """Unpack a task's column ``ids`` in groups of bounded size."""
         return (self.unpack(piece) for batch in batches for piece in pieces(batch["ids"]))
 
+    def _pack_words(self, words: tuple[bytes, ...]) -> pa.Array:
+        # SentencePiece puts the space in front by itself.
+        lead = "" if self.tokenizer.library == "sentencepiece" else " "
+        encoded = self.tokenizer.encode([lead + word.decode(errors="replace") for word in words])
+        return pa.array([array(self._id_type.char, ids).tobytes() for ids in encoded])
+
 
 def train_model(
     encoded: DataFrame,
@@ -83,16 +89,16 @@ def train_model(
     shape: Shape = Shape(),
     shard_tokens: int = SHARD_TOKENS,
 ) -> AttentionModel:
-    """Train on all ``ids``, each in its ``round`` from 1 to `ROUNDS`, ordered by ``draw``."""
+    """Train on all ``ids``, each in its ``phase`` from 1 to `PHASES`, ordered by ``draw``."""
     spellings = subwords.tokenizer.spellings()
     counts = _count_subwords(encoded, subwords, len(spellings))
     model = AttentionModel(counts, spellings, shape)
-    shards = min(max(math.ceil(counts.sum() / ROUNDS / shard_tokens), 1), MAX_PIECES)
+    shards = min(max(math.ceil(counts.sum() / PHASES / shard_tokens), 1), MAX_PIECES)
     shard = F.pmod(F.xxhash64("draw"), shards).cast("int")
-    for number in range(1, ROUNDS + 1):
-        texts = encoded.where(F.col("round") == number).select("ids", "draw")
+    for number in range(1, PHASES + 1):
+        texts = encoded.where(F.col("phase") == number).select("ids", "draw")
         dealt = texts.repartitionById(shards, shard).sortWithinPartitions("draw")
-        rate = LEARNING_RATE * (ROUNDS + 1 - number) / ROUNDS
+        rate = LEARNING_RATE * (PHASES + 1 - number) / PHASES
         model.weights = _averaged_weights(dealt.select("ids"), subwords, model, rate)
     return model
 
@@ -128,17 +134,17 @@ def score_corpus(
     )
     with staged(word_counts(rows.where(~F.col("held_out")))) as counts:
         baseline = UnigramModel(counts)
-        prepared = rows.select(
+        read = _read_words(F.col("text"), subwords, baseline.frequent_words)
+        prepared = rows.withColumn("read", read).select(
             F.monotonically_increasing_id().alias("row_no"),
             "doc_id",
             "held_out",
             "draw",
-            baseline.tally("text").alias("tally"),
-            subwords.encode("text").alias("ids"),
-            F.when(F.col("held_out"), 0).otherwise(F.ceil(F.col("draw") * ROUNDS)).alias("round"),
+            "read.*",
+            F.when(F.col("held_out"), 0).otherwise(F.ceil(F.col("draw") * PHASES)).alias("phase"),
         )
-        with staged(prepared, "round") as encoded:
-            model = train_model(encoded.where("round > 0"), subwords, shape, shard_tokens)
+        with staged(prepared, "phase") as encoded:
+            model = train_model(encoded.where("phase > 0"), subwords, shape, shard_tokens)
             scored = encoded.select(
                 "row_no",
                 "doc_id",
@@ -157,6 +163,20 @@ def run_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(docs, in_fold(5, remainder=1), Tokenizer(VOCABULARY))
 
 
+def _read_words(text: Column, subwords: Subwords, frequent: DataFrame) -> Column:
+    """Split a text once for its ``tally`` and ``ids``. Frequent words are encoded beforehand."""
+    encoded = frequent.withColumn("ids", subwords.encode(F.col("word").cast("string"))).toArrow()
+    known = pa.record_batch([column.combine_chunks() for column in encoded], encoded.column_names)
+
+    def read(texts: pa.Array) -> pa.Array:
+        split = SplitTexts(texts)
+        found = split.look_up(known)
+        parts = [tally(split, found["count"]), subwords.pack(split, found["ids"])]
+        return pa.StructArray.from_arrays(parts, ["tally", "ids"])
+
+    return by_pieces(read, utf8(text), f"tally {TALLY_TYPE}, ids binary", SPLIT_BYTES)
+
+
 def _count_subwords(encoded: DataFrame, subwords: Subwords, kinds: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(kinds + 1, np.int64)

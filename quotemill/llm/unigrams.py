@@ -13,16 +13,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import bounds_of, by_pieces, pieces, split_words, utf8
+from quotemill.llm.batches import pieces, utf8
+from quotemill.llm.words import SPLIT_BYTES, SplitTexts
 
 # The frequent words that travel to the tasks take at most this much room.
 FREQUENT_BYTES = 16 * 2**20
+TALLY_TYPE = "struct<words long, log_counts double, others array<binary>>"
+
 _ENTRY_OVERHEAD_BYTES = 12
-_PIECE_BYTES = 8 * 2**20
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -30,17 +31,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in pieces(batch[0], _PIECE_BYTES):
-                words, places, _ = split_words(texts)
-                yield pa.record_batch({"word": words, "count": np.bincount(places)})
+            for texts in pieces(batch[0], SPLIT_BYTES):
+                split = SplitTexts(texts)
+                yield pa.record_batch({"word": split.words, "count": np.bincount(split.places)})
                 yield pa.record_batch({"word": [b""], "count": [len(texts)]})
 
     partial = docs.select(utf8("text").alias("text")).mapInArrow(count, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def tally(split: SplitTexts, counts: pa.Array) -> pa.Array:
+    """Add up per text what its words with known ``counts`` contribute, and list its other words."""
+    is_other = counts.is_null().to_numpy(zero_copy_only=False)
+    log_counts = np.where(is_other, 0, np.log10(counts.fill_null(0).to_numpy() + 0.5))
+    columns = [
+        np.bincount(split.owners, minlength=split.count),
+        np.bincount(split.owners, log_counts[split.places], split.count).astype(np.float64),
+        split.per_text(split.words, chosen=is_other[split.places]),
+    ]
+    return pa.StructArray.from_arrays(columns, ["words", "log_counts", "others"])
+
+
 class UnigramModel:
-    """The model of some stored `word_counts`. Texts are scored by `tally`, then by `scores`."""
+    """The model of some stored `word_counts`, for texts tallied with its ``frequent_words``."""
 
     def __init__(self, counts: DataFrame, frequent_bytes: int = FREQUENT_BYTES):
         band = F.floor(8 * F.log2("count"))
@@ -58,29 +71,9 @@ class UnigramModel:
         sizes = accumulate(row.size for row in bands)
         fitting = [row.band for row, size in zip(bands, sizes) if size <= frequent_bytes]
         is_frequent = band >= min(fitting, default=math.inf)
-        self._frequent = counts.where(is_frequent).toArrow()
+        self.frequent_words = counts.where(is_frequent)
         self._rare = counts.where(~is_frequent)
 
-    def tally(self, text: Column | str) -> Column:
-        """Add up what the frequent words of a text contribute, and list its other words."""
-        frequent = self._frequent["word"].combine_chunks()
-        log_counts = np.append(np.log10(self._frequent["count"].to_numpy() + 0.5), 0)
-
-        def of_texts(texts: pa.Array) -> pa.Array:
-            words, places, owners = split_words(texts)
-            entries = pc.index_in(words, frequent).fill_null(len(frequent)).to_numpy()[places]
-            is_other = entries == len(frequent)
-            bounds = bounds_of(np.bincount(owners[is_other], minlength=len(texts)))
-            columns = [
-                np.bincount(owners, minlength=len(texts)),
-                np.bincount(owners, log_counts[entries], len(texts)).astype(np.float64),
-                pa.ListArray.from_arrays(bounds, words.take(places[is_other])),
-            ]
-            return pa.StructArray.from_arrays(columns, ["words", "log_counts", "others"])
-
-        returns = "words long, log_counts double, others array<binary>"
-        return by_pieces(of_texts, utf8(text), returns, _PIECE_BYTES)
-
     def scores(self, tallied: DataFrame) -> DataFrame:
         """Turn each unique ``row_no`` and its ``tally`` into token counts and a ``base_score``."""
         found = (

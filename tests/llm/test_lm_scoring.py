@@ -5,13 +5,15 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quotemill.llm import lm_scoring
 from quotemill.llm.attention import AttentionModel, Shape
 from quotemill.llm.tokenizer import Tokenizer
-from quotemill.llm.unigrams import UnigramModel, word_counts
+from quotemill.llm.unigrams import UnigramModel, tally, word_counts
+from quotemill.llm.words import SplitTexts
 from quotemill.runtime import materialize
 from tests.llm import brute_force
 from tests.llm.samples import bag, frame, ids_and_texts, odd_documents, prose, read_rows
@@ -80,10 +82,12 @@ def test_the_baseline_equals_brute_force_and_every_row_has_a_score(spark, corpus
 @pytest.mark.parametrize("frequent_bytes", [0, 300])
 def test_the_baseline_is_the_same_however_few_words_travel(spark, frequent_bytes):
     texts = [(n, text) for n, (_, text) in enumerate(ids_and_texts(odd_documents()))]
-    docs = frame(spark, "documents", texts)
     training = frame(spark, "documents", [t for t in texts if not brute_force.in_fold(t[0], 5, 1)])
     baseline = UnigramModel(materialize(word_counts(training)), frequent_bytes)
-    tallied = docs.select(F.col("doc_id").alias("row_no"), baseline.tally("text").alias("tally"))
+    known = dict(baseline.frequent_words.collect())
+    split = SplitTexts(pa.array([(text or "").encode() for _, text in texts]))
+    tallies = tally(split, pa.array(map(known.get, split.words.to_pylist()), pa.int64()))
+    tallied = spark.createDataFrame(pa.table({"row_no": range(len(texts)), "tally": tallies}))
     scores = baseline.scores(tallied).collect()
     rows = [(n, brute_force.in_fold(n, 5, 1), *rest) for n, *rest in scores]
     assert rounded(rows) == rounded(brute_force.unigram_scores(texts))
