@@ -44,12 +44,17 @@ def parse_responses(landed: DataFrame, endpoint: str | None = None) -> DataFrame
     """
     if endpoint:
         landed = landed.where(F.col("endpoint") == endpoint)
+    return judge_responses(distinct_responses(landed))
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Do what `parse_responses` does to rows that hold no copies, and so without a shuffle."""
     contents = []
     for name, (column, schema) in _CONTENTS.items():
         applies = answered() & (F.col("endpoint") == name)
         contents.append(F.when(applies, parse_document(F.col("body"), schema)).alias(column))
     # A generator keeps the optimizer from copying the parse into every later filter.
-    parsed = distinct_responses(landed).select("*", F.inline(F.array(F.struct(*contents))))
+    parsed = responses.select("*", F.inline(F.array(F.struct(*contents))))
     return parsed.withColumn("verdict", _verdict())
 
 

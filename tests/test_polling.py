@@ -4,7 +4,7 @@ import io
 import json
 import time
 from datetime import UTC, datetime
-from http.client import HTTPConnection
+from http.client import HTTPConnection, parse_headers
 from threading import Barrier
 from urllib.request import HTTPHandler, ProxyHandler, build_opener
 
@@ -14,7 +14,7 @@ from quotemill.runtime import small_frame
 from quotemill.schemas import ENDPOINTS
 from quotemill.sources import rest
 from quotemill.sources.replay import record_answers, replay_answers
-from quotemill.sources.rest import Answer, MarketService, Retries, fetch_answers, poll_once
+from quotemill.sources.rest import MarketService, Retries, fetch_answers, poll_once
 from quotemill.sources.tables import read_table
 from quotemill.streaming.refresh import start_polling
 from tests.compare import assert_same
@@ -37,12 +37,13 @@ def opener_of(answers: dict[str, bytes | Exception | list], together: int = 1):
 
         class Connection(HTTPConnection):
             def send(self, request):
-                echo = json.dumps({"request": request.decode(), "timeout": self.timeout}).encode()
-                self.answer = answers.get(
-                    request.split()[1].decode(), b"HTTP/1.0 200 OK\r\n\r\n" + echo
-                )
+                lines = io.BytesIO(request)
+                path = lines.readline().split()[1].decode().partition("?")[0]
+                seen = {"id": "echo", "request": request.decode(), "timeout": self.timeout}
+                echo = json.dumps([seen] if path.endswith("markets") else seen).encode()
+                self.answer = answers.get(path, b"HTTP/1.0 200 OK\r\n\r\n" + echo)
                 if isinstance(self.answer, list):
-                    self.answer = self.answer.pop(0)
+                    self.answer = self.answer[int(parse_headers(lines)["X-Attempt"]) - 1]
                 self.sock = self
                 waiting.wait()
                 if isinstance(self.answer, Exception):
@@ -73,7 +74,7 @@ def test_a_poll_asks_all_endpoints_and_lands_stamped_answers(spark, tmp_path):
     landed = spark.read.parquet(str(tmp_path)).collect()
     assert len({row.load_id for row in landed}) == 1
     assert all(before <= row.extracted_at <= now() for row in landed)
-    asked = {row.endpoint: json.loads(row.body) for row in landed}
+    asked = {row.endpoint: json.loads(row.body.strip("[]")) for row in landed}
     assert {endpoint: seen["request"].split()[1] for endpoint, seen in asked.items()} == {
         "coins/markets": "/v1/coins/markets?vs_currency=usd&order=market_cap_desc&per_page=3&page=1"
         "&sparkline=false&price_change_percentage=1h%2C24h%2C7d%2C30d",
@@ -101,7 +102,7 @@ def test_requests_run_side_by_side_and_failures_are_landed_too(spark):
     rows = [(1, path, f"http://service.invalid{path}") for path in answers]
     requests = small_frame(spark, rows, "load_id bigint, endpoint string, url string").coalesce(1)
     opener = opener_of(answers, together=4)
-    landed = fetch_answers(requests, make_opener=opener, retries=Retries(count=0)).collect()
+    landed = fetch_answers(requests, make_opener=opener).collect()
     assert {row.endpoint: (row.http_status, row.body) for row in landed} == {
         "/fine": (200, "é😀"),
         "/refused": (429, "slow down"),
@@ -110,22 +111,35 @@ def test_requests_run_side_by_side_and_failures_are_landed_too(spark):
     }
 
 
-def test_a_poll_outlasts_rate_limits_server_errors_and_timeouts_but_not_a_refusal(spark, tmp_path):
-    fine, *failures = (b"HTTP/1.0 %d Status\r\n\r\n" % status for status in (200, 429, 503, 404))
+def test_any_failure_is_tried_three_more_times_and_no_success_again(
+    spark, tmp_path, monkeypatch, caplog
+):
+    def answer(status, body=b"", header=b""):
+        return b"HTTP/1.0 %d Status\r\n%b\r\n%b" % (status, header, body)
+
+    pauses = []
+    monkeypatch.setattr(rest, "sleep", pauses.append)
+    fine, limited = answer(200, b"{}"), answer(429, header=b"Retry-After: 700\r\n")
     answers = {
-        "/v1/global": [failures[0], TimeoutError(), failures[1], fine],
-        "/v1/search/trending": [failures[2], fine],
+        "/v1/coins/markets": [answer(200, b'[{"id": null}]'), answer(200, b"[]")],
+        "/v1/global": [TimeoutError(), limited, answer(503), fine],
+        "/v1/search/trending": [answer(404), answer(500), answer(200), answer(200, b"<p>"), fine],
     }
-    assert poll_once(spark, SERVICE, str(tmp_path), opener_of(answers)) == ["search/trending"]
+    requests = SERVICE.requests(spark, load_id=1).coalesce(1)
+    outcomes = rest.request_outcomes(rest.land_answers(requests, str(tmp_path), opener_of(answers)))
+    assert sorted(outcomes.collect()) == [
+        (1, "coins/markets", 2, True, 200, "[]", False),
+        (1, "global", 4, True, 200, "{}", False),
+        (1, "search/trending", 4, False, 200, "<p>", False),
+    ]
+    assert pauses == [300, 700, 1200]
     assert spark.read.parquet(str(tmp_path)).count() == len(ENDPOINTS)
+    assert "Gave up on 1 search/trending request(s): bad_body" in caplog.text
 
 
-def test_pauses_double_and_follow_the_services_demand_up_to_a_limit(monkeypatch):
-    pauses = []
-    monkeypatch.setattr(rest, "sleep", pauses.append)
-    answers = [Answer(), Answer(500), Answer(429, "", "7"), Answer(429, "", "999"), Answer(502)]
-    assert Retries(count=4).ask(iter(answers).__next__) == Answer(502)
-    assert pauses == [1, 2, 7, 60]
+def test_pauses_double_and_follow_the_services_demand_up_to_a_limit():
+    assert [Retries().pause(attempt) / 60 for attempt in range(1, 6)] == [5, 10, 20, 30, 30]
+    assert [Retries().pause(1, demanded) for demanded in (7, 400, 9999)] == [300, 400, 1800]
 
 
 def test_scheduled_polling_keeps_landing_whole_polls(spark, tmp_path):
