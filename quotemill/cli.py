@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import quotemill
 from quotemill.ingest import delivery, extracts, loads, validation
+from quotemill.ingest.child_tables import ChildTables
 from quotemill.ingest.flat_history import FLAT_FOLDER, FlatHistory, flatten_nested
 from quotemill.ingest.refresh import refresh
 from quotemill.ingest.warehouse import Warehouse
@@ -95,7 +96,9 @@ def _deliver_folder(
     views: str | None,
     from_load: int | None = None,
 ) -> None:
-    delivery.deliver(spark, read_stored_tables(spark, folder), database, from_load)
+    tables, children = read_stored_tables(spark, folder), ChildTables(spark, folder)
+    delivery.deliver(spark, tables, database, from_load)
+    delivery.deliver_children(children, tables["market_data"], database, from_load)
     delivery.deliver_flat(FlatHistory(spark, f"{folder}/{FLAT_FOLDER}"), database, from_load)
     if views and from_load is None:
         delivery.deliver_views(spark, database, views)
@@ -110,7 +113,8 @@ def _keep_current(job: StreamJob, streams: list[DataFrame], args: argparse.Names
 
 def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
     """Poll the service on a schedule, or once, and land its answers."""
-    service = MarketService(args.service, args.currency, args.listing_size, Retries(args.retries))
+    retries = Retries(args.retries, args.pause)
+    service = MarketService(args.service, args.currency, args.listing_size, retries)
     if not args.once:
         start_polling(spark, service, args.landing, args.every).awaitTermination()
     elif failed := poll_once(spark, service, args.landing):
@@ -169,7 +173,7 @@ def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Deliver the three stored tables to the database that the environment names."""
+    """Deliver the stored tables to the database that the environment names."""
     _deliver_folder(spark, args.tables, _database(), args.views_schema)
 
 
@@ -213,8 +217,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the warehouse's old table versions, which a retention job may remove."""
     warehouse = Warehouse(spark, args.warehouse)
-    for folder in warehouse.market_data.superseded() + warehouse.trending_coins.superseded():
-        print(folder)
+    children = warehouse.children.tables().values()
+    for table in (warehouse.market_data, warehouse.trending_coins, *children):
+        for folder in table.superseded():
+            print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -222,7 +228,8 @@ def _parser() -> argparse.ArgumentParser:
         "--service": {"required": True, "help": "base URL of the market service"},
         "--currency": {"default": MarketService.currency},
         "--listing-size": {"type": int, "default": MarketService.listing_size},
-        "--retries": {"type": int, "default": Retries.count, "help": "after 429, 5xx or a timeout"},
+        "--retries": {"type": int, "default": Retries.count, "help": "of a request that fails"},
+        "--pause": {"type": float, "default": Retries.first_pause, "help": "seconds, then doubled"},
         "--landing": {"required": True, "help": "Parquet folder of raw answers"},
         "--recording": {"required": True, "help": "folder of recorded answers"},
         "--warehouse": {"required": True, "help": "folder of the loaded tables"},
@@ -242,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     loading, output = "--landing --warehouse --start-from --flatten", "--output --format"
     commands = {
-        _poll: "--service --landing --currency --listing-size --retries --every --once",
+        _poll: "--service --landing --currency --listing-size --retries --pause --every --once",
         _record: "--landing --recording",
         _replay: "--recording --landing",
         _validate: f"--landing --warehouse {output}",

@@ -3,7 +3,8 @@
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,24 +69,12 @@ class FlatHistory:
 
     def add_lists(self, values: DataFrame) -> None:
         """Add one row per list element of `nested_values` to that list's child table."""
-        elements = (
-            values.where(F.col("table_name") != PARENT_TABLE)
-            .groupBy("table_name", *RECORD_KEY.names, "list_path")
-            .agg(F.sort_array(F.collect_list(as_cell(F.struct("*")))).alias("cells"))
-            .withColumn("list_index", F.substring_index("list_path", ".", -1).cast("long"))
-            .withColumn("folder", F.sha2("table_name", 256))
-        )
-        # Each table has its own folder in the stage, so its write reads no other table's values.
-        with staged(elements, "folder") as stage:
-            catalogs = defaultdict(list)
-            for field in field_catalog(stage, "table_name", "folder").collect():
-                catalogs[field.table_name, field.folder].append(field)
-
-            def add(name: str, folder: str) -> None:
-                own = stage.where(F.col("folder") == folder).drop("table_name", "folder")
-                self._add(name, own, field_types(catalogs[name, folder]))
-
-            in_parallel(self.spark, [partial(add, *table) for table in catalogs])
+        with staged_lists(values, RECORD_KEY.names) as lists:
+            steps = [
+                partial(self._add, name, elements.drop("table_name"), fields)
+                for name, (elements, fields) in lists.items()
+            ]
+            in_parallel(self.spark, steps)
 
     def _add(self, name: str, rows: DataFrame, fields: Mapping[str, str]) -> None:
         table = self.table(name)
@@ -110,10 +99,10 @@ def walked_records(landed: DataFrame) -> DataFrame:
     return walked.select(*RECORD_KEY.names, "extracted_at", "record_json", "cells", nested)
 
 
-def nested_values(records: DataFrame) -> DataFrame:
-    """Give one row per scalar inside the objects and lists of `walked_records`."""
-    return records.select(*RECORD_KEY.names, F.inline("nested")).select(
-        *RECORD_KEY.names,
+def nested_values(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give one row per scalar that is ``nested`` in a record, under the record's ``key``."""
+    return records.select(*key, F.inline("nested")).select(
+        *key,
         F.concat_ws(PATH_SEPARATOR, F.lit(PARENT_TABLE), "list_name").alias("table_name"),
         F.coalesce("list_path", F.lit("")).alias("list_path"),
         "column_name",
@@ -122,6 +111,40 @@ def nested_values(records: DataFrame) -> DataFrame:
     )
 
 
+def with_typed_value(values: DataFrame) -> DataFrame:
+    """Turn the ``kind`` and ``text`` of scalars into a ``number_value`` or a ``text_value``."""
+    is_number = F.col("kind") == "double"
+    return values.withColumns(
+        {
+            "number_value": F.when(is_number, F.col("text").cast("double")),
+            "text_value": F.when(~is_number, F.col("text")),
+        }
+    ).drop("kind", "text")
+
+
+@contextmanager
+def staged_lists(
+    values: DataFrame, key: Sequence[str]
+) -> Iterator[dict[str, tuple[DataFrame, dict[str, str]]]]:
+    """Gather `nested_values` into list elements; give per child table its rows and field types."""
+    elements = (
+        values.where(F.col("table_name") != PARENT_TABLE)
+        .groupBy("table_name", *key, "list_path")
+        .agg(F.sort_array(F.collect_list(as_cell(F.struct("*")))).alias("cells"))
+        .withColumn("list_index", F.substring_index("list_path", ".", -1).cast("long"))
+        .withColumn("folder", F.sha2("table_name", 256))
+    )
+    # Each table has its own folder in the stage, so its write reads no other table's values.
+    with staged(elements, "folder") as stage:
+        catalogs = defaultdict(list)
+        for field in field_catalog(stage, "table_name", "folder").collect():
+            catalogs[field.table_name, field.folder].append(field)
+        yield {
+            name: (stage.where(F.col("folder") == folder).drop("folder"), field_types(catalog))
+            for (name, folder), catalog in catalogs.items()
+        }
+
+
 def evolve_schema(landed: DataFrame, history: FlatHistory) -> DataFrame:
     """Write landed records with a column for every field, and return the catalog of fields."""
     return history.add_records(materialize(walked_records(landed).drop("nested")))
@@ -131,17 +154,11 @@ def flatten_nested(landed: DataFrame, history: FlatHistory) -> DataFrame:
     """Write new listings to the parent and child tables, and tell where each nested value went."""
     listings = history.flattened.pending(landed.where(F.col("endpoint") == MARKETS_ENDPOINT))
     records = materialize(walked_records(listings))
-    values = materialize(nested_values(records))
+    values = materialize(nested_values(records, RECORD_KEY.names))
     steps = [partial(history.add_records, records), partial(history.add_lists, values)]
     in_parallel(history.spark, steps)
     history.flattened.note(listings)
-    is_number = F.col("kind") == "double"
-    return values.withColumns(
-        {
-            "number_value": F.when(is_number, F.col("text").cast("double")),
-            "text_value": F.when(~is_number, F.col("text")),
-        }
-    ).drop("kind", "text")
+    return with_typed_value(values)
 
 
 def run_evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:

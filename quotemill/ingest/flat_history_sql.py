@@ -1,6 +1,6 @@
 """The fields and nested values of landed market records, in DuckDB SQL."""
 
-from quotemill.sources.responses_sql import FAULTLESS, listed_records
+from quotemill.sources.responses_sql import ACCEPTED, FAULTLESS, listed_records, market_records
 
 _SCALARS = f"""(
     WITH RECURSIVE nodes AS (
@@ -33,3 +33,14 @@ NESTED_VALUES = f"""
            if(kind = 'double', node, NULL)::DOUBLE AS number_value,
            if(kind = 'double', NULL, node ->> '$') AS text_value
     FROM {_SCALARS} WHERE depth > 1"""
+
+CURRENT_LIST_VALUES = f"""
+    WITH winners AS (
+        SELECT id, load_id, item_no FROM ({market_records(ACCEPTED)})
+        QUALIFY row_number() OVER (
+            PARTITION BY id ORDER BY load_id DESC, last_updated DESC NULLS LAST, item_no DESC) = 1
+    )
+    SELECT id, load_id, table_name, list_path, column_name, number_value, text_value
+    FROM winners JOIN ({NESTED_VALUES}) USING (id, load_id, item_no)
+    WHERE list_path != '' AND NOT EXISTS (
+        FROM market_data coin WHERE coin.id = winners.id AND coin.load_id > winners.load_id)"""

@@ -5,12 +5,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.ingest.child_tables import listed_values
 from quotemill.ingest.flat_history import flatten_nested
 from quotemill.ingest.validation import poll_verdicts
 from quotemill.ingest.warehouse import Warehouse, parse_for_loading
 from quotemill.operators.skew import KeySet
+from quotemill.plans.catalog import publish_tables
 from quotemill.runtime import in_parallel, materialize, scratch_folder, staged
-from quotemill.schemas import GLOBAL_ENDPOINT, MARKET_DATA, MARKETS_ENDPOINT, TRENDING_ENDPOINT
+from quotemill.schemas import (
+    GLOBAL_ENDPOINT,
+    MARKET_DATA,
+    MARKETS_ENDPOINT,
+    RAW_SCHEMA,
+    TRENDING_ENDPOINT,
+)
 from quotemill.sources.responses import OK
 from quotemill.sources.tables import read_table
 
@@ -103,6 +111,15 @@ def run_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(extracted, warehouse)
 
 
+def run_load_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the polls landed in ``data_dir``, and read the current coins' lists back by name."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    load_polls(read_table(spark, data_dir, "api_responses"), warehouse)
+    publish_tables(spark, RAW_SCHEMA, warehouse.published())
+    children = [spark.table(f"{RAW_SCHEMA}.{name}") for name in warehouse.children.tables()]
+    return listed_values(spark, children)
+
+
 def run_load_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the listings landed in ``data_dir`` and read back the declared columns."""
     merged = _after_loading(spark, data_dir, MARKETS_ENDPOINT).market_data

@@ -1,7 +1,7 @@
 """What validating, loading and delivering leave behind, in DuckDB SQL."""
 
+from quotemill.plans import views_sql
 from quotemill.plans.records_sql import NEWEST_FIRST
-from quotemill.plans.views_sql import MARKET_OVERVIEW
 from quotemill.sources import responses_sql
 from quotemill.sources.responses_sql import ACCEPTED, FAULTLESS, JUDGED
 
@@ -68,7 +68,7 @@ MERGED_BACKLOG = _merged("FROM market_polls")
 MERGED_MARKET_DATA = _merged(responses_sql.MARKET_RECORDS)
 REPLACED_TRENDING_COINS = _replaced(FAULTLESS)
 APPENDED_GLOBAL_STATS = _appended(FAULTLESS)
-REFRESHED_OVERVIEW = after_loading(MARKET_OVERVIEW)
+REFRESHED_OVERVIEW = after_loading(views_sql.MARKET_OVERVIEW)
 
 NEWEST_LIST = """
     SELECT DISTINCT * EXCLUDE (extracted)
@@ -96,3 +96,24 @@ DELIVERED_ROWS = """
     FROM trending_coins
     UNION ALL SELECT 'global_stats', load_id, NULL, NULL, total_market_cap_usd, extracted_at
     FROM global_stats"""
+
+VIEWS_AFTER_BACKLOG = f"""
+    WITH merged AS MATERIALIZED ({MERGED_BACKLOG})
+    SELECT * FROM (
+        WITH market_data AS (FROM merged)
+        SELECT 'crypto_market_summary' AS view_name, id AS row_key, market_tier AS label,
+               pct_from_ath AS amount, extracted_at AS updated_at
+        FROM ({views_sql.MARKET_SUMMARY})
+        UNION ALL
+        SELECT 'crypto_price_changes', id, trend_signal, price_change_percentage_24h, last_updated
+        FROM ({views_sql.PRICE_CHANGES})
+        UNION ALL
+        SELECT 'crypto_top_performers', id, performance_category, change_24h_pct, last_updated
+        FROM ({views_sql.TOP_PERFORMERS})
+        UNION ALL
+        SELECT 'crypto_market_overview', 'all', NULL, median_price_change_24h, market_data_updated
+        FROM ({views_sql.MARKET_OVERVIEW})
+        UNION ALL
+        SELECT 'crypto_trending_summary', trending_rank::VARCHAR, id, current_price,
+               market_data_updated
+        FROM ({views_sql.TRENDING_SUMMARY}))"""

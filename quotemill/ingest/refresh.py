@@ -14,7 +14,7 @@ def refresh(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Unlike the continuous refresh this has no gate, so empty tables are published too.
     """
     load_polls(landed, warehouse)
-    catalog.publish(warehouse.spark, warehouse.stored())
+    catalog.publish(warehouse.spark, warehouse.published())
     return warehouse.spark.table(catalog.OVERVIEW_VIEW)
 
 

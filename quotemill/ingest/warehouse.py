@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.documents import allow_repeated_keys, other_members
+from quotemill.ingest.child_tables import ChildTables
 from quotemill.ingest.columns import field_catalog, field_types, widen, with_leaves
 from quotemill.ingest.flat_history import FLAT_FOLDER, FlatHistory
 from quotemill.ingest.validation import Quarantine
 from quotemill.operators.keyed import last_per_key, upsert
-from quotemill.operators.skew import KeySet
+from quotemill.operators.skew import AllKeys, KeySet
 from quotemill.runtime import staged
 from quotemill.sinks.keyed import KeyedTable
 from quotemill.sinks.tables import AppendTable, Ledger, SnapshotTable, Table
@@ -43,7 +44,7 @@ class Warehouse:
     """The stored tables under ``path``. Every method may be repeated, with loads in any order.
 
     ``start_from`` names a folder of existing tables to continue from; it is only read. With
-    ``flatten``, loaded polls also go into the flat history, where every list has a child table.
+    ``flatten``, loaded polls also go into the flat history, which keeps superseded records too.
     """
 
     def __init__(
@@ -56,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.path = path
         self.market_data = KeyedTable(spark, keys=["id"], **place_of("market_data"))
+        self.children = ChildTables(spark, path)
         self.trending_coins = SnapshotTable(spark, **place_of("trending_coins"))
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self.applied = Ledger(spark, f"{path}/applied", "load_id bigint")
@@ -78,30 +80,40 @@ class Warehouse:
         """Give the three tables, by name."""
         return {name: getattr(self, name) for name in schemas.STORED_TABLES}
 
+    def published(self) -> dict[str, Table]:
+        """Give the three tables and the coin table's child tables, by their names in SQL."""
+        return self.stored() | self.children.tables()
+
     def tables(self) -> dict[str, DataFrame]:
         """Read the three tables, by name."""
         return {name: table.read() for name, table in self.stored().items()}
 
     def create_missing(self) -> None:
         """Write the tables that no load has touched, so that the folder is complete by itself."""
-        for table in (self.market_data, self.trending_coins):
-            if not table.exists():
-                table.replace(table.read())
+        if not self.market_data.exists():
+            self._replace_coins(self.market_data.read())
+        if not self.trending_coins.exists():
+            self.trending_coins.replace(self.trending_coins.read())
         if not self.global_stats.exists():
             self.global_stats.append(self.global_stats.read())
 
     def merge_records(self, records: DataFrame) -> None:
-        """Upsert typed market records. Once the coin table is written, only changes are added."""
-        if self.market_data.exists():
-            stored = self.market_data.read(only=KeySet(records, "id").or_all())
-            self.market_data.update(stored, merge_records(stored, records))
-        else:
-            self.market_data.replace(merge_records(self.market_data.read(), records))
+        """Upsert typed market records, and bring the child tables in line with their coins.
+
+        Once a table is written, only changes are added to it.
+        """
+        if not self.market_data.exists():
+            self._replace_coins(merge_records(self.market_data.read(), records))
+            return
+        coins = KeySet(records, "id").or_all()
+        stored = self.market_data.read(only=coins)
+        self.market_data.update(stored, merge_records(stored, records))
+        self.children.follow(self.market_data, coins)
 
     def merge_listings(self, parsed: DataFrame) -> None:
         """Upsert the records of parsed listings, keeping the fields that nobody declared.
 
-        Their scalars become columns, and ``extra_fields`` holds them all, lists too, as JSON.
+        Their scalars become columns and their lists child tables. ``extra_fields`` has all as JSON.
         """
         records = responses.market_records(parsed, extra_fields=F.col("undeclared"))
         winners = last_per_key(records, ["id"], schemas.RECORD_ORDER)
@@ -113,7 +125,7 @@ class Warehouse:
             if set(widened.drop("item_no").dtypes) == set(stored.dtypes):
                 self.merge_records(widened)
             else:
-                self.market_data.replace(merge_records(retyped, widened))
+                self._replace_coins(merge_records(retyped, widened))
 
     def replace_trending(self, parsed: DataFrame) -> None:
         """Make the newest parsed list the stored one, even if it is empty, unless it is older."""
@@ -140,6 +152,10 @@ class Warehouse:
         figures = responses.global_figures(parsed).hint("rebalance", "load_id")
         self.global_stats.append_new(figures, ["load_id"])
 
+    def _replace_coins(self, coins: DataFrame) -> None:
+        self.market_data.replace(coins)
+        self.children.follow(self.market_data, AllKeys())
+
 
 def _highest_load(rows: DataFrame) -> int | None:
     return rows.agg(F.max("load_id")).first()[0]

@@ -77,7 +77,7 @@ class WarehouseRefresh(StreamJob):
             logger.warning("%d poll(s) still lack a response; the oldest is load %d", polls, oldest)
 
     def _publish(self, changed_from: int | None) -> None:
-        catalog.publish(self.spark, self.warehouse.stored())
+        catalog.publish(self.spark, self.warehouse.published())
         self._view_status = checks.require_views(self.spark)
         if self._on_change:
             self._on_change(changed_from)

@@ -19,6 +19,8 @@ from quotemill.plans import (
     changes_sql,
     checks,
     checks_sql,
+    currencies,
+    currencies_sql,
     indices,
     indices_sql,
     prices,
@@ -74,6 +76,9 @@ STATEMENTS = {
     flat_history.run_flatten_nested: flat_history_sql.NESTED_VALUES,
     refresh.run_manual_refresh: loads_sql.REFRESHED_OVERVIEW,
     delivery.run_delivery: loads_sql.DELIVERED_ROWS,
+    delivery.run_live_views: loads_sql.VIEWS_AFTER_BACKLOG,
+    loads.run_load_child_tables: flat_history_sql.CURRENT_LIST_VALUES,
+    currencies.run_market_in_currencies: currencies_sql.MARKET_IN_CURRENCIES,
     backfills.run_top_n_per_poll: backfills_sql.TOP_N_PER_POLL,
     backfills.run_market_state_as_of: backfills_sql.MARKET_STATE_AS_OF,
     backfills.run_daily_market_overview: backfills_sql.DAILY_MARKET_OVERVIEW,

@@ -54,6 +54,7 @@ def test_watching_delivers_to_the_configured_database(spark, tmp_path, monkeypat
         assert DatabaseTable(spark, database, "market_data").read().first().roi__times == 2
         tags = DatabaseTable(spark, replace(database, schema="crypto_flat"), "market_data__tags")
         assert tags.read().first().value == 7
+        assert DatabaseTable(spark, database, "market_data__tags").read().first().value == 7
 
 
 def test_the_report_goes_on_without_the_views_of_a_missing_table(spark, tmp_path, capsys):
@@ -74,7 +75,7 @@ def test_a_failed_refresh_exits_with_an_error_and_writes_nothing(spark, tmp_path
 
 def test_a_poll_without_answers_is_landed_and_exits_with_an_error(spark, tmp_path):
     command = f"poll --service {tmp_path.as_uri()}/absent --landing {tmp_path}/landing --once"
-    assert main([*command.split(), "--retries", "1"]) == 1
+    assert main([*command.split(), "--retries", "1", "--pause", "0"]) == 1
     assert spark.read.parquet(f"{tmp_path}/landing").where("http_status IS NULL").count() == 3
 
 
