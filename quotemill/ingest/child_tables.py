@@ -59,9 +59,12 @@ class ChildTables:
         if "extra_fields" not in stored.columns:
             return
         listing = stored.select(*_COIN_KEY, "extra_fields").where("contains(extra_fields, '[')")
+        written = self.tables().keys()
+        if not written and listing.isEmpty():
+            return
         walked = with_leaves(listing, "extra_fields").withColumnRenamed("leaves", "nested")
         with staged_lists(nested_values(walked, _COIN_KEY), _COIN_KEY) as lists:
-            unused = self.tables().keys() - set(map(sql_name, lists))
+            unused = written - set(map(sql_name, lists))
             steps = [partial(self._replace, name, coins, *lists[name]) for name in lists]
             in_parallel(self.spark, steps + [partial(self._clear, name, coins) for name in unused])
 

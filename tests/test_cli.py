@@ -37,7 +37,8 @@ def test_from_a_recording_to_reports_and_analyses(spark, tmp_path, capsys):
     write_tables(tmp_path / "later", api_responses=poll(4, [coin | {"score": 1}]))
     run("load --landing {0}/later/api_responses.parquet --warehouse {0}/warehouse --output {0}/new")
     assert spark.read.parquet(f"{tmp_path}/new").where("load_id = 4").count() == 3
-    assert len(run("superseded --warehouse {0}/warehouse").split()) == 2
+    superseded = run("superseded --warehouse {0}/warehouse").split()
+    assert ["market_data__tags" in folder for folder in superseded] == [False, False, True, True]
 
     run(f"extract {places}")
     run("run max_drawdown --tables {0}/warehouse --output {0}/falls")
