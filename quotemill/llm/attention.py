@@ -2,8 +2,8 @@
 
 Each position attends to itself and the earlier positions of its window, with a penalty that grows
 with the distance (Press, Smith and Lewis, 2022). With a single head, the query and key matrices
-merge into one, as do the value and output matrices. The softmax is factored (Goodman, 2001): the
-network predicts the next subword's class, and corpus counts share out a class among its subwords.
+merge into one, as do the value and output matrices. The softmax is factored: the network predicts
+the next subword's class, and `SubwordClasses` shares out a class among its subwords.
 
 A text is preceded by end marks and followed by one. Its windows overlap, and each is scored only
 beyond the overlap, so every subword is predicted exactly once and always sees some context.
@@ -17,6 +17,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quotemill.llm.batches import bounds_of
+from quotemill.llm.subword_classes import SubwordClasses
 
 BATCH_WINDOWS = 128
 # A batch is worked through in blocks of this many windows, whose arrays fit a core's cache.
@@ -35,6 +36,8 @@ class Shape:
     classes: int = 64
     # This many frequent subwords have a vector of their own; the others use one of their class.
     embedded: int = 2048
+    # This many are told apart where shares are counted by the subword before.
+    paired: int = 1024
 
     @property
     def stride(self) -> int:
@@ -45,27 +48,21 @@ class Shape:
 class AttentionModel:
     """A model for ids with the given corpus ``counts``, of which the last is the end mark.
 
-    ``spellings`` sorts the subwords, so that a class holds subwords that begin alike. Before any
-    training the model is close to the smoothed unigram distribution of the counts.
+    Before any training the model is close to the smoothed unigram distribution of the counts.
     """
 
     def __init__(self, counts: np.ndarray, spellings: list[bytes], shape: Shape, seed: int = 0):
         self.shape = shape
         self.end = len(spellings)
-        mass = counts + 0.5
-        self._classes = _classes(mass[:-1], spellings, shape.classes)
-        class_mass = np.bincount(self._classes, mass)
-        self._log_shares = np.log(mass / class_mass[self._classes])
-        frequent = np.argsort(-counts, kind="stable")[: shape.embedded]
-        self._vector_rows = len(frequent) + self._classes
-        self._vector_rows[frequent] = np.arange(len(frequent))
-        width, classes = shape.width, len(class_mass)
-        vectors, square = (len(frequent) + classes, width), (width, width)
+        self.classes = SubwordClasses(counts, spellings, shape.classes, shape.paired)
+        self._vector_rows, embedded = self.classes.slots(shape.embedded)
+        width, classes = shape.width, len(self.classes.mass)
+        vectors, square = (embedded, width), (width, width)
         self._layout = [vectors, square, square, (classes, width), (classes, 1)]
         self._edges = bounds_of([rows * columns for rows, columns in self._layout])
         noise = np.random.default_rng(seed).normal(0, 0.1, self._edges[-1])
         self.weights = noise.astype(np.float32)
-        self.weights[-classes:] = np.log(class_mass / class_mass.sum())
+        self.weights[-classes:] = np.log(self.classes.mass / self.classes.mass.sum())
 
     def windows(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Cut texts, given end to end, into windows that carry one more id as the last target.
@@ -118,10 +115,9 @@ class AttentionModel:
         stride = self.shape.stride
         vectors, *matrices = self._parts(self.weights)
         rows = self._vector_rows.take(windows[:, :-1])
-        targets = windows[:, -stride:]
-        classes = self._classes.take(targets)
+        classes = self.classes.of.take(windows[:, -stride:])
         is_real = (np.arange(stride) < real[:, None]).astype(vectors.dtype)
-        scores = self._log_shares.take(targets)
+        scores = self.classes.log_shares(windows[:, self.shape.overlap :])
         if gradient is not None:
             gradient.fill(0)
             _, *d_matrices = self._parts(gradient)
@@ -227,12 +223,3 @@ def _exponentiate(scores: np.ndarray) -> np.ndarray:
 
 def _by_window(scores: np.ndarray) -> np.ndarray:
     return scores.transpose(1, 0, 2)
-
-
-def _classes(mass: np.ndarray, spellings: list[bytes], wanted: int) -> np.ndarray:
-    """Cut the sorted subwords into classes of similar mass, and give the end mark its own."""
-    order = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
-    middles = (np.cumsum(mass[order]) - mass[order] / 2) / mass.sum()
-    bins = np.full(len(spellings) + 1, wanted - 1)
-    bins[order] = middles * (wanted - 1)
-    return np.unique(bins, return_inverse=True)[1]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from quotemill.llm.attention import AttentionModel, Shape
 from quotemill.llm.batches import by_pieces, pieces, sum_over_tasks, utf8
 from quotemill.llm.corpus import in_fold, read_documents, uniform
+from quotemill.llm.subword_classes import SubwordClasses
 from quotemill.llm.tokenizer import Tokenizer
 from quotemill.llm.unigrams import TALLY_TYPE, UnigramModel, tally, word_counts
 from quotemill.llm.words import SPLIT_BYTES, SplitTexts
@@ -100,6 +101,7 @@ def train_model(
         dealt = texts.repartitionById(shards, shard).sortWithinPartitions("draw")
         rate = LEARNING_RATE * (PHASES + 1 - number) / PHASES
         model.weights = _averaged_weights(dealt.select("ids"), subwords, model, rate)
+    model.classes.learn_pairs(_count_pairs(encoded, subwords, model.classes))
     return model
 
 
@@ -187,6 +189,13 @@ def _count_subwords(encoded: DataFrame, subwords: Subwords, kinds: int) -> np.nd
     return sum_over_tasks(encoded.select("ids"), count, kinds + 1)
 
 
+def _count_pairs(encoded: DataFrame, subwords: Subwords, classes: SubwordClasses) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return classes.count_pairs(subwords.groups(batches))
+
+    return sum_over_tasks(encoded.select("ids"), count, classes.pair_shape)
+
+
 def _averaged_weights(
     shards: DataFrame, subwords: Subwords, model: AttentionModel, rate: float
 ) -> np.ndarray:

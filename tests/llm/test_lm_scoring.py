@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import lm_scoring
 from quotemill.llm.attention import AttentionModel, Shape
+from quotemill.llm.subword_classes import SubwordClasses
 from quotemill.llm.tokenizer import Tokenizer
 from quotemill.llm.unigrams import UnigramModel, tally, word_counts
 from quotemill.llm.words import SplitTexts
@@ -18,13 +19,14 @@ from quotemill.runtime import materialize
 from tests.llm import brute_force
 from tests.llm.samples import bag, frame, ids_and_texts, odd_documents, prose, read_rows
 
-TINY = Shape(width=4, window=5, overlap=2, classes=3, embedded=2)
+TINY = Shape(width=4, window=5, overlap=2, classes=3, embedded=2, paired=3)
 
 
 @pytest.fixture
 def model():
     made = AttentionModel(np.array([5.0, 1, 0, 3]), [b"b", b"a", b"c"], TINY)
     made.weights = np.random.default_rng(1).normal(0, 0.7, len(made.weights))
+    made.classes.learn_pairs(made.classes.count_pairs([packed([0, 0, 1], [], [0, 0, 0])]))
     return made
 
 
@@ -50,6 +52,26 @@ def test_the_continuations_of_a_context_add_up_to_one(model):
     assert np.exp(model.evaluate(windows, np.full(64, 3))).sum() == pytest.approx(1)
 
 
+def test_pairs_are_counted_between_end_marks_and_never_across_texts():
+    classes = SubwordClasses(np.array([4.0, 3, 3]), [b"a", b"b"], classes=2, paired=3)
+    pairs = classes.count_pairs([packed([0, 1, 0, 1], []), packed([0, 0, 1])])
+    assert pairs[:3, :3].tolist() == [[1, 3, 0], [1, 0, 2], [2, 0, 1]] and pairs.sum() == 10
+    classes.learn_pairs(pairs)
+    (share,) = np.exp(classes.log_shares(np.array([[0, 1]]))[0])
+    assert share == pytest.approx((3 + 4 * 3.5 / 8) / (4 + 4))
+
+
+@pytest.mark.parametrize("paired", [0, 5, 100])
+def test_the_shares_of_a_class_add_up_to_one_after_any_subword(paired):
+    ids = np.random.default_rng(0).zipf(1.5, 2000) % 25
+    counts = np.append(np.bincount(ids, minlength=30), 1)
+    classes = SubwordClasses(counts, [b"%d" % n for n in range(30)], 4, paired)
+    classes.learn_pairs(classes.count_pairs([packed(ids)]))
+    for before in range(31):
+        shares = np.exp(classes.log_shares(np.array([[before, n] for n in range(31)])))
+        assert shares.min() > 0 and np.bincount(classes.of, shares.ravel()) == pytest.approx(1)
+
+
 def test_a_score_depends_on_earlier_ids_only_and_not_on_other_texts(model):
     windows = np.array([[0, 2, 1, 0, 1, 1], [0, 2, 1, 0, 3, 2], [3, 2, 1, 0, 1, 1]])
     same, later_changed, earlier_changed = model.evaluate(windows, np.full(3, 1))
@@ -105,6 +127,12 @@ def test_averaged_shards_learn_a_word_order_that_the_baseline_cannot_see(spark):
     assert jumbled.score < ordered.base_score < 4 * ordered.score
 
 
+def test_the_model_predicts_held_out_documents_better_than_the_baseline(spark, larger_tables):
+    held_out = lm_scoring.run_model_scores(spark, larger_tables).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 0
+
+
 @pytest.mark.parametrize("name", [lm_scoring.VOCABULARY, "piece_bpe_32k.model"])
 def test_texts_are_encoded_whole_as_their_tokenizer_does(spark, name):
     subwords, texts = lm_scoring.Subwords(Tokenizer(name)), ["", prose(1, 5000, "south")]
