@@ -30,14 +30,25 @@ def _interpolated_sql(position: str) -> str:
     return f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))"
 
 
-def exact_quantiles_sql(
-    relation: str,
+def _banded_sql(relation: str, columns: Sequence[str], value: str) -> str:
+    kept = ", ".join([*columns, f"{value} AS value"])
+    return f"""
+        SELECT {kept}, {_strip_sql(value)} div {_STRIPS_PER_BAND} AS band
+        FROM {relation} WHERE {value} IS NOT NULL"""
+
+
+def _selection_sql(
+    banded: str,
+    counts: str,
+    matching: str,
     groups: Sequence[str],
-    value: str,
     quantiles: Mapping[str, float],
-    few_groups: bool = False,
+    few_groups: bool,
 ) -> str:
-    """State `exact_quantiles` over ``relation`` as one SQL query, for use inside views."""
+    """Select from the ``banded`` values, given the ``counts`` of each group's bands as ``n``.
+
+    ``matching`` is the clause that joins a value to the bands of its groups.
+    """
     keys = "".join(f"{name}, " for name in groups)
     per_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
     positions = {name: f"{q}D * (total - 1)" for name, q in quantiles.items()}
@@ -47,18 +58,14 @@ def exact_quantiles_sql(
     results = ", ".join(f"{_interpolated_sql(at)} AS {name}" for name, at in positions.items())
     hint = "/*+ BROADCAST(wanted) */" if few_groups or not groups else ""
     return f"""
-        WITH banded AS (
-            SELECT {keys}{value} AS value, {_strip_sql(value)} div {_STRIPS_PER_BAND} AS band
-            FROM {relation} WHERE {value} IS NOT NULL
-        ), bands AS (
-            SELECT {keys}band, count(*) AS n, sum(count(*)) OVER ({per_group}) AS total,
-                   sum(count(*)) OVER ({per_group} ORDER BY band) AS reached
-            FROM banded GROUP BY {keys}band
+        WITH banded AS ({banded}), bands AS (
+            SELECT {keys}band, n, sum(n) OVER ({per_group}) AS total,
+                   sum(n) OVER ({per_group} ORDER BY band) AS reached
+            FROM ({counts})
         ), tallies AS (
             SELECT {hint} {keys}band, {_strip_sql("value")} AS strip, value, count(*) AS copies,
                    reached - n AS below_band, total AS group_total
-            FROM banded JOIN (SELECT * FROM bands WHERE {holds_a_position}) wanted
-                USING ({keys}band)
+            FROM banded JOIN (SELECT * FROM bands WHERE {holds_a_position}) wanted {matching}
             GROUP BY {keys}band, value, reached, n, total
         ), strips AS (
             SELECT {keys}strip, sum(copies) AS n, max(group_total) AS total,
@@ -75,6 +82,20 @@ def exact_quantiles_sql(
         SELECT {keys}{results} FROM ranked GROUP BY ALL"""
 
 
+def exact_quantiles_sql(
+    relation: str,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    few_groups: bool = False,
+) -> str:
+    """State `exact_quantiles` over ``relation`` as one SQL query, for use inside views."""
+    cell = ", ".join([*groups, "band"])
+    counts = f"SELECT {cell}, count(*) AS n FROM banded GROUP BY {cell}"
+    banded = _banded_sql(relation, groups, value)
+    return _selection_sql(banded, counts, f"USING ({cell})", groups, quantiles, few_groups)
+
+
 def exact_quantiles(
     rows: DataFrame,
     groups: Sequence[str],
@@ -90,3 +111,27 @@ def exact_quantiles(
     """
     query = exact_quantiles_sql("{rows}", groups, value, quantiles, few_groups)
     return rows.sparkSession.sql(query, rows=rows)
+
+
+def quantiles_over_spans(
+    spans: DataFrame, first: str, last: str, value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Give `exact_quantiles` per ``step`` of values that each hold from step ``first`` to ``last``.
+
+    Steps are whole numbers from a bounded range, such as days. A band is counted from the steps at
+    which values enter and leave it, so only the values of wanted bands are repeated for any step.
+    """
+    edges = f"stack(2, bigint({first}), 1, bigint({last}) + 1, -1) AS (edge, delta)"
+    along = "PARTITION BY band ORDER BY edge"
+    counts = f"""
+        SELECT explode(sequence(edge, next_edge - 1)) AS step, band, n
+        FROM (
+            SELECT band, edge, lead(edge) OVER ({along}) AS next_edge,
+                   sum(sum(delta)) OVER ({along}) AS n
+            FROM (SELECT band, {edges} FROM banded) GROUP BY band, edge
+        )
+        WHERE n > 0"""
+    banded = _banded_sql("{spans}", [first, last], value)
+    matching = f"USING (band) WHERE step BETWEEN {first} AND {last}"
+    query = _selection_sql(banded, counts, matching, ["step"], quantiles, few_groups=True)
+    return spans.sparkSession.sql(query, spans=spans)

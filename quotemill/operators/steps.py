@@ -40,11 +40,22 @@ def _first_outside(values: np.ndarray, anchor: float, band: Band) -> int | None:
     return int(outside.argmax()) if outside.any() else None
 
 
+def possible_first_steps(values: np.ndarray, band: Band) -> np.ndarray:
+    """Give indexes among which a block's first step lies, whatever anchor it is entered with.
+
+    Only a new high or low can be the first value to leave a band, and only while the values before
+    it still fit into one.
+    """
+    highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
+    middles = lows / 2 + highs / 2
+    too_wide = (lows < middles * band[0]) & (highs > middles * band[1])
+    is_extreme = (np.diff(highs) > 0) | (np.diff(lows) < 0)
+    return np.flatnonzero(np.r_[True, is_extreme & ~too_wide[:-1]])
+
+
 def _summary(values: np.ndarray, band: Band) -> dict:
     """For each value that could be the first step, give the final anchor and the count of steps."""
-    # Only a new high or a new low of the block can be the first to leave a band.
-    highs, lows = np.maximum.accumulate(values), np.minimum.accumulate(values)
-    candidates = np.flatnonzero(np.r_[True, (np.diff(highs) > 0) | (np.diff(lows) < 0)])
+    candidates = possible_first_steps(values, band)
     endings: dict[int, tuple[float, int]] = {}
     for index in candidates.tolist():
         chain = []

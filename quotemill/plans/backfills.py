@@ -10,7 +10,7 @@ from quotemill.functions.times import hours_between, poll_date
 from quotemill.ingest.warehouse import merge_records
 from quotemill.operators.asof import as_of_join
 from quotemill.operators.keyed import top_per_key
-from quotemill.operators.quantiles import exact_quantiles
+from quotemill.operators.quantiles import quantiles_over_spans
 from quotemill.plans import views
 from quotemill.plans.records import (
     by_day,
@@ -52,56 +52,75 @@ def market_state_as_of(market: DataFrame, polls: DataFrame, moment: datetime) ->
     )
 
 
-def end_of_day_states(polls: DataFrame, condition: str, *columns: Column | str) -> DataFrame:
-    """Give, for each polling day, the rows of that evening's coin table that meet ``condition``.
+def record_spans(
+    polls: DataFrame, calendar: DataFrame, condition: str, *columns: Column | str
+) -> DataFrame:
+    """Give the records that meet ``condition`` and closed each day from ``day_no`` to ``until``.
 
-    A coin's record stays in force until a later load is extracted. Only these spans are stored;
-    they are spread over their days on the fly, straight into the caller's aggregation.
+    A coin's record stays in force until a later load is extracted. The days are numbered as in
+    ``calendar``, the `polling_days` of the polls.
     """
-    calendar = F.broadcast(materialize(polling_days(polls.select(poll_date()))))
     wanted = F.expr(condition).alias("wanted")
-    daily = last_per_day(polls, wanted, *columns).join(calendar, "poll_date")
+    daily = last_per_day(polls, wanted, *columns).join(F.broadcast(calendar), "poll_date")
     position = F.struct(*RECORD_ORDER)
     in_force = daily.withColumn("newest", F.max(position).over(by_day("id"))).where(
         position == F.col("newest")
     )
     until = F.coalesce(F.lead("day_no").over(by_day("id")) - 1, F.col("last_day_no"))
     spans = in_force.withColumn("until", until).where("wanted")
-    return (
-        materialize(spans.select("id", *columns, "day_no", "until"))
-        .withColumn("day_no", F.explode(F.sequence("day_no", "until")))
-        .join(calendar, "day_no")
-        .select("poll_date", "id", *columns)
-    )
+    return materialize(spans.select("id", *columns, "day_no", "until"))
 
 
-def daily_market_overview(polls: DataFrame, figures: DataFrame) -> DataFrame:
-    """Give the market overview, unrounded, as it stood at the end of every polling day."""
-    states = end_of_day_states(polls, labels.PRICED, "market_cap", "total_volume", CHANGE_24H)
-    totals = states.groupBy("poll_date").agg(
+def end_of_day_states(polls: DataFrame, condition: str, *columns: Column | str) -> DataFrame:
+    """Give, for each polling day, the rows of that evening's coin table that meet ``condition``."""
+    calendar = _calendar(polls)
+    days = _day_by_day(record_spans(polls, calendar, condition, *columns))
+    return days.join(F.broadcast(calendar), "day_no").select("poll_date", "id", *columns)
+
+
+def _calendar(polls: DataFrame) -> DataFrame:
+    return materialize(polling_days(polls.select(poll_date())))
+
+
+def _day_by_day(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("day_no", F.explode(F.sequence("day_no", "until"))).drop("until")
+
+
+def _daily_totals(spans: DataFrame) -> DataFrame:
+    """Add up the records with the same first and last day, then spread only these sums."""
+    alike = spans.groupBy("day_no", "until").agg(
         F.count("*").alias("total_coins"),
         F.sum("market_cap").alias("total_market_cap"),
         F.sum("total_volume").alias("total_volume_24h"),
-        F.avg(CHANGE_24H).alias("avg_change_24h"),
+        F.sum(CHANGE_24H).alias("change_sum"),
+        F.count(CHANGE_24H).alias("changes"),
         *labels.breadth(),
     )
-    medians = exact_quantiles(
-        states, ["poll_date"], CHANGE_24H, {"median_change_24h": 0.5}, few_groups=True
-    )
+    sums = [F.sum(name).alias(name) for name in alike.drop("day_no", "until").columns]
+    totals = _day_by_day(alike).groupBy("day_no").agg(*sums)
+    return totals.withColumn("avg_change_24h", F.try_divide("change_sum", "changes"))
+
+
+def daily_market_overview(polls: DataFrame, figures: DataFrame) -> DataFrame:
+    """Give the market overview, unrounded, as it stood at the end of every polling day.
+
+    It is computed from the `record_spans`, without rebuilding each evening's coin table.
+    """
+    calendar = _calendar(polls)
+    spans = record_spans(polls, calendar, labels.PRICED, "market_cap", "total_volume", CHANGE_24H)
+    medians = quantiles_over_spans(spans, "day_no", "until", CHANGE_24H, {"median_change_24h": 0.5})
     shown = F.struct(F.col("total_market_cap_usd").alias("global_market_cap"), "btc_dominance")
     closing_figures = figures.groupBy(poll_date()).agg(
         F.max_by(shown, F.struct(*FIGURES_ORDER)).alias("known")
     )
     days = (
-        polls.select(poll_date(), F.lit(True).alias("polled"))
-        .distinct()
-        .join(closing_figures, "poll_date", "full")
+        calendar.join(closing_figures, "poll_date", "full")
         .withColumn("known", F.last("known", ignorenulls=True).over(by_day()))
-        .where("polled")
+        .where(F.isnotnull("day_no"))
     )
     return (
-        days.join(totals, "poll_date", "left")
-        .join(medians, "poll_date", "left")
+        days.join(_daily_totals(spans), "day_no", "left")
+        .join(medians.withColumnRenamed("step", "day_no"), "day_no", "left")
         .fillna(0, ["total_coins", "coins_up", "coins_down"])
         .select(
             "poll_date",

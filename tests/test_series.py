@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import series as scans
 from quotemill.operators.keyed import upsert
-from quotemill.operators.quantiles import exact_quantiles
+from quotemill.operators.quantiles import exact_quantiles, quantiles_over_spans
 from quotemill.operators.series import SLICE, Series
 from quotemill.operators.skew import HotKeys, KeySet
 from quotemill.operators.smoothing import with_exponential_averages
-from quotemill.operators.steps import anchored_steps
+from quotemill.operators.steps import anchored_steps, possible_first_steps
 from quotemill.runtime import small_frame
 from tests.compare import assert_same
 
@@ -122,6 +122,21 @@ def test_exact_quantiles_equal_numpy(spark):
         )
 
 
+def test_quantiles_over_spans_equal_numpy_at_every_step(spark):
+    draw = random.Random(0)
+    spans = [(40, 40, 7.0), (41, 42, None), (44, 45, -1.0), (45, 45, -1.0)]
+    for _ in range(400):
+        since, until = sorted(draw.choices(range(30), k=2))
+        spans.append((since, until, draw.choice([None, 0.0, draw.gauss(), draw.gauss(1, 1e-9)])))
+    wanted = {"lowest": 0.0, "median": 0.5, "high": 0.8}
+    rows = small_frame(spark, spans, "since int, until bigint, x double")
+    found = quantiles_over_spans(rows, "since", "until", "x", wanted).orderBy("step").collect()
+    assert [row.step for row in found] == [*range(30), 40, 44, 45]
+    for step, *quantiles in found:
+        held = [x for since, until, x in spans if since <= step <= until and x is not None]
+        assert quantiles == pytest.approx(np.quantile(held, list(wanted.values())), rel=1e-13)
+
+
 def test_exponential_averages_follow_the_recurrence_over_years(spark):
     prices = np.exp(np.random.default_rng(0).normal(scale=4, size=3000)).tolist()
     rows = small_frame(
@@ -134,6 +149,14 @@ def test_exponential_averages_follow_the_recurrence_over_years(spark):
         assert (row.fast, row.slow) == pytest.approx((fast, slow), rel=1e-11)
 
 
+def test_a_climbing_block_has_few_first_steps_and_misses_none():
+    prices = 1.001 ** np.arange(8000)
+    possible = possible_first_steps(prices, (0.95, 1.05))
+    anchors = np.linspace(0.9, 1.1, 2001)[:, None]
+    firsts = ((prices < anchors * 0.95) | (prices > anchors * 1.05)).argmax(axis=1)
+    assert set(firsts) == set(possible) and len(possible) == 102
+
+
 @pytest.mark.parametrize("block_rows", [1, 7, 100, 5000])
 def test_steps_found_block_by_block_equal_one_walk(spark, block_rows, tiny_tasks):
     draw = np.random.default_rng(0)
