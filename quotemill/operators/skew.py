@@ -60,6 +60,10 @@ class HotKeys:
         """The columns on which scattered and replicated rows meet."""
         return [*self.keys, SALT] if self.hashes else list(self.keys)
 
+    def is_hot(self) -> Column:
+        """Tell whether a row has one of the hot keys."""
+        return key_hash(self.keys).isin(*self.hashes)
+
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Salt the rows of hot keys by a hash of their content, so that a retried task agrees."""
         if not self.hashes:
@@ -78,7 +82,7 @@ class HotKeys:
         return joined.drop(SALT)
 
     def _salts_of_key(self) -> Column:
-        return F.when(key_hash(self.keys).isin(*self.hashes), self.salts).otherwise(1)
+        return F.when(self.is_hot(), self.salts).otherwise(1)
 
 
 class AllKeys:
