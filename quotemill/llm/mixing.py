@@ -42,6 +42,18 @@ def rotating_weights(sources: Iterable[Source]) -> dict[Source, int]:
     return dict(zip(sorted(sources, key=_null_last), cycle((1, 2, 3))))
 
 
+def with_slices(measured: DataFrame) -> DataFrame:
+    """Add the ``slice`` of the circle in which each row's ``draw`` lies, as a sortable value.
+
+    The copies of a much repeated ``row_key`` all have one draw. They are dealt by ``row_no`` into
+    successive slices of their own, and being alike, it does not matter which of them lies where.
+    """
+    repeated = HotKeys.of(measured, "row_key")
+    lot = F.struct("row_key", F.pmod(F.hash("row_no"), repeated.salts).alias("number"))
+    part = F.floor(F.col("draw") * _SLICES).alias("part")
+    return measured.withColumn("slice", F.struct(part, F.when(repeated.is_hot(), lot).alias("lot")))
+
+
 class Mixer:
     """Documents measured by pattern, from which mixes can be drawn.
 
@@ -65,6 +77,7 @@ class Mixer:
                 row_key(F.to_json(pattern)),
                 pattern.alias("pattern"),
                 word_count("text").alias("size"),
+                F.monotonically_increasing_id().alias("row_no"),
             )
         ).withColumn("draw", uniform(seed, "row_key"))
         totals = self._measured.groupBy("pattern").sum("size").take(MAX_PATTERNS + 1)
@@ -99,7 +112,7 @@ class Mixer:
 
     def selection(self, targets: Mapping[Source, float]) -> DataFrame:
         """Give every row its ``pattern``, ``size`` and ``picks``: a source for each epoch taken."""
-        sliced = self._measured.withColumn("slice", F.floor(F.col("draw") * _SLICES))
+        sliced = with_slices(self._measured)
         slices = sliced.groupBy("pattern", "slice").agg(F.sum("size").alias("size"))
         offset = _words_before(Window.partitionBy("pattern").orderBy("slice"))
         offsets = slices.select("pattern", "slice", offset.alias("offset"))
