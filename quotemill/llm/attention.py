@@ -24,6 +24,8 @@ BATCH_WINDOWS = 128
 _BLOCK_WINDOWS = 64
 _DISTANCE_PENALTY = 0.25
 _ADAM_DECAYS = (0.9, 0.99)
+# The exponential of a score within this distance of zero fits single precision with room to spare.
+_SAFE_SCORE = 50
 
 
 @dataclass(frozen=True)
@@ -156,28 +158,34 @@ class _Layer:
     """
 
     def __init__(self, matrices: list[np.ndarray], context: np.ndarray, mask: np.ndarray):
-        self._query_key, self._value_out, self._unembed, self._bias = matrices
+        self._query_key, self._value_out, self._unembed, bias = matrices
+        # The bias is applied as a factor on each class's odds, which spares a pass over all scores.
+        self._bias = bias.ravel() - bias.max()
+        self._priors = np.exp(self._bias)
         count, window, width = context.shape
         stride = mask.shape[2]
         self._context = context
         self._current = context[:, -stride:].reshape(-1, width)
         self._queries = (self._current @ self._query_key).reshape(count, stride, width)
         self._attention = self._against_keys(self._queries)
+        is_safe = _is_safe(self._attention)
         self._attention += mask[:, :count]
-        self._attention -= self._attention.max(axis=0)
-        self._attention *= 1 / _exponentiate(self._attention)
+        if not is_safe:
+            self._attention -= self._attention.max(axis=0)
+        self._attention *= 1 / _exponentiate(self._attention, np.ones(window, context.dtype))
         self._mixed = self._over_keys(self._attention)
         self._hidden = self._mixed @ self._value_out
         self._hidden += self._current
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """Give the log probability of the class that follows each position."""
-        self._picks = classes.ravel() * classes.size + np.arange(classes.size)
+        self._classes = classes.ravel()
+        self._picks = self._classes * classes.size + np.arange(classes.size)
         self._odds = self._unembed @ self._hidden.T
-        self._odds += self._bias
-        self._odds -= self._odds.max(axis=0)
-        picked = self._odds.take(self._picks)
-        self._totals = _exponentiate(self._odds)
+        if not _is_safe(self._odds):
+            self._odds -= self._odds.max(axis=0)
+        picked = self._odds.take(self._picks) + self._bias.take(self._classes)
+        self._totals = _exponentiate(self._odds, self._priors)
         return (picked - np.log(self._totals)).reshape(classes.shape)
 
     def backward(self, is_real: np.ndarray, sums: list[np.ndarray]) -> np.ndarray:
@@ -185,10 +193,11 @@ class _Layer:
         d_query_key, d_value_out, d_unembed, d_bias = sums
         d_odds = self._odds
         d_odds *= is_real / self._totals
-        d_odds.ravel()[self._picks] -= is_real
-        d_bias += d_odds @ is_real[:, None]
-        d_unembed += d_odds @ self._hidden
-        d_hidden = d_odds.T @ self._unembed
+        d_odds.ravel()[self._picks] -= is_real / self._priors.take(self._classes)
+        priors = self._priors[:, None]
+        d_bias += priors * (d_odds @ is_real[:, None])
+        d_unembed += priors * (d_odds @ self._hidden)
+        d_hidden = d_odds.T @ (priors * self._unembed)
         d_value_out += self._mixed.T @ d_hidden
         d_mixed = (d_hidden @ self._value_out.T.copy()).reshape(self._queries.shape)
         d_scores = self._against_keys(d_mixed)
@@ -214,11 +223,15 @@ class _Layer:
         return (_by_window(weights).mT @ self._context).reshape(self._current.shape)
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """Turn scores into odds in place, and add up the alternatives."""
+def _is_safe(scores: np.ndarray) -> bool:
+    """Tell whether a softmax can do without subtracting each position's highest score."""
+    return -_SAFE_SCORE < scores.min() and scores.max() < _SAFE_SCORE
+
+
+def _exponentiate(scores: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Turn scores into odds in place, and add up the alternatives, each times its factor."""
     np.exp(scores, out=scores)
-    totals = np.ones(len(scores), scores.dtype) @ scores.reshape(len(scores), -1)
-    return totals.reshape(scores.shape[1:])
+    return (factors @ scores.reshape(len(scores), -1)).reshape(scores.shape[1:])
 
 
 def _by_window(scores: np.ndarray) -> np.ndarray:

@@ -52,6 +52,17 @@ def test_the_continuations_of_a_context_add_up_to_one(model):
     assert np.exp(model.evaluate(windows, np.full(64, 3))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("scale", [3, 10, 100])
+def test_large_weights_overflow_neither_scores_nor_gradients(model, scale):
+    model.weights[:-3] *= scale
+    model.weights = model.weights.astype(np.float32)
+    gradient = np.zeros_like(model.weights)
+    windows = np.array([[0, 2, 1, *following] for following in product(range(4), repeat=3)])
+    scores = model.evaluate(windows, np.full(64, 3), gradient)
+    assert np.isfinite([*scores, *gradient]).all()
+    assert np.exp(scores).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_pairs_are_counted_between_end_marks_and_never_across_texts():
     classes = SubwordClasses(np.array([4.0, 3, 3]), [b"a", b"b"], classes=2, paired=3)
     pairs = classes.count_pairs([packed([0, 1, 0, 1], []), packed([0, 0, 1])])
